@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.scratch import materialize_and_measure
@@ -36,8 +36,10 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
+    # Keys are counted by hash. That covers null keys, and bounds the broadcast however long they are.
+    key_hash = F.xxhash64(*on).alias("_key_hash")
     frequent = (
-        facts.groupBy(*on)
+        facts.groupBy(key_hash)
         .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
@@ -47,14 +49,14 @@ def lookup(
     if not counts["keys"]:
         return facts.join(dimension, on, how)
 
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        counted = rows.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
+        return counted.select(*rows.columns, salt.alias("_salt"))
+
     n_salts = F.coalesce("_salts", F.lit(1))
-    salted = facts.join(F.broadcast(frequent), on, "left").select(
-        *facts.columns, F.pmod(F.hash(*facts.columns), n_salts).alias("_salt")
-    )
-    repeated = dimension.join(F.broadcast(frequent), on, "left").select(
-        *dimension.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt")
-    )
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    spread_facts = salted(facts, F.pmod(F.hash(*facts.columns), n_salts))
+    repeated = salted(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return spread_facts.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def greatest_per_key(

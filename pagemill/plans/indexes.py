@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagemill.operators import discovery, id_ranges, listing_changes, slots
 from pagemill.operators.history import OfferHistory
 from pagemill.operators.page_table import valid_pages
-from pagemill.operators.store_checks import files_in, not_staged
+from pagemill.operators.store_checks import files_in, not_staged, not_stored
 from pagemill.plans.ingest import plan_load
 from pagemill.plans.store import STAGING, STORE
 from pagemill.scratch import scratch_folder
@@ -82,7 +82,7 @@ def mirror_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_ingest(spark: SparkSession, data_dir: str, store: str = STORE) -> DataFrame:
     """Dry-run a load: the archives that the store lacks, with their sizes and work slots."""
     store_files = files_in(read_table(spark, data_dir, "store_files"), store)
-    return plan_load(_manifest(spark, data_dir), store_files)
+    return plan_load(not_stored(_manifest(spark, data_dir), store_files))
 
 
 def pending_downloads(spark: SparkSession, data_dir: str, staging: str = STAGING) -> DataFrame:

@@ -44,12 +44,10 @@ def refresh_indexes(sites: DataFrame, folder: str, transport: Transport = Transp
     return table.read()
 
 
-def plan_load(
-    manifest: DataFrame, store_files: DataFrame, n_slots: int = slots.N_SLOTS
-) -> DataFrame:
-    """Say which archives a load would fetch, how large they are and which slot gets each."""
-    missing = not_stored(manifest, store_files).select("archive", "listing_id", "pos", "size_bytes")
-    return slots.contiguous_slots(missing, ["listing_id", "pos"], n_slots).select(
+def plan_load(missing: DataFrame, n_slots: int = slots.N_SLOTS) -> DataFrame:
+    """Say how large the manifest rows ``missing`` are, and which work slot gets each."""
+    work = missing.select("archive", "listing_id", "pos", "size_bytes")
+    return slots.contiguous_slots(work, ["listing_id", "pos"], n_slots).select(
         "archive",
         "work_no",
         "slot",
@@ -97,20 +95,29 @@ class Loader:
     connections: int | None = None
     run_id: int | None = None
 
-    def load_new(
+    def missing(
         self,
         index_pages: DataFrame,
         store_files: DataFrame | None = None,
         link_pattern: str = discovery.ARCHIVE_LINK,
     ) -> DataFrame:
-        """Load the archives on offer that are neither in the ledger nor in the store.
+        """The manifest of the archives on offer that are neither in the ledger nor in the store.
 
         ``store_files`` saves listing the store where an inventory of it is at hand.
         """
         if store_files is None:
             store_files = list_files(self.spark, self.store)
-        missing = not_stored(discovery.manifest(index_pages, link_pattern), store_files)
-        return self._download_and_publish(self.ledger.unfinished(missing))
+        manifest = discovery.manifest(index_pages, link_pattern)
+        return self.ledger.unfinished(not_stored(manifest, store_files))
+
+    def load_new(
+        self,
+        index_pages: DataFrame,
+        store_files: DataFrame | None = None,
+        link_pattern: str = discovery.ARCHIVE_LINK,
+    ) -> DataFrame:
+        """Download and publish the archives that are ``missing``."""
+        return self._download_and_publish(self.missing(index_pages, store_files, link_pattern))
 
     def load_list(self, work_list: DataFrame, base_url: str) -> DataFrame:
         """Load the archives named in rows of ``pos`` and ``archive``, whether stored or not.

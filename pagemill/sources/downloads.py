@@ -14,6 +14,7 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,9 +61,16 @@ Opener = Callable[[dict, int], AbstractContextManager[Response]]
 
 @contextmanager
 def open_url(request: dict, attempt: int) -> Iterator[Response]:
-    """Request ``request['url']``. A 'file:' URL has no header, and counts as an octet stream."""
-    with urllib.request.urlopen(request["url"], timeout=SOCKET_TIMEOUT_SECONDS) as reply:
-        is_file = request["url"].startswith("file:")
+    """Request ``request['url']``.
+
+    A 'file:' URL stands for a mirror on shared storage: a folder's index is its 'index.html', and
+    every file counts as an octet stream, since there is no header to say otherwise.
+    """
+    url = request["url"]
+    is_file = url.startswith("file:")
+    if is_file and url.endswith("/"):
+        url += "index.html"
+    with urllib.request.urlopen(url, timeout=SOCKET_TIMEOUT_SECONDS) as reply:
         content_type = ARCHIVE_CONTENT_TYPE if is_file else reply.headers.get("Content-Type")
         length = reply.headers.get("Content-Length", "")
         yield Response(content_type, reply, int(length) if length.isdigit() else None)
@@ -182,11 +190,13 @@ def _fetch_index(opener: Opener, request: dict) -> Iterator[dict]:
 def download_indexes(
     sites: DataFrame, transport: Transport = Transport(), connections: int | None = None
 ) -> DataFrame:
-    """Request the index of each distinct ``mirror`` and ``base_url`` once.
+    """Request the index of every ``base_url`` once, given rows that also name its ``mirror``.
 
     Bodies are kept as raw bytes. A failed request gives a row without a body.
     """
-    requests = sites.selectExpr("mirror", "base_url", "base_url AS url").distinct()
+    requests = sites.groupBy("base_url").agg(
+        F.min("mirror").alias("mirror"), F.col("base_url").alias("url")
+    )
     fetch = partial(_fetch_index, transport.open)
     dispatched = transport.dispatch(requests, connections)
     return materialize(flat_map_rows(dispatched, fetch, RESPONSE_SCHEMA, 64), "responses")

@@ -90,7 +90,7 @@ class PageAssembler(StreamJob):
         key = ["archive", "after", "block"]
         self._pages.for_batch(batch_id).append(_pages(placed.join(by_block, key)))
 
-        unfinished = placed.where("NOT is_done").join(by_block, key, "left_anti")
+        unfinished = placed.where("NOT is_done AND step = 0").join(by_block, key, "left_anti")
         steps = placed.where("step != 0").select("archive", "line_no", "step").union(
             complete.selectExpr("archive", "stack(2, after, 1, last_line, -1)")
         )
