@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions.text import strip_controls
+from pagemill.functions.text import SPACE_AND_CONTROLS, listed_characters
 
 # The lines that open and close a page. They must match exactly, indentation included.
 PAGE_START = "  <page>"
@@ -12,23 +12,19 @@ PAGE_END = "  </page>"
 START_TAG = PAGE_START.strip()
 END_TAG = PAGE_END.strip()
 
+_PAGE = rf"(?md)^{PAGE_START}\n(?:(?!{PAGE_END}$).*+\n)*+{PAGE_END}$"
+_PADDING = listed_characters(SPACE_AND_CONTROLS.replace("\n", ""))
+_PADDED_LINE = rf"(?d)[{_PADDING}]*+(.*[^{_PADDING}\n])?+.*+\n[{_PADDING}]*+"
+
 
 def page_bodies(text: str) -> Column:
-    """Cut dump text into its closed pages, each from its start marker up to its end marker.
+    """Cut dump text, which begins outside a page and has LF line ends, into its closed pages.
 
-    The text must begin outside a page. No page is open after an end marker, so between two of
-    them a page begins at the first start marker, and any further one is content.
+    A page runs from a start marker through the next end marker. A start marker inside is content.
     """
-    unix_text = F.replace(F.replace(text, F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
-    # Reversed, the one stretch that no end marker closes is the first.
-    stretches = F.reverse(F.split(F.concat(F.lit("\n"), unix_text), rf"\n{PAGE_END}(?=\n|\z)"))
-    closed = F.reverse(F.filter(stretches, lambda _, index: index > 0))
-    start_line = F.lit(f"\n{PAGE_START}\n")
-    terminated = F.transform(closed, lambda stretch: F.concat(stretch, F.lit(f"\n{PAGE_END}")))
-    with_page = F.filter(terminated, lambda stretch: stretch.contains(start_line))
-    return F.transform(with_page, lambda page: F.substr(page, F.instr(page, start_line) + 1))
+    return F.regexp_extract_all(text, F.lit(_PAGE), 0)
 
 
 def flatten_page(body: str) -> Column:
     """Put a page on one line: strip each of its lines and join them with single spaces."""
-    return F.array_join(F.transform(F.split(body, "\n"), strip_controls), " ")
+    return F.regexp_replace(body, _PADDED_LINE, "$1 ")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagemill.functions.text import captured_number
+
 # Archives are called <stem>.bz2, where a stem usually ends in the range of its page ids.
 # Their numbered output files are called <stem>-part-00000 and so on.
 ARCHIVE_SUFFIX = r"\.bz2\z"
@@ -19,12 +21,12 @@ def archive_stem(archive: Column | str) -> Column:
 
 def first_page_id(archive: Column | str) -> Column:
     """The first page id that the archive's name promises, or null."""
-    return F.regexp_extract(archive, ID_RANGE, 1).try_cast("bigint")
+    return captured_number(archive, ID_RANGE, 1)
 
 
 def last_page_id(archive: Column | str) -> Column:
     """The last page id that the archive's name promises, or null."""
-    return F.regexp_extract(archive, ID_RANGE, 2).try_cast("bigint")
+    return captured_number(archive, ID_RANGE, 2)
 
 
 def part_name(prefix: Column | str, part_no: Column | str) -> Column:
@@ -39,7 +41,7 @@ def file_stem(name: Column | str) -> Column:
 
 def part_number(name: Column | str) -> Column:
     """The number of a published file, or null if it has none."""
-    return F.regexp_extract(name, PART_SUFFIX, 1).try_cast("bigint")
+    return captured_number(name, PART_SUFFIX, 1)
 
 
 def base_name(path: Column | str) -> Column:

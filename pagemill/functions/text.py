@@ -5,12 +5,31 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CONTROLS_AND_SPACE = "".join(map(chr, range(ord(" ") + 1)))
+CONTROLS = "".join(map(chr, range(ord(" "))))
+SPACE_AND_CONTROLS = " " + CONTROLS
 
 
-def strip_controls(text: Column | str) -> Column:
-    """Strip all characters up to U+0020 from both ends. Tabs go; no-break spaces stay."""
-    return F.btrim(text, F.lit(CONTROLS_AND_SPACE))
+def sql_string(text: str) -> str:
+    """Quote ``text`` for use inside a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
+def listed_characters(characters: str) -> str:
+    """Spell out ASCII characters for a class in a pattern.
+
+    Java tests a class of single characters with one lookup, but one with ranges far more slowly.
+    """
+    return "".join(rf"\x{ord(character):02x}" for character in characters)
+
+
+def strip_controls(text: str) -> Column:
+    """Strip all characters up to U+0020 from both ends. Tabs go; no-break spaces stay.
+
+    Trimming only spaces is several times faster, so it is used wherever it leaves clean ends.
+    """
+    first, last = (f"substr(binary(trim({text})), {end}, 1)" for end in (1, -1))
+    stripped = f"btrim({text}, {sql_string(SPACE_AND_CONTROLS)})"
+    return F.expr(f"if({first} > x'20' AND {last} > x'20', trim({text}), {stripped})")
 
 
 def split_lines(text: Column | str) -> Column:
@@ -23,6 +42,14 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
+def captured_number(text: Column | str, pattern: str, group: int = 1) -> Column:
+    """The 64-bit integer that a group of ``pattern`` captures, or null.
+
+    A failed cast costs an exception, so an absent number is made null beforehand.
+    """
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit("")).try_cast("bigint")
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly value so that later filters read it instead of each computing it again.
 

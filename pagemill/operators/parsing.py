@@ -1,81 +1,33 @@
-"""Read one-line pages into typed columns with Spark's XML parser."""
+"""Read one-line pages into typed columns."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from pagemill.functions.markers import END_TAG, START_TAG
-from pagemill.functions.text import evaluated_once, strip_controls
+from pagemill.functions.page_xml import FIELD_PATHS, field_values
+from pagemill.functions.text import evaluated_once, sql_string
 
-# Every element is declared as an array, so that the first of repeated elements can be taken.
-PAGE_SCHEMA = """
-    page array<struct<
-        id: array<string>,
-        title: array<string>,
-        ns: array<string>,
-        redirect: array<struct<_title: string>>,
-        revision: array<struct<
-            id: array<string>,
-            timestamp: array<string>,
-            minor: array<string>,
-            text: array<string>,
-            contributor: array<struct<
-                id: array<string>, username: array<string>, ip: array<string>>>>>>>,
-    _corrupt_record string"""
+PAGE_FIELDS = tuple(FIELD_PATHS)
 
-_PAGE_ID = r"\A[0-9]{1,18}\z"
-_INTEGER = r"\A-?[0-9]+\z"
-_INSTANT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
-_DOCUMENT_END = r"(?s)</page\s*>(?:\s|(?><!--.*?-->)|(?><\?.*?\?>))*+\z"
-_CAPITAL_IN_TAG = r"(?s)<(?:!\[CDATA\[.*?\]\]>|/?[a-z]*+([A-Z]))"
-_ENVELOPE = "pagemill-envelope"
-
-
-def _first(path: str) -> Column:
-    """The first element at each step of a path below ``page``; '_name' is an attribute."""
-    value = "get(_xml.page, 0)"
-    for step in path.split("/"):
-        value = f"{value}.{step}" if step.startswith("_") else f"get({value}.{step}, 0)"
-    return F.expr(value)
-
-
-def _text(path: str) -> Column:
-    return F.nullif(strip_controls(_first(path)), F.lit(""))
-
-
-def _typed(path: str, pattern: str, data_type: str) -> Column:
-    return F.regexp_extract(strip_controls(_first(path)), pattern, 0).try_cast(data_type)
-
-
-_FIELDS: dict[str, Callable[[], Column]] = {
-    "page_id": lambda: _typed("id", _PAGE_ID, "bigint"),
-    "title": lambda: _text("title"),
-    "ns": lambda: _typed("ns", _INTEGER, "int"),
-    "redirect_to": lambda: _text("redirect/_title"),
-    "revision_id": lambda: _typed("revision/id", _INTEGER, "bigint"),
-    "revised_at": lambda: _typed("revision/timestamp", _INSTANT, "timestamp"),
-    "is_minor": lambda: _first("revision")["minor"].isNotNull(),
-    "user_id": lambda: _typed("revision/contributor/id", _INTEGER, "bigint"),
-    "user_name": lambda: _text("revision/contributor/username"),
-    "user_ip": lambda: _text("revision/contributor/ip"),
-    "text": lambda: _text("revision/text"),
+# The form that a typed field's value must have, and its type.
+_INTEGER = "-?[0-9]+"
+_TYPED_FIELDS = {
+    "page_id": ("[0-9]{1,18}", "bigint"),
+    "ns": (_INTEGER, "int"),
+    "revision_id": (_INTEGER, "bigint"),
+    "revised_at": ("(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z", "timestamp"),
+    "user_id": (_INTEGER, "bigint"),
 }
-PAGE_FIELDS = tuple(_FIELDS)
-
 
-def _strict_document(page: Column) -> Column:
-    """Prepare a line for ``from_xml``, which is more lenient than XML in two ways.
 
-    It neither checks the root's name nor reads past the root's end, so the page is put into an
-    envelope. And it matches names in any case, so the first capital of a tag is doubled, which
-    turns 'Title' into an unknown element.
-    """
-    root_at = F.when(page.startswith(START_TAG), 1).otherwise(
-        F.length(F.regexp_extract(page, r"(?s)\A(.*?)<page[\s>]", 1)) + 1
-    )
-    opened = F.overlay(page, F.lit(f"<{_ENVELOPE}>"), root_at, 0)
-    return F.regexp_replace(F.concat(opened, F.lit(f"</{_ENVELOPE}>")), _CAPITAL_IN_TAG, "$0$1")
+def _typed(field: str, value: str) -> str:
+    if field == "is_minor":
+        return f"coalesce({value}, '') != ''"
+    if field not in _TYPED_FIELDS:
+        return f"nullif({value}, '')"
+    form, data_type = _TYPED_FIELDS[field]
+    whole = sql_string(rf"\A{form}\z")
+    return f"try_cast(if({value} RLIKE {whole}, {value}, NULL) AS {data_type})"
 
 
 def parse_pages(lines: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFrame:
@@ -85,16 +37,12 @@ def parse_pages(lines: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFr
     Invalid lines have null in every field. In valid ones, a value that is absent, empty, malformed
     or out of range is null.
     """
-    page = F.col("page")
-    xml = F.from_xml(_strict_document(page), PAGE_SCHEMA, {"ignoreSurroundingSpaces": "false"})
-    valid = (
-        F.expr("_xml._corrupt_record IS NULL AND size(_xml.page) = 1")
-        & (page.endswith(END_TAG) | page.rlike(_DOCUMENT_END))
-        & _FIELDS["page_id"]().isNotNull()
-        & _FIELDS["title"]().isNotNull()
-    )
-    parsed = lines.select("*", evaluated_once(xml).alias("_xml"))
-    is_valid = F.col("valid")
-    return parsed.withColumn("valid", valid.eqNullSafe(True)).select(
-        *lines.columns, "valid", *(F.when(is_valid, _FIELDS[name]()).alias(name) for name in fields)
+    needed = list(dict.fromkeys(["page_id", "title", *fields]))
+    typed = {field: _typed(field, f"_values[{place}]") for place, field in enumerate(needed)}
+    valid = f"{typed['page_id']} IS NOT NULL AND {typed['title']} IS NOT NULL"
+    results = (f"if(valid, {typed[field]}, NULL) AS {field}" for field in fields)
+    return (
+        lines.withColumn("_values", evaluated_once(field_values("page", needed)))
+        .selectExpr("*", f"{valid} AS valid")
+        .selectExpr(*lines.columns, "valid", *results)
     )

@@ -105,10 +105,17 @@ def _whole_records(
             del pending[: match.end()]
         if not started or delimiters.opening not in pending:
             del pending[:-_OVERLAP_BYTES]
-    if started:
+    if started and pending and boundary.search(pending[-_OVERLAP_BYTES:] + b"\n"):
         yield pending
 
 
+def _decoded(data: bytearray) -> str:
+    """Decode UTF-8 leniently, and make every line end a line feed."""
+    if b"\r" in data:
+        data = data.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    return data.decode("utf-8", "replace")
+
+
 def _read_range(delimiters: _Delimiters | None, piece: dict) -> Iterator[dict]:
     """Yield one range's text, unless only checking, and then its summary."""
     key, check = {"archive": piece["name"], "start": piece["start"]}, RangeCheck()
@@ -116,7 +123,7 @@ def _read_range(delimiters: _Delimiters | None, piece: dict) -> Iterator[dict]:
         head = file.read_at(4, 0)
         if HEADER.match(head) and delimiters:
             for records in _whole_records(file, piece, check, delimiters):
-                yield key | {"text": records.decode("utf-8", "replace")}
+                yield key | {"text": _decoded(records)}
         elif HEADER.match(head):
             for segment in segments(file, piece["start"], piece["stop"]):
                 if segment.start_bit >= 8 * piece["stop"]:

@@ -44,6 +44,7 @@ WRITTEN_SCHEMA = """
 
 MIN_RANGE_BYTES = 1 << 20
 MAX_RANGE_BYTES = 64 << 20
+TASKS_PER_CORE = 4
 MAX_TASKS = 100_000
 
 
@@ -70,17 +71,19 @@ def spread(rows: DataFrame) -> DataFrame:
 def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """Cut files into ranges ``[start, stop)``, so that tasks are even however large one file is.
 
-    An empty file has one empty range.
+    A file's ranges go to consecutive tasks. An empty file has one empty range.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     total = files.agg(F.sum("n_bytes")).first()[0] or 0
-    if range_bytes is None:
-        range_bytes = min(MAX_RANGE_BYTES, max(MIN_RANGE_BYTES, total // (4 * cores)))
+    task_bytes = min(MAX_RANGE_BYTES, max(MIN_RANGE_BYTES, total // (TASKS_PER_CORE * cores)))
+    n_tasks = min(MAX_TASKS, max(cores, math.ceil(total / task_bytes)))
+    range_bytes = range_bytes or task_bytes
     starts = f"sequence(0L, greatest(n_bytes - 1, 0), {range_bytes}L)"
+    task = f"int(pmod(hash(name) + start div {range_bytes}, {n_tasks}))"
     return (
         files.selectExpr("*", f"explode({starts}) AS start")
         .selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS stop")
-        .repartition(min(MAX_TASKS, max(cores, math.ceil(total / MAX_RANGE_BYTES))))
+        .repartitionById(n_tasks, F.expr(task))
     )
 
 

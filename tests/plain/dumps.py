@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from functools import cache
 from types import SimpleNamespace
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 from tests.support import grouped, table_rows
 
@@ -97,11 +98,15 @@ def _instant(text):
 
 
 def parse(line):
-    """The fields of a valid page, or None."""
+    """The fields of a valid page, or None. Names are plain XML 1.0 names, without namespaces."""
+    builder, parser = ElementTree.TreeBuilder(), expat.ParserCreate()
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler = builder.data
     try:
-        root = ElementTree.fromstring(line)
-    except ElementTree.ParseError:
+        parser.Parse(line, True)
+    except expat.ExpatError:
         return None
+    root = builder.close()
 
     def text(path, attribute=None):
         element = _element(root, path)
