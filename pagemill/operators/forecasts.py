@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.units import elapsed_ms, utc_hour_of_day
-from pagemill.operators.transfers import attempts
-from pagemill.scratch import materialize_and_measure, scratch_folder
+from pagemill.operators.skew import lookup
+from pagemill.operators.transfers import attempts, is_accepted
+from pagemill.scratch import materialize, materialize_and_measure, scratch_folder
 
 # Hashing bounds a model's size however many mirrors and workers there are, and needs no
 # vocabulary: a name that training never saw simply has no weight.
@@ -25,10 +26,27 @@ _CIRCUMSTANCES = ["mirror", "worker", "attempt", "hour"]
 
 
 def _described(log: DataFrame, train_before: Column, *columns: str) -> DataFrame:
-    rows = attempts(log, "mirror", "worker", "attempt", "started_at", *columns)
-    return rows.withColumns(
+    described = log.withColumns(
         {"hour": utc_hour_of_day("started_at"), "held_out": F.col("started_at") >= train_before}
     )
+    return attempts(described, *_CIRCUMSTANCES, "held_out", *columns)
+
+
+def _two_points_per_case(downloads: DataFrame) -> DataFrame:
+    """Replace the downloads in equal circumstances by two weighted points.
+
+    The points have the same means, variance of size and covariance, so least squares fits them
+    exactly as it would the downloads.
+    """
+    moments = downloads.groupBy(*_CIRCUMSTANCES).agg(
+        F.expr("count(*) / 2 AS weight"),
+        F.expr("avg(log_bytes) AS x"),
+        F.expr("avg(label) AS y"),
+        F.expr("stddev_pop(log_bytes) AS dx"),
+        F.expr("coalesce(try_divide(covar_pop(log_bytes, label), stddev_pop(log_bytes)), 0) AS dy"),
+    )
+    points = "stack(2, x - dx, y - dy, x + dx, y + dy) AS (log_bytes, label)"
+    return materialize(moments.selectExpr(*_CIRCUMSTANCES, "weight", points), "cases")
 
 
 def _with_features(rows: DataFrame, *numbers: str) -> DataFrame:
@@ -45,34 +63,36 @@ def predict_durations(log: DataFrame, train_before: Column) -> DataFrame:
     """Learn download times from attempts before an instant, and predict those of the later ones.
 
     Size, mirror, worker and hour multiply a download's time, so the model is linear in logarithms.
+    It is trained on a summary per circumstance, so its iterations do not grow with the log.
     """
+    timed = log.withColumn("actual_ms", elapsed_ms("started_at", "finished_at"))
+    usable = timed.where(is_accepted()).where("n_bytes > 0 AND actual_ms > 0")
     downloads, training = materialize_and_measure(
-        _described(log, train_before, "finished_at", "n_bytes")
-        .withColumn("actual_ms", elapsed_ms("started_at", "finished_at"))
-        .where("accepted AND n_bytes > 0 AND actual_ms > 0")
-        .selectExpr("*", "ln(actual_ms) AS label", "ln(n_bytes) AS log_bytes"),
+        _described(usable, train_before, "actual_ms", "n_bytes"),
         "downloads",
         rows=F.expr("count_if(NOT held_out)"),
     )
-    downloads = _with_features(downloads, "log_bytes")
+    downloads = downloads.selectExpr("*", "ln(actual_ms) AS label", "ln(n_bytes) AS log_bytes")
     later = downloads.where("held_out")
     if not training["rows"]:
         return later.selectExpr("transfer_id", "actual_ms", "double(NULL) AS predicted_ms")
 
     regression = LinearRegression(
-        solver="l-bfgs", regParam=1e-4, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight", solver="l-bfgs", regParam=1e-4, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    model = regression.fit(downloads.where("NOT held_out"))
+    cases = _two_points_per_case(downloads.where("NOT held_out"))
+    model = regression.fit(_with_features(cases, "log_bytes"))
     # Durations are whole milliseconds in 64 bits, so no prediction needs to leave that range.
     predicted = f"exp(least(greatest(prediction, 0), {63 * math.log(2)})) AS predicted_ms"
-    return model.transform(later).selectExpr("transfer_id", "actual_ms", predicted)
+    scored = model.transform(_with_features(later, "log_bytes"))
+    return scored.selectExpr("transfer_id", "actual_ms", predicted)
 
 
 def predict_failures(log: DataFrame, train_before: Column) -> DataFrame:
     """Learn the chance of failure from attempts before an instant, and estimate it for all.
 
-    Attempts in equal circumstances are trained on as one weighted row, so the iterations of the
-    logistic regression do not grow with the log.
+    Attempts in equal circumstances are trained on and scored as one weighted row, so the work of
+    the logistic regression does not grow with the log.
     """
     rows, training = materialize_and_measure(
         _described(log, train_before).selectExpr("*", "NOT accepted AS failed"),
@@ -97,7 +117,11 @@ def predict_failures(log: DataFrame, train_before: Column) -> DataFrame:
     regression.fit(_with_features(cases.count())).save(folder)
     model = LogisticRegressionModel.load(folder)
     p_fail = vector_to_array(F.col("probability"))[1]
-    return model.transform(_with_features(rows)).select(*known, p_fail.alias("p_fail"))
+    # As fields of a struct, unknown workers match each other.
+    case = F.struct(*_CIRCUMSTANCES).alias("circumstances")
+    scored = model.transform(_with_features(rows.select(*_CIRCUMSTANCES).distinct()))
+    chances = materialize(scored.select(case, p_fail.alias("p_fail")), "chances")
+    return lookup(rows.select(*known, case), chances, ["circumstances"]).select(*known, "p_fail")
 
 
 def predict_page_counts(archives: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -1,100 +1,153 @@
 """Find the pages in a table of dump lines: ``archive``, ``line_no`` and ``line``.
 
-Outside a page, a start marker opens one; the next end marker closes it. So a line's state depends
-only on the marker before it. Archives are cut into blocks of line numbers, and the markers alone
-tell in which state each block begins. After that every block is framed independently, and no
-task sees more than one block of an archive at a time.
+Outside a page, a start marker opens one; the next end marker closes it. Archives are cut into
+blocks of line numbers, and each block is gathered into one row and cut into pieces of pages on its
+own. Only its lead, the lines before its first start marker or through its first end marker,
+depends on earlier blocks. One summary row per block then settles which leads lie inside a page and
+where the page numbers begin. So the lines are shuffled once, and a large archive uses all tasks.
 
 Rows may come in any order. Repeated rows count once, and missing line numbers are ignored.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.markers import END_TAG, PAGE_END, PAGE_START, START_TAG
 from pagemill.functions.text import strip_controls
+from pagemill.operators.running import Fold, by_number, last_before, running, sum_before, sum_of_all
+from pagemill.operators.skew import broadcast_or_store
+from pagemill.scratch import materialize_and_count, materialize_and_measure
 
-BLOCK_LINES = 1 << 16
+BLOCK_LINES = 1 << 12
+START, END = 1, 2
 
-_BLOCK = ["archive", "block"]
+_SUMMARY_BYTES = 64
+_JOINED_BYTES = "aggregate({}, -1L, (total, n_bytes) -> total + n_bytes + 1)"
 
 
-def _marked(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add each line's ``block`` and its ``marker``: 'S' for a start, 'E' for an end, or null."""
-    return lines.selectExpr(
-        "archive",
-        "line_no",
-        "line",
-        f"line_no div {block_lines} AS block",
-        f"CASE line WHEN '{PAGE_START}' THEN 'S' WHEN '{PAGE_END}' THEN 'E' END AS marker",
+def gather_blocks(lines: DataFrame, content: Column, block_lines: int) -> DataFrame:
+    """One row per ``archive`` and ``block``, with its distinct ``lines`` in order.
+
+    A line is its ``line_no``, its ``marker``, if any, and ``content``. Nothing else is shuffled,
+    so jobs that need no text move none. ``n_rows`` counts repeats too.
+    """
+    marker = f"CASE line WHEN '{PAGE_START}' THEN {START} WHEN '{PAGE_END}' THEN {END} END marker"
+    line = F.struct("line_no", F.expr(marker), content.alias("content")).alias("line")
+    is_new = "(line, at) -> at = 0 OR line.line_no != rows[at - 1].line_no"
+    return (
+        lines.select("archive", F.expr(f"line_no div {block_lines} AS block"), line)
+        # Spark sorts by the first bytes of the first key, and archive names all begin alike.
+        .groupBy(F.xxhash64("archive", "block"), "archive", "block")
+        .agg(F.expr("sort_array(collect_list(line)) AS rows"))
+        .selectExpr(
+            "archive",
+            "block",
+            "size(rows) AS n_rows",
+            f"explode(array(filter(rows, {is_new}))) AS lines",
+        )
     )
 
 
-def _block_states(marked: DataFrame) -> DataFrame:
-    """One row per block: the marker and the pages before it, and its archive's page counts.
+def _cut(blocks: DataFrame) -> DataFrame:
+    """Add the ``spans`` ``[start, stop)`` of each block's lead and pages, and its summary.
 
-    In a block's markers, spelled out in order, 'ES' is a page opening and 'SE' a page closing.
+    Turns are the markers that change the state if the block begins inside a page. They alternate,
+    beginning with an end marker. What precedes that marker is the lead and then, from a start
+    marker on, the head. Both have ``piece`` 0; later pages are counted from 1.
     """
-    markers = "collect_set(if(marker IS NULL, NULL, struct(line_no, marker)))"
-    archive = Window.partitionBy("archive")
-    earlier = archive.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    entry_marker = F.expr("last(nullif(right(markers, 1), ''), true)").over(earlier)
-    n_opened = F.expr("sum(regexp_count(entry_marker || markers, 'ES'))")
-    n_closed = F.expr("sum(regexp_count(entry_marker || markers, 'SE'))")
+    markers = "array_compact(transform(lines.marker, (marker, at) -> if(marker > 0, at, NULL)))"
+    turns = f"""filter(markers, (at, i) ->
+        lines[at].marker != coalesce(get(lines, get(markers, i - 1)).marker, {START}))"""
+
+    def stop(piece: str) -> str:
+        return f"coalesce(get(turns, 2 * {piece}) + 1, size(lines))"
+
+    lead_stop = f"if(has_head, markers[0], {stop('0')})"
+    spans = f"""array_prepend(
+        transform(sequence(0, size(turns) >> 1), piece -> named_struct(
+            'piece', piece, 'is_lead', false,
+            'start', if(piece = 0, {lead_stop}, turns[2 * piece - 1]), 'stop', {stop("piece")})),
+        named_struct('piece', 0, 'is_lead', true, 'start', 0, 'stop', {lead_stop}))"""
     return (
-        marked.groupBy(*_BLOCK)
-        .agg(F.expr(f"array_join(sort_array({markers}).marker, '') AS markers"))
-        .withColumn("entry_marker", F.coalesce(entry_marker, F.lit("E")))
-        .select(
-            *_BLOCK,
-            "entry_marker",
-            F.coalesce(n_opened.over(earlier), F.lit(0)).alias("opened_before"),
-            n_opened.over(archive).alias("n_opened"),
-            n_closed.over(archive).alias("n_pages"),
+        blocks.selectExpr("*", f"explode(array({markers})) AS markers")
+        .selectExpr("*", f"explode(array({turns})) AS turns")
+        .selectExpr(
+            "*",
+            f"get(lines, get(markers, 0)).marker <=> {START} AS has_head",
+            "get(lines, try_element_at(markers, -1)).marker AS last_marker",
+            "(size(turns) + 1) >> 1 AS n_ends",
         )
+        .selectExpr("*", f"{spans} AS spans")
     )
 
 
-def _framed(lines: DataFrame, content: Column, block_lines: int) -> DataFrame:
-    """Give every row its ``page_no``, null outside pages, and flag repeats.
+def _over_blocks(summaries: DataFrame, n_blocks: int, **folds: Fold) -> DataFrame:
+    return running(summaries, ["archive"], ["block"], by_number("block"), n_blocks, **folds)
 
-    Of the line itself only ``content`` is shuffled, so jobs that need no text move none.
+
+def _with_entry_state(summaries: DataFrame, n_blocks: int) -> DataFrame:
+    """Add whether each block ``begins_open``, and the number of pages that it closes."""
+    entered = _over_blocks(summaries, n_blocks, entry=last_before("last_marker"))
+    return entered.selectExpr("*", f"entry <=> {START} AS begins_open").selectExpr(
+        "*", "greatest(n_ends - int(NOT (begins_open OR has_head)), 0) AS n_closed"
+    )
+
+
+def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) -> DataFrame:
+    """One row per piece, with the ``value`` of its contents ``{}``, and its archive's ``n_pages``.
+
+    ``page_no`` is null for a piece that is empty or outside pages, and equal to ``n_pages`` for a
+    page that is never closed. ``is_whole`` marks pieces that need no others to make a page.
     """
-    marked = _marked(lines, block_lines)
-    in_order = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = marked.select(*_BLOCK, "line_no", "marker", content.alias("content")).select(
-        "*",
-        F.lag("line_no").over(in_order).eqNullSafe(F.col("line_no")).alias("is_repeat"),
-        F.last("marker", ignorenulls=True).over(earlier).alias("previous_marker"),
+    of_span = value.format("slice(lines, span.start + 1, span.stop - span.start).content")
+    described = f"""inline(transform(spans, span -> named_struct(
+        'piece', span.piece, 'is_lead', span.is_lead,
+        'value', if(span.start < span.stop, {of_span}, NULL))))"""
+    summary = ["archive", "block", "has_head", "last_marker", "n_ends"]
+    pieces, found = materialize_and_measure(
+        _cut(gather_blocks(lines, content, block_lines)).selectExpr(*summary, described),
+        "pieces",
+        blocks=F.count_if("is_lead"),
+        bytes=F.expr(f"sum(if(is_lead, octet_length(archive) + {_SUMMARY_BYTES}, 0))"),
     )
-    n_opened_here = F.expr("count_if(marker = 'S' AND NOT was_open)").over(so_far)
-    return (
-        scanned.join(_block_states(marked), _BLOCK)
-        .selectExpr("*", "coalesce(previous_marker, entry_marker) = 'S' AS was_open")
-        .withColumn("opened_here", n_opened_here)
-        .selectExpr(
-            "*", "if(was_open OR marker = 'S', opened_before + opened_here - 1, NULL) AS page_no"
-        )
+    states = _over_blocks(
+        _with_entry_state(pieces.where("is_lead").select(*summary), found["blocks"]),
+        found["blocks"],
+        closed_before=sum_before("n_closed"),
+        n_pages=sum_of_all("n_closed"),
+    ).selectExpr(
+        "archive",
+        "block",
+        "begins_open",
+        "n_pages",
+        "closed_before - int(NOT (begins_open OR has_head)) AS first_no",
+    )
+    return pieces.join(broadcast_or_store(states, found["bytes"]), ["archive", "block"]).selectExpr(
+        "archive",
+        "if(value IS NOT NULL AND (begins_open OR NOT is_lead), first_no + piece, NULL) AS page_no",
+        "n_pages",
+        "value",
+        "struct(block, NOT is_lead) AS place",
+        "piece < n_ends AND (piece > 0 OR NOT begins_open) AS is_whole",
     )
 
 
-def _closed_pages(
-    lines: DataFrame, content: Column, aggregate: str, block_lines: int
-) -> DataFrame:
-    page_lines = _framed(lines, content, block_lines).where("page_no < n_pages AND NOT is_repeat")
-    return page_lines.groupBy("page_no", "archive", "n_pages").agg(F.expr(aggregate))
+def _pages(lines: DataFrame, content: Column, joined: str, block_lines: int) -> DataFrame:
+    """One row per closed page. Its ``value`` is ``joined`` from its lines, or from its pieces."""
+    pieces = _pieces(lines, content, joined, block_lines)
+    closed, page = pieces.where("page_no < n_pages"), ["archive", "page_no", "n_pages"]
+    from_pieces = F.expr(joined.format("sort_array(collect_list(struct(place, value))).value"))
+    spanning = closed.where("NOT is_whole").groupBy(*page).agg(from_pieces)
+    return closed.where("is_whole").select(*page, "value").union(spanning)
 
 
 def frame_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Keep the lines inside pages, with their ``page_no`` and whether the page is ``complete``."""
     return (
-        _framed(lines, F.col("line"), block_lines)
-        .where("page_no IS NOT NULL AND NOT is_repeat")
-        .selectExpr(
-            "archive", "line_no", "page_no", "content AS line", "page_no < n_pages AS complete"
-        )
+        _pieces(lines, F.struct("line_no", "line"), "{}", block_lines)
+        .where("page_no IS NOT NULL")
+        .selectExpr("*", "inline(value)")
+        .selectExpr("archive", "line_no", "page_no", "line", "page_no < n_pages AS complete")
     )
 
 
@@ -103,47 +156,54 @@ def flatten_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
 
     The page is its stripped lines joined by single spaces.
     """
-    page = "array_join(sort_array(collect_list(struct(line_no, content))).content, ' ') AS page"
-    pages = _closed_pages(lines, strip_controls("line"), page, block_lines)
-    return pages.select("archive", "page_no", "n_pages", "page")
+    pages = _pages(lines, strip_controls("line"), "array_join({}, ' ')", block_lines)
+    return pages.withColumnRenamed("value", "page")
 
 
 def page_sizes(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Like ``flatten_lines``, but with the page's UTF-8 length ``n_bytes`` instead of its text."""
-    line_bytes = F.octet_length(strip_controls("line"))
-    pages = _closed_pages(lines, line_bytes, "sum(content + 1L) - 1 AS n_bytes", block_lines)
-    return pages.select("archive", "page_no", "n_pages", "n_bytes")
+    pages = _pages(lines, F.octet_length(strip_controls("line")), _JOINED_BYTES, block_lines)
+    return pages.withColumnRenamed("value", "n_bytes")
 
 
 def archive_totals(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Every archive's ``n_pages``, and the ``n_bytes`` that they take when written one per line."""
-    framed = _framed(lines, F.octet_length(strip_controls("line")), block_lines)
-    return framed.groupBy("archive", "n_pages").agg(
-        F.expr("sum(if(page_no < n_pages AND NOT is_repeat, content + 1, 0)) AS n_bytes")
+    pieces = _pieces(lines, F.octet_length(strip_controls("line")), _JOINED_BYTES, block_lines)
+    return pieces.groupBy("archive", "n_pages").agg(
+        F.expr("sum(if(page_no < n_pages, value + 1, 0)) AS n_bytes")
     )
 
 
 def audit_framing(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """Count, per archive, the faults that silently lose or merge pages."""
     looks_like_marker = strip_controls("line").isin(START_TAG, END_TAG)
-
-    def count_lines(condition: str, name: str) -> Column:
-        return F.expr(f"count_if(NOT is_repeat AND {condition}) AS {name}")
-
-    return (
-        _framed(lines, looks_like_marker, block_lines)
-        .groupBy("archive")
-        .agg(
-            F.expr("count_if(NOT is_repeat) AS n_lines"),
-            F.expr("count_if(is_repeat) AS n_repeats"),
-            F.expr(
-                "greatest(max(line_no), -1) - count_if(NOT is_repeat AND line_no >= 0) + 1"
-            ).alias("n_missing"),
-            F.expr("max(n_pages) AS n_pages"),
-            count_lines("page_no IS NULL", "n_outside"),
-            count_lines("marker = 'E' AND NOT was_open", "n_stray_ends"),
-            count_lines("marker = 'S' AND was_open", "n_nested_starts"),
-            count_lines("marker IS NULL AND content", "n_near_markers"),
-            F.expr("bool_or(n_opened > n_pages) AS cut_off"),
-        )
+    summaries = _cut(gather_blocks(lines, looks_like_marker, block_lines)).selectExpr(
+        "archive",
+        "block",
+        "has_head",
+        "last_marker",
+        "n_ends",
+        "n_rows",
+        "size(lines) AS n_lines",
+        "size(filter(lines.line_no, line_no -> line_no >= 0)) AS n_expected",
+        "element_at(lines, -1).line_no AS last_line_no",
+        "spans[0].stop AS n_lead",
+        "aggregate(spans, 0, (total, span) -> total + span.stop - span.start) AS n_spanned",
+        "size(markers) AS n_markers",
+        f"size(filter(markers, at -> lines[at].marker = {START})) AS n_starts",
+        "size(array_remove(lines.content, false)) AS n_like_markers",
+    )
+    cut_off = f"max_by(last_marker, if(last_marker IS NULL, NULL, block)) <=> {START}"
+    totals = (
+        "sum(n_lines) AS n_lines",
+        "sum(n_rows - n_lines) AS n_repeats",
+        "greatest(max(last_line_no), -1) - sum(n_expected) + 1 AS n_missing",
+        "sum(n_closed) AS n_pages",
+        "sum(n_lines - n_spanned + if(begins_open, 0, n_lead)) AS n_outside",
+        "sum(n_markers - n_starts - n_closed) AS n_stray_ends",
+        f"sum(n_starts - n_closed) - int({cut_off}) AS n_nested_starts",
+        "sum(n_like_markers - n_markers) AS n_near_markers",
+        f"{cut_off} AS cut_off",
     )
+    entered = _with_entry_state(*materialize_and_count(summaries, "blocks"))
+    return entered.groupBy("archive").agg(*map(F.expr, totals))

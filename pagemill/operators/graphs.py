@@ -5,7 +5,7 @@ iteration. Hubs are handled by partial aggregation and salted lookups; no neighb
 gathered into one row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.skew import lookup
-from pagemill.scratch import LoopState, materialize, materialize_and_measure
+from pagemill.scratch import LoopState, materialize, materialize_and_count
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-9
 RANK_STEPS_PER_SAVE = 6
-LOCAL_EDGES = 2_000_000
+LOCAL_EDGES = 1_000_000
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def page_rank(
     state, masses = LoopState("rank"), degrees.selectExpr("id", "1D AS mass")
     while True:
         for _ in range(RANK_STEPS_PER_SAVE):
-            masses = flows.join(masses, "id").groupBy("dst").agg(*step)
+            masses = flows.join(masses.hint("shuffle_hash"), "id").groupBy("dst").agg(*step)
             masses = masses.withColumnRenamed("dst", "id")
         masses, found = state.save(
             masses, total=F.sum("mass"), change=F.expr("max(abs(mass - previous_mass) / mass)")
@@ -104,8 +104,10 @@ def _spanning_stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"src": ids[is_leaf], "dst": ids[roots][is_leaf]})
 
 
-def _thin_out(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
-    """Drop the edges that others in the same task make redundant, ``local_edges`` at a time."""
+def _in_chunks(
+    edges: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str, local_edges: int
+) -> DataFrame:
+    """Let every task do ``work`` on the edges that it happens to hold, ``local_edges`` at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
@@ -114,15 +116,21 @@ def _thin_out(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
                 held.append(batch.slice(offset, local_edges))
                 n_held += len(held[-1])
                 if n_held >= local_edges:
-                    yield _spanning_stars(pa.Table.from_batches(held))
+                    yield work(pa.Table.from_batches(held))
                     held, n_held = [], 0
         if held:
-            yield _spanning_stars(pa.Table.from_batches(held))
+            yield work(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(run, schema)
+
 
-    ranked = edges.where("src != dst").distinct().selectExpr(
+def _thin_out(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
+    """Drop the edges that others in the same task make redundant."""
+    distinct = edges.where("src != dst").distinct()
+    ranked = distinct.selectExpr(
         "src", "dst", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank"
     )
-    return ranked.mapInArrow(run, "src bigint, dst bigint")
+    return _in_chunks(ranked, _spanning_stars, "src bigint, dst bigint", local_edges)
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
@@ -164,22 +172,45 @@ def connected_components(
     return lookup(members, components, ["label"]).drop("label")
 
 
-def breadth_first(roots: DataFrame, edges: DataFrame) -> DataFrame:
+def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
+    """Follow edges from the sources that have a ``depth``, keeping each node's best path."""
+    ids, places = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    src, dst = np.split(places, 2)
+    known = edges.drop_null()
+    branches, ranks = np.unique(known["branch_id"], return_inverse=True)
+    # One number orders paths by depth and then by branch.
+    one_step, unreached = len(branches) + 1, np.iinfo(np.int64).max
+    best = np.full(len(ids), unreached)
+    best[np.searchsorted(ids, known["src"])] = one_step * known["depth"].to_numpy() + ranks
+    improved = best < unreached
+    while (active := improved[src]).any():
+        before = best.copy()
+        np.minimum.at(best, dst[active], best[src[active]] + one_step)
+        improved = best < before
+    depths, ranks = np.divmod(best[best < unreached], one_step)
+    paths = {"id": ids[best < unreached], "depth": depths, "branch_id": branches[ranks]}
+    return pa.record_batch(paths)
+
+
+def shortest_paths(roots: DataFrame, edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """Give each ``id`` that ``roots`` reach along ``src``, ``dst`` its ``depth`` and ``branch_id``.
 
-    The branch is the smallest node of depth 1 on any shortest path. Only the newest level is
-    expanded, so each edge is followed once.
+    The branch is the smallest node of depth 1 on any shortest path. Each iteration extends the
+    paths that the last one improved: by one edge at least, and further where a task holds the next
+    edges too. So a deep hierarchy does not need an iteration per level.
     """
-    edges = materialize(edges.selectExpr("src AS id", "dst"), "edges")
-    state = LoopState("levels")
-    reached, _ = state.save(roots.selectExpr("id", "0 AS depth", "bigint(NULL) AS branch_id"))
-    for depth in count(1):
-        steps = lookup(edges, reached.where(f"depth = {depth - 1}"), ["id"]).selectExpr(
-            "dst AS id", f"{depth} AS depth", "coalesce(branch_id, dst) AS branch_id"
-        )
-        nearest = reached.union(steps).groupBy("id").agg(F.expr("min(struct(depth, branch_id)) AS at"))
-        reached, counts = state.save(
-            nearest.select("id", "at.*"), new=F.expr(f"count_if(depth = {depth})")
-        )
-        if not counts["new"]:
-            return reached
+    below_roots = lookup(edges, roots.toDF("dst"), ["dst"], "left_anti")
+    edges, n_edges = materialize_and_count(below_roots, "edges")
+    first_steps = lookup(edges, roots.toDF("src"), ["src"], "left_semi")
+    reached = first_steps.selectExpr("dst AS id", "1L AS depth", "dst AS branch_id", "true is_new")
+    state, schema = LoopState("paths"), "id bigint, depth bigint, branch_id bigint"
+    while True:
+        frontier = reached.where("is_new").selectExpr("id AS src", "depth", "branch_id")
+        labelled = lookup(edges, frontier, ["src"], "left").coalesce(n_edges // local_edges + 1)
+        found = _in_chunks(labelled, _extend_paths, schema, local_edges).selectExpr("*", "true")
+        candidates = reached.withColumn("is_new", F.lit(False)).union(found)
+        best = candidates.groupBy("id").agg(F.expr("min(struct(depth, branch_id, is_new)) AS path"))
+        reached, counts = state.save(best.select("id", "path.*"), improved=F.count_if("is_new"))
+        if not counts["improved"]:
+            paths = reached.selectExpr("id", "int(depth) AS depth", "branch_id")
+            return paths.union(roots.selectExpr("id", "0", "NULL"))

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.operators.discovery import LISTING_ORDER
-from pagemill.operators.running import BUCKET_ROWS, last_before, running, sum_before
+from pagemill.operators.running import by_number, last_before, running, sum_before
 from pagemill.operators.skew import lookup
 from pagemill.scratch import materialize
 from pagemill.sources.stored_table import StoredTable
 
 _LISTINGS_SCHEMA = """
-    listing_id bigint, base_url string, fetched_at timestamp,
+    listing_id bigint, base_url string, fetched_at timestamp, merge_no bigint,
     offers array<struct<archive: string, size_bytes: bigint>>"""
 _PERIODS_SCHEMA = """
     base_url string, archive string, size_bytes bigint, first_no bigint, stop_no bigint,
@@ -42,8 +42,8 @@ def _join_adjacent(periods: DataFrame) -> DataFrame:
         outer_ends,
         ["base_url", "archive"],
         ["listing_no", "is_start"],
-        bucket=F.expr(f"listing_no div {BUCKET_ROWS}"),
-        opened=last_before(F.col("start")),
+        bucket=by_number("listing_no"),
+        opened=last_before("start"),
     )
     return paired.where("NOT is_start").selectExpr(
         "base_url", "archive", "size_bytes", "opened.*", "listing_no AS stop_no"
@@ -70,12 +70,17 @@ class OfferHistory:
         )
 
     def merge(self, offers: DataFrame) -> None:
-        """Merge a batch of listings' offers. Merging it again, also after a crash, is harmless."""
-        batch = materialize(offers, "batch")
-        self._listings.append(batch.join(self._listings.read(), "listing_id", "left_anti"))
+        """Merge a batch of listings' offers. Merging it again, also after a crash, is harmless.
 
-        replayed = materialize(self._listings_from(batch), "replayed")
-        cuts = replayed.groupBy("base_url").agg(F.min("listing_no").alias("cut_no"))
+        Listings are stored with the version of the periods that is to take them in, so those of a
+        merge that stopped midway are taken in by the next.
+        """
+        merge_no = self._periods.version() + 1
+        unseen = offers.join(self._listings.read(), "listing_id", "left_anti")
+        self._listings.append(unseen.withColumn("merge_no", F.lit(merge_no)))
+
+        replayed = materialize(self._listings_from(merge_no), "replayed")
+        cuts = replayed.where("is_earliest").selectExpr("base_url", "listing_no AS cut_no")
         old = lookup(self._periods.read(), cuts, ["base_url"], "left")
         settled = old.where("cut_no IS NULL OR stop_no < cut_no")
         reopened = old.where("first_no < cut_no AND stop_no >= cut_no")
@@ -94,12 +99,18 @@ class OfferHistory:
         rebuilt = lookup(_join_adjacent(pieces), stop_times, ["base_url", "stop_no"], "left")
         self._periods.overwrite(settled.drop("cut_no").unionByName(rebuilt))
 
-    def _listings_from(self, batch: DataFrame) -> DataFrame:
-        """The stored listings of the batch's URLs, from its earliest on, with ``listing_no``."""
+    def _listings_from(self, merge_no: int) -> DataFrame:
+        """Each URL's listings from the earliest one of a merge on, with their ``listing_no``."""
         stored = self._listings.read()
-        place = F.struct(*LISTING_ORDER)
-        earliest = batch.groupBy("base_url").agg(F.min(place).alias("earliest"))
-        timeline = lookup(stored.drop("offers"), earliest, ["base_url"])
-        timeline = running(timeline, ["base_url"], LISTING_ORDER, listing_no=sum_before(F.lit(1)))
-        numbers = timeline.where(place >= F.col("earliest")).select("listing_id", "listing_no")
+        timeline = running(
+            stored.selectExpr("base_url", *LISTING_ORDER, f"int(merge_no = {merge_no}) AS n_new"),
+            ["base_url"],
+            LISTING_ORDER,
+            n_rows=stored.count(),
+            listing_no=sum_before("1"),
+            new_before=sum_before("n_new"),
+        )
+        numbers = timeline.where("new_before + n_new > 0").selectExpr(
+            "listing_id", "listing_no", "new_before = 0 AS is_earliest"
+        )
         return stored.join(numbers, "listing_id")

@@ -80,7 +80,7 @@ def gaps(manifest: DataFrame) -> DataFrame:
     """The runs of ids between the smallest and the greatest one that no archive covers."""
     reaches = _ranges(manifest)[0].groupBy("first_id").agg(F.max("last_id").alias("last_id"))
     return (
-        running(reaches, [], ["first_id"], covered_to=max_before(F.col("last_id")))
+        running(reaches, [], ["first_id"], covered_to=max_before("last_id"))
         .where("first_id > covered_to + 1")
         .selectExpr(
             "covered_to + 1 AS first_id",
@@ -113,7 +113,7 @@ def locate(page_ids: DataFrame, manifest: DataFrame) -> DataFrame:
         page_ids.selectExpr("page_id", "true AS is_page"), allowMissingColumns=True
     )
     return (
-        running(points, [], ["page_id", "is_page"], found=last_before(F.col("answer")))
+        running(points, [], ["page_id", "is_page"], found=last_before("answer"))
         .where("is_page")
         .selectExpr(
             "page_id",

@@ -126,7 +126,7 @@ class LinkGraph:
             "dst AS src", "src AS dst"
         )
         root = categories.where(F.col("title") == root_title).selectExpr("max(page_id) AS id")
-        depths = graphs.breadth_first(root.dropna(), downwards)
+        depths = graphs.shortest_paths(materialize(root.dropna(), "root"), downwards)
         return (
             nodes.join(depths, "id", "left")
             .join(sizes, "id", "left")

@@ -7,7 +7,7 @@ from pagemill.functions.names import first_page_id, last_page_id
 from pagemill.functions.units import utc_day
 from pagemill.operators.page_table import current_pages, newest, valid_pages
 from pagemill.operators.parsing import parse_pages
-from pagemill.operators.running import BUCKET_ROWS, last_before, running
+from pagemill.operators.running import by_number, last_before, running
 from pagemill.scratch import materialize
 
 N_LARGEST = 10
@@ -101,11 +101,7 @@ def audit_page_ids(pages: DataFrame, archives: DataFrame) -> DataFrame:
     """Check that each of ``archives`` has the ids that its name promises, rising and once each."""
     ids = parse_pages(pages, ["page_id"]).select("archive", "page_no", "page_id")
     in_order = running(
-        materialize(ids, "page-ids"),
-        ["archive"],
-        ["page_no"],
-        bucket=F.expr(f"page_no div {BUCKET_ROWS}"),
-        previous_id=last_before(F.col("page_id")),
+        ids, ["archive"], ["page_no"], by_number("page_no"), previous_id=last_before("page_id")
     )
     is_promised = F.col("page_id").between(first_page_id("archive"), last_page_id("archive"))
     found = in_order.groupBy("archive").agg(

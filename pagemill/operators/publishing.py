@@ -128,7 +128,7 @@ def compact(stored_lines: DataFrame, folder: str, target_bytes: int) -> DataFram
     # No file is empty, so at most target_bytes files begin in one bundle.
     bundle_start = F.min("bytes_before").over(Window.partitionBy("bundle_no"))
     places = materialize(
-        running(sizes, [], ["file_name"], bytes_before=sum_before(F.col("n_bytes")))
+        running(sizes, [], ["file_name"], bytes_before=sum_before("n_bytes"))
         .withColumn("bundle_no", F.expr(f"bytes_before div {target_bytes}"))
         .withColumns({"name": bundle_name, "byte_offset": F.col("bytes_before") - bundle_start}),
         "bundle-places",

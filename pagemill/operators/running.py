@@ -1,107 +1,126 @@
 """Running totals, maxima and last values that stay parallel when one key is very large.
 
-A plain window sorts all rows of a key in one task. Here a key's rows are cut into consecutive
-buckets. Each bucket is scanned on its own, and a second window, over one summary row per bucket,
-supplies what the earlier buckets add up to.
+A plain window sorts all rows of a key in one task, so it is used only for rows that were counted
+and found to be few. Otherwise the rows are cut into consecutive buckets. Each bucket is scanned on
+its own, and a second window, over one summary row per bucket, supplies what the others add up to.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize_and_measure
+from pagemill.scratch import materialize, materialize_and_count
 
-BUCKET_ROWS = 1 << 16
+BUCKET_ROWS = 1 << 15
+MAX_PLAIN_WINDOW_ROWS = 1 << 18
 
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate of ``value`` over earlier rows, and how to put it together from buckets."""
 
-    value: Column
-    over_rows: Callable[[Column], Column]
-    of_bucket: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
+class Fold(NamedTuple):
+    """An aggregate of the SQL expression ``value``, and how to put it together from buckets."""
 
+    value: str
+    over_rows: str
+    of_bucket: str
+    combine: str
+    frame: str = _EARLIER_ROWS
 
-def sum_before(value: Column) -> Fold:
+
+def sum_before(value: str) -> Fold:
     """The sum of ``value`` over the earlier rows, 0 without any."""
-    return Fold(
-        value,
-        over_rows=F.sum,
-        of_bucket=lambda values, _: F.sum(values),
-        combine=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
-    )
+    return Fold(value, "sum({value})", "sum({value})", "coalesce({near}, 0) + coalesce({far}, 0)")
+
+
+def sum_of_all(value: str) -> Fold:
+    """The sum of ``value`` over all rows of the key."""
+    return Fold(value, "sum({value})", "sum({value})", "coalesce({far}, {near})", _ALL_ROWS)
 
 
-def max_before(value: Column) -> Fold:
+def max_before(value: str) -> Fold:
     """The greatest ``value`` of the earlier rows, null without any."""
-    return Fold(
-        value, over_rows=F.max, of_bucket=lambda values, _: F.max(values), combine=F.greatest
-    )
+    return Fold(value, "max({value})", "max({value})", "greatest({near}, {far})")
 
 
-def last_before(value: Column) -> Fold:
+def last_before(value: str) -> Fold:
     """The non-null ``value`` of the nearest earlier row that has one, null without any."""
-    return Fold(
-        value,
-        over_rows=lambda values: F.last(values, ignorenulls=True),
-        of_bucket=lambda values, order: F.max_by(values, F.when(values.isNotNull(), order)),
-        combine=F.coalesce,
-    )
+    last_of_bucket = "max_by({value}, if(({value}) IS NULL, NULL, {place}))"
+    return Fold(value, "last({value}, true)", last_of_bucket, "coalesce({near}, {far})")
+
+
+def by_number(number: str) -> str:
+    """Buckets for rows that are ordered by a ``number`` which only a few rows of a key share."""
+    return f"{number} div {BUCKET_ROWS}"
 
 
-def _range_buckets(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """Let Spark's range partitioning choose even buckets, and store them so that they hold."""
-    bucketed = rows.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id())
-    bucketed, counts = materialize_and_measure(bucketed, "buckets", n_rows=F.count("*"))
-    return bucketed, counts["n_rows"]
+def _over(fold: Fold, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
+    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    window = f"{partition} ORDER BY {', '.join(order)} {fold.frame}"
+    return f"{fold.over_rows.format(value=value)} OVER ({window})"
+
+
+def _range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Let Spark's range partitioning choose even buckets, and store them so that they hold.
+
+    Within a sorted partition, row ids rise by one, and they rise from partition to partition.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    bucket = by_number("monotonically_increasing_id()")
+    return materialize(in_order.selectExpr("*", f"{bucket} AS _bucket"), "buckets")
 
 
 def _fold_buckets(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
+    bucketed: DataFrame, keys: Sequence[str], order: Sequence[str], folds: dict[str, Fold]
 ) -> DataFrame:
-    bucket_keys = [*keys, "_bucket"]
-    before = (Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(*bucket_keys).orderBy(*order).rowsBetween(*before)
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(*before)
-
+    bucket_keys, place = ["_bucket", *keys], f"struct({', '.join(order)})"
     summaries, carried, local, combined = [], [], [], []
     for name, fold in folds.items():
         near, far = f"_near_{name}", f"_far_{name}"
-        summaries.append(fold.of_bucket(fold.value, F.struct(*order)).alias(name))
-        carried.append(fold.over_rows(F.col(name)).over(earlier_buckets).alias(far))
-        local.append(fold.over_rows(fold.value).over(earlier_rows).alias(near))
-        combined.append(fold.combine(F.col(near), F.col(far)).alias(name))
-
-    carries = rows.groupBy(*bucket_keys).agg(*summaries).select(*bucket_keys, *carried)
-    joined = rows.select("*", *local).join(carries, bucket_keys)
-    return joined.select(*rows.columns, *combined).drop("_bucket")
+        summaries.append(f"{fold.of_bucket.format(value=fold.value, place=place)} AS {name}")
+        carried.append(f"{_over(fold, name, keys, ['_bucket'])} AS {far}")
+        local.append(f"{_over(fold, fold.value, bucket_keys, order)} AS {near}")
+        combined.append(f"{fold.combine.format(near=near, far=far)} AS {name}")
+
+    carries = bucketed.groupBy(*bucket_keys).agg(*map(F.expr, summaries))
+    return (
+        bucketed.selectExpr("*", *local)
+        .join(carries.selectExpr(*bucket_keys, *carried), bucket_keys)
+        .selectExpr(*bucketed.columns[:-1], *combined)
+    )
 
 
 def running(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    bucket: Column | None = None,
+    bucket: str | None = None,
+    n_rows: int | None = None,
     **folds: Fold,
 ) -> DataFrame:
-    """Add a column per fold, over the rows with the same ``keys`` that are earlier in ``order``.
+    """Add a column per fold, over the rows with the same ``keys`` taken in ``order``.
 
-    Keys must not be null, and ``order`` must have no ties that matter to a fold. Pass a ``bucket``
-    that never falls along ``order`` if one is known to keep buckets small, such as a row number
-    divided by ``BUCKET_ROWS``. Otherwise buckets are fitted to the data, which costs a shuffle.
+    Keys must not be null, and ``order`` must have no ties that matter to a fold. The rows are
+    stored and counted first, unless the caller has done so and passes ``n_rows``. Pass a
+    ``bucket`` that never falls along ``order`` if one is known to keep buckets small, such as
+    ``by_number``. Otherwise buckets are fitted to the rows, which costs a shuffle.
     """
+    if n_rows is None:
+        rows, n_rows = materialize_and_count(rows, "running")
+    if n_rows <= MAX_PLAIN_WINDOW_ROWS:
+        plain = (
+            f"{fold.combine.format(near=_over(fold, fold.value, keys, order), far='NULL')} {name}"
+            for name, fold in folds.items()
+        )
+        return rows.selectExpr("*", *plain)
     if bucket is None:
-        bucketed, _ = _range_buckets(rows, [*keys, *order])
-    else:
-        bucketed = rows.withColumn("_bucket", bucket)
-    return _fold_buckets(bucketed, keys, order, folds)
+        return _fold_buckets(_range_buckets(rows, [*keys, *order]), keys, order, folds)
+    return _fold_buckets(rows.selectExpr("*", f"{bucket} AS _bucket"), keys, order, folds)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 along ``order``. Returns them and their count."""
-    bucketed, n_rows = _range_buckets(rows, order)
-    return _fold_buckets(bucketed, [], order, {name: sum_before(F.lit(1))}), n_rows
+    rows, n_rows = materialize_and_count(rows, "numbered")
+    return running(rows, [], order, n_rows=n_rows, **{name: sum_before("1")}), n_rows

@@ -123,7 +123,7 @@ def wrong_sizes(log: DataFrame, offers: DataFrame) -> DataFrame:
         downloads.unionByName(links),
         ["base_url", "archive"],
         ["at", "is_download", "id"],
-        link=last_before(F.expr("if(is_download, NULL, struct(id, n_bytes))")),
+        link=last_before("if(is_download, NULL, struct(id, n_bytes))"),
     )
     return timeline.where("is_download AND n_bytes != link.n_bytes").selectExpr(
         "id AS transfer_id",
@@ -145,7 +145,7 @@ def daily_peaks(log: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("max(step) > 0 AS has_start"))
     )
     return (
-        running(instants, ["mirror"], ["at"], open_before=sum_before(F.col("step")))
+        running(instants, ["mirror"], ["at"], open_before=sum_before("step"))
         .where("has_start")
         .groupBy("mirror", utc_day("at").alias("day"))
         .agg(
@@ -164,7 +164,7 @@ def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFram
         attempts(log, "mirror", "run_id", "started_at"),
         ["mirror"],
         ["started_at", "transfer_id"],
-        successes_before=sum_before(F.col("accepted").cast("int")),
+        successes_before=sum_before("int(accepted)"),
     )
     failed = "FILTER (WHERE NOT accepted)"
     return (

@@ -9,6 +9,7 @@ import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pagemill.sources.filesystem import locate, qualified
 
@@ -54,6 +55,12 @@ def materialize_and_measure(
     return _write_and_reopen(rows, scratch_folder(rows.sparkSession, label), metrics)
 
 
+def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and count the rows in the same pass."""
+    stored, found = materialize_and_measure(rows, label, rows=F.expr("count(*)"))
+    return stored, found["rows"]
+
+
 class LoopState:
     """The state of an iterative job. Saving a step frees the step that this object saved before."""
 

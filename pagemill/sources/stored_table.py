@@ -70,6 +70,10 @@ class StoredTable:
         self._commit(current, [*current.parts, part])
         return self._scan([part])
 
+    def version(self) -> int:
+        """The number of the current version, counting from 0; -1 before the first write."""
+        return self._current().version
+
     def n_parts(self) -> int:
         """Count the writes that the current version consists of."""
         return len(self._current().parts)

@@ -29,16 +29,7 @@ SCHEMAS = {
     "local_files": "path string, content binary",
 }
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = "36500d"
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the rows of table ``name`` from Parquet files that land anywhere below ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE).parquet(folder)

@@ -1,7 +1,8 @@
 """Assemble one-line pages from a stream of dump lines that come interleaved, late or twice.
 
 No page is open after an end marker. So the lines after one end marker, through the next, form a
-stretch that can be framed by itself as soon as none of them is missing.
+stretch that can be framed by itself as soon as none of them is missing. As in batch framing, lines
+are gathered in blocks, and only the stretches that cross a block's edge are shuffled again.
 
 Between batches only the lines of unfinished stretches are carried. Of a finished stretch just the
 two end markers stay, with a ``step`` of +1 on the first and -1 on the second. Steps of adjacent
@@ -14,53 +15,96 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.markers import PAGE_END, PAGE_START
 from pagemill.functions.text import strip_controls
-from pagemill.operators.framing import BLOCK_LINES
-from pagemill.operators.running import max_before, running, sum_before
+from pagemill.operators.framing import BLOCK_LINES, END, START, gather_blocks
+from pagemill.operators.running import by_number, max_before, running, sum_before
 from pagemill.scratch import materialize
 from pagemill.sources.stored_table import StoredTable
 from pagemill.streaming.job import StreamJob
 
-_IS_END = f"line = '{PAGE_END}'"
-_IS_START = f"line = '{PAGE_START}'"
 
+def _page(lines: str) -> str:
+    """SQL for the ``first_line`` and text of the page in a whole stretch, or null without one."""
+    start = f"int(array_position({lines}.marker, {START}))"
+    text = f"array_join(slice({lines}, {start}, size({lines})).content, ' ')"
+    page = f"named_struct('first_line', element_at({lines}, {start}).line_no, 'page', {text})"
+    return f"if({start} > 0, {page}, NULL)"
 
-def _stretches(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Give each distinct line the end marker that it comes ``after``, and say if it ``is_done``."""
-    block = F.expr(f"line_no div {block_lines}")
-    distinct = lines.groupBy("archive", "line_no", "line").agg(F.sum("step").alias("step"))
-    placed = running(
-        distinct,
-        ["archive"],
-        ["line_no"],
-        bucket=block,
-        after=max_before(F.expr(f"if({_IS_END}, line_no, NULL)")),
-        depth=sum_before(F.col("step")),
-    )
-    return placed.withColumns({"block": block, "is_done": F.col("depth") > 0})
 
+def _pieces(lines: DataFrame, block_lines: int) -> DataFrame:
+    """Cut each block after its end markers.
 
-def _complete(placed: DataFrame) -> DataFrame:
-    """The unfinished stretches that end in a marker and lack no line."""
+    ``after`` is the marker before a piece, if that is in the same block. A piece that is a whole
+    stretch keeps only the page ``found`` in it, and any other keeps its ``lines``.
+    """
+    cuts = f"transform(lines.marker, (marker, at) -> if(marker = {END}, at + 1, 0))"
     return (
-        placed.where("NOT is_done")
-        .groupBy("archive", "after")
-        .agg(F.expr(f"max(if({_IS_END}, line_no, NULL)) AS last_line"), F.count("*").alias("n"))
-        .where("n = last_line - after")
-        .drop("n")
+        gather_blocks(lines, strip_controls("line"), block_lines)
+        .selectExpr("*", f"array_distinct(concat(array(0), {cuts}, array(size(lines)))) AS cuts")
+        .selectExpr(
+            "archive",
+            "block",
+            """inline(transform(sequence(0, size(cuts) - 2), i -> named_struct(
+                'after', get(lines, cuts[i] - 1).line_no,
+                'last', lines[cuts[i + 1] - 1],
+                'lines', slice(lines, cuts[i] + 1, cuts[i + 1] - cuts[i]))))""",
+        )
+        .selectExpr("*", "last.line_no AS last_line", f"last.marker <=> {END} AS ends")
+        .selectExpr("*", "ends AND size(lines) <=> last_line - after AS is_whole")
+        .selectExpr(
+            "archive",
+            "block",
+            "after",
+            "last_line",
+            "ends",
+            "is_whole",
+            "size(lines) AS n_lines",
+            f"if(is_whole, {_page('lines')}, NULL) AS found",
+            "if(is_whole, NULL, lines) AS lines",
+        )
     )
 
 
-def _pages(lines: DataFrame) -> DataFrame:
-    """Flatten each complete stretch from its first start marker on."""
-    return (
-        lines.withColumn("text", strip_controls("line"))
-        .groupBy("archive", "last_line")
+def _unfinished(pieces: DataFrame, steps: DataFrame, block_lines: int) -> DataFrame:
+    """Fill in ``after`` across blocks, and drop the pieces of stretches finished earlier."""
+    ends = pieces.selectExpr("archive", "block", "if(ends, last_line, NULL) AS end_no")
+    steps = steps.selectExpr("*", f"line_no div {block_lines} AS block")
+    summaries = (
+        ends.unionByName(steps, allowMissingColumns=True)
+        .groupBy("block", "archive")
         .agg(
-            F.expr(f"min(if({_IS_START}, line_no, NULL)) AS first_line"),
-            F.expr("sort_array(collect_list(struct(line_no, text))) AS lines"),
+            F.expr("max(end_no) AS end_no"),
+            F.expr("sum(step) AS step"),
+            F.expr("collect_list(struct(line_no, step)) FILTER (WHERE step != 0) AS steps"),
         )
-        .where("first_line IS NOT NULL")
-        .withColumn("page", F.expr("array_join(filter(lines, l -> l.line_no >= first_line).text, ' ')"))
+    )
+    states = running(
+        summaries,
+        ["archive"],
+        ["block"],
+        by_number("block"),
+        end_before=max_before("end_no"),
+        depth=sum_before("step"),
+    )
+    depth = "aggregate(steps, depth, (total, at) -> total + if(at.line_no < last_line, at.step, 0))"
+    return (
+        pieces.join(materialize(states, "block-states"), ["archive", "block"])
+        .where(f"{depth} = 0")
+        .withColumn("after", F.expr("coalesce(after, end_before)"))
+        .select(*pieces.columns)
+    )
+
+
+def _completed(parts: DataFrame, block_lines: int) -> DataFrame:
+    """The stretches that ``parts`` add up to without a gap, once for each block that they touch.
+
+    Matching by block keeps a long stretch whose markers are still to come out of one task.
+    """
+    blocks = f"sequence(after div {block_lines}, end_no div {block_lines})"
+    return (
+        parts.groupBy("archive", "after")
+        .agg(F.expr("max(if(ends, last_line, NULL)) AS end_no"), F.expr("sum(n_lines) AS n_lines"))
+        .where("n_lines = end_no - after")
+        .selectExpr("archive", "after", "end_no", f"explode({blocks}) AS block")
     )
 
 
@@ -76,30 +120,44 @@ class PageAssembler(StreamJob):
         self._block_lines = block_lines
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.carried.for_batch(batch_id)
+        carried = self.carried.for_batch(batch_id).read()
+        steps = carried.where("step != 0").drop("line")
         # An archive begins outside a page, as if it had an end marker before its first line.
         beginnings = batch.where("line_no = 0").selectExpr("archive", "-1L", f"'{PAGE_END}'")
-        arrived = batch.select("archive", "line_no", "line").union(beginnings)
-        lines = carried.read().unionByName(arrived.withColumn("step", F.lit(0)))
-        placed = materialize(_stretches(lines, self._block_lines), "stretches")
-        complete = materialize(_complete(placed), "complete")
-
-        # Matching by block keeps a long stretch whose markers are still to come out of one task.
-        blocks = f"sequence(after div {self._block_lines}, last_line div {self._block_lines})"
-        by_block = complete.selectExpr("*", f"explode({blocks}) AS block")
-        key = ["archive", "after", "block"]
-        self._pages.for_batch(batch_id).append(_pages(placed.join(by_block, key)))
-
-        unfinished = placed.where("NOT is_done AND step = 0").join(by_block, key, "left_anti")
-        steps = placed.where("step != 0").select("archive", "line_no", "step").union(
-            complete.selectExpr("archive", "stack(2, after, 1, last_line, -1)")
-        )
-        markers = steps.groupBy("archive", "line_no").agg(F.sum("step").alias("step"))
-        carried.overwrite(
-            unfinished.selectExpr("archive", "line_no", "0 AS step", "line").unionByName(
-                markers.where("step != 0").withColumn("line", F.lit(PAGE_END))
-            )
+        lines = carried.drop("step").unionByName(batch).union(beginnings)
+        pieces = materialize(_pieces(lines, self._block_lines), "pieces")
+        pieces = _unfinished(pieces, steps, self._block_lines)
+
+        parts, key = pieces.where("NOT is_whole"), ["archive", "after", "block"]
+        completed = materialize(_completed(parts, self._block_lines), "completed")
+        joined = (
+            parts.join(completed, key)
+            .groupBy("archive", "after", "end_no")
+            .agg(F.expr("sort_array(flatten(collect_list(lines))) AS lines"))
+            .selectExpr("archive", "after", "end_no AS last_line", f"{_page('lines')} AS found")
         )
+        finished = pieces.where("is_whole").select(*joined.columns).union(joined)
+        pages = finished.where("found IS NOT NULL").select("archive", "last_line", "found.*")
+        self._pages.for_batch(batch_id).append(pages)
+
+        new_steps = finished.selectExpr("archive", "stack(2, after, 1, last_line, -1)")
+        self._carry(parts.join(completed, key, "left_anti"), steps.union(new_steps), batch_id)
 
     def result(self) -> DataFrame:
         return self._pages.read()
+
+    def _carry(self, parts: DataFrame, steps: DataFrame, batch_id: int) -> None:
+        markers = materialize(
+            steps.groupBy("archive", "line_no")
+            .agg(F.lit(PAGE_END).alias("line"), F.expr("sum(step) AS step"))
+            .where("step != 0"),
+            "markers",
+        )
+        unstripped = f"""CASE marker
+            WHEN {START} THEN '{PAGE_START}' WHEN {END} THEN '{PAGE_END}' ELSE content END"""
+        waiting = (
+            parts.selectExpr("archive", "inline(lines)")
+            .selectExpr("archive", "line_no", f"{unstripped} AS line", "0 AS step")
+            .join(markers, ["archive", "line_no"], "left_anti")
+        )
+        self.carried.for_batch(batch_id).overwrite(waiting.union(markers))

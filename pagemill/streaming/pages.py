@@ -14,9 +14,9 @@ from pagemill.operators.parsing import PAGE_FIELDS
 from pagemill.scratch import materialize
 from pagemill.sources.archives import scan_pages
 from pagemill.sources.files import list_files
-from pagemill.sources.filesystem import make_folder, qualified
+from pagemill.sources.filesystem import qualified
 from pagemill.sources.stored_table import KeyedTable, StoredTable
-from pagemill.sources.tables import ANY_FILE_AGE
+from pagemill.sources.streams import stream_files
 from pagemill.streaming.job import StreamJob
 
 
@@ -36,15 +36,11 @@ class ArchiveIngest(StreamJob):
         self.archives = StoredTable(spark, f"{folder}/archives", archives)
 
     def transform(self) -> DataFrame:
-        make_folder(self.staging)
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
-        files = self.spark.readStream.format("binaryFile").schema(schema)
-        landed = files.option("maxFileAge", ANY_FILE_AGE).load(self.staging)
-        return landed.selectExpr("substring_index(path, '/', -1) AS name", "path", "length AS n_bytes")
+        return stream_files(self.spark, self.staging)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         archives = self.archives.for_batch(batch_id)
-        # Spark's file source gives no row for an empty or hidden file, so each batch looks for them.
+        # The stream has no row for an empty or hidden file, so each batch looks for them.
         overlooked = list_files(self.spark, self.staging).where("n_bytes = 0 OR name RLIKE '^[._]'")
         files = batch.unionByName(overlooked.select(*batch.columns)).dropDuplicates(["name"])
         new = files.join(archives.read().selectExpr("archive AS name"), "name", "left_anti")

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from pagemill.operators import running
 from pagemill.session import build_session
 from tests import odd_tables
 from tests.support import write_table
@@ -17,6 +18,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4]", settings)
@@ -38,8 +40,10 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def cluster_plans(spark):
-    """Plan small inputs like large ones: nothing is broadcast and no partitions are merged."""
+def cluster_plans(spark, monkeypatch):
+    """Plan small inputs like large ones: no broadcasts, no merged partitions, no plain windows."""
+    monkeypatch.setattr(running, "BUCKET_ROWS", 5)
+    monkeypatch.setattr(running, "MAX_PLAIN_WINDOW_ROWS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pagemill.operators import discovery, forecasts, framing, graphs, sketches, slots
 from pagemill.operators.history import OfferHistory
 from pagemill.operators.page_table import PageTable
-from pagemill.operators.running import last_before, max_before, running, sum_before
+from pagemill.operators.running import last_before, max_before, running, sum_before, sum_of_all
 from pagemill.operators.skew import lookup
+from pagemill.sources.stored_table import StoredTable
 from tests import odd_tables
 from tests.plain import dumps
 from tests.plain import graphs as plain_graphs
@@ -35,21 +36,22 @@ def test_blocks_never_change_the_framing(spark, odd_dir, block_lines):
 def test_running_values_cross_buckets(spark, cluster_plans, bucket):
     choose = random.Random(1)
     rows = [(choose.choice("aaab"), no, choose.choice([None] * 30 + [-3, 1, 8])) for no in range(400)]
-    value = F.col("value")
     result = running(
         frame(spark, rows, "key string, place int, value int"),
         ["key"],
         ["place"],
-        bucket and F.expr(bucket),
-        total=sum_before(value),
-        greatest=max_before(value),
-        latest=last_before(value),
+        bucket,
+        total=sum_before("value"),
+        greatest=max_before("value"),
+        latest=last_before("value"),
+        n_of_key=sum_of_all("1"),
     )
     expected = []
     for key, place, own in rows:
         earlier = [v for k, _, v in rows[:place] if k == key and v is not None]
         latest = earlier[-1] if earlier else None
-        expected.append((key, place, own, sum(earlier), max(earlier, default=None), latest))
+        folds = sum(earlier), max(earlier, default=None), latest, sum(row[0] == key for row in rows)
+        expected.append((key, place, own, *folds))
     assert_rows(result, expected)
 
 
@@ -81,6 +83,21 @@ def test_components_that_no_task_sees_whole(spark):
     assert_rows(found, plain_graphs.components(range(400), edges))
 
 
+@pytest.mark.parametrize("local_edges", [60, 10_000])
+def test_shortest_paths_within_and_across_tasks(spark, local_edges):
+    choose = random.Random(6)
+    edges = [(0, 1), (0, 2), (0, 3), (7, 0), *pairwise([3, *range(100, 106)]), (200, 201)]
+    edges += [(choose.randrange(1, 40), choose.randrange(1, 40)) for _ in range(130)]
+    children = plain_graphs.adjacency(edges)
+    below = {top: plain_graphs.distances(top, children) for top in children[0]}
+    expected = [
+        (node, depth, min((top for top in below if below[top].get(node) == depth - 1), default=None))
+        for node, depth in plain_graphs.distances(0, children).items()
+    ]
+    rows = frame(spark, choose.sample(edges, len(edges)), "src bigint, dst bigint")
+    assert_rows(graphs.shortest_paths(spark.range(1), rows, local_edges), expected)
+
+
 def test_long_chains_and_cycles(spark):
     chain = [(node, node - 1, node == 1) for node in range(1, 131)]
     cycle = [(node, 200 + (node + 1) % 7, False) for node in range(200, 210)]
@@ -128,6 +145,18 @@ def test_history_depends_neither_on_order_nor_on_repeats(spark, tmp_path):
     assert_rows(history.read(), piecemeal)
 
 
+def test_the_next_merge_takes_in_what_a_stopped_one_left(spark, tmp_path, monkeypatch):
+    responses = frame(spark, odd_tables.TABLES["index_pages"], "index_pages")
+    offers = discovery.offers_of(discovery.listings(responses))
+    at_once, stopped = (OfferHistory(spark, f"{tmp_path}/{name}") for name in "ab")
+    at_once.merge(offers)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(StoredTable, "overwrite", lambda *_: 1 / 0)
+        stopped.merge(offers.where("listing_id < 4"))
+    stopped.merge(offers.where("listing_id >= 4"))
+    assert_rows(stopped.read(), tuples(at_once.read()))
+
+
 def test_merging_a_dump_twice_changes_nothing(spark, tmp_path):
     table = PageTable(spark, str(tmp_path))
     lines = frame(spark, odd_tables.TABLES["stored_pages"], "stored_pages")

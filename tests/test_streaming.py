@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pagemill.sources.tables import stream_table
+from pagemill.sources.streams import stream_table
 from pagemill.streaming.indexes import ArchiveRegister, DownloadLag
 from pagemill.streaming.lines import PageAssembler
 from pagemill.streaming.pages import ArchiveIngest, PageUpsert
