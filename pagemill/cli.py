@@ -1,8 +1,9 @@
-"""The command line: load archives into a store, or run a job over a folder of tables."""
+"""Load archives into a store, turn the store into tables, and run jobs over tables or streams."""
 
 import argparse
 import inspect
 import json
+import time
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
@@ -10,13 +11,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.operators.discovery import ARCHIVE_LINK
 from pagemill.operators.publishing import MAX_PAGES, Layout
-from pagemill.plans import archives, indexes, lines, links, pages, store, transfers
+from pagemill.plans import archives, indexes, lines, links, pages, snapshot, store, transfers
 from pagemill.plans.ingest import Ledger, Loader, plan_load, refresh_indexes
-from pagemill.session import build_session
+from pagemill.plans.store import STAGING, STORE
+from pagemill.scratch import materialize
+from pagemill.session import LARGE_STATE_SETTINGS, build_session, with_settings
 from pagemill.sources.downloads import RETRY_WAIT_SECONDS, RetryPolicy
+from pagemill.sources.stored_table import StoredTable
+from pagemill.sources.streams import stream_table
+from pagemill.sources.tables import SCHEMAS
+from pagemill.streaming.indexes import ArchiveRegister, DownloadLag
+from pagemill.streaming.lines import PageAssembler
+from pagemill.streaming.pages import ArchiveIngest, PageUpsert
+from pagemill.streaming.transfers import ExhaustedDownloads, FailureBursts, HourlyFigures
 
 SHOWN_ROWS = 100
 
+STREAM_JOBS = {
+    "stream_ingest_archives": ArchiveIngest,
+    "stream_flatten_lines": PageAssembler,
+    "stream_page_upsert": PageUpsert,
+    "stream_new_archives": ArchiveRegister,
+    "stream_download_lag": DownloadLag,
+    "stream_transfer_windows": HourlyFigures,
+    "stream_exhausted_downloads": ExhaustedDownloads,
+    "stream_failure_bursts": FailureBursts,
+}
+
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public jobs that take a session and a folder of tables, by name."""
@@ -30,15 +51,16 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _loader(spark: SparkSession, options: argparse.Namespace, always_numbered: bool) -> Loader:
+def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
     return Loader(
         spark,
         store=options.store,
         staging=f"{options.work_dir}/staging",
         ledger=Ledger(spark, f"{options.work_dir}/ledger"),
-        layout=Layout(options.max_pages, always_numbered),
+        layout=Layout(options.max_pages, options.numbered),
         retry=RetryPolicy(wait_seconds=options.retry_wait, jitter_seconds=options.retry_jitter),
         connections=options.connections,
+        attempt_log=f"{options.work_dir}/transfers",
         run_id=options.run_id,
     )
 
@@ -55,7 +77,7 @@ def _load_new(spark: SparkSession, options: argparse.Namespace) -> int:
     sites = spark.createDataFrame(sites, "mirror string, base_url string")
     responses = refresh_indexes(sites, f"{options.work_dir}/index_pages")
     responses = responses.where(responses.base_url.isin(options.index))
-    loader = _loader(spark, options, always_numbered=False)
+    loader = _loader(spark, options)
     if options.dry_run:
         plan = plan_load(loader.missing(responses, link_pattern=options.link_pattern))
         plan.orderBy("work_no").show(SHOWN_ROWS, truncate=False)
@@ -65,12 +87,50 @@ def _load_new(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load_list(spark: SparkSession, options: argparse.Namespace) -> int:
     work = spark.createDataFrame(enumerate(options.archives), "pos bigint, archive string")
-    loader = _loader(spark, options, always_numbered=True)
+    loader = _loader(spark, options)
     return _exit_code(loader.load_list(work, options.base_url))
 
 
 def _load_staged(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _exit_code(_loader(spark, options, always_numbered=False).load_staged())
+    return _exit_code(_loader(spark, options).load_staged())
+
+
+def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
+    altered = materialize(_loader(spark, options).verify().where("NOT intact"), "altered")
+    altered.show(SHOWN_ROWS, truncate=False)
+    return 0 if altered.isEmpty() else 1
+
+
+def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
+    staging = f"{options.work_dir}/staging"
+    tables = {
+        "stored_pages": snapshot.stored_pages(spark, options.store),
+        "store_files": snapshot.store_files(spark, {STORE: options.store, STAGING: staging}),
+    }
+    for name in ("index_pages", "transfers"):
+        tables[name] = StoredTable(spark, f"{options.work_dir}/{name}", SCHEMAS[name]).read()
+    if options.dump_lines:
+        tables["dump_lines"] = snapshot.dump_lines(spark, staging)
+    for name, rows in tables.items():
+        rows.write.parquet(f"{options.tables}/{name}.parquet")
+    return 0
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    job_type = STREAM_JOBS[options.job]
+    expected = job_type.inputs or ["archives"]
+    if len(options.input) != len(expected):
+        raise SystemExit(f"{options.job} takes one input folder for each of: {', '.join(expected)}")
+    spark = with_settings(spark, LARGE_STATE_SETTINGS)
+    streams = [stream_table(spark, *source) for source in zip(options.input, job_type.inputs)]
+    job = job_type(spark, options.output, *([] if streams else options.input))
+    if options.every:
+        trigger = f"{options.every} seconds"
+        job.writer(*streams).trigger(processingTime=trigger).start().awaitTermination()
+    else:
+        job.catch_up(*streams)
+        job.result().show(SHOWN_ROWS, truncate=80)
+    return 0
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -82,39 +142,65 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    load = argparse.ArgumentParser(add_help=False)
-    load.add_argument("--store", required=True, help="folder for the published page files")
-    load.add_argument("--work-dir", required=True, help="folder for staging, ledger and indexes")
-    load.add_argument("--max-pages", type=int, default=MAX_PAGES, help="most pages in one file")
-    load.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
-    load.add_argument("--retry-jitter", type=float, default=0, metavar="SECONDS")
-    load.add_argument("--connections", type=int, help="most downloads at once; default all cores")
-    load.add_argument("--run-id", type=int, help="label for this run in the ledger")
+def _add_folders(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", required=True, help="folder for the published page files")
+    command.add_argument("--work-dir", required=True, help="folder for staging, ledger and logs")
+
+
+def _add_load_options(command: argparse.ArgumentParser, numbered: bool = False) -> None:
+    _add_folders(command)
+    command.add_argument("--max-pages", type=int, default=MAX_PAGES, help="most pages in one file")
+    command.add_argument(
+        "--numbered",
+        action=argparse.BooleanOptionalAction,
+        default=numbered,
+        help="name files ARCHIVE-part-00000 even where there is only one",
+    )
+    command.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
+    command.add_argument("--retry-jitter", type=float, default=0, metavar="SECONDS")
+    command.add_argument("--connections", type=int, help="most downloads at once")
+    command.add_argument("--run-id", type=int, default=int(time.time()), help="for ledger and log")
 
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pagemill", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    new = commands.add_parser("load-new", parents=[load], help="load what the indexes newly offer")
+    def add(name: str, action: Callable[..., int], purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.set_defaults(command=action)
+        return command
+
+    new = add("load-new", _load_new, "load what the indexes newly offer")
+    _add_load_options(new)
     new.add_argument("--index", nargs="+", required=True, metavar="URL", help="ending in a slash")
     new.add_argument("--link-pattern", default=ARCHIVE_LINK, help="captures a link's name and size")
     new.add_argument("--dry-run", action="store_true", help="show the plan, download no archive")
-    new.set_defaults(command=_load_new)
 
-    listed = commands.add_parser("load-list", parents=[load], help="load the named archives")
+    listed = add("load-list", _load_list, "load the named archives")
+    _add_load_options(listed, numbered=True)
     listed.add_argument("--base-url", required=True, metavar="URL", help="ending in a slash")
     listed.add_argument("archives", nargs="+")
-    listed.set_defaults(command=_load_list)
 
-    staged = commands.add_parser("load-staged", parents=[load], help="load what is already staged")
-    staged.set_defaults(command=_load_staged)
+    _add_load_options(add("load-staged", _load_staged, "load what is already staged"))
+    _add_load_options(add("verify", _verify, "list archives whose files differ from the ledger"))
 
-    run = commands.add_parser("run", help="run a job over a folder of Parquet tables")
+    tables = add("snapshot", _snapshot, "write the store and the loader's logs as tables")
+    _add_folders(tables)
+    tables.add_argument("--tables", required=True, metavar="FOLDER", help="a new folder")
+    tables.add_argument("--dump-lines", action="store_true", help="add the staged archives' lines")
+
+    run = add("run", _run, "run a job over a folder of Parquet tables")
     run.add_argument("job", choices=sorted(table_jobs()))
     run.add_argument("--tables", required=True, metavar="FOLDER")
     run.add_argument("--arguments", type=json.loads, default={}, help="the job's, as a JSON object")
     run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to a new folder")
-    run.set_defaults(command=_run)
+
+    watch = add("watch", _watch, "run a streaming job over what lands in folders")
+    watch.add_argument("job", choices=sorted(STREAM_JOBS))
+    watch.add_argument("--input", nargs="+", required=True, metavar="FOLDER")
+    watch.add_argument("--output", required=True, metavar="FOLDER", help="for tables and progress")
+    watch.add_argument("--every", type=int, metavar="SECONDS", help="default: catch up and stop")
     return parser
 
 

@@ -125,7 +125,7 @@ def predict_failures(log: DataFrame, train_before: Column) -> DataFrame:
 
 
 def predict_page_counts(archives: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Fit ``n_records`` to ``n_bytes`` of read archives by least squares, and apply it to offers."""
+    """Fit ``n_records`` to ``n_bytes`` of read archives by least squares, and forecast offers."""
     fit = archives.selectExpr(
         "if(min(n_bytes) = max(n_bytes), 0, regr_slope(n_records, n_bytes)) AS slope",
         "avg(n_bytes) AS mean_bytes",

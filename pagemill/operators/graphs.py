@@ -87,7 +87,7 @@ def page_rank(
 
 
 def _spanning_stars(edges: pa.Table) -> pa.RecordBatch:
-    """Replace edges by one edge from each node to the lowest-ranked node that they connect it to."""
+    """Replace edges by one from each node to the lowest-ranked node that they connect it to."""
     ends = np.concatenate([edges["src"], edges["dst"]])
     ranks = np.concatenate([edges["src_rank"], edges["dst_rank"]])
     ids, first_seen, places = np.unique(ends, return_index=True, return_inverse=True)
@@ -107,7 +107,7 @@ def _spanning_stars(edges: pa.Table) -> pa.RecordBatch:
 def _in_chunks(
     edges: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str, local_edges: int
 ) -> DataFrame:
-    """Let every task do ``work`` on the edges that it happens to hold, ``local_edges`` at a time."""
+    """Let every task do ``work`` on the edges that it holds, ``local_edges`` at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0

@@ -59,7 +59,9 @@ def _cells_around(points: DataFrame, point: str, top_level: int) -> DataFrame:
 def overlaps(manifest: DataFrame) -> DataFrame:
     """The pairs of archives that share page ids: those where one range begins inside the other."""
     ranges, top_level = _ranges(manifest)
-    inner = ranges.selectExpr("archive AS other", "first_id AS other_first", "last_id AS other_last")
+    inner = ranges.selectExpr(
+        "archive AS other", "first_id AS other_first", "last_id AS other_last"
+    )
     starts = _cells_around(inner, "other_first", top_level)
     return (
         lookup(starts, _tiles(ranges.drop("size_bytes", "url"), top_level), _CELL)

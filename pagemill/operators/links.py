@@ -44,7 +44,7 @@ def _titles(pages: DataFrame) -> DataFrame:
 
 
 def _resolve(pages: DataFrame, titles: DataFrame) -> DataFrame:
-    redirects = pages.where("redirect_to IS NOT NULL").selectExpr("page_id", "redirect_to AS target")
+    redirects = pages.selectExpr("page_id", "redirect_to AS target").where("target IS NOT NULL")
     pointers = lookup(redirects, titles, ["target"], "left").selectExpr(
         "page_id AS id", "target_id AS next_id", "target_redirects IS NOT TRUE AS ended"
     )
@@ -130,7 +130,8 @@ class LinkGraph:
         return (
             nodes.join(depths, "id", "left")
             .join(sizes, "id", "left")
-            .selectExpr("id AS page_id", "depth", "branch_id", "coalesce(n_members, 0) AS n_members")
+            .selectExpr("id AS page_id", "depth", "branch_id", "n_members")
+            .fillna({"n_members": 0})
         )
 
     def _titles_in(self, ns: int) -> DataFrame:
@@ -143,4 +144,5 @@ class LinkGraph:
         return lookup(links, destinations, ["target"]).where("src != dst").select("src", "dst")
 
     def _counted_links(self) -> DataFrame:
-        return count_elements(self._pages.select("page_id", "targets"), "targets", "target", "n_links")
+        linking = self._pages.select("page_id", "targets")
+        return count_elements(linking, "targets", "target", "n_links")

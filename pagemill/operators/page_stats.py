@@ -81,6 +81,23 @@ def contributions_by_year(lines: DataFrame) -> DataFrame:
     )
 
 
+def live_shares(lines: DataFrame) -> DataFrame:
+    """Per file, how many of its lines and bytes are the newest revision of some page."""
+    sized = lines.selectExpr("*", "octet_length(page) + 1 AS n_bytes")
+    current = newest(valid_pages(sized), ["file_name", "n_bytes"])
+    return (
+        sized.selectExpr("file_name", "n_bytes", "false AS is_current")
+        .union(current.selectExpr("file_name", "n_bytes", "true"))
+        .groupBy("file_name")
+        .agg(
+            F.expr("count_if(NOT is_current) AS n_lines"),
+            F.expr("sum(if(is_current, 0, n_bytes)) AS n_bytes"),
+            F.expr("count_if(is_current) AS n_current"),
+            F.expr("sum(if(is_current, n_bytes, 0)) AS current_bytes"),
+        )
+    )
+
+
 def largest_per_archive(page_sizes: DataFrame, n_largest: int = N_LARGEST) -> DataFrame:
     """Each archive's longest pages, with their share of its bytes.
 

@@ -32,7 +32,7 @@ def valid_pages(lines: DataFrame, *fields: str) -> DataFrame:
 
 
 def newest(valid: DataFrame, columns: Sequence[str], count_as: str | None = None) -> DataFrame:
-    """One row per ``page_id``, with ``columns`` of its newest revision. Nothing else is shuffled."""
+    """One row per ``page_id``, with ``columns`` of its newest revision and no others."""
     competing = valid.select(*dict.fromkeys(["page_id", *columns, *NEWEST]))
     winners = greatest_per_key(competing, ["page_id"], NEWEST, count_as)
     return winners.drop(*(name for name in NEWEST if name not in columns))

@@ -14,9 +14,10 @@ from pagemill.functions.names import ANY_PART_SUFFIX, archive_stem, part_name
 from pagemill.operators.running import running, sum_before
 from pagemill.operators.skew import lookup
 from pagemill.scratch import materialize
-from pagemill.sources.files import list_files, move_files, write_lines
+from pagemill.sources.files import list_files, move_files
 from pagemill.sources.filesystem import exists, qualified, superseded_folder
 from pagemill.sources.stored_table import StoredTable
+from pagemill.sources.writers import write_lines
 
 # The most pages that one published file holds.
 MAX_PAGES = 1_000_000

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +22,7 @@ DISTINCT_LOG_REGISTERS = 14
 def quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], count_as: str
 ) -> DataFrame:
-    """Estimate percentiles of ``value``: one row per group and ``percent``, with the exact count."""
+    """Estimate percentiles of ``value``: a row per group and ``percent``, with its exact count."""
     fractions = [percent / 100 for percent in percents]
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias(count_as),
@@ -41,7 +42,7 @@ def distinct_estimate(sketch: str) -> Column:
     return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.lit(0))
 
 
-def _misra_gries(batches: Iterator[pa.RecordBatch], n_counters: int) -> Iterator[pa.RecordBatch]:
+def _misra_gries(n_counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Summarise a task's items in ``n_counters`` counts. A row without an item has their number."""
     counters, n_items = pa.table({"item": pa.array([], "string"), "n": pa.array([], "int64")}), 0
     for batch in batches:
@@ -67,7 +68,7 @@ def frequent_items(rows: DataFrame, item: str, min_share: float, max_error: floa
     n_counters = math.ceil(1 / max_error)
     items = rows.select(F.col(item).alias("item")).dropna()
     summaries, counts = materialize_and_measure(
-        items.mapInArrow(lambda batches: _misra_gries(batches, n_counters), "item string, n bigint"),
+        items.mapInArrow(partial(_misra_gries, n_counters), "item string, n bigint"),
         "frequent-items",
         rows=F.expr("sum(if(item IS NULL, n, 0))"),
     )
@@ -107,7 +108,8 @@ class BloomTable:
         masks = materialize(self._masks(rows, text, sample.n_blocks if sample else 1), "probes")
         all_set = " AND ".join(f"({word} & mask_{word}) <=> mask_{word}" for word in self._WORDS)
         others = [name for name in rows.columns if name != text]
-        return lookup(masks, blocks, ["block"], "left").selectExpr(*others, f"{all_set} AS {answer}")
+        probed = lookup(masks, blocks, ["block"], "left")
+        return probed.selectExpr(*others, f"{all_set} AS {answer}")
 
     def _masks(self, rows: DataFrame, text: str, n_blocks: int) -> DataFrame:
         def bit(index: int) -> str:

@@ -46,7 +46,7 @@ def lookup(
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), on, how)
 
-    # Keys are counted by hash. That covers null keys, and bounds the broadcast however long they are.
+    # Counting keys by hash covers null keys, and bounds the broadcast however long keys are.
     key_hash = F.xxhash64(*on).alias("_key_hash")
     frequent = (
         facts.groupBy(key_hash)

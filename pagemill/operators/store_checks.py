@@ -41,7 +41,7 @@ def _per_stem(store_files: DataFrame) -> DataFrame:
 
 
 def reconcile(manifest: DataFrame, store_files: DataFrame) -> DataFrame:
-    """Class every stem as 'loaded', 'pending' or 'unlisted'. Numbered files count for their stem."""
+    """Class every stem as 'loaded', 'pending' or 'unlisted'. Its numbered files count too."""
     return manifest.join(_per_stem(store_files), "stem", "full").selectExpr(
         "stem",
         """CASE WHEN archive IS NULL THEN 'unlisted'

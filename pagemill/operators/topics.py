@@ -89,7 +89,7 @@ def _fit(vectors: DataFrame, n_topics: int) -> KMeansModel:
 
 
 def find_topics(articles: DataFrame, n_topics: int = N_TOPICS) -> Topics:
-    """Cluster ``words.article_terms``. Pages with no term that some other page lacks are left out."""
+    """Cluster ``words.article_terms``. A page with only terms that all pages have is left out."""
     weights, n_terms = _weights(articles)
     if n_terms:
         vectors = _vectors(weights, min(MAX_DIMENSIONS, max(MIN_DIMENSIONS, 4 * n_terms)))

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.units import elapsed_ms, utc_day
 from pagemill.operators.running import last_before, running, sum_before
+from pagemill.operators.skew import lookup
 from pagemill.sources.downloads import ARCHIVE_CONTENT_TYPE, MAX_ATTEMPTS
 
 MIN_OUTAGE_FAILURES = 5
 
+_URL = "(?:https?|ftp|file)://[^ ]*"
+
 
 def is_accepted() -> Column:
     """Whether an attempt finished, without an error and with an archive's content type."""
@@ -41,6 +44,32 @@ def outcomes(log: DataFrame) -> DataFrame:
     )
 
 
+def failure_causes(log: DataFrame) -> DataFrame:
+    """Count each mirror's failures by cause, and those that a later attempt of the run made good.
+
+    A cause is 'worker died', 'wrong content type', or an error's first line without its URLs.
+    """
+    first_line = "substring_index(error_text, char(10), 1)"
+    cause = f"""CASE
+        WHEN finished_at IS NULL THEN 'worker died'
+        WHEN error_text IS NULL THEN 'wrong content type'
+        ELSE regexp_replace({first_line}, '{_URL}', 'URL') END AS cause"""
+    key = ["run_id", "archive"]
+    failed = log.where(~is_accepted()).selectExpr("*", cause)
+    failures = attempts(failed, *key, "mirror", "cause", "started_at", "n_bytes")
+    successes = log.where(is_accepted()).groupBy(*key).agg(F.expr("max(started_at) AS accepted_at"))
+    return (
+        lookup(failures, successes, key, "left")
+        .groupBy("mirror", "cause")
+        .agg(
+            F.expr("count(*) AS n_failed"),
+            F.expr("count_if(accepted_at > started_at) AS n_made_good"),
+            F.expr("coalesce(sum(n_bytes), 0) AS wasted_bytes"),
+            F.expr("max(started_at) AS last_at"),
+        )
+    )
+
+
 def run_summaries(log: DataFrame) -> DataFrame:
     """One row per run: its volume, its wall time and the slot that held it up."""
     volumes = (

@@ -10,9 +10,10 @@ from pagemill.operators import discovery, forecasts, page_stats
 from pagemill.operators.page_table import FIELDS_SCHEMA, split_by_validity
 from pagemill.scratch import scratch_folder
 from pagemill.sources.archives import check_archives, scan_lines, scan_pages
-from pagemill.sources.files import list_files, move_files, write_blobs
+from pagemill.sources.files import list_files, move_files
 from pagemill.sources.stored_table import StoredTable, save_table
 from pagemill.sources.tables import read_table
+from pagemill.sources.writers import write_blobs
 
 
 def stage_archives(archive_files: DataFrame, staging: str) -> DataFrame:

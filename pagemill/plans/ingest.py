@@ -4,7 +4,8 @@ Each phase is one Spark job over all archives and ends in a stored report. An ar
 ledger only after all of its files are published, so a load can be stopped anywhere and run again.
 """
 
-from dataclasses import dataclass
+import time
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from pagemill.sources.archives import scan_pages
 from pagemill.sources.downloads import (
     RetryPolicy,
     Transport,
+    as_transfers,
     download_archives,
     download_indexes,
 )
-from pagemill.sources.files import line_checksums, list_files
+from pagemill.sources.files import list_files
 from pagemill.sources.stored_table import StoredTable
 from pagemill.sources.tables import SCHEMAS
+from pagemill.sources.text_files import line_checksums
 
 _LEDGER_SCHEMA = """
     archive string, run_id bigint, n_pages bigint, n_parts bigint, crc_sum bigint,
@@ -70,7 +73,7 @@ class Ledger:
         """Keep the rows of ``work`` whose column ``name`` is not a recorded archive."""
         return work.join(self.read().select(F.col("archive").alias(name)), name, "left_anti")
 
-    def record(self, published: DataFrame, run_id: int | None) -> None:
+    def record(self, published: DataFrame, run_id: int) -> None:
         """Record archives whose files are all in the store."""
         self._table.append(published.withColumn("run_id", F.lit(run_id)))
 
@@ -83,6 +86,8 @@ class Loader:
     download was accepted, 'damaged' if the bytes are not sound bzip2, and otherwise 'published'.
     ``files``, ``n_parts``, ``n_pages`` and ``crc_sum`` tell what was written, and ``elapsed_ms`` is
     the time from the start of the work on the archive to its outcome.
+
+    If ``attempt_log`` names a folder, every download attempt is added to the table there.
     """
 
     spark: SparkSession
@@ -93,7 +98,8 @@ class Loader:
     retry: RetryPolicy = RetryPolicy()
     transport: Transport = Transport()
     connections: int | None = None
-    run_id: int | None = None
+    attempt_log: str | None = None
+    run_id: int = field(default_factory=lambda: int(time.time()))
 
     def missing(
         self,
@@ -150,25 +156,25 @@ class Loader:
         """
         recorded = greatest_per_key(self.ledger.read(), ["archive"], ["finished_at"])
         files = line_checksums(list_files(self.spark, self.store))
-        found = (
-            self.layout.match_files(files, recorded)
-            .groupBy("archive")
-            .agg(F.expr("struct(sum(n_lines) n_pages, count(*) n_parts, sum(crc_sum) crc_sum) found"))
-        )
+        totals = "struct(sum(n_lines) AS n_pages, count(*) AS n_parts, sum(crc_sum) AS crc_sum)"
         nothing = "struct(0L AS n_pages, 0L AS n_parts, 0L AS crc_sum)"
+        intact = "found = struct(n_pages, n_parts, crc_sum) AS intact"
+        by_archive = self.layout.match_files(files, recorded).groupBy("archive")
         return (
-            recorded.join(found, "archive", "left")
+            recorded.join(by_archive.agg(F.expr(f"{totals} AS found")), "archive", "left")
             .withColumn("found", F.expr(f"coalesce(found, {nothing})"))
-            .selectExpr(
-                "archive", "run_id", "found.*", "found = struct(n_pages, n_parts, crc_sum) AS intact"
-            )
+            .selectExpr("archive", "run_id", "found.*", intact)
         )
 
     def _download_and_publish(self, work: DataFrame) -> DataFrame:
         requests = work.select("archive", "url")
-        return self._publish(
-            download_archives(requests, self.staging, self.retry, self.transport, self.connections)
+        downloads = download_archives(
+            requests, self.staging, self.retry, self.transport, self.connections
         )
+        if self.attempt_log:
+            log = StoredTable(self.spark, self.attempt_log, SCHEMAS["transfers"])
+            log.append(as_transfers(downloads, self.run_id))
+        return self._publish(downloads)
 
     def _publish(self, arrivals: DataFrame) -> DataFrame:
         scan = scan_pages(arrivals.where("ok").withColumnRenamed("archive", "name"))

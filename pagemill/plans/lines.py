@@ -78,7 +78,8 @@ def largest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of page record size per archive and overall."""
     sizes = framing.page_sizes(read_table(spark, data_dir, "dump_lines"))
-    groups = sizes.selectExpr("stack(2, false, archive, true, '') AS (is_total, archive)", "n_bytes")
+    both_groups = "stack(2, false, archive, true, '') AS (is_total, archive)"
+    groups = sizes.selectExpr(both_groups, "n_bytes")
     return sketches.quantiles(groups, ["is_total", "archive"], "n_bytes", SIZE_PERCENTS, "n_pages")
 
 

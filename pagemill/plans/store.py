@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemill.operators import discovery, inventory, publishing, store_checks
+from pagemill.operators import discovery, inventory, page_stats, publishing, store_checks
 from pagemill.scratch import scratch_folder
 from pagemill.sources.files import with_md5
 from pagemill.sources.tables import read_table
@@ -63,6 +63,11 @@ def verify_store_files(spark: SparkSession, data_dir: str, store: str = STORE) -
     return store_checks.verify_lines(lines, _published(spark, data_dir, store))
 
 
+def live_page_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each published file is still current, to find files that can be retired."""
+    return page_stats.live_shares(read_table(spark, data_dir, "stored_pages"))
+
+
 def compact_store(
     spark: SparkSession, data_dir: str, output: str | None = None, target_bytes: int = BUNDLE_BYTES
 ) -> DataFrame:

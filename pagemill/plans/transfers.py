@@ -17,6 +17,11 @@ def download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.outcomes(read_table(spark, data_dir, "transfers"))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break each mirror's failures down by cause, and show for which causes retrying pays."""
+    return transfers.failure_causes(read_table(spark, data_dir, "transfers"))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each load run and name the work slot that held it up."""
     return transfers.run_summaries(read_table(spark, data_dir, "transfers"))

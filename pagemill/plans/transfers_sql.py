@@ -18,6 +18,22 @@ SELECT run_id, archive, count(*) AS n_attempts,
 FROM attempts GROUP BY run_id, archive
 """
 
+FAILURE_CAUSES = f"""{ATTEMPTS}, failures AS (
+    SELECT *, split_part(error_text, chr(10), 1) AS message, EXISTS (
+        FROM attempts later WHERE later.accepted AND later.run_id = own.run_id
+            AND later.archive = own.archive AND later.started_at > own.started_at
+    ) AS made_good
+    FROM attempts own WHERE NOT accepted
+)
+SELECT mirror,
+       CASE WHEN finished_at IS NULL THEN 'worker died'
+            WHEN error_text IS NULL THEN 'wrong content type'
+            ELSE regexp_replace(message, '(https?|ftp|file)://[^ ]*', 'URL', 'g') END AS cause,
+       count(*) AS n_failed, count(*) FILTER (made_good) AS n_made_good,
+       coalesce(sum(n_bytes), 0)::BIGINT AS wasted_bytes, max(started_at) AS last_at
+FROM failures GROUP BY ALL
+"""
+
 RUN_SUMMARIES = f"""{ATTEMPTS}, timed AS (
     SELECT *, epoch_us(started_at) // 1000 AS from_ms,
            epoch_us(greatest(started_at, finished_at)) // 1000 AS to_ms

@@ -15,6 +15,14 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Streams remember every attempt's id. A long-running one should keep them on disk, not on the heap.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None

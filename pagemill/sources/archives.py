@@ -20,8 +20,8 @@ from pagemill.functions.markers import PAGE_END, PAGE_START, flatten_page, page_
 from pagemill.functions.text import split_lines
 from pagemill.scratch import materialize
 from pagemill.sources.bzip2 import HEADER, HEADER_BITS, SIGNATURE, RangeCheck, segments
-from pagemill.sources.files import byte_ranges, flat_map_rows
 from pagemill.sources.filesystem import open_file
+from pagemill.sources.tasks import byte_ranges, flat_map_rows
 
 _RANGE_SCHEMA = """
     archive string, start bigint, text string,
@@ -140,7 +140,7 @@ def _read_range(delimiters: _Delimiters | None, piece: dict) -> Iterator[dict]:
 def _read_ranges(
     files: DataFrame, delimiters: _Delimiters | None, range_bytes: int | None
 ) -> DataFrame:
-    ranges = byte_ranges(files.select("name", "path", "n_bytes"), range_bytes)
+    ranges = byte_ranges(files, range_bytes)
     return flat_map_rows(ranges, partial(_read_range, delimiters), _RANGE_SCHEMA, batch_rows=16)
 
 

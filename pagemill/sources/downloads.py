@@ -1,5 +1,6 @@
 """Parallel downloads: archives into a staging folder, and index pages into rows."""
 
+import platform
 import random
 import shutil
 import time
@@ -13,13 +14,13 @@ from http.client import HTTPException
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagemill.scratch import materialize
-from pagemill.sources.files import flat_map_rows, spread
 from pagemill.sources.filesystem import (
     BUFFER_BYTES,
     Outbox,
@@ -29,6 +30,7 @@ from pagemill.sources.filesystem import (
     outbox,
     superseded_folder,
 )
+from pagemill.sources.tasks import flat_map_rows, spread
 
 # Dump servers send archives with exactly this type; a busy server answers with an HTML page.
 # A download is tried this many times, this many seconds apart.
@@ -39,8 +41,10 @@ RETRY_WAIT_SECONDS = 300
 SOCKET_TIMEOUT_SECONDS = 120
 
 DOWNLOAD_SCHEMA = """
-    archive string, attempts int, ok boolean, path string, n_bytes bigint, error_text string,
-    started_at timestamp, finished_at timestamp"""
+    archive string, url string, worker string, slot int, path string,
+    log array<struct<
+        attempt: int, started_at: timestamp, finished_at: timestamp, content_type: string,
+        n_bytes: bigint, error_text: string>>"""
 RESPONSE_SCHEMA = """
     mirror string, base_url string, fetched_at timestamp, content_type string, body binary,
     error_text string"""
@@ -101,52 +105,59 @@ class RetryPolicy:
     wait_seconds: float = RETRY_WAIT_SECONDS
     jitter_seconds: float = 0
 
+    def __post_init__(self):
+        if self.max_attempts < 1:
+            raise ValueError(f"max_attempts must be positive, not {self.max_attempts}")
+
     def wait(self) -> None:
         """Sleep until the next attempt is due."""
         time.sleep(self.wait_seconds + random.uniform(0, self.jitter_seconds))
 
 
-def _attempt(opener: Opener, staging: Outbox, request: dict, attempt: int) -> dict:
-    """Try one download. Its bytes get the archive's name only if it is accepted."""
+def _attempt(opener: Opener, staging: Outbox, request: dict, attempt: int) -> tuple[bool, dict]:
+    """Try one download, and return whether it was accepted and its entry for the log.
+
+    Its bytes get the archive's name only if it is accepted.
+    """
+    accepted, entry = False, {"attempt": attempt, "started_at": datetime.now(UTC)}
     try:
         with opener(request, attempt) as response:
-            if response.content_type != ARCHIVE_CONTENT_TYPE:
-                raise ValueError(f"content type is {response.content_type!r}")
-            with staging.create(request["archive"]) as file:
-                shutil.copyfileobj(response.body, file, BUFFER_BYTES)
-                n_bytes = file.tell()
-                if response.n_bytes not in (None, n_bytes):
-                    raise ConnectionError(f"got {n_bytes} of {response.n_bytes} bytes")
+            entry["content_type"] = response.content_type
+            if response.content_type == ARCHIVE_CONTENT_TYPE:
+                with staging.create(request["archive"]) as file:
+                    shutil.copyfileobj(response.body, file, BUFFER_BYTES)
+                    entry["n_bytes"] = file.tell()
+                    if response.n_bytes not in (None, file.tell()):
+                        raise ConnectionError(f"got {file.tell()} of {response.n_bytes} bytes")
+                accepted = True
     except _TRANSFER_ERRORS as error:
-        return {"ok": False, "error_text": f"{type(error).__name__}: {error}"}
-    return {"ok": True, "path": child(staging.folder, request["archive"]), "n_bytes": n_bytes}
+        entry["error_text"] = f"{type(error).__name__}: {error}"
+    return accepted, entry | {"finished_at": datetime.now(UTC)}
 
 
 def _download_all(
     opener: Opener, retry: RetryPolicy, staging: Outbox, outdated: str, requests: list[dict]
 ) -> Iterator[dict]:
     """Try all requests before retrying any, so that a task's failures share their waits."""
-    started_at = {}
+    task = {"worker": platform.node(), "slot": TaskContext.get().partitionId()}
+    waiting = [(request, []) for request in requests]
     for attempt in range(1, retry.max_attempts + 1):
-        if requests and attempt > 1:
+        if waiting and attempt > 1:
             retry.wait()
-        failed = []
-        for request in requests:
+        due, waiting = waiting, []
+        for request, log in due:
             archive = request["archive"]
-            started_at.setdefault(archive, datetime.now(UTC))
-            outcome = _attempt(opener, staging, request, attempt)
-            if not outcome["ok"] and attempt < retry.max_attempts:
-                failed.append(request)
-                continue
-            if not outcome["ok"] and is_file_name(archive):
-                move_into(child(staging.folder, archive), outdated)
-            yield outcome | {
-                "archive": archive,
-                "attempts": attempt,
-                "started_at": started_at[archive],
-                "finished_at": datetime.now(UTC),
-            }
-        requests = failed
+            accepted, entry = _attempt(opener, staging, request, attempt)
+            log.append(entry)
+            report = task | {"archive": archive, "url": request.get("url"), "log": log}
+            if accepted:
+                yield report | {"path": child(staging.folder, archive)}
+            elif attempt < retry.max_attempts:
+                waiting.append((request, log))
+            else:
+                if is_file_name(archive):
+                    move_into(child(staging.folder, archive), outdated)
+                yield report
 
 
 def download_archives(
@@ -174,7 +185,30 @@ def download_archives(
                 yield pa.RecordBatch.from_pylist(reports, arrow_schema)
 
         reports = transport.dispatch(requests, connections).mapInArrow(run, schema)
-        return materialize(reports, "downloads")
+        reports = materialize(reports, "downloads")
+    wrong_type = "'content type is ' || coalesce(last.content_type, 'missing')"
+    return reports.selectExpr("*", "element_at(log, -1) AS last").selectExpr(
+        *reports.columns,
+        "size(log) AS attempts",
+        "path IS NOT NULL AS ok",
+        "if(path IS NULL, NULL, last.n_bytes) AS n_bytes",
+        f"if(path IS NULL, coalesce(last.error_text, {wrong_type}), NULL) AS error_text",
+        "log[0].started_at AS started_at",
+        "last.finished_at",
+    )
+
+
+def as_transfers(downloads: DataFrame, run_id: int) -> DataFrame:
+    """Turn the report of ``download_archives`` into rows of the table ``transfers``."""
+    attempts = downloads.selectExpr("archive", "url", "worker", "slot", "inline(log)")
+    return attempts.selectExpr(
+        "*",
+        "xxhash64(url, attempt, started_at) AS transfer_id",
+        f"{run_id}L AS run_id",
+        "coalesce(try_parse_url(url, 'AUTHORITY'), '') AS mirror",
+        "left(url, length(url) - length(archive)) AS base_url",
+        "current_timestamp() AS logged_at",
+    ).drop("url")
 
 
 def _fetch_index(opener: Opener, request: dict) -> Iterator[dict]:

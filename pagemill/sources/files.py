@@ -1,27 +1,17 @@
-"""Distributed jobs over plain files: list, write, copy, move and read back.
+"""Distributed jobs over whole files: list, copy, move and digest them.
 
 Files are described by rows of ``name``, ``path`` and ``n_bytes``. A function that changes files
 runs at once and returns a stored report, so that no later action repeats the change.
 """
 
 import hashlib
-import io
-import math
 import shutil
-import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from datetime import UTC, datetime
+from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby
-from operator import itemgetter
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from pagemill.functions.names import base_name
 from pagemill.scratch import materialize, materialize_and_measure
@@ -36,55 +26,9 @@ from pagemill.sources.filesystem import (
     outbox,
     qualified,
 )
+from pagemill.sources.tasks import flat_map_rows, spread
 
 ENTRY_SCHEMA = "name string, path string, is_dir boolean, n_bytes bigint, modified_at timestamp"
-WRITTEN_SCHEMA = """
-    name string, path string, origin string, n_records bigint, n_bytes bigint, crc_sum bigint,
-    written_at timestamp"""
-
-MIN_RANGE_BYTES = 1 << 20
-MAX_RANGE_BYTES = 64 << 20
-TASKS_PER_CORE = 4
-MAX_TASKS = 100_000
-
-
-def flat_map_rows(
-    rows: DataFrame, action: Callable[[dict], Iterable[dict]], schema: str, batch_rows: int = 4096
-) -> DataFrame:
-    """Call ``action`` in the tasks for rows that each stand for a file, a folder or a range."""
-    spark_schema = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = chain.from_iterable(action(row) for rows in batches for row in rows.to_pylist())
-        for group in batched(results, batch_rows):
-            yield pa.RecordBatch.from_pylist(group, arrow_schema)
-
-    return rows.mapInArrow(run, spark_schema)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores. They are tiny, so Spark would otherwise keep them together."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
-def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
-    """Cut files into ranges ``[start, stop)``, so that tasks are even however large one file is.
-
-    A file's ranges go to consecutive tasks. An empty file has one empty range.
-    """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    total = files.agg(F.sum("n_bytes")).first()[0] or 0
-    task_bytes = min(MAX_RANGE_BYTES, max(MIN_RANGE_BYTES, total // (TASKS_PER_CORE * cores)))
-    n_tasks = min(MAX_TASKS, max(cores, math.ceil(total / task_bytes)))
-    range_bytes = range_bytes or task_bytes
-    starts = f"sequence(0L, greatest(n_bytes - 1, 0), {range_bytes}L)"
-    task = f"int(pmod(hash(name) + start div {range_bytes}, {n_tasks}))"
-    return (
-        files.selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("*", f"least(start + {range_bytes}, n_bytes) AS stop")
-        .repartitionById(n_tasks, F.expr(task))
-    )
 
 
 def _entries(folder: dict) -> Iterator[dict]:
@@ -129,62 +73,6 @@ def walk(spark: SparkSession, root: str) -> DataFrame:
         folders = spread(level.where("is_dir").select("path"))
 
 
-def _record_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list, list[bytes]]]:
-    """Yield the name, the distinct origins and the records of each run of equal names."""
-    for batch in batches:
-        runs, start = pc.run_end_encode(batch["name"]), 0
-        for name, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            run = batch[start:stop]
-            yield name, run["origin"].unique().to_pylist(), run["record"].to_pylist()
-            start = stop
-
-
-def _write_sorted(
-    target: Outbox, terminator: bytes, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    written = []
-    for name, runs in groupby(_record_runs(batches), key=itemgetter(0)):
-        report = {"name": name, "n_records": 0, "n_bytes": 0, "crc_sum": 0}
-        origins = set()
-        with target.create(name) as stream:
-            for _, run_origins, records in runs:
-                origins.update(run_origins)
-                if len(origins) > 1:
-                    raise ValueError(f"{sorted(origins)} would all be written to {name!r}")
-                report["n_bytes"] += stream.write(terminator.join([*records, b""]))
-                report["n_records"] += len(records)
-                report["crc_sum"] += sum(map(zlib.crc32, records))
-        report.update(
-            path=child(target.folder, name), origin=origins.pop(), written_at=datetime.now(UTC)
-        )
-        written.append(report)
-    yield pa.RecordBatch.from_pylist(written, schema)
-
-
-def _write(records: DataFrame, folder: str, terminator: bytes) -> DataFrame:
-    schema = StructType.fromDDL(WRITTEN_SCHEMA)
-    origin = "origin" if "origin" in records.columns else "name AS origin"
-    records = records.selectExpr("name", origin, "CAST(record AS binary) AS record")
-    with outbox(records.sparkSession, folder) as target:
-        write = partial(_write_sorted, target, terminator, to_arrow_schema(schema))
-        return materialize(records.mapInArrow(write, schema), "written")
-
-
-def write_lines(records: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
-    """Write each ``record`` and a line feed to the file ``name``, in ``order``.
-
-    Files appear whole or not at all, and replace files of the same name. Spark sorts the records
-    and tasks stream them out, so no file is held in memory. An optional column ``origin`` says
-    what a file is made from; two origins for one name are an error. Returns one row per file.
-    """
-    return _write(records.repartition("name").sortWithinPartitions("name", *order), folder, b"\n")
-
-
-def write_blobs(blobs: DataFrame, folder: str) -> DataFrame:
-    """Write each row's ``content`` to a file of its own, under its unique ``name``."""
-    return _write(blobs.selectExpr("name", "content AS record"), folder, b"")
-
-
 def _copy(target: Outbox, source: dict) -> Iterator[dict]:
     with open_file(source["source_path"]) as reader, target.create(source["name"]) as writer:
         shutil.copyfileobj(reader, writer, BUFFER_BYTES)
@@ -233,27 +121,3 @@ def with_md5(files: DataFrame) -> DataFrame:
     offset = F.col("byte_offset") if "byte_offset" in files.columns else F.lit(0)
     digest = F.udf(_md5, "string", useArrow=True)
     return spread(files).withColumn("md5", digest("path", offset, "n_bytes"))
-
-
-def _sum_lines(piece: dict) -> Iterator[dict]:
-    """Count and checksum the lines that begin inside one byte range."""
-    n_lines = crc_sum = 0
-    with open_file(piece["path"]) as file:
-        position = file.seek(max(piece["start"] - 1, 0))
-        reader = io.BufferedReader(file, BUFFER_BYTES)
-        if piece["start"]:
-            position += len(reader.readline())
-        while position < piece["stop"] and (line := reader.readline()):
-            position += len(line)
-            n_lines += 1
-            crc_sum += zlib.crc32(line.removesuffix(b"\n"))
-    yield {"name": piece["name"], "n_lines": n_lines, "crc_sum": crc_sum}
-
-
-def line_checksums(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
-    """Read files back: per ``name``, the number of lines and the sum of their CRC-32 values."""
-    ranges = byte_ranges(files.select("name", "path", "n_bytes"), range_bytes)
-    sums = flat_map_rows(ranges, _sum_lines, "name string, n_lines bigint, crc_sum bigint")
-    return sums.groupBy("name").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("crc_sum").alias("crc_sum")
-    )

@@ -15,6 +15,7 @@ from pagemill.streaming.job import StreamJob
 class ArchiveRegister(StreamJob):
     """When and where each archive was first and last seen in a stream of ``index_pages`` rows."""
 
+    inputs = ("index_pages",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -57,6 +58,8 @@ class DownloadLag(StreamJob):
     make them count. Minima are not changed by repeated rows.
     """
 
+    inputs = ("index_pages", "transfers")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         lags = "archive string, first_seen_at timestamp, downloaded_at timestamp, lag_ms bigint"

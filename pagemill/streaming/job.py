@@ -12,8 +12,11 @@ class StreamJob(ABC):
     A batch reads the tables as they were before it and commits them under its own id. If it runs
     again after a failure, it takes the place of its first attempt, so every row counts exactly
     once. No job uses a watermark: input arrives days late, and none may be dropped.
+
+    ``inputs`` names the tables whose rows the job takes, one stream for each.
     """
 
+    inputs: tuple[str, ...] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

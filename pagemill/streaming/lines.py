@@ -111,6 +111,8 @@ def _completed(parts: DataFrame, block_lines: int) -> DataFrame:
 class PageAssembler(StreamJob):
     """Append each page of a stream of ``dump_lines`` rows once, when all its lines have arrived."""
 
+    inputs = ("dump_lines",)
+
     def __init__(self, spark: SparkSession, folder: str, block_lines: int = BLOCK_LINES):
         super().__init__(spark, folder)
         pages = "archive string, first_line bigint, last_line bigint, page string"

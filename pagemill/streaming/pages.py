@@ -65,6 +65,8 @@ class PageUpsert(StreamJob):
     ones, and an older revision that arrives later never wins.
     """
 
+    inputs = ("stored_pages",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{FIELDS_SCHEMA}, file_name string, line_no bigint"

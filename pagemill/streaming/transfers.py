@@ -23,6 +23,7 @@ def _first_arrivals(log: DataFrame, *columns: str) -> DataFrame:
 class HourlyFigures(StreamJob):
     """Attempts, failures, retries and bytes per mirror and hour."""
 
+    inputs = ("transfers",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,19 +60,21 @@ class ExhaustedDownloads(StreamJob):
     go on changing as more of its rows arrive.
     """
 
+    inputs = ("transfers",)
     output_mode = "update"
     _KEY = ["run_id", "archive"]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         key = "run_id bigint, archive string"
-        figures = f"{key}, n_failed bigint, first_at timestamp, last_at timestamp, recovered boolean"
+        figures = f"""
+            {key}, n_failed bigint, first_at timestamp, last_at timestamp, recovered boolean"""
         self.alerts = StoredTable(spark, f"{folder}/alerts", f"{key}, batch_id bigint")
         self._figures = KeyedTable.at(spark, f"{folder}/figures", figures, self._KEY)
 
     def transform(self, log: DataFrame) -> DataFrame:
         all_failed = " AND ".join(
-            f"bool_or(attempt = {attempt} AND NOT accepted)" for attempt in range(1, MAX_ATTEMPTS + 1)
+            f"bool_or(attempt = {no} AND NOT accepted)" for no in range(1, MAX_ATTEMPTS + 1)
         )
         return (
             _first_arrivals(log, *self._KEY, "attempt", "started_at")
@@ -106,6 +109,8 @@ class FailureBursts(StreamJob):
     one cell and one burst per ten minutes, however large the log is.
     """
 
+    inputs = ("transfers",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         failures = "mirror string, cell bigint, archive string, started_at timestamp"

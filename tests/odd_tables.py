@@ -109,7 +109,7 @@ def _archive_files():
         "_hidden 50% [é]:1": whole,
     }
     days = [-60, 0, -43, -42]
-    return [(name, at(86400 * days[i % 4]), data) for i, (name, data) in enumerate(contents.items())]
+    return [(name, at(86400 * days[i % 4]), contents[name]) for i, name in enumerate(contents)]
 
 
 def _server_replies():
@@ -239,7 +239,9 @@ def _transfers():
             )
         )
     unfinished = (400, 99, 0, None, "west", "u", D, 1, at(0), None, None, None, None, at(0))
-    return [*rows, unfinished, *choose.sample(rows, 60)]
+    error = "HTTP 503 for https://north.example.org/a\n  at made.up.Frame"
+    refused = (401, 99, 0, None, "west", "u", D, 2, at(9), at(9), None, None, error, at(9))
+    return [*rows, unfinished, refused, *choose.sample(rows, 60)]
 
 
 def _store_files():

@@ -40,7 +40,8 @@ def failure_bursts(data_dir):
 def archive_register(data_dir):
     for archive, links in grouped(indexes.links(data_dir), lambda link: link.archive).items():
         first, last, n_listings = links[0], links[-1], len({link.listing_id for link in links})
-        yield archive, first.fetched_at, first.base_url, last.fetched_at, last.size_bytes, n_listings
+        seen = first.fetched_at, first.base_url, last.fetched_at
+        yield archive, *seen, last.size_bytes, n_listings
 
 
 def download_lags(data_dir):

@@ -19,7 +19,8 @@ from pagemill.sources.tables import SCHEMAS
 
 @cache
 def table_rows(data_dir, name):
-    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/{name}.parquet")
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
 
 
 def arrow_table(rows, schema):

@@ -14,7 +14,8 @@ from pagemill.sources.files import list_files
 from tests.plain import dumps
 from tests.support import assert_rows
 
-PIECES = [b"  <page>", b"  </page>", b"<page>", b"x  </page>", b"", b"\t a ", "ö€😀".encode(), b"\xe2"]
+MARKERS = [b"  <page>", b"  </page>", b"<page>", b"x  </page>"]
+PIECES = [*MARKERS, b"", b"\t a ", "ö€😀".encode(), b"\xe2"]
 
 
 def noise(seed, n_lines):

@@ -1,20 +1,20 @@
+import io
 import os
+from contextlib import nullcontext
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from pagemill.operators.framing import flatten_lines
 from pagemill.operators.publishing import Layout, publish, republish
-from pagemill.sources.files import (
-    copy_files,
-    line_checksums,
-    list_files,
-    walk,
-    with_md5,
-    write_blobs,
-)
+from pagemill.sources.downloads import Response, Transport, download_archives
+from pagemill.sources.files import copy_files, list_files, walk, with_md5
 from pagemill.sources.filesystem import outbox
-from tests.plain.dumps import crc_sum
+from pagemill.sources.text_files import line_checksums, read_lines
+from pagemill.sources.writers import write_blobs
+from tests.odd_tables import GOOD_TYPE
+from tests.plain.dumps import crc_sum, numbered
 from tests.support import assert_rows, folder_contents, frame, md5
 
 ODD_NAMES = ["_hidden", ".dot", "50% [é] a+b", "with:colon", "x.bz2"]
@@ -37,8 +37,8 @@ def test_listing_shows_empty_and_hidden_files_and_creates_a_missing_folder(spark
 
 
 def test_copying_a_tree_flattens_it_and_overwrites(spark, tmp_path):
-    sources = {"a/same": b"loses", "b/c/same": b"wins"} | {f"a/{n}": os.urandom(9) for n in ODD_NAMES}
-    sources["b/empty"] = b""
+    sources = {"a/same": b"loses", "b/c/same": b"wins", "b/empty": b""}
+    sources |= {f"a/{name}": os.urandom(9) for name in ODD_NAMES}
     for path, content in sources.items():
         (tmp_path / "from" / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "from" / path).write_bytes(content)
@@ -67,6 +67,23 @@ def test_a_failed_write_leaves_the_old_file_and_no_draft(spark, tmp_path):
     assert folder_contents(tmp_path) == {"file": b"old"}
 
 
+def test_a_task_that_dies_in_the_middle_of_a_file_is_repeated_cleanly(spark, tmp_path):
+    class DyingBody(io.BytesIO):
+        def read(self, size=-1):
+            if self.tell() and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return super().read(2)
+
+    def answer(request, attempt):
+        return nullcontext(Response(GOOD_TYPE, DyingBody(request["archive"].encode())))
+
+    requests = frame(spark, [(name,) for name in ODD_NAMES], "archive string")
+    report = download_archives(requests, str(tmp_path), transport=Transport(answer))
+    assert_rows(report.select("archive", "attempts", "ok"), [(n, 1, True) for n in ODD_NAMES])
+    assert sorted(os.listdir(tmp_path)) == sorted(ODD_NAMES)
+    assert folder_contents(tmp_path) == {name: name.encode() for name in ODD_NAMES}
+
+
 def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
     blobs = frame(spark, [("../outside", b"x")], "name string, content binary")
     with pytest.raises(PythonException, match="Not a plain file name"):
@@ -75,13 +92,15 @@ def test_a_name_cannot_lead_out_of_the_folder(spark, tmp_path):
 
 
 @pytest.mark.parametrize("range_bytes", [1, 7])
-def test_line_checksums_do_not_depend_on_ranges(spark, tmp_path, range_bytes):
+def test_lines_read_back_do_not_depend_on_ranges(spark, tmp_path, range_bytes):
     lines = ["", "a\rb", "", "é" * 20, "last"]
     (tmp_path / "ended").write_bytes("".join(f"{line}\n" for line in lines).encode())
     (tmp_path / "open").write_bytes("\n".join(lines).encode())
     (tmp_path / "empty").touch()
     expected = [("ended", 5, crc_sum(lines)), ("open", 5, crc_sum(lines)), ("empty", 0, 0)]
-    assert_rows(line_checksums(list_files(spark, str(tmp_path)), range_bytes), expected)
+    files = list_files(spark, str(tmp_path))
+    assert_rows(line_checksums(files, range_bytes), expected)
+    assert_rows(read_lines(files, range_bytes), numbered({"ended": lines, "open": lines}))
 
 
 def test_files_roll_over_at_the_page_cap(spark, tmp_path):

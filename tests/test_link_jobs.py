@@ -86,7 +86,7 @@ def test_category_depths(spark, data_dir):
     expected = []
     for category in categories:
         depth = depths.get(category)
-        tops = [top for top, below in branches.items() if depth and below.get(category) == depth - 1]
+        tops = [top for top in branches if depth and branches[top].get(category) == depth - 1]
         expected.append((category, depth, min(tops, default=None), len(members[category])))
     assert_rows(jobs.category_depths(spark, data_dir), expected)
 
@@ -96,7 +96,8 @@ def test_most_linked_titles(spark, data_dir):
     for _, target, n_links, _ in link_rows(data_dir):
         exact[target] += n_links
     margin = exact.total() / 1000
-    found = dict(pick(records(jobs.approx_top_link_targets(spark, data_dir)), "target approx_links"))
+    result = jobs.approx_top_link_targets(spark, data_dir)
+    found = dict(pick(records(result), "target approx_links"))
     assert {target for target, n in exact.items() if n >= 2 * margin} <= found.keys()
     for target, estimate in found.items():
         assert estimate >= 1 and exact[target] >= margin >= abs(estimate - exact[target])

@@ -12,9 +12,10 @@ from pagemill import cli
 from pagemill.operators.publishing import Layout
 from pagemill.plans.ingest import Ledger, Loader, refresh_indexes
 from pagemill.sources.downloads import Response, RetryPolicy, Transport, download_archives
-from tests.odd_tables import GOOD_TYPE, archive, dump, link
-from tests.plain import dumps
-from tests.support import assert_rows, folder_contents, frame, records
+from pagemill.streaming.transfers import HourlyFigures
+from tests.odd_tables import GOOD_TYPE, TABLES, archive, dump, link
+from tests.plain import dumps, streams
+from tests.support import assert_rows, folder_contents, frame, records, write_table
 
 SMALL, LARGE, EMPTY, DAMAGED, ABSENT, STORED = (archive(n, n, n) for n in range(6))
 CONTENTS = {
@@ -56,7 +57,7 @@ def loader(spark, tmp_path):
 
 
 def identities(folder):
-    return {entry.name: entry.stat()[1:3] + (entry.stat().st_mtime_ns,) for entry in os.scandir(folder)}
+    return {entry.name: (entry.inode(), entry.stat().st_mtime_ns) for entry in os.scandir(folder)}
 
 
 def test_new_archives_are_loaded_once(spark, tmp_path, mirror, loader):
@@ -154,3 +155,34 @@ def test_command_line_runs_a_job_with_arguments(spark, tmp_path, odd_dir):
     arguments = ["--tables", odd_dir, "--arguments", '{"root": "/a"}', "--save", f"{tmp_path}/out"]
     assert cli.main(["run", "store_usage", *arguments]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [("b", 1, 3)])
+
+
+def test_a_load_can_be_verified_and_analysed(spark, tmp_path, mirror):
+    folders = ["--store", f"{tmp_path}/store", "--work-dir", f"{tmp_path}/work"]
+    options = ["--retry-wait", "0", "--max-pages", "2", "--run-id", "7", "--index", mirror]
+    assert cli.main(["load-new", *folders, *options]) == 1
+    assert cli.main(["verify", *folders]) == 0
+    tables = f"{tmp_path}/tables"
+    assert cli.main(["snapshot", *folders, "--tables", tables, "--dump-lines"]) == 0
+
+    def run(job, *columns):
+        return cli.table_jobs()[job](spark, tables).select(*columns)
+
+    outcomes = [(7, name, 1, "ok") for name in CONTENTS] + [(7, ABSENT, 3, "exhausted")]
+    assert_rows(run("download_outcomes", "run_id", "archive", "n_attempts", "outcome"), outcomes)
+    assert_rows(run("pending_downloads", "url"), [(mirror + ABSENT,)])
+    assert_rows(run("verify_store_files", "verdict"), [("ok",)] * 4)
+    assert_rows(run("load_page_table", "page_id"), [(1,), (2,), (3,), (4,), (6,)])
+    assert_rows(run("dump_diff", "page_id"), [])
+
+    (tmp_path / "store" / SMALL[:-4]).write_bytes(b"altered\n")
+    assert cli.main(["verify", *folders]) == 1
+
+
+def test_command_line_catches_up_with_a_stream(spark, tmp_path, odd_dir):
+    write_table(TABLES["transfers"], "transfers", tmp_path / "log/first.parquet")
+    folders = ["--input", f"{tmp_path}/log", "--output", f"{tmp_path}/job"]
+    assert cli.main(["watch", "stream_transfer_windows", *folders]) == 0
+    assert_rows(HourlyFigures(spark, f"{tmp_path}/job").result(), streams.hourly_figures(odd_dir))
+    with pytest.raises(SystemExit, match="index_pages, transfers"):
+        cli.main(["watch", "stream_download_lag", *folders])

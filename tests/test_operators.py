@@ -35,7 +35,8 @@ def test_blocks_never_change_the_framing(spark, odd_dir, block_lines):
 @pytest.mark.parametrize("bucket", [None, "place div 10"])
 def test_running_values_cross_buckets(spark, cluster_plans, bucket):
     choose = random.Random(1)
-    rows = [(choose.choice("aaab"), no, choose.choice([None] * 30 + [-3, 1, 8])) for no in range(400)]
+    values = [None] * 30 + [-3, 1, 8]
+    rows = [(choose.choice("aaab"), no, choose.choice(values)) for no in range(400)]
     result = running(
         frame(spark, rows, "key string, place int, value int"),
         ["key"],
@@ -90,10 +91,10 @@ def test_shortest_paths_within_and_across_tasks(spark, local_edges):
     edges += [(choose.randrange(1, 40), choose.randrange(1, 40)) for _ in range(130)]
     children = plain_graphs.adjacency(edges)
     below = {top: plain_graphs.distances(top, children) for top in children[0]}
-    expected = [
-        (node, depth, min((top for top in below if below[top].get(node) == depth - 1), default=None))
-        for node, depth in plain_graphs.distances(0, children).items()
-    ]
+    expected = []
+    for node, depth in plain_graphs.distances(0, children).items():
+        tops = [top for top in below if below[top].get(node) == depth - 1]
+        expected.append((node, depth, min(tops, default=None)))
     rows = frame(spark, choose.sample(edges, len(edges)), "src bigint, dst bigint")
     assert_rows(graphs.shortest_paths(spark.range(1), rows, local_edges), expected)
 
@@ -129,9 +130,10 @@ def test_bloom_table_rarely_mistakes_a_text(spark, tmp_path):
 
 
 def test_undecodable_responses_have_reasons(spark):
-    decoded = discovery.decode_responses(frame(spark, odd_tables.TABLES["index_pages"], "index_pages"))
-    expected = [(99, "no_body"), (7, "invalid_bytes"), (8, "invalid_bytes"), (9, "unsupported_charset")]
-    assert_rows(discovery.undecodable_responses(decoded).select("listing_id", "reason"), expected)
+    responses = frame(spark, odd_tables.TABLES["index_pages"], "index_pages")
+    undecodable = discovery.undecodable_responses(discovery.decode_responses(responses))
+    expected = {99: "no_body", 7: "invalid_bytes", 8: "invalid_bytes", 9: "unsupported_charset"}
+    assert_rows(undecodable.select("listing_id", "reason"), expected.items())
 
 
 def test_history_depends_neither_on_order_nor_on_repeats(spark, tmp_path):

@@ -156,7 +156,8 @@ def test_pages_lie_closest_to_their_own_topic(spark, data_dir, tmp_path):
         page_id: unit({term: (1 + math.log(n)) * rarity[term] for term, n in terms.items()})
         for page_id, terms in articles.items()
     }
-    found = pick(records(jobs.page_topic_clusters(spark, data_dir, str(tmp_path))), "page_id cluster")
+    result = jobs.page_topic_clusters(spark, data_dir, str(tmp_path))
+    found = pick(records(result), "page_id cluster")
     assert sorted(dict(found)) == sorted(page_id for page_id in vectors if vectors[page_id])
 
     sizes = Counter(cluster for _, cluster in found)

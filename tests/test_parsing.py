@@ -1,4 +1,4 @@
-"""Parsing must agree with a full XML parser. The pages and their damage are made up for the test."""
+"""Parsing must agree with an XML parser. The pages and their damage are made up for the test."""
 
 import random
 import re
@@ -11,9 +11,10 @@ FULL_PAGE = (
     '<page> <title>A &amp;lt; b</title> <ns>14</ns> <id>12</id> <redirect title=" C &quot;>" /> '
     "<restrictions>move=sysop</restrictions> <revision> <id>3000000000</id> <parentid>1</parentid> "
     "<timestamp>2023-01-31T09:15:00Z</timestamp> <contributor> <username>Ö $1 \\</username> "
-    "<id>7</id> <ip>192.0.2.1</ip> </contributor> <minor /> <comment>c</comment> <origin>3</origin> "
-    '<model>wikitext</model> <format>text/x-wiki</format> <text bytes="9" xml:space="preserve"> '
-    "[[x]] &gt; 😀 </text> <sha1>f00</sha1> </revision> </page>"
+    "<id>7</id> <ip>192.0.2.1</ip> </contributor> <minor /> <comment>c</comment> "
+    "<origin>3</origin> <model>wikitext</model> <format>text/x-wiki</format> "
+    '<text bytes="9" xml:space="preserve"> [[x]] &gt; 😀 </text> <sha1>f00</sha1> '
+    "</revision> </page>"
 )
 INSERTIONS = [
     *"<>&\"' \t\r\x01\x85\u2028\uffff9-",
@@ -63,6 +64,6 @@ def test_a_page_with_something_inserted(spark):
 
 def test_a_page_with_an_element_more_or_less(spark):
     between_tags = [match.end() for match in re.finditer("> (?=<)", FULL_PAGE)]
-    more = [FULL_PAGE[:at] + element + FULL_PAGE[at:] for at in between_tags for element in ELEMENTS]
+    more = [FULL_PAGE[:at] + added + FULL_PAGE[at:] for at in between_tags for added in ELEMENTS]
     elements = re.findall(r"(?=(<(\w+)[^<]*?(?: />|>.*?</\2>)))", FULL_PAGE)
     assert_parsed_like_xml(spark, more + [FULL_PAGE.replace(found, "") for found, _ in elements])

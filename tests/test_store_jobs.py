@@ -2,7 +2,8 @@ import pytest
 
 from pagemill.plans import store as jobs
 from pagemill.plans import store_sql
-from tests.support import assert_matches_sql, assert_rows
+from tests.plain import dumps
+from tests.support import assert_matches_sql, assert_rows, grouped, pick
 
 
 @pytest.mark.parametrize(
@@ -23,3 +24,13 @@ def test_job_matches_sql(spark, data_dir, job, sql):
 
 def test_usage_below_another_root(spark, odd_dir):
     assert_rows(jobs.store_usage(spark, odd_dir, root="/a/b/"), [("é c", 1, 3)])
+
+
+def test_current_share_of_each_file(spark, data_dir):
+    current = set(pick(dumps.page_table(data_dir).values(), "file_name line_no"))
+    expected = []
+    for name, rows in grouped(dumps.stored_lines(data_dir), lambda row: row[0]).items():
+        sizes = {line_no: len(line.encode()) + 1 for _, line_no, line in rows}
+        live = [size for line_no, size in sizes.items() if (name, line_no) in current]
+        expected.append((name, len(sizes), sum(sizes.values()), len(live), sum(live)))
+    assert_rows(jobs.live_page_shares(spark, data_dir), expected)

@@ -19,7 +19,7 @@ N_BATCHES = 3
 
 
 def catch_up(job, inputs, fail_first):
-    """Run the job. With ``fail_first`` it first dies between storing a batch and saving progress."""
+    """Run the job. With ``fail_first`` it dies once, after storing a batch."""
     if fail_first:
 
         def store_and_fail(batch, batch_id):

@@ -32,6 +32,7 @@ def area_under_roc_curve(rows):
     ("job", "sql"),
     [
         (jobs.download_outcomes, transfers_sql.OUTCOMES),
+        (jobs.failure_causes, transfers_sql.FAILURE_CAUSES),
         (jobs.run_report, transfers_sql.RUN_SUMMARIES),
         (jobs.mirror_daily_health, transfers_sql.DAILY_HEALTH),
         (jobs.peak_connections, transfers_sql.DAILY_PEAKS),
@@ -62,7 +63,8 @@ def test_percentiles_of_download_time(spark, data_dir):
     timed = [row for row in attempts(data_dir) if row.accepted and row.duration_ms > 0]
     groups = grouped(timed, mirror_and_week)
     durations = {key: [row.duration_ms for row in rows] for key, rows in groups.items()}
-    assert_percentiles(jobs.approx_transfer_time_quantiles(spark, data_dir), durations, [50, 95, 99])
+    result = jobs.approx_transfer_time_quantiles(spark, data_dir)
+    assert_percentiles(result, durations, [50, 95, 99])
 
 
 def test_time_model_halves_the_error_of_the_median(spark, data_dir):
