@@ -14,7 +14,7 @@ from pagemill.operators.publishing import MAX_PAGES, Layout
 from pagemill.plans import archives, indexes, lines, links, pages, snapshot, store, transfers
 from pagemill.plans.ingest import Ledger, Loader, plan_load, refresh_indexes
 from pagemill.plans.store import STAGING, STORE
-from pagemill.scratch import materialize
+from pagemill.scratch import frees_scratch, materialize
 from pagemill.session import LARGE_STATE_SETTINGS, build_session, with_settings
 from pagemill.sources.downloads import RETRY_WAIT_SECONDS, RetryPolicy
 from pagemill.sources.stored_table import StoredTable
@@ -204,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+@frees_scratch
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
     options = _parser().parse_args(arguments)

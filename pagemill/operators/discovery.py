@@ -12,12 +12,14 @@ from pagemill.functions.names import archive_stem
 from pagemill.functions.text import evaluated_once, split_lines
 from pagemill.functions.units import whole_mib
 from pagemill.operators.skew import greatest_per_key
+from pagemill.sources.tasks import spread_if_small
 
 # An index line that links a numbered article archive: group 1 is its name, group 2 its size.
 ARCHIVE_LINK = r'<a href="(enwiki-latest-pages-articles[0-9]+\.xml-[0-9p]+\.bz2)".*</a>.* ([0-9]+)'
 
 LISTING_ORDER = ("fetched_at", "listing_id")
 
+_TASK_BYTES = 64 << 10
 _LISTING = ("listing_id", "base_url", "fetched_at")
 _LISTED_TIME = r"\A +([0-9]{2}-[A-Z][a-z]{2}-(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2})(?![0-9])"
 
@@ -25,7 +27,8 @@ _LISTED_TIME = r"\A +([0-9]{2}-[A-Z][a-z]{2}-(?!0000)[0-9]{4} [0-9]{2}:[0-9]{2})
 def decode_responses(index_pages: DataFrame) -> DataFrame:
     """Add each response's ``charset`` and its ``text``, which is null if it cannot be decoded."""
     text = try_decode(F.col("body"), F.col("charset"))
-    with_charset = index_pages.withColumn("charset", declared_charset("content_type"))
+    responses = spread_if_small(index_pages, _TASK_BYTES)
+    with_charset = responses.withColumn("charset", declared_charset("content_type"))
     return with_charset.withColumn("text", evaluated_once(text))
 
 

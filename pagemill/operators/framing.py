@@ -33,18 +33,12 @@ def gather_blocks(lines: DataFrame, content: Column, block_lines: int) -> DataFr
     """
     marker = f"CASE line WHEN '{PAGE_START}' THEN {START} WHEN '{PAGE_END}' THEN {END} END marker"
     line = F.struct("line_no", F.expr(marker), content.alias("content")).alias("line")
-    is_new = "(line, at) -> at = 0 OR line.line_no != rows[at - 1].line_no"
     return (
         lines.select("archive", F.expr(f"line_no div {block_lines} AS block"), line)
         # Spark sorts by the first bytes of the first key, and archive names all begin alike.
         .groupBy(F.xxhash64("archive", "block"), "archive", "block")
-        .agg(F.expr("sort_array(collect_list(line)) AS rows"))
-        .selectExpr(
-            "archive",
-            "block",
-            "size(rows) AS n_rows",
-            f"explode(array(filter(rows, {is_new}))) AS lines",
-        )
+        .agg(F.expr("sort_array(collect_set(line)) AS lines"), F.expr("count(*) AS n_rows"))
+        .select("archive", "block", "n_rows", "lines")
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagemill.operators.discovery import LISTING_ORDER
 from pagemill.operators.running import by_number, last_before, running, sum_before
 from pagemill.operators.skew import lookup
-from pagemill.scratch import materialize
+from pagemill.scratch import frees_scratch, materialize
 from pagemill.sources.stored_table import StoredTable
 
 _LISTINGS_SCHEMA = """
@@ -69,6 +69,7 @@ class OfferHistory:
             "stop_no - first_no AS n_listings",
         )
 
+    @frees_scratch
     def merge(self, offers: DataFrame) -> None:
         """Merge a batch of listings' offers. Merging it again, also after a crash, is harmless.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.parsing import PAGE_FIELDS, parse_pages
 from pagemill.operators.skew import greatest_per_key
-from pagemill.scratch import materialize, materialize_and_measure
+from pagemill.scratch import frees_scratch, materialize, materialize_and_measure
 from pagemill.sources.stored_table import StoredTable
 
 FIELDS_SCHEMA = """
@@ -59,12 +59,14 @@ class PageTable:
         self.pages = StoredTable(spark, f"{folder}/pages", schema)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
+    @frees_scratch
     def load(self, lines: DataFrame) -> None:
         """Replace the table by the pages in ``lines``. Invalid lines go into quarantine."""
         pages, invalid = self._parse(lines)
         self.quarantine.overwrite(invalid)
         self.pages.overwrite(pages)
 
+    @frees_scratch
     def merge(self, lines: DataFrame) -> DataFrame:
         """Insert new pages and update those of which ``lines`` has a later revision.
 

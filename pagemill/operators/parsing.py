@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from pagemill.functions.page_xml import FIELD_PATHS, field_values
 from pagemill.functions.text import evaluated_once, sql_string
+from pagemill.sources.tasks import spread_if_small
 
 PAGE_FIELDS = tuple(FIELD_PATHS)
 
+_TASK_BYTES = 512 << 10
+
 # The form that a typed field's value must have, and its type.
 _INTEGER = "-?[0-9]+"
 _TYPED_FIELDS = {
@@ -42,7 +45,8 @@ def parse_pages(lines: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFr
     valid = f"{typed['page_id']} IS NOT NULL AND {typed['title']} IS NOT NULL"
     results = (f"if(valid, {typed[field]}, NULL) AS {field}" for field in fields)
     return (
-        lines.withColumn("_values", evaluated_once(field_values("page", needed)))
+        spread_if_small(lines, _TASK_BYTES)
+        .withColumn("_values", evaluated_once(field_values("page", needed)))
         .selectExpr("*", f"{valid} AS valid")
         .selectExpr(*lines.columns, "valid", *results)
     )

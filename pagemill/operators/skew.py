@@ -6,25 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.scratch import materialize, materialize_and_measure
+from pagemill.session import broadcast_threshold, estimated_bytes
 
 ROWS_PER_SALT = 100_000
 # Any key outside the most frequent ones holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
 
 
-def _broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Tell whether Spark's size of ``rows`` is within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(rows)
+    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def broadcast_or_store(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     """Prepare ``rows`` for several joins: broadcast them if their measured size allows it."""
-    if (n_bytes or 0) <= _broadcast_threshold(rows):
+    if (n_bytes or 0) <= broadcast_threshold(rows.sparkSession):
         return F.broadcast(rows)
     return materialize(rows, "join-side")
 

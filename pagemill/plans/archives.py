@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.operators import discovery, forecasts, page_stats
 from pagemill.operators.page_table import FIELDS_SCHEMA, split_by_validity
-from pagemill.scratch import scratch_folder
+from pagemill.scratch import frees_scratch, scratch_folder
 from pagemill.sources.archives import check_archives, scan_lines, scan_pages
 from pagemill.sources.files import list_files, move_files
 from pagemill.sources.stored_table import StoredTable, save_table
@@ -43,6 +43,7 @@ def screen_archives(files: DataFrame, manifest: DataFrame, output: str) -> DataF
     return verdicts
 
 
+@frees_scratch
 def load_typed_pages(files: DataFrame, output: str) -> DataFrame:
     """Replace the table ``<output>/pages``, partitioned by namespace, by the pages of ``files``.
 
@@ -111,12 +112,14 @@ def archives_to_page_table(
     )
 
 
+@frees_scratch
 def archive_id_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check that each sound archive holds the page ids its name promises, rising and once each."""
     scan = scan_pages(_staged(spark, data_dir, output)[0])
     return page_stats.audit_page_ids(scan.records, scan.sound)
 
 
+@frees_scratch
 def archive_page_count_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

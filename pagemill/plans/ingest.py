@@ -16,7 +16,7 @@ from pagemill.operators.publishing import Layout, republish
 from pagemill.operators.running import numbered
 from pagemill.operators.skew import greatest_per_key
 from pagemill.operators.store_checks import not_stored
-from pagemill.scratch import materialize
+from pagemill.scratch import frees_scratch, materialize
 from pagemill.sources.archives import scan_pages
 from pagemill.sources.downloads import (
     RetryPolicy,
@@ -35,6 +35,7 @@ _LEDGER_SCHEMA = """
     finished_at timestamp"""
 
 
+@frees_scratch
 def refresh_indexes(sites: DataFrame, folder: str, transport: Transport = Transport()) -> DataFrame:
     """Fetch the index of every ``mirror`` and ``base_url`` and add it to the table in ``folder``.
 
@@ -116,6 +117,7 @@ class Loader:
         manifest = discovery.manifest(index_pages, link_pattern)
         return self.ledger.unfinished(not_stored(manifest, store_files))
 
+    @frees_scratch
     def load_new(
         self,
         index_pages: DataFrame,
@@ -125,6 +127,7 @@ class Loader:
         """Download and publish the archives that are ``missing``."""
         return self._download_and_publish(self.missing(index_pages, store_files, link_pattern))
 
+    @frees_scratch
     def load_list(self, work_list: DataFrame, base_url: str) -> DataFrame:
         """Load the archives named in rows of ``pos`` and ``archive``, whether stored or not.
 
@@ -135,6 +138,7 @@ class Loader:
         requests = names.withColumn("url", F.concat(F.lit(base_url), "archive"))
         return work.join(self._download_and_publish(requests), "archive")
 
+    @frees_scratch
     def load_staged(self) -> DataFrame:
         """Load the files in the staging folder that the ledger lacks, downloading nothing."""
         staged = self.ledger.unfinished(list_files(self.spark, self.staging), "name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators import framing, page_stats, publishing, sketches
 from pagemill.operators.publishing import MAX_PAGES, Layout
-from pagemill.scratch import materialize, scratch_folder
+from pagemill.scratch import frees_scratch, materialize, scratch_folder
 from pagemill.sources.files import with_md5
 from pagemill.sources.tables import read_table
 
@@ -33,6 +33,7 @@ def framing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return framing.audit_framing(read_table(spark, data_dir, "dump_lines"))
 
 
+@frees_scratch
 def write_page_parts(
     spark: SparkSession, data_dir: str, output: str | None = None, max_pages: int = SMALL_FILE_PAGES
 ) -> DataFrame:
@@ -83,6 +84,7 @@ def approx_page_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.quantiles(groups, ["is_total", "archive"], "n_bytes", SIZE_PERCENTS, "n_pages")
 
 
+@frees_scratch
 def approx_known_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell from a Bloom filter of the store, kept in ``output``, which pages are certainly new."""
     summary = sketches.BloomTable(spark, output or scratch_folder(spark, "known-pages"))

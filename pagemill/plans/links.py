@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators import links, sketches
 from pagemill.operators.links import ROOT_CATEGORY, LinkGraph
+from pagemill.scratch import frees_scratch
 from pagemill.sources.tables import read_table
 
 TOP_TARGET_SHARE = 0.002
@@ -19,26 +20,31 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graph(spark, data_dir).links()
 
 
+@frees_scratch
 def wanted_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the link targets that no loaded page has, by demand, to reveal incomplete loads."""
     return _graph(spark, data_dir).wanted()
 
 
+@frees_scratch
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every redirect to its final page, and expose broken and circular ones."""
     return links.final_targets(read_table(spark, data_dir, "stored_pages"))
 
 
+@frees_scratch
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the loaded articles by PageRank over their links, following redirects."""
     return _graph(spark, data_dir).page_rank()
 
 
+@frees_scratch
 def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the groups of articles that links connect, to reveal islands cut off from the rest."""
     return _graph(spark, data_dir).components()
 
 
+@frees_scratch
 def category_depths(spark: SparkSession, data_dir: str, root: str = ROOT_CATEGORY) -> DataFrame:
     """Place every category in the hierarchy under ``root``, or show that it is unreachable."""
     return _graph(spark, data_dir).category_depths(root)

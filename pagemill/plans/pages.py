@@ -9,7 +9,7 @@ from pagemill.functions.names import file_stem
 from pagemill.operators import framing, page_stats, page_table, sketches, topics, words
 from pagemill.operators.page_table import PageTable
 from pagemill.operators.parsing import parse_pages
-from pagemill.scratch import scratch_folder
+from pagemill.scratch import frees_scratch, scratch_folder
 from pagemill.sources.stored_table import save_table
 from pagemill.sources.tables import read_table
 
@@ -32,6 +32,7 @@ def load_page_table(spark: SparkSession, data_dir: str, output: str | None = Non
     return table.pages.read()
 
 
+@frees_scratch
 def upsert_page_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the newer dump into the page table in ``output``, and say what happened to each page.
 
@@ -103,6 +104,7 @@ def approx_distinct_counts(
     return stems.union(stored.agg(*estimates).selectExpr("true", "''", "*"))
 
 
+@frees_scratch
 def page_topic_clusters(
     spark: SparkSession, data_dir: str, output: str | None = None, n_topics: int = topics.N_TOPICS
 ) -> DataFrame:

@@ -6,15 +6,21 @@ table outlives any executor; it also gives the optimizer true sizes and column p
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.sources.filesystem import locate, qualified
+from pagemill.sources.filesystem import exists, locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that the innermost running ``frees_scratch`` job has written.
+_written: ContextVar[list[str]] = ContextVar("written")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,10 +45,17 @@ def _write_and_reopen(
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     rows.write.parquet(folder)
+    _written.get([]).append(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if metrics else {}
 
 
+def _free(folder: str) -> None:
+    if exists(folder):
+        filesystem, path = locate(folder)
+        filesystem.delete_dir(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, once, and return a scan of the result."""
     return materialize_and_measure(rows, label)[0]
@@ -61,6 +74,31 @@ def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, found["rows"]
 
 
+def frees_scratch[**P, R: DataFrame | int | None](job: Callable[P, R]) -> Callable[P, R]:
+    """When ``job`` returns, remove what it materialized, except the tables that its result reads.
+
+    Those are handed on to the enclosing job, if there is one.
+    """
+
+    @wraps(job)
+    def run(*arguments: P.args, **options: P.kwargs) -> R:
+        token = _written.set(written := [])
+        try:
+            result = job(*arguments, **options)
+        finally:
+            _written.reset(token)
+        files = result.inputFiles() if isinstance(result, DataFrame) else []
+        still_read = {path.split("/")[-2] for path in files}
+        for folder in written:
+            if folder.split("/")[-1] in still_read:
+                _written.get([]).append(folder)
+            else:
+                _free(folder)
+        return result
+
+    return run
+
+
 class LoopState:
     """The state of an iterative job. Saving a step frees the step that this object saved before."""
 
@@ -73,7 +111,6 @@ class LoopState:
         folder = scratch_folder(rows.sparkSession, self._label)
         saved = _write_and_reopen(rows, folder, metrics)
         if self._previous:
-            filesystem, path = locate(self._previous)
-            filesystem.delete_dir(path)
+            _free(self._previous)
         self._previous = folder
         return saved

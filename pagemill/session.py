@@ -1,6 +1,6 @@
-"""A Spark session with the settings that suit the jobs. Any other session works too."""
+"""Spark sessions and their settings. The jobs work in any classic session, not only these."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -40,3 +40,13 @@ def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkS
     for name, value in settings.items():
         copy.conf.set(name, value)
     return copy
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer derives for ``rows`` from the files that they come from."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

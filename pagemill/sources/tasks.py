@@ -1,4 +1,4 @@
-"""Hand work on files to tasks. A row stands for a file, a folder or a range of a file's bytes."""
+"""Hand work to tasks where the size of the rows does not tell Spark how much work it is."""
 
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagemill.session import estimated_bytes
+
 MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 128 << 20
 TASKS_PER_CORE = 4
 MAX_TASKS = 100_000
+# By default Spark does not cut a file into splits smaller than this.
+SMALLEST_SCAN_BYTES = 4 << 20
 
 
 def flat_map_rows(
@@ -36,6 +40,17 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def spread_if_small(rows: DataFrame, task_bytes: int) -> DataFrame:
+    """Use a task for every ``task_bytes`` of an input that Spark would scan on only a few cores.
+
+    This is for well compressed rows that are costly to work on. A large input is not shuffled.
+    """
+    n_bytes = 0 if rows.isStreaming else estimated_bytes(rows)
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // task_bytes)
+    n_scan_tasks = n_bytes // SMALLEST_SCAN_BYTES + 1
+    return rows.repartition(n_tasks) if n_tasks >= 2 * n_scan_tasks else rows
+
+
 def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """Cut files into ranges ``[start, stop)``, so that tasks are even however large one file is.
 

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from pagemill.scratch import frees_scratch
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables in ``folder``.
@@ -42,7 +44,7 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
+            .foreachBatch(frees_scratch(self.store))
         )
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -1,9 +1,17 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from pagemill.scratch import CHECKPOINT_SETTING, LoopState, materialize, scratch_folder
+from pagemill.scratch import (
+    CHECKPOINT_SETTING,
+    LoopState,
+    frees_scratch,
+    materialize,
+    scratch_folder,
+)
 from pagemill.sources import stored_table
 from pagemill.sources.stored_table import KeyedTable, StoredTable
 from tests.support import assert_rows, frame
@@ -49,6 +57,31 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert_rows(rows, [(0,), (8,), (16,)])
 
 
+def test_a_job_frees_the_intermediate_results_that_it_no_longer_needs(spark):
+    folders = {}
+
+    def stored(rows, name):
+        rows = materialize(rows, name)
+        folders[name] = Path(urlsplit(rows.inputFiles()[0]).path).parent
+        return rows
+
+    def remaining():
+        return {name for name, folder in folders.items() if folder.exists()}
+
+    @frees_scratch
+    def inner(rows):
+        return stored(stored(rows, "step"), "result").where("id > 0")
+
+    @frees_scratch
+    def outer(rows):
+        result = inner(rows)
+        assert remaining() == {"input", "result"}
+        return result.count()
+
+    assert outer(stored(spark.range(3), "input")) == 2
+    assert remaining() == {"input"}
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
