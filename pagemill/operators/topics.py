@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from pagemill.operators.arrays import count_elements
 from pagemill.operators.skew import lookup
-from pagemill.scratch import materialize, materialize_and_measure, scratch_folder
+from pagemill.scratch import materialize, materialize_and_measure, materialize_as
 
 N_TOPICS = 8
 N_TOPIC_TERMS = 10
@@ -52,8 +52,7 @@ def _vectors(weights: DataFrame, n_dimensions: int) -> DataFrame:
     """
     layout = f"""named_struct(
         'type', 0Y, 'size', {n_dimensions}, 'indices', entries.index, 'values', entries.value)"""
-    folder = scratch_folder(weights.sparkSession, "vectors")
-    (
+    pages = (
         weights.selectExpr("page_id", f"pmod(hash(term), {n_dimensions}) AS index", "weight")
         .repartition("page_id")
         .groupBy("page_id", "index")
@@ -64,10 +63,9 @@ def _vectors(weights: DataFrame, n_dimensions: int) -> DataFrame:
             F.expr("sqrt(sum(square)) AS norm"),
         )
         .selectExpr("page_id", "norm", f"{layout} AS features")
-        .write.parquet(folder)
     )
     schema = StructType().add("page_id", "long").add("norm", "double").add("features", VectorUDT())
-    return weights.sparkSession.read.schema(schema).parquet(folder)
+    return materialize_as(pages, "vectors", schema)
 
 
 def _fit(vectors: DataFrame, n_topics: int) -> KMeansModel:

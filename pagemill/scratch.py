@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagemill.sources.filesystem import exists, locate, qualified
 
@@ -68,6 +69,13 @@ def materialize_and_measure(
     return _write_and_reopen(rows, scratch_folder(rows.sparkSession, label), metrics)
 
 
+def materialize_as(rows: DataFrame, label: str, schema: StructType) -> DataFrame:
+    """Like ``materialize``, but read the result with another, compatible ``schema``."""
+    folder = scratch_folder(rows.sparkSession, label)
+    _write_and_reopen(rows, folder, {})
+    return rows.sparkSession.read.schema(schema).parquet(folder)
+
+
 def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Like ``materialize``, and count the rows in the same pass."""
     stored, found = materialize_and_measure(rows, label, rows=F.expr("count(*)"))

@@ -13,7 +13,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyarrow import NativeFile
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions.markers import PAGE_END, PAGE_START, flatten_page, page_bodies
@@ -145,32 +145,31 @@ def _read_ranges(
 
 
 def _rotated_right(checksum: str, places: str) -> str:
-    return f"shiftright({checksum} | shiftleft({checksum}, 32), int(({places}) % 32)) & 4294967295"
+    doubled = f"{checksum} | shiftleft({checksum}, 32)"
+    return f"(shiftright({doubled}, int(({places}) % 32)) & {0xFFFFFFFF})"
 
 
 def _judge_ranges(ranges: DataFrame) -> DataFrame:
     """Add the archive's ``fault`` and record counts to range summaries, one row per many MB."""
-    whole_file = Window.partitionBy("archive")
-    earlier = whole_file.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = "OVER (PARTITION BY archive)"
+    so_far = "OVER (PARTITION BY archive ORDER BY start ROWS UNBOUNDED PRECEDING)"
     # Rotating every fold back to the start of the file lets the ranges be combined by xor.
-    own_fold = F.expr(_rotated_right("fold", "blocks_before + n_blocks"))
-    expected = F.expr(_rotated_right("expected_fold", "blocks_before"))
-    ranges = ranges.withColumns(
-        {
-            "blocks_before": F.coalesce(F.sum("n_blocks").over(earlier), F.lit(0)),
-            "records_before": F.coalesce(F.sum("n_records").over(earlier), F.lit(0)),
-        }
-    ).withColumn("fold_before", F.coalesce(F.bit_xor(own_fold).over(earlier), F.lit(0)))
-    unverified_bits = F.expr("sum(8 * n_bytes - verified_bits)").over(whole_file) - HEADER_BITS
-    wrong_checksums = F.count_if(expected != F.col("fold_before")).over(whole_file)
-    fault = (
-        F.when(F.expr("n_bytes = 0"), "empty")
-        .when(F.expr("NOT has_signature"), "not_bzip2")
-        .when(F.count("expected_fold").over(whole_file) == 0, "corrupt")
-        .when((unverified_bits != 0) | (wrong_checksums > 0), "corrupt")
-    )
-    return ranges.withColumns(
-        {"fault": fault, "archive_records": F.sum("n_records").over(whole_file)}
+    own_fold = _rotated_right("fold", "blocks_before + n_blocks")
+    expected = _rotated_right("expected_fold", "blocks_before")
+    fault = f"""CASE
+        WHEN n_bytes = 0 THEN 'empty'
+        WHEN NOT has_signature THEN 'not_bzip2'
+        WHEN count(expected_fold) {whole_file} = 0
+            OR sum(8 * n_bytes - verified_bits) {whole_file} != {HEADER_BITS}
+            OR count_if({expected} != fold_before) {whole_file} > 0 THEN 'corrupt' END"""
+    return (
+        ranges.selectExpr(
+            "*",
+            f"sum(n_blocks) {so_far} - n_blocks AS blocks_before",
+            f"sum(n_records) {so_far} - n_records AS records_before",
+        )
+        .selectExpr("*", f"bit_xor({own_fold}) {so_far} ^ {own_fold} AS fold_before")
+        .selectExpr("*", f"{fault} AS fault", f"sum(n_records) {whole_file} AS archive_records")
     )
 
 

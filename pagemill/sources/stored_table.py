@@ -7,7 +7,7 @@ read the table that it replaces. Earlier versions are kept. A table has one writ
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagemill.operators.skew import greatest_per_key, lookup
+from pagemill.session import estimated_bytes
 from pagemill.sources.filesystem import locate, open_file, outbox, qualified
 
-MAX_UNMERGED_CHANGES = 16
+MAX_PARTS = 16
 
 
 class _Commit(NamedTuple):
@@ -64,10 +65,19 @@ class StoredTable:
         """Make ``rows`` the whole table. A partitioned table can only be overwritten again."""
         self._commit(self._current(), [self._write(rows, partition_by)])
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return a scan of just them."""
+    def append(
+        self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add ``rows`` to the table and return a scan of just them.
+
+        When the table has too many parts, the newest are merged and passed through ``condense``.
+        """
         current, part = self._current(), self._write(rows)
-        self._commit(current, [*current.parts, part])
+        parts = [*current.parts, part]
+        if len(parts) > MAX_PARTS:
+            first = self._first_to_merge(parts)
+            parts[first:] = [self._write(condense(self._scan(parts[first:])))]
+        self._commit(current, parts)
         return self._scan([part])
 
     def version(self) -> int:
@@ -78,6 +88,14 @@ class StoredTable:
         """Count the writes that the current version consists of."""
         return len(self._current().parts)
 
+    def _first_to_merge(self, parts: list[str]) -> int:
+        """Stop at a part that is larger than all after it, so that large parts are rarely moved."""
+        sizes = [estimated_bytes(self._scan([part])) for part in parts]
+        first = len(parts) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        return first
+
     def _current(self) -> _Commit:
         return _newest_commit(self.spark, self.folder, before=self.batch_id)
 
@@ -137,7 +155,7 @@ class KeyedTable:
         precedence: Sequence[str] = (),
     ) -> Self:
         """Open the keyed table in ``folder``."""
-        return cls(StoredTable(spark, folder, f"{schema}, _change_no int"), key, precedence)
+        return cls(StoredTable(spark, folder, f"{schema}, _change_no bigint"), key, precedence)
 
     def for_batch(self, batch_id: int) -> Self:
         """See the table as it was before a streaming batch, and write as that batch."""
@@ -152,14 +170,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or update ``rows``, which have each key at most once."""
-        change_no = self.changes.n_parts()
-        rows = rows.withColumn("_change_no", F.lit(change_no))
-        if change_no < MAX_UNMERGED_CHANGES:
-            self.changes.append(rows)
-        else:
-            earlier = self.changes.read()
-            merged = self._winners(earlier.union(rows.select(*earlier.columns)))
-            self.changes.overwrite(merged.withColumn("_change_no", F.lit(0)))
+        change_no = F.lit(self.changes.version() + 1)
+        self.changes.append(rows.withColumn("_change_no", change_no), condense=self._winners)
 
     def _winners(self, changes: DataFrame) -> DataFrame:
         return greatest_per_key(changes, self.key, [*self.precedence, "_change_no"])

@@ -17,7 +17,7 @@ from pagemill.functions.markers import PAGE_END, PAGE_START
 from pagemill.functions.text import strip_controls
 from pagemill.operators.framing import BLOCK_LINES, END, START, gather_blocks
 from pagemill.operators.running import by_number, max_before, running, sum_before
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_measure
 from pagemill.sources.stored_table import StoredTable
 from pagemill.streaming.job import StreamJob
 
@@ -64,7 +64,7 @@ def _pieces(lines: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
-def _unfinished(pieces: DataFrame, steps: DataFrame, block_lines: int) -> DataFrame:
+def _unfinished(pieces: DataFrame, steps: DataFrame, n_blocks: int, block_lines: int) -> DataFrame:
     """Fill in ``after`` across blocks, and drop the pieces of stretches finished earlier."""
     ends = pieces.selectExpr("archive", "block", "if(ends, last_line, NULL) AS end_no")
     steps = steps.selectExpr("*", f"line_no div {block_lines} AS block")
@@ -82,6 +82,7 @@ def _unfinished(pieces: DataFrame, steps: DataFrame, block_lines: int) -> DataFr
         ["archive"],
         ["block"],
         by_number("block"),
+        n_blocks,
         end_before=max_before("end_no"),
         depth=sum_before("step"),
     )
@@ -108,6 +109,24 @@ def _completed(parts: DataFrame, block_lines: int) -> DataFrame:
     )
 
 
+def _to_carry(waiting: DataFrame, steps: DataFrame) -> DataFrame:
+    """The lines of the ``waiting`` pieces, and the end markers whose ``steps`` do not cancel."""
+    waiting_ends = waiting.where("ends").selectExpr("archive", "last_line", "0")
+    ends = (
+        steps.union(waiting_ends)
+        .groupBy("archive", "line_no")
+        .agg(F.expr("sum(step) AS step"), F.expr("bool_or(step = 0) AS is_waiting"))
+        .where("step != 0 OR is_waiting")
+        .selectExpr("archive", "line_no", f"'{PAGE_END}' AS line", "step")
+    )
+    others = (
+        waiting.selectExpr("archive", "inline(lines)")
+        .where(f"marker IS DISTINCT FROM {END}")
+        .selectExpr("archive", "line_no", f"if(marker = {START}, '{PAGE_START}', content)", "0")
+    )
+    return ends.union(others)
+
+
 class PageAssembler(StreamJob):
     """Append each page of a stream of ``dump_lines`` rows once, when all its lines have arrived."""
 
@@ -127,8 +146,10 @@ class PageAssembler(StreamJob):
         # An archive begins outside a page, as if it had an end marker before its first line.
         beginnings = batch.where("line_no = 0").selectExpr("archive", "-1L", f"'{PAGE_END}'")
         lines = carried.drop("step").unionByName(batch).union(beginnings)
-        pieces = materialize(_pieces(lines, self._block_lines), "pieces")
-        pieces = _unfinished(pieces, steps, self._block_lines)
+        pieces, counts = materialize_and_measure(
+            _pieces(lines, self._block_lines), "pieces", blocks=F.expr("count_if(after IS NULL)")
+        )
+        pieces = _unfinished(pieces, steps, counts["blocks"], self._block_lines)
 
         parts, key = pieces.where("NOT is_whole"), ["archive", "after", "block"]
         completed = materialize(_completed(parts, self._block_lines), "completed")
@@ -143,23 +164,8 @@ class PageAssembler(StreamJob):
         self._pages.for_batch(batch_id).append(pages)
 
         new_steps = finished.selectExpr("archive", "stack(2, after, 1, last_line, -1)")
-        self._carry(parts.join(completed, key, "left_anti"), steps.union(new_steps), batch_id)
+        waiting = parts.join(completed, key, "left_anti")
+        self.carried.for_batch(batch_id).overwrite(_to_carry(waiting, steps.union(new_steps)))
 
     def result(self) -> DataFrame:
         return self._pages.read()
-
-    def _carry(self, parts: DataFrame, steps: DataFrame, batch_id: int) -> None:
-        markers = materialize(
-            steps.groupBy("archive", "line_no")
-            .agg(F.lit(PAGE_END).alias("line"), F.expr("sum(step) AS step"))
-            .where("step != 0"),
-            "markers",
-        )
-        unstripped = f"""CASE marker
-            WHEN {START} THEN '{PAGE_START}' WHEN {END} THEN '{PAGE_END}' ELSE content END"""
-        waiting = (
-            parts.selectExpr("archive", "inline(lines)")
-            .selectExpr("archive", "line_no", f"{unstripped} AS line", "0 AS step")
-            .join(markers, ["archive", "line_no"], "left_anti")
-        )
-        self.carried.for_batch(batch_id).overwrite(waiting.union(markers))

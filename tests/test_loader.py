@@ -137,6 +137,15 @@ def test_downloads_are_retried_and_never_left_partial(spark, tmp_path):
         assert (row.finished_at - row.started_at).total_seconds() >= 0.2 * (row.attempts - 1)
 
 
+def test_the_content_type_is_taken_from_the_response(spark, tmp_path):
+    rows = [("good", f"data:{GOOD_TYPE},bytes"), ("busy", "data:text/html,Busy")]
+    requests = frame(spark, rows, "archive string, url string")
+    report = download_archives(requests, str(tmp_path), RetryPolicy(wait_seconds=0))
+    expected = [("good", 5, None), ("busy", None, "content type is text/html")]
+    assert_rows(report.select("archive", "n_bytes", "error_text"), expected)
+    assert folder_contents(tmp_path) == {"good": b"bytes"}
+
+
 def test_command_line_loads_a_list_and_reports_failures(spark, tmp_path, mirror):
     folders = ["--store", f"{tmp_path}/store", "--work-dir", f"{tmp_path}/work"]
     arguments = ["load-list", *folders, "--retry-wait", "0", "--base-url", mirror]

@@ -38,7 +38,7 @@ def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
 
 
 def test_upserts_are_merged_from_time_to_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_UNMERGED_CHANGES", 2)
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 2)
     table = KeyedTable.at(spark, str(tmp_path), SCHEMA, ["key"])
     for step in range(5):
         table.upsert(frame(spark, [(-1, "zyxwv"[step]), (step, "once")], SCHEMA))
@@ -46,6 +46,16 @@ def test_upserts_are_merged_from_time_to_time(spark, tmp_path, monkeypatch):
     assert_rows(table.read(), [(-1, "v"), *((step, "once") for step in range(5))])
 
 
+def test_small_appends_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    large = set(table.append(spark.range(6, 100_000)).inputFiles())
+    for step in range(6):
+        table.append(spark.range(step, step + 1))
+        assert table.n_parts() <= 3 and large <= set(table.read().inputFiles())
+    assert_rows(table.read().selectExpr("count(*)", "count(DISTINCT id)"), [(100_000, 100_000)])
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     shared = scratch_folder(spark, "any").rpartition("/")[0].removeprefix("file:")
     assert shared.endswith(spark.conf.get(CHECKPOINT_SETTING, ""))
