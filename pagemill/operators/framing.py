@@ -19,9 +19,11 @@ from pagemill.operators.skew import broadcast_or_store
 from pagemill.scratch import materialize_and_count, materialize_and_measure
 
 BLOCK_LINES = 1 << 12
+# The values of a gathered line's marker.
 START, END = 1, 2
 
-_SUMMARY_BYTES = 64
+# What a block's state takes in memory, besides the archive's name.
+_STATE_BYTES = 64
 _JOINED_BYTES = "aggregate({}, -1L, (total, n_bytes) -> total + n_bytes + 1)"
 
 
@@ -47,7 +49,13 @@ def _cut(blocks: DataFrame) -> DataFrame:
 
     Turns are the markers that change the state if the block begins inside a page. They alternate,
     beginning with an end marker. What precedes that marker is the lead and then, from a start
-    marker on, the head. Both have ``piece`` 0; later pages are counted from 1.
+    marker on, the head. Both have ``piece`` 0; later pages are counted from 1. With S and E for
+    the markers:
+
+        lines   x x S x E   x E   S x S E   S x
+        turns           ^         ^     ^   ^
+        spans   --- -----         -------   ---
+                lead head         piece 1   piece 2
     """
     markers = "array_compact(transform(lines.marker, (marker, at) -> if(marker > 0, at, NULL)))"
     turns = f"""filter(markers, (at, i) ->
@@ -87,6 +95,18 @@ def _with_entry_state(summaries: DataFrame, n_blocks: int) -> DataFrame:
     )
 
 
+def _block_states(summaries: DataFrame, n_blocks: int) -> DataFrame:
+    """Per block: whether it ``begins_open``, the page number of its piece 0, and ``n_pages``."""
+    counted = _over_blocks(
+        _with_entry_state(summaries, n_blocks),
+        n_blocks,
+        closed_before=sum_before("n_closed"),
+        n_pages=sum_of_all("n_closed"),
+    )
+    first_no = "closed_before - int(NOT (begins_open OR has_head)) AS first_no"
+    return counted.selectExpr("archive", "block", "begins_open", first_no, "n_pages")
+
+
 def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) -> DataFrame:
     """One row per piece, with the ``value`` of its contents ``{}``, and its archive's ``n_pages``.
 
@@ -102,20 +122,9 @@ def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) ->
         _cut(gather_blocks(lines, content, block_lines)).selectExpr(*summary, described),
         "pieces",
         blocks=F.count_if("is_lead"),
-        bytes=F.expr(f"sum(if(is_lead, octet_length(archive) + {_SUMMARY_BYTES}, 0))"),
-    )
-    states = _over_blocks(
-        _with_entry_state(pieces.where("is_lead").select(*summary), found["blocks"]),
-        found["blocks"],
-        closed_before=sum_before("n_closed"),
-        n_pages=sum_of_all("n_closed"),
-    ).selectExpr(
-        "archive",
-        "block",
-        "begins_open",
-        "n_pages",
-        "closed_before - int(NOT (begins_open OR has_head)) AS first_no",
+        bytes=F.expr(f"sum(if(is_lead, octet_length(archive) + {_STATE_BYTES}, 0))"),
     )
+    states = _block_states(pieces.where("is_lead").select(*summary), found["blocks"])
     return pieces.join(broadcast_or_store(states, found["bytes"]), ["archive", "block"]).selectExpr(
         "archive",
         "if(value IS NOT NULL AND (begins_open OR NOT is_lead), first_no + piece, NULL) AS page_no",

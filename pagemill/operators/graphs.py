@@ -2,11 +2,12 @@
 
 Every iteration is written to shared storage, so plans stay short and a lost executor costs one
 iteration. Hubs are handled by partial aggregation and salted lookups; no neighbourhood is ever
-gathered into one row.
+gathered into one row. To save iterations, tasks also work ahead on a bounded number of edges each.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import count
+from functools import partial
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,33 @@ from pagemill.scratch import LoopState, materialize, materialize_and_count
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-9
 RANK_STEPS_PER_SAVE = 6
-LOCAL_EDGES = 1_000_000
+LOCAL_EDGES = 2_000_000
+
+
+def _in_chunks(
+    edges: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str, local_edges: int
+) -> DataFrame:
+    """Let every task do ``work`` on the edges that it holds, ``local_edges`` at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for batch in batches:
+            for offset in range(0, len(batch), local_edges):
+                held.append(batch.slice(offset, local_edges))
+                n_held += len(held[-1])
+                if n_held >= local_edges:
+                    yield work(pa.Table.from_batches(held))
+                    held, n_held = [], 0
+        if held:
+            yield work(pa.Table.from_batches(held))
+
+    return edges.mapInArrow(run, schema)
+
+
+def _renumbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted node ids, and the places of each edge's ``src`` and ``dst`` among them."""
+    ids, places = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
+    return ids, *np.split(places, 2)
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -43,19 +70,34 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     return chains
 
 
+def _local_inflow(tolerance: float, edges: pa.Table) -> pa.RecordBatch:
+    """The mass that reaches each node along the paths that use only these edges."""
+    ids, src, dst = _renumbered(edges)
+    shares = edges["share"].to_numpy()
+    inflow, moving = np.zeros(len(ids)), np.ones(len(ids))
+    while (moving > tolerance * (1 + inflow)).any():
+        moving = np.bincount(dst, moving[src] * shares, len(ids))
+        inflow += moving
+    return pa.record_batch({"id": ids, "mass": inflow})
+
+
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = RANK_TOLERANCE,
+    local_edges: int = LOCAL_EDGES,
 ) -> DataFrame:
     """Score every ``id`` by PageRank over distinct edges ``src``, ``dst`` between other nodes.
 
     Nodes without outgoing edges share their score among all. That only scales the solution of
     ``mass = 1 + damping * inflow``, so this simpler system is iterated and normalised at the end.
-    It stops when no node's mass changes by more than ``tolerance`` of itself.
+    It starts from the inflow that tasks find on their own edges, and stops when no node's mass
+    changes by more than ``tolerance`` of itself.
     """
-    edges = materialize(edges, "edges")
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    edges, n_edges = materialize_and_count(edges, "edges")
     ends = edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (id, n_in, n_out)")
     degrees = materialize(
         ends.union(nodes.selectExpr("id", "0", "0"))
@@ -69,13 +111,20 @@ def page_rank(
     # A weightless loop keeps every node in the result and brings along its previous mass.
     flows = materialize(shares.union(degrees.selectExpr("id", "id", "0D")), "flows")
 
+    links = flows.where("share > 0").toDF("src", "dst", "share")
+    links = links.coalesce(n_edges // local_edges + 1)
+    local_inflow = partial(_local_inflow, tolerance)
+    inflow = _in_chunks(links, local_inflow, "id bigint, mass double", local_edges)
+    masses = inflow.union(degrees.selectExpr("id", "1D"))
+    masses = masses.groupBy("id").agg(F.sum("mass").alias("mass"))
+
     step = (
         F.expr("1 + sum(mass * share) AS mass"),
         F.expr("max(if(id = dst, mass, 0)) AS previous_mass"),
     )
-    state, masses = LoopState("rank"), degrees.selectExpr("id", "1D AS mass")
-    while True:
-        for _ in range(RANK_STEPS_PER_SAVE):
+    state = LoopState("rank")
+    for n_steps in chain([1], repeat(RANK_STEPS_PER_SAVE)):
+        for _ in range(n_steps):
             masses = flows.join(masses.hint("shuffle_hash"), "id").groupBy("dst").agg(*step)
             masses = masses.withColumnRenamed("dst", "id")
         masses, found = state.save(
@@ -104,26 +153,6 @@ def _spanning_stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"src": ids[is_leaf], "dst": ids[roots][is_leaf]})
 
 
-def _in_chunks(
-    edges: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], schema: str, local_edges: int
-) -> DataFrame:
-    """Let every task do ``work`` on the edges that it holds, ``local_edges`` at a time."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            for offset in range(0, len(batch), local_edges):
-                held.append(batch.slice(offset, local_edges))
-                n_held += len(held[-1])
-                if n_held >= local_edges:
-                    yield work(pa.Table.from_batches(held))
-                    held, n_held = [], 0
-        if held:
-            yield work(pa.Table.from_batches(held))
-
-    return edges.mapInArrow(run, schema)
-
-
 def _thin_out(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
     """Drop the edges that others in the same task make redundant."""
     distinct = edges.where("src != dst").distinct()
@@ -174,8 +203,7 @@ def connected_components(
 
 def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
     """Follow edges from the sources that have a ``depth``, keeping each node's best path."""
-    ids, places = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
-    src, dst = np.split(places, 2)
+    ids, src, dst = _renumbered(edges)
     known = edges.drop_null()
     branches, ranks = np.unique(known["branch_id"], return_inverse=True)
     # One number orders paths by depth and then by branch.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagemill.functions.text import ascii_upper
+from pagemill.functions.text import sql_string
 from pagemill.operators import graphs
 from pagemill.operators.arrays import count_elements
 from pagemill.operators.page_table import current_pages, newest, valid_pages
@@ -20,12 +20,13 @@ _LINK = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 
 def link_targets(text: str) -> Column:
     """The titles that a text links to, in the spelling of page titles, repeats included."""
-    written = F.regexp_extract_all(text, F.lit(_LINK), 1)
-    spaced = F.transform(written, lambda title: F.trim(F.regexp_replace(title, "[ _]+", " ")))
-    return F.transform(
-        F.array_remove(spaced, ""),
-        lambda title: F.overlay(title, ascii_upper(F.substring(title, 1, 1)), 1),
-    )
+    written = f"regexp_extract_all({text}, {sql_string(_LINK)}, 1)"
+    spaced = f"""transform({written}, title -> trim(if(
+        contains(title, '_') OR contains(title, '  '), regexp_replace(title, '[ _]+', ' '), title
+    )))"""
+    capitalized = """if(
+        left(title, 1) BETWEEN 'a' AND 'z', upper(left(title, 1)) || substr(title, 2), title)"""
+    return F.expr(f"transform(array_remove({spaced}, ''), title -> {capitalized})")
 
 
 def current_targets(lines: DataFrame, *fields: str) -> DataFrame:

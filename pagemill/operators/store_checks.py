@@ -60,7 +60,7 @@ def stale(manifest: DataFrame, store_files: DataFrame) -> DataFrame:
 
 
 def audit_parts(store_files: DataFrame, stem_prefix: str = "") -> DataFrame:
-    """Judge by names and lengths whether each stem's files are the output of one whole load."""
+    """Tell by names and lengths whether each stem's files are the output of one whole load."""
     parts = (
         store_files.where(F.col("name").startswith(stem_prefix))
         .groupBy(file_stem("name").alias("stem"), part_number("name").alias("part_no"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.units import elapsed_ms, utc_day
 from pagemill.operators.running import last_before, running, sum_before
 from pagemill.operators.skew import lookup
+from pagemill.scratch import materialize
 from pagemill.sources.downloads import ARCHIVE_CONTENT_TYPE, MAX_ATTEMPTS
 
 MIN_OUTAGE_FAILURES = 5
@@ -126,31 +127,25 @@ def daily_health(log: DataFrame) -> DataFrame:
 def wrong_sizes(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Accepted downloads whose size is not the one that their index had last shown.
 
-    This is an as-of join: links and downloads are put on one timeline per URL and archive.
+    This is an as-of join: links and downloads are put on one timeline per URL and archive. Most
+    downloads have the only size ever listed for them, and are spared that.
     """
-    downloads = (
-        attempts(log, "base_url", "archive", "started_at", "n_bytes")
-        .where("accepted AND n_bytes IS NOT NULL")
-        .selectExpr(
-            "base_url",
-            "archive",
-            "started_at AS at",
-            "true AS is_download",
-            "transfer_id AS id",
-            "n_bytes",
-        )
-    )
+    key = ["base_url", "archive"]
     links = offers.selectExpr("*", "inline(offers)").selectExpr(
-        "base_url",
-        "archive",
-        "fetched_at AS at",
-        "false AS is_download",
-        "listing_id AS id",
-        "size_bytes AS n_bytes",
+        *key, "fetched_at AS at", "false AS is_download", "listing_id AS id", "size_bytes n_bytes"
+    )
+    links = materialize(links, "links")
+    sizes = links.groupBy(*key).agg(F.expr("min(n_bytes) AS least"), F.expr("max(n_bytes) AS most"))
+    accepted = log.where(is_accepted()).select(*key, "transfer_id", "started_at", "n_bytes")
+    downloads = (
+        lookup(accepted, sizes, key)
+        .where("n_bytes != least OR n_bytes != most")
+        .selectExpr(*key, "started_at AS at", "true AS is_download", "transfer_id AS id", "n_bytes")
+        .distinct()
     )
     timeline = running(
         downloads.unionByName(links),
-        ["base_url", "archive"],
+        key,
         ["at", "is_download", "id"],
         link=last_before("if(is_download, NULL, struct(id, n_bytes))"),
     )
@@ -176,11 +171,10 @@ def daily_peaks(log: DataFrame) -> DataFrame:
     return (
         running(instants, ["mirror"], ["at"], open_before=sum_before("step"))
         .where("has_start")
-        .groupBy("mirror", utc_day("at").alias("day"))
-        .agg(
-            F.expr("max(open_before + step) AS peak"),
-            F.expr("min_by(at, struct(-(open_before + step), at)) AS peak_at"),
-        )
+        .groupBy("mirror", utc_day("at").alias("day"), F.expr("open_before + step AS n_open"))
+        .agg(F.expr("min(at) AS first_at"))
+        .groupBy("mirror", "day")
+        .agg(F.expr("max(n_open) AS peak"), F.expr("max_by(first_at, n_open) AS peak_at"))
     )
 
 
@@ -194,14 +188,14 @@ def outages(log: DataFrame, min_failures: int = MIN_OUTAGE_FAILURES) -> DataFram
         ["mirror"],
         ["started_at", "transfer_id"],
         successes_before=sum_before("int(accepted)"),
+        after_failure=last_before("NOT accepted"),
     )
     failed = "FILTER (WHERE NOT accepted)"
     return (
-        in_order.groupBy("mirror", "successes_before")
+        in_order.where("NOT accepted OR after_failure")
+        .groupBy("mirror", "successes_before")
         .agg(
-            F.expr(f"min_by(transfer_id, struct(started_at, transfer_id)) {failed}").alias(
-                "first_transfer_id"
-            ),
+            F.expr("max(if(after_failure, NULL, transfer_id)) AS first_transfer_id"),
             F.expr(f"min(started_at) {failed} AS first_at"),
             F.expr(f"max(started_at) {failed} AS last_at"),
             F.expr("count_if(NOT accepted) AS n_failed"),

@@ -99,6 +99,15 @@ def test_shortest_paths_within_and_across_tasks(spark, local_edges):
     assert_rows(graphs.shortest_paths(spark.range(1), rows, local_edges), expected)
 
 
+def test_page_rank_of_a_graph_that_no_task_sees_whole(spark):
+    choose = random.Random(8)
+    edges = {(choose.randrange(60), choose.choice([0, choose.randrange(90)])) for _ in range(200)}
+    edges = [(a, b) for a, b in sorted(edges) if a != b] + [(95, 96), (96, 95), (97, 95)]
+    rows = frame(spark, edges, "src bigint, dst bigint")
+    scores = graphs.page_rank(spark.range(100), rows, local_edges=20)
+    assert_rows(scores, plain_graphs.page_rank(set(range(100)), edges), tolerance=1e-8)
+
+
 def test_long_chains_and_cycles(spark):
     chain = [(node, node - 1, node == 1) for node in range(1, 131)]
     cycle = [(node, 200 + (node + 1) % 7, False) for node in range(200, 210)]
