@@ -107,6 +107,7 @@ def _archive_files():
         WIDE: b"<html>Not found</html>",
         NO_RANGE: whole + b"\0",
         "_hidden 50% [é]:1": whole,
+        "shown %20 [é]{*}:2": whole,
     }
     days = [-60, 0, -43, -42]
     return [(name, at(86400 * days[i % 4]), contents[name]) for i, name in enumerate(contents)]
