@@ -34,6 +34,7 @@ _ENTITY = f"&(?:{'|'.join(_ENTITIES)});"
 _CONTENT = f"(?:[^<>&{listed_characters(CONTROLS)}]++|{_ENTITY})*+"
 _ATTRIBUTE = f'(?:[^"<&{listed_characters(CONTROLS)}]++|{_ENTITY})*+'
 _NOT_XML_CHARACTERS = ("\ufffe", "\uffff")
+# No regular page holds a control character, so one can separate its values.
 _SEPARATOR = "\x01"
 
 
@@ -92,6 +93,7 @@ PAGE_SCHEMA = """
                 id: array<string>, username: array<string>, ip: array<string>>>>>>>,
     _corrupt_record string"""
 
+# Patterns for the checks of well-formedness that Spark's parser leaves out.
 _CDATA = r"<!\[CDATA\[.*?\]\]>"
 _REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
 _PROLOG = rf"(?s)\A((?:[^<]++|{_REMARK}|<![^>]*+>)*+)<page[\s>]"
