@@ -84,7 +84,7 @@ def _cut(blocks: DataFrame) -> DataFrame:
 
 
 def _over_blocks(summaries: DataFrame, n_blocks: int, **folds: Fold) -> DataFrame:
-    return running(summaries, ["archive"], ["block"], by_number("block"), n_blocks, **folds)
+    return running(summaries, ["archive"], ["block"], by_number("block"), **folds)
 
 
 def _with_entry_state(summaries: DataFrame, n_blocks: int) -> DataFrame:

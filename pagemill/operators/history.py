@@ -107,7 +107,6 @@ class OfferHistory:
             stored.selectExpr("base_url", *LISTING_ORDER, f"int(merge_no = {merge_no}) AS n_new"),
             ["base_url"],
             LISTING_ORDER,
-            n_rows=stored.count(),
             listing_no=sum_before("1"),
             new_before=sum_before("n_new"),
         )

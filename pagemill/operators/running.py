@@ -1,8 +1,8 @@
 """Running totals, maxima and last values that stay parallel when one key is very large.
 
-A plain window sorts all rows of a key in one task, so it is used only for rows that were counted
-and found to be few. Otherwise the rows are cut into consecutive buckets. Each bucket is scanned on
-its own, and a second window, over one summary row per bucket, supplies what the others add up to.
+A plain window sorts all rows of a key in one task. Here the rows are cut into consecutive buckets
+instead. Each bucket is scanned on its own, and a second window, over one summary row per bucket,
+supplies what the others add up to.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pagemill.scratch import materialize, materialize_and_count
 
 BUCKET_ROWS = 1 << 15
-MAX_PLAIN_WINDOW_ROWS = 1 << 18
+MIN_HASH_BITS = 8
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -56,6 +56,11 @@ def by_number(number: str) -> str:
     return f"{number} div {BUCKET_ROWS}"
 
 
+def by_hash(draw: str, n_rows: int) -> str:
+    """Buckets for up to ``n_rows`` of a key that are ordered by ``draw``, an even 64-bit hash."""
+    return f"shiftright({draw}, {64 - max(MIN_HASH_BITS, (n_rows // BUCKET_ROWS).bit_length())})"
+
+
 def _over(fold: Fold, value: str, keys: Sequence[str], order: Sequence[str]) -> str:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     window = f"{partition} ORDER BY {', '.join(order)} {fold.frame}"
@@ -97,24 +102,15 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     bucket: str | None = None,
-    n_rows: int | None = None,
     **folds: Fold,
 ) -> DataFrame:
     """Add a column per fold, over the rows with the same ``keys`` taken in ``order``.
 
-    Keys must not be null, and ``order`` must have no ties that matter to a fold. The rows are
-    stored and counted first, unless the caller has done so and passes ``n_rows``. Pass a
-    ``bucket`` that never falls along ``order`` if one is known to keep buckets small, such as
-    ``by_number``. Otherwise buckets are fitted to the rows, which costs a shuffle.
+    Keys must not be null, and ``order`` must have no ties that matter to a fold. The rows are read
+    twice, so store them first if they are costly. Pass a ``bucket`` that never falls along
+    ``order`` if one is known to keep buckets small, such as ``by_number`` or ``by_hash``.
+    Otherwise buckets are fitted to the rows, which costs a shuffle.
     """
-    if n_rows is None:
-        rows, n_rows = materialize_and_count(rows, "running")
-    if n_rows <= MAX_PLAIN_WINDOW_ROWS:
-        plain = (
-            f"{fold.combine.format(near=_over(fold, fold.value, keys, order), far='NULL')} {name}"
-            for name, fold in folds.items()
-        )
-        return rows.selectExpr("*", *plain)
     if bucket is None:
         return _fold_buckets(_range_buckets(rows, [*keys, *order]), keys, order, folds)
     return _fold_buckets(rows.selectExpr("*", f"{bucket} AS _bucket"), keys, order, folds)
@@ -123,4 +119,4 @@ def running(
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 along ``order``. Returns them and their count."""
     rows, n_rows = materialize_and_count(rows, "numbered")
-    return running(rows, [], order, n_rows=n_rows, **{name: sum_before("1")}), n_rows
+    return running(rows, [], order, **{name: sum_before("1")}), n_rows

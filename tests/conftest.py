@@ -29,9 +29,17 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir(sample_dir):
+    """Enough rows to measure a model on held-out data."""
+    return str(Path(sample_dir).with_name("sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
@@ -42,9 +50,8 @@ def odd_dir(spark, tmp_path_factory):
 
 @pytest.fixture
 def cluster_plans(spark, monkeypatch):
-    """Plan small inputs like large ones: no broadcasts, no merged partitions, no plain windows."""
+    """Plan small inputs like large ones: no broadcasts, no merged partitions, many buckets."""
     monkeypatch.setattr(running, "BUCKET_ROWS", 5)
-    monkeypatch.setattr(running, "MAX_PLAIN_WINDOW_ROWS", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
