@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagemill.session import applied
 from pagemill.sources.filesystem import exists, locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written, nothing reads the shuffle files that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The intermediate tables that the innermost running ``frees_scratch`` job has written.
 _written: ContextVar[list[str]] = ContextVar("written")
@@ -45,7 +48,8 @@ def _write_and_reopen(
     observation = Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-    rows.write.parquet(folder)
+    with applied(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
     _written.get([]).append(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if metrics else {}
@@ -82,7 +86,7 @@ def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     return stored, found["rows"]
 
 
-def frees_scratch[**P, R: DataFrame | int | None](job: Callable[P, R]) -> Callable[P, R]:
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     """When ``job`` returns, remove what it materialized, except the tables that its result reads.
 
     Those are handed on to the enclosing job, if there is one.

@@ -1,5 +1,8 @@
 """Spark sessions and their settings. The jobs work in any classic session, not only these."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -42,6 +45,24 @@ def with_settings(spark: SparkSession, settings: dict[str, str | int]) -> SparkS
     return copy
 
 
+@contextmanager
+def applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Let SQL settings hold for one block, unless the session has its own values for them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
