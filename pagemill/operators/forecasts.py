@@ -2,8 +2,9 @@
 
 import math
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,10 @@ from pyspark.sql import functions as F
 from pagemill.functions.units import elapsed_ms, utc_hour_of_day
 from pagemill.operators.skew import lookup
 from pagemill.operators.transfers import attempts, is_accepted
-from pagemill.scratch import materialize, materialize_and_measure, scratch_folder
+from pagemill.scratch import materialize, materialize_and_measure, temporary_folder
 
-# Hashing bounds a model's size however many mirrors and workers there are, and needs no
-# vocabulary: a name that training never saw simply has no weight.
-HASHED_FEATURES = 1 << 14
-MAX_ITERATIONS = 50
+# MLlib wants a limit on iterations, but fitting is to stop by tolerance alone.
+_UNLIMITED = 2**31 - 1
 TOLERANCE = 1e-4
 # The failure model's ridge penalty is worth this many attempts, so it fades as the log grows.
 PRIOR_ATTEMPTS = 5.0
@@ -49,14 +48,16 @@ def _two_points_per_case(downloads: DataFrame) -> DataFrame:
     return materialize(moments.selectExpr(*_CIRCUMSTANCES, "weight", points), "cases")
 
 
-def _with_features(rows: DataFrame, *numbers: str) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=HASHED_FEATURES,
-        inputCols=[*_CIRCUMSTANCES, *numbers],
-        categoricalCols=_CIRCUMSTANCES,
-        outputCol="features",
-    )
-    return hasher.transform(rows)
+def _fit_features(cases: DataFrame, *numbers: str) -> PipelineModel:
+    """Give each circumstance of ``cases`` a feature of its own. One not among them gets none."""
+    named = ", ".join(f"'{name}=' || {name}" for name in _CIRCUMSTANCES)
+    n_names = len(_CIRCUMSTANCES) * cases.count()
+    stages = [
+        SQLTransformer(statement=f"SELECT *, array_compact(array({named})) AS names FROM __THIS__"),
+        CountVectorizer(inputCol="names", outputCol="indicators", vocabSize=n_names),
+        VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(cases)
 
 
 def predict_durations(log: DataFrame, train_before: Column) -> DataFrame:
@@ -78,13 +79,14 @@ def predict_durations(log: DataFrame, train_before: Column) -> DataFrame:
         return later.selectExpr("transfer_id", "actual_ms", "double(NULL) AS predicted_ms")
 
     regression = LinearRegression(
-        weightCol="weight", solver="l-bfgs", regParam=1e-4, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        weightCol="weight", solver="l-bfgs", regParam=1e-4, maxIter=_UNLIMITED, tol=TOLERANCE
     )
     cases = _two_points_per_case(downloads.where("NOT held_out"))
-    model = regression.fit(_with_features(cases, "log_bytes"))
+    features = _fit_features(cases, "log_bytes")
+    model = regression.fit(features.transform(cases))
     # Durations are whole milliseconds in 64 bits, so no prediction needs to leave that range.
     predicted = f"exp(least(greatest(prediction, 0), {63 * math.log(2)})) AS predicted_ms"
-    scored = model.transform(_with_features(later, "log_bytes"))
+    scored = model.transform(features.transform(later))
     return scored.selectExpr("transfer_id", "actual_ms", predicted)
 
 
@@ -105,21 +107,23 @@ def predict_failures(log: DataFrame, train_before: Column) -> DataFrame:
         return rows.select(*known, F.lit(training["failure_rate"]).cast("double").alias("p_fail"))
 
     cases = rows.where("NOT held_out").groupBy(*_CIRCUMSTANCES, F.expr("double(failed) AS label"))
+    cases = materialize(cases.count(), "cases")
+    features = _fit_features(cases)
     regression = LogisticRegression(
         weightCol="count",
         regParam=PRIOR_ATTEMPTS / training["rows"],
         standardization=False,
-        maxIter=MAX_ITERATIONS,
+        maxIter=_UNLIMITED,
         tol=TOLERANCE,
     )
     # A freshly fitted model holds on to the session, which cannot be sent to tasks.
-    folder = scratch_folder(log.sparkSession, "failure-model")
-    regression.fit(_with_features(cases.count())).save(folder)
+    folder = temporary_folder(log.sparkSession, "failure-model")
+    regression.fit(features.transform(cases)).save(folder)
     model = LogisticRegressionModel.load(folder)
     p_fail = vector_to_array(F.col("probability"))[1]
     # As fields of a struct, unknown workers match each other.
     case = F.struct(*_CIRCUMSTANCES).alias("circumstances")
-    scored = model.transform(_with_features(rows.select(*_CIRCUMSTANCES).distinct()))
+    scored = model.transform(features.transform(rows.select(*_CIRCUMSTANCES).distinct()))
     chances = materialize(scored.select(case, p_fail.alias("p_fail")), "chances")
     return lookup(rows.select(*known, case), chances, ["circumstances"]).select(*known, "p_fail")
 

@@ -15,15 +15,16 @@ from pyspark.sql import functions as F
 from pagemill.functions.markers import END_TAG, PAGE_END, PAGE_START, START_TAG
 from pagemill.functions.text import strip_controls
 from pagemill.operators.running import Fold, by_number, last_before, running, sum_before, sum_of_all
-from pagemill.operators.skew import broadcast_or_store
-from pagemill.scratch import materialize_and_count, materialize_and_measure
+from pagemill.scratch import materialize, materialize_bucketed
+from pagemill.session import shuffle_partitions
 
 BLOCK_LINES = 1 << 12
 # The values of a gathered line's marker.
 START, END = 1, 2
 
-# What a block's state takes in memory, besides the archive's name.
-_STATE_BYTES = 64
+# Spark sorts by the first bytes of the first key, and archive names all begin alike.
+_BLOCK_HASH = "xxhash64(archive, block) AS block_hash"
+_BLOCK_KEY = ["block_hash", "archive", "block"]
 _JOINED_BYTES = "aggregate({}, -1L, (total, n_bytes) -> total + n_bytes + 1)"
 
 
@@ -37,8 +38,8 @@ def gather_blocks(lines: DataFrame, content: Column, block_lines: int) -> DataFr
     line = F.struct("line_no", F.expr(marker), content.alias("content")).alias("line")
     return (
         lines.select("archive", F.expr(f"line_no div {block_lines} AS block"), line)
-        # Spark sorts by the first bytes of the first key, and archive names all begin alike.
-        .groupBy(F.xxhash64("archive", "block"), "archive", "block")
+        .selectExpr("*", _BLOCK_HASH)
+        .groupBy(*_BLOCK_KEY)
         .agg(F.expr("sort_array(collect_set(line)) AS lines"), F.expr("count(*) AS n_rows"))
         .select("archive", "block", "n_rows", "lines")
     )
@@ -83,23 +84,22 @@ def _cut(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _over_blocks(summaries: DataFrame, n_blocks: int, **folds: Fold) -> DataFrame:
+def _over_blocks(summaries: DataFrame, **folds: Fold) -> DataFrame:
     return running(summaries, ["archive"], ["block"], by_number("block"), **folds)
 
 
-def _with_entry_state(summaries: DataFrame, n_blocks: int) -> DataFrame:
+def _with_entry_state(summaries: DataFrame) -> DataFrame:
     """Add whether each block ``begins_open``, and the number of pages that it closes."""
-    entered = _over_blocks(summaries, n_blocks, entry=last_before("last_marker"))
+    entered = _over_blocks(summaries, entry=last_before("last_marker"))
     return entered.selectExpr("*", f"entry <=> {START} AS begins_open").selectExpr(
         "*", "greatest(n_ends - int(NOT (begins_open OR has_head)), 0) AS n_closed"
     )
 
 
-def _block_states(summaries: DataFrame, n_blocks: int) -> DataFrame:
+def _block_states(summaries: DataFrame) -> DataFrame:
     """Per block: whether it ``begins_open``, the page number of its piece 0, and ``n_pages``."""
     counted = _over_blocks(
-        _with_entry_state(summaries, n_blocks),
-        n_blocks,
+        _with_entry_state(summaries),
         closed_before=sum_before("n_closed"),
         n_pages=sum_of_all("n_closed"),
     )
@@ -118,14 +118,13 @@ def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) ->
         'piece', span.piece, 'is_lead', span.is_lead,
         'value', if(span.start < span.stop, {of_span}, NULL))))"""
     summary = ["archive", "block", "has_head", "last_marker", "n_ends"]
-    pieces, found = materialize_and_measure(
-        _cut(gather_blocks(lines, content, block_lines)).selectExpr(*summary, described),
-        "pieces",
-        blocks=F.count_if("is_lead"),
-        bytes=F.expr(f"sum(if(is_lead, octet_length(archive) + {_STATE_BYTES}, 0))"),
-    )
-    states = _block_states(pieces.where("is_lead").select(*summary), found["blocks"])
-    return pieces.join(broadcast_or_store(states, found["bytes"]), ["archive", "block"]).selectExpr(
+    pieces = _cut(gather_blocks(lines, content, block_lines))
+    pieces = pieces.selectExpr(_BLOCK_HASH, *summary, described)
+    # The buckets are the partitions that the blocks were gathered in, so only their states move.
+    n_buckets = shuffle_partitions(lines.sparkSession)
+    pieces = materialize_bucketed(pieces, "pieces", n_buckets, _BLOCK_KEY)
+    states = _block_states(pieces.where("is_lead").select(*summary)).selectExpr(_BLOCK_HASH, "*")
+    return pieces.join(states.hint("shuffle_hash"), _BLOCK_KEY).selectExpr(
         "archive",
         "if(value IS NOT NULL AND (begins_open OR NOT is_lead), first_no + piece, NULL) AS page_no",
         "n_pages",
@@ -208,5 +207,5 @@ def audit_framing(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
         "sum(n_like_markers - n_markers) AS n_near_markers",
         f"{cut_off} AS cut_off",
     )
-    entered = _with_entry_state(*materialize_and_count(summaries, "blocks"))
+    entered = _with_entry_state(materialize(summaries, "blocks"))
     return entered.groupBy("archive").agg(*map(F.expr, totals))

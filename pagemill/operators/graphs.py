@@ -2,12 +2,11 @@
 
 Every iteration is written to shared storage, so plans stay short and a lost executor costs one
 iteration. Hubs are handled by partial aggregation and salted lookups; no neighbourhood is ever
-gathered into one row. To save iterations, tasks also work ahead on a bounded number of edges each.
+gathered into one row.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import chain, count, repeat
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.operators.skew import lookup
-from pagemill.scratch import LoopState, materialize, materialize_and_count
+from pagemill.scratch import LoopState, materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 1e-9
 RANK_STEPS_PER_SAVE = 6
+# A task drops redundant edges among so many at a time.
 LOCAL_EDGES = 2_000_000
 
 
@@ -43,12 +43,6 @@ def _in_chunks(
     return edges.mapInArrow(run, schema)
 
 
-def _renumbered(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted node ids, and the places of each edge's ``src`` and ``dst`` among them."""
-    ids, places = np.unique(np.concatenate([edges["src"], edges["dst"]]), return_inverse=True)
-    return ids, *np.split(places, 2)
-
-
 def follow_chains(pointers: DataFrame) -> DataFrame:
     """Follow each ``id`` along ``next_id`` to the end of its chain, by pointer doubling.
 
@@ -70,34 +64,18 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     return chains
 
 
-def _local_inflow(tolerance: float, edges: pa.Table) -> pa.RecordBatch:
-    """The mass that reaches each node along the paths that use only these edges."""
-    ids, src, dst = _renumbered(edges)
-    shares = edges["share"].to_numpy()
-    inflow, moving = np.zeros(len(ids)), np.ones(len(ids))
-    while (moving > tolerance * (1 + inflow)).any():
-        moving = np.bincount(dst, moving[src] * shares, len(ids))
-        inflow += moving
-    return pa.record_batch({"id": ids, "mass": inflow})
-
-
 def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = RANK_TOLERANCE,
-    local_edges: int = LOCAL_EDGES,
+    nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE
 ) -> DataFrame:
     """Score every ``id`` by PageRank over distinct edges ``src``, ``dst`` between other nodes.
 
     Nodes without outgoing edges share their score among all. That only scales the solution of
     ``mass = 1 + damping * inflow``, so this simpler system is iterated and normalised at the end.
-    It starts from the inflow that tasks find on their own edges, and stops when no node's mass
-    changes by more than ``tolerance`` of itself.
+    It stops when no node's mass changes by more than ``tolerance`` of itself.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    edges, n_edges = materialize_and_count(edges, "edges")
+    edges = materialize(edges, "edges")
     ends = edges.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (id, n_in, n_out)")
     degrees = materialize(
         ends.union(nodes.selectExpr("id", "0", "0"))
@@ -111,20 +89,14 @@ def page_rank(
     # A weightless loop keeps every node in the result and brings along its previous mass.
     flows = materialize(shares.union(degrees.selectExpr("id", "id", "0D")), "flows")
 
-    links = flows.where("share > 0").toDF("src", "dst", "share")
-    links = links.coalesce(n_edges // local_edges + 1)
-    local_inflow = partial(_local_inflow, tolerance)
-    inflow = _in_chunks(links, local_inflow, "id bigint, mass double", local_edges)
-    masses = inflow.union(degrees.selectExpr("id", "1D"))
-    masses = masses.groupBy("id").agg(F.sum("mass").alias("mass"))
-
+    masses = degrees.selectExpr("id", "1D AS mass")
     step = (
         F.expr("1 + sum(mass * share) AS mass"),
         F.expr("max(if(id = dst, mass, 0)) AS previous_mass"),
     )
     state = LoopState("rank")
-    for n_steps in chain([1], repeat(RANK_STEPS_PER_SAVE)):
-        for _ in range(n_steps):
+    while True:
+        for _ in range(RANK_STEPS_PER_SAVE):
             masses = flows.join(masses.hint("shuffle_hash"), "id").groupBy("dst").agg(*step)
             masses = masses.withColumnRenamed("dst", "id")
         masses, found = state.save(
@@ -201,44 +173,23 @@ def connected_components(
     return lookup(members, components, ["label"]).drop("label")
 
 
-def _extend_paths(edges: pa.Table) -> pa.RecordBatch:
-    """Follow edges from the sources that have a ``depth``, keeping each node's best path."""
-    ids, src, dst = _renumbered(edges)
-    known = edges.drop_null()
-    branches, ranks = np.unique(known["branch_id"], return_inverse=True)
-    # One number orders paths by depth and then by branch.
-    one_step, unreached = len(branches) + 1, np.iinfo(np.int64).max
-    best = np.full(len(ids), unreached)
-    best[np.searchsorted(ids, known["src"])] = one_step * known["depth"].to_numpy() + ranks
-    improved = best < unreached
-    while (active := improved[src]).any():
-        before = best.copy()
-        np.minimum.at(best, dst[active], best[src[active]] + one_step)
-        improved = best < before
-    depths, ranks = np.divmod(best[best < unreached], one_step)
-    paths = {"id": ids[best < unreached], "depth": depths, "branch_id": branches[ranks]}
-    return pa.record_batch(paths)
-
-
-def shortest_paths(roots: DataFrame, edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def shortest_paths(roots: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``id`` that ``roots`` reach along ``src``, ``dst`` its ``depth`` and ``branch_id``.
 
-    The branch is the smallest node of depth 1 on any shortest path. Each iteration extends the
-    paths that the last one improved: by one edge at least, and further where a task holds the next
-    edges too. So a deep hierarchy does not need an iteration per level.
+    The branch is the smallest node of depth 1 on any shortest path. This is a breadth-first
+    search: each iteration joins the nodes that the last one found with their edges.
     """
-    below_roots = lookup(edges, roots.toDF("dst"), ["dst"], "left_anti")
-    edges, n_edges = materialize_and_count(below_roots, "edges")
-    first_steps = lookup(edges, roots.toDF("src"), ["src"], "left_semi")
-    reached = first_steps.selectExpr("dst AS id", "1L AS depth", "dst AS branch_id", "true is_new")
-    state, schema = LoopState("paths"), "id bigint, depth bigint, branch_id bigint"
-    while True:
-        frontier = reached.where("is_new").selectExpr("id AS src", "depth", "branch_id")
-        labelled = lookup(edges, frontier, ["src"], "left").coalesce(n_edges // local_edges + 1)
-        found = _in_chunks(labelled, _extend_paths, schema, local_edges).selectExpr("*", "true")
-        candidates = reached.withColumn("is_new", F.lit(False)).union(found)
-        best = candidates.groupBy("id").agg(F.expr("min(struct(depth, branch_id, is_new)) AS path"))
-        reached, counts = state.save(best.select("id", "path.*"), improved=F.count_if("is_new"))
-        if not counts["improved"]:
-            paths = reached.selectExpr("id", "int(depth) AS depth", "branch_id")
-            return paths.union(roots.selectExpr("id", "0", "NULL"))
+    edges = materialize(edges, "edges")
+    state = LoopState("paths")
+    start = roots.selectExpr("id", "0 AS depth", "bigint(NULL) AS branch_id")
+    reached, _ = state.save(start)
+    for depth in count():
+        frontier = reached.where(F.col("depth") == depth).selectExpr("id AS src", "branch_id")
+        found = lookup(edges, frontier, ["src"]).selectExpr(
+            "dst", f"{depth + 1}", "coalesce(branch_id, dst)"
+        )
+        best = reached.union(found).groupBy("id").agg(F.expr("min(struct(depth, branch_id)) path"))
+        n_found = F.count_if(F.col("depth") > depth)
+        reached, counts = state.save(best.select("id", "path.*"), found=n_found)
+        if not counts["found"]:
+            return reached

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.names import first_page_id, last_page_id
 from pagemill.operators.running import last_before, max_before, running
 from pagemill.operators.skew import lookup
-from pagemill.scratch import materialize_and_measure
+from pagemill.scratch import materialize, materialize_and_measure
 
 _CELL = ["level", "cell"]
 
@@ -114,6 +114,7 @@ def locate(page_ids: DataFrame, manifest: DataFrame) -> DataFrame:
     points = answers.withColumn("is_page", F.lit(False)).unionByName(
         page_ids.selectExpr("page_id", "true AS is_page"), allowMissingColumns=True
     )
+    points = materialize(points, "points")
     return (
         running(points, [], ["page_id", "is_page"], found=last_before("answer"))
         .where("is_page")

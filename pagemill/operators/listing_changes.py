@@ -17,7 +17,7 @@ _SCHEME_AND_HOST = r"\A[^/]*//[^/]*"
 def successive_changes(offers: DataFrame) -> DataFrame:
     """The archives added, removed or resized from one listing of a URL to the next."""
     previous = last_before("struct(listing_id, offers)")
-    pairs = running(offers, ["base_url"], LISTING_ORDER, previous=previous)
+    pairs = running(materialize(offers, "offers"), ["base_url"], LISTING_ORDER, previous=previous)
     both_sides = pairs.where("offers != previous.offers").selectExpr(
         "listing_id",
         "base_url",

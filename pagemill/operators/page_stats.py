@@ -117,6 +117,7 @@ def largest_per_archive(page_sizes: DataFrame, n_largest: int = N_LARGEST) -> Da
 def audit_page_ids(pages: DataFrame, archives: DataFrame) -> DataFrame:
     """Check that each of ``archives`` has the ids that its name promises, rising and once each."""
     ids = parse_pages(pages, ["page_id"]).select("archive", "page_no", "page_id")
+    ids = materialize(ids, "page-ids")
     in_order = running(
         ids, ["archive"], ["page_no"], by_number("page_no"), previous_id=last_before("page_id")
     )

@@ -5,24 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize, materialize_and_measure
-from pagemill.session import broadcast_threshold, estimated_bytes
+from pagemill.scratch import materialize_and_measure
+from pagemill.session import (
+    broadcast_threshold,
+    estimated_bytes,
+    multiplies_rows,
+    shuffle_partitions,
+)
 
 ROWS_PER_SALT = 100_000
 # Any key outside the most frequent ones holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
+# More salts than this would repeat dimension rows without spreading the work any further.
+SALTS_PER_PARTITION = 8
 
+_FIELD_BYTES = 8
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Tell whether Spark's size of ``rows`` is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
+def _sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Return ``rows`` and their bytes, storing and measuring them where Spark cannot tell.
 
-def broadcast_or_store(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    """Prepare ``rows`` for several joins: broadcast them if their measured size allows it."""
-    if (n_bytes or 0) <= broadcast_threshold(rows.sparkSession):
-        return F.broadcast(rows)
-    return materialize(rows, "join-side")
+    Spark's estimate takes a generator or a Python function to make one row from each row.
+    """
+    if not multiplies_rows(rows):
+        return rows, estimated_bytes(rows)
+    widths = (F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in rows.columns)
+    n_bytes = F.sum(sum(width + _FIELD_BYTES for width in widths))
+    stored, found = materialize_and_measure(rows, "join-side", bytes=n_bytes)
+    return stored, found["bytes"] or 0
 
 
 def lookup(
@@ -34,26 +44,33 @@ def lookup(
 ) -> DataFrame:
     """Join distinct ``facts``, whose keys may be skewed, with ``dimension``.
 
-    A small dimension is broadcast. Otherwise the facts of each frequent key are spread over as
-    many salts as they need, and only those keys' dimension rows are repeated. ``how`` is any join
-    type that keeps no unmatched dimension rows.
+    A small dimension is broadcast. Otherwise the facts of each key that will give many rows are
+    spread over as many salts as those need, and only such keys' dimension rows are repeated.
+    ``how`` is any join type that keeps no unmatched dimension rows.
     """
-    on = list(on)
-    if fits_broadcast(dimension):
+    on, spark = list(on), facts.sparkSession
+    dimension, n_bytes = _sized(dimension)
+    if n_bytes <= broadcast_threshold(spark):
         return facts.join(F.broadcast(dimension), on, how)
 
     # Counting keys by hash covers null keys, and bounds the broadcast however long keys are.
     key_hash = F.xxhash64(*on).alias("_key_hash")
+    n_facts, n_matches = "count_if(is_fact)", "greatest(count_if(NOT is_fact), 1)"
+    needed = f"ceil({n_facts} / {rows_per_salt} * {n_matches})"
+    most = SALTS_PER_PARTITION * shuffle_partitions(spark)
     frequent = (
-        facts.groupBy(key_hash)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_salt})) AS _salts"))
+        facts.select(key_hash, F.lit(True).alias("is_fact"))
+        .union(dimension.select(key_hash, F.lit(False)))
+        .groupBy("_key_hash")
+        .agg(F.expr(f"int(least({needed}, {n_facts}, {most})) AS _salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
     )
     frequent, counts = materialize_and_measure(frequent, "hot-keys", keys=F.count("*"))
+    # The hints keep Spark from broadcasting a side after all, by its own too low estimate.
     if not counts["keys"]:
-        return facts.join(dimension, on, how)
+        return facts.join(dimension.hint("merge"), on, how)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         counted = rows.select("*", key_hash).join(F.broadcast(frequent), "_key_hash", "left")
@@ -62,7 +79,7 @@ def lookup(
     n_salts = F.coalesce("_salts", F.lit(1))
     spread_facts = salted(facts, F.pmod(F.hash(*facts.columns), n_salts))
     repeated = salted(dimension, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return spread_facts.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return spread_facts.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def greatest_per_key(

@@ -1,24 +1,26 @@
-"""Group articles into topics: spherical k-means over TF-IDF vectors."""
+"""Group articles into topics: spherical k-means over TF-IDF vectors.
 
+Vectors and centres are tables with a row per term, and every step is a join and an aggregation.
+So each term is a dimension of its own, however large the vocabulary.
+"""
+
+import warnings
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pagemill.operators.arrays import count_elements
 from pagemill.operators.skew import lookup
-from pagemill.scratch import materialize, materialize_and_measure, materialize_as
+from pagemill.scratch import LoopState, materialize, materialize_and_measure
 
 N_TOPICS = 8
 N_TOPIC_TERMS = 10
-# Every term is weighted exactly and then hashed, which bounds the centres for any vocabulary.
-MAX_DIMENSIONS = 1 << 18
-MIN_DIMENSIONS = 1 << 12
-MAX_ITERATIONS = 20
-MAX_STARTS = 5
+# K-means has settled when no more than this share of the pages is nearer to another centre.
+UNSETTLED_SHARE = 0.02
+# Fewer pages than this may well have fewer topics, or one that most of them share.
+MIN_BALANCED_PAGES = 500
+MAX_STARTS = 10
 
 
 class Topics(NamedTuple):
@@ -28,83 +30,106 @@ class Topics(NamedTuple):
     summary: DataFrame
 
 
-def _weights(articles: DataFrame) -> tuple[DataFrame, int]:
-    """The non-zero TF-IDF ``weight`` per page and term, and the number of such terms."""
+def _vectors(articles: DataFrame) -> DataFrame:
+    """The non-zero TF-IDF ``weight`` per page and term, scaled so that each page has length 1.
+
+    ``draw`` is a hash that pages with equal vectors share.
+    """
     articles, found = materialize_and_measure(articles, "articles", pages=F.count("*"))
-    rarities, vocabulary = materialize_and_measure(
+    rarities = materialize(
         articles.selectExpr("explode(array_distinct(terms)) AS term")
         .groupBy("term")
         .agg(F.expr(f"ln({found['pages']} / count(*)) AS rarity"))
         .where("rarity > 0"),
         "rarities",
-        terms=F.count("*"),
     )
     uses = lookup(count_elements(articles, "terms", "term", "n_uses"), rarities, ["term"])
-    weights = uses.selectExpr("page_id", "term", "(1 + ln(n_uses)) * rarity AS weight")
-    return materialize(weights, "weights"), vocabulary["terms"]
-
+    vectors = uses.selectExpr("page_id", "term", "(1 + ln(n_uses)) * rarity AS weight").selectExpr(
+        "page_id",
+        "bit_xor(xxhash64(term)) OVER (PARTITION BY page_id) AS draw",
+        "term",
+        "weight / sqrt(sum(weight * weight) OVER (PARTITION BY page_id)) AS weight",
+    )
+    return materialize(vectors, "vectors")
 
-def _vectors(weights: DataFrame, n_dimensions: int) -> DataFrame:
-    """Each page's hashed ``features`` and the ``norm`` of its weights.
 
-    No built-in function makes a sparse vector. Writing MLlib's storage layout and reading it back
-    as a vector avoids a Python call per page.
-    """
-    layout = f"""named_struct(
-        'type', 0Y, 'size', {n_dimensions}, 'indices', entries.index, 'values', entries.value)"""
-    pages = (
-        weights.selectExpr("page_id", f"pmod(hash(term), {n_dimensions}) AS index", "weight")
-        .repartition("page_id")
-        .groupBy("page_id", "index")
-        .agg(F.expr("sum(weight) AS value"), F.expr("sum(weight * weight) AS square"))
-        .groupBy("page_id")
-        .agg(
-            F.expr("sort_array(collect_list(struct(index, value))) AS entries"),
-            F.expr("sqrt(sum(square)) AS norm"),
-        )
-        .selectExpr("page_id", "norm", f"{layout} AS features")
+def _nearest(vectors: DataFrame, members: DataFrame, n_topics: int, state: LoopState) -> DataFrame:
+    """Give each page the ``cluster`` of ``members`` whose centre is most similar to it."""
+    clusters = range(n_topics)
+    centres, lengths = state.save(
+        vectors.join(members.select("page_id", "cluster"), "page_id")
+        .groupBy("term")
+        .agg(*(F.expr(f"sum(if(cluster = {c}, weight, 0)) AS centre_{c}") for c in clusters)),
+        **{str(c): F.expr(f"sqrt(sum(centre_{c} * centre_{c}))") for c in clusters},
+    )
+    # Rounding hides the order of summation, and ties go by the draw, so equal vectors choose alike.
+    choices = ", ".join(
+        f"""struct(
+            round(sum(weight * centre_{c}) / {lengths[str(c)] or 1}D, 10) AS similarity,
+            xxhash64(draw, {c}) AS luck, {c} AS cluster)"""
+        for c in clusters
+    )
+    return (
+        lookup(vectors, centres, ["term"], "left")
+        .groupBy("page_id", "draw")
+        .agg(F.expr(f"array_max(array({choices})).cluster AS cluster"))
+        .drop("draw")
     )
-    schema = StructType().add("page_id", "long").add("norm", "double").add("features", VectorUDT())
-    return materialize_as(pages, "vectors", schema)
 
 
-def _fit(vectors: DataFrame, n_topics: int) -> KMeansModel:
-    """Start k-means afresh while it leaves a cluster empty or puts most pages into one."""
+def _k_means(vectors: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """Start from pseudo-random pages and iterate until settled. Returns pages and cluster sizes."""
+    by_luck = F.xxhash64("draw", F.lit(seed))
+    distinct = vectors.groupBy("draw").agg(F.min("page_id").alias("page_id"))
+    seeds = [row.page_id for row in distinct.orderBy(by_luck).take(n_topics)]
+    members = vectors.sparkSession.range(1).select(
+        F.posexplode(F.lit(seeds).cast("array<bigint>")).alias("cluster", "page_id")
+    )
+    centres, pages = LoopState("centres"), LoopState("clusters")
+    members, _ = pages.save(_nearest(vectors, members, n_topics, centres))
+    sizes = {str(c): F.count_if(F.col("previous") == c) for c in range(n_topics)}
+    while True:
+        previous = members.selectExpr("page_id", "cluster AS previous")
+        members, found = pages.save(
+            _nearest(vectors, members, n_topics, centres).join(previous, "page_id"),
+            moved=F.expr("count_if(cluster != previous)"),
+            **sizes,
+        )
+        if found["moved"] <= UNSETTLED_SHARE * sum(found[c] for c in sizes):
+            # It is the previous assignment that has just been held against its own centres.
+            return members.selectExpr("page_id", "previous AS cluster"), [found[c] for c in sizes]
 
-    def faults(model: KMeansModel) -> tuple[int, int]:
-        sizes = [size for size in model.summary.clusterSizes if size]
-        return n_topics - len(sizes), max(0, 2 * max(sizes) - sum(sizes))
 
-    k_means = KMeans(
-        k=n_topics, distanceMeasure="cosine", maxIter=MAX_ITERATIONS, predictionCol="cluster"
-    )
-    models = []
+def _cluster(vectors: DataFrame, n_topics: int) -> DataFrame:
+    """Start k-means afresh while it leaves a cluster empty or puts most pages into one."""
+    tried = {}
     for seed in range(MAX_STARTS):
-        models.append(k_means.setSeed(seed).fit(vectors))
-        if not any(faults(models[-1])):
-            break
-    return min(models, key=faults)
+        pages, sizes = _k_means(vectors, n_topics, seed)
+        faults = sizes.count(0), max(0, 2 * max(sizes) - sum(sizes)) * (n_topics > 2)
+        if not any(faults) or sum(sizes) < MIN_BALANCED_PAGES:
+            return pages
+        tried[faults] = pages
+    warnings.warn(
+        f"Each of {MAX_STARTS} starts left a topic empty or gave one most pages; the best is used. "
+        "Most pages may be copies of a few.",
+        stacklevel=3,
+    )
+    return tried[min(tried)]
 
 
 def find_topics(articles: DataFrame, n_topics: int = N_TOPICS) -> Topics:
     """Cluster ``words.article_terms``. A page with only terms that all pages have is left out."""
-    weights, n_terms = _weights(articles)
-    if n_terms:
-        vectors = _vectors(weights, min(MAX_DIMENSIONS, max(MIN_DIMENSIONS, 4 * n_terms)))
-        assigned = _fit(vectors, n_topics).transform(vectors)
-        pages = materialize(assigned.select("page_id", "norm", "cluster"), "clusters")
-    else:
-        pages = weights.selectExpr("page_id", "1D AS norm", "0 AS cluster")
-
+    vectors = _vectors(articles)
+    pages = _cluster(vectors, n_topics)
     by_weight = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
     heaviest = (
-        weights.join(pages, "page_id")
+        vectors.join(pages, "page_id")
         .groupBy("cluster", "term")
-        .agg(F.expr("sum(weight / norm) AS weight"))
+        .agg(F.expr("sum(weight) AS weight"))
         .withColumn("place", F.row_number().over(by_weight))
         .where(F.col("place") <= N_TOPIC_TERMS)
         .groupBy("cluster")
         .agg(F.expr("sort_array(collect_list(struct(place, term))).term AS terms"))
     )
     sizes = pages.groupBy("cluster").agg(F.expr("count(*) AS n_pages"))
-    return Topics(pages.select("page_id", "cluster"), sizes.join(heaviest, "cluster"))
+    return Topics(pages, sizes.join(heaviest, "cluster"))

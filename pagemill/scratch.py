@@ -6,14 +6,13 @@ table outlives any executor; it also gives the optimizer true sizes and column p
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pagemill.session import applied
 from pagemill.sources.filesystem import exists, locate, qualified
@@ -21,6 +20,8 @@ from pagemill.sources.filesystem import exists, locate, qualified
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Otherwise a task sorts its rows by bucket, even if it has only one.
+_UNSORTED_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 # The intermediate tables that the innermost running ``frees_scratch`` job has written.
 _written: ContextVar[list[str]] = ContextVar("written")
@@ -42,6 +43,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return qualified(spark, f"{_shared_root(spark)}/pagemill-{label}-{uuid.uuid4().hex}")
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Like ``scratch_folder``, for files that the running ``frees_scratch`` job may remove."""
+    folder = scratch_folder(spark, label)
+    _written.get([]).append(folder)
+    return folder
+
+
 def _write_and_reopen(
     rows: DataFrame, folder: str, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -50,7 +58,6 @@ def _write_and_reopen(
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     with applied(rows.sparkSession, _FREE_SHUFFLES):
         rows.write.parquet(folder)
-    _written.get([]).append(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored, observation.get if metrics else {}
 
@@ -70,14 +77,25 @@ def materialize_and_measure(
     rows: DataFrame, label: str, /, **metrics: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate the aggregates ``metrics`` in the same pass."""
-    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, label), metrics)
+    return _write_and_reopen(rows, temporary_folder(rows.sparkSession, label), metrics)
+
 
+def materialize_bucketed(
+    rows: DataFrame, label: str, n_buckets: int, keys: Sequence[str]
+) -> DataFrame:
+    """Like ``materialize``, but a join on ``keys`` will move only the other side.
 
-def materialize_as(rows: DataFrame, label: str, schema: StructType) -> DataFrame:
-    """Like ``materialize``, but read the result with another, compatible ``schema``."""
-    folder = scratch_folder(rows.sparkSession, label)
-    _write_and_reopen(rows, folder, {})
-    return rows.sparkSession.read.schema(schema).parquet(folder)
+    ``rows`` should already be hash-partitioned like that, so that each bucket is one file. Spark
+    learns of buckets only from its catalog, so the table is listed there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"pagemill_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(n_buckets, *keys).option("path", temporary_folder(spark, label))
+    with applied(spark, _FREE_SHUFFLES | _UNSORTED_BUCKETS):
+        writer.saveAsTable(name, "parquet")
+    try:
+        return spark.table(name).select("*")
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
@@ -120,7 +138,7 @@ class LoopState:
 
     def save(self, rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Materialize the next state and measure it."""
-        folder = scratch_folder(rows.sparkSession, self._label)
+        folder = temporary_folder(rows.sparkSession, self._label)
         saved = _write_and_reopen(rows, folder, metrics)
         if self._previous:
             _free(self._previous)

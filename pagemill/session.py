@@ -1,5 +1,6 @@
 """Spark sessions and their settings. The jobs work in any classic session, not only these."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -71,3 +72,9 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's optimizer derives for ``rows`` from the files that they come from."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def multiplies_rows(rows: DataFrame) -> bool:
+    """Tell whether the plan of ``rows`` has a step that can make many rows from one."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return bool(re.search(r"(?m)^[ :+-]*(?:Generate|MapIn\w+|FlatMap\w+) ", plan))

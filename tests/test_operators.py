@@ -7,7 +7,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from pagemill.operators import discovery, forecasts, framing, graphs, sketches, slots
+from pagemill.operators import discovery, forecasts, framing, graphs, id_ranges, sketches, slots
 from pagemill.operators.history import OfferHistory
 from pagemill.operators.page_table import PageTable
 from pagemill.operators.running import last_before, max_before, running, sum_before, sum_of_all
@@ -67,6 +67,22 @@ def test_salting_never_changes_a_join(spark, cluster_plans, how):
     assert max(row.count for row in records(per_task)) < joined.count() / 2
 
 
+def ranges_named(spark, n_ranges, first, last):
+    name = f"format_string('a%d.xml-p%dp%d.bz2', id, {first}, {last}) AS archive"
+    return spark.range(n_ranges).selectExpr(name, "1L AS size_bytes", "'' AS url")
+
+
+def test_a_side_that_explodes_is_measured_before_it_is_broadcast(spark, capsys):
+    id_ranges.overlaps(ranges_named(spark, 100_000, "id * 999983", "id * 999983 + 999982")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_pairs_of_equal_ranges_are_spread_over_tasks(spark, cluster_plans):
+    pairs = id_ranges.overlaps(ranges_named(spark, 2_000, "5L", "90L"))
+    per_task = [row.count for row in records(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 2_000 * 1_999 // 2 > 2 * max(per_task)
+
+
 def test_ten_archives_fill_four_slots_as_2_3_2_3(spark):
     work = spark.range(10).selectExpr("id", "string(id) AS archive")
     counts = slots.members(slots.contiguous_slots(work, ["id"])).select("slot", "n_archives")
@@ -84,8 +100,7 @@ def test_components_that_no_task_sees_whole(spark):
     assert_rows(found, plain_graphs.components(range(400), edges))
 
 
-@pytest.mark.parametrize("local_edges", [60, 10_000])
-def test_shortest_paths_within_and_across_tasks(spark, local_edges):
+def test_shortest_paths_take_the_smallest_branch(spark):
     choose = random.Random(6)
     edges = [(0, 1), (0, 2), (0, 3), (7, 0), *pairwise([3, *range(100, 106)]), (200, 201)]
     edges += [(choose.randrange(1, 40), choose.randrange(1, 40)) for _ in range(130)]
@@ -96,7 +111,7 @@ def test_shortest_paths_within_and_across_tasks(spark, local_edges):
         tops = [top for top in below if below[top].get(node) == depth - 1]
         expected.append((node, depth, min(tops, default=None)))
     rows = frame(spark, choose.sample(edges, len(edges)), "src bigint, dst bigint")
-    assert_rows(graphs.shortest_paths(spark.range(1), rows, local_edges), expected)
+    assert_rows(graphs.shortest_paths(spark.range(1), rows), expected)
 
 
 def test_page_rank_of_a_graph_that_no_task_sees_whole(spark):
@@ -104,7 +119,7 @@ def test_page_rank_of_a_graph_that_no_task_sees_whole(spark):
     edges = {(choose.randrange(60), choose.choice([0, choose.randrange(90)])) for _ in range(200)}
     edges = [(a, b) for a, b in sorted(edges) if a != b] + [(95, 96), (96, 95), (97, 95)]
     rows = frame(spark, edges, "src bigint, dst bigint")
-    scores = graphs.page_rank(spark.range(100), rows, local_edges=20)
+    scores = graphs.page_rank(spark.range(100), rows)
     assert_rows(scores, plain_graphs.page_rank(set(range(100)), edges), tolerance=1e-8)
 
 

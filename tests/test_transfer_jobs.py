@@ -94,5 +94,8 @@ def test_failure_model_ranks_failures_higher(spark, data_dir):
     training = [row for row in scored if not row.held_out]
     if len(training) >= 1_000:
         assert area_under_roc_curve(training) >= 0.65
-    if len(training) >= 10_000:
-        assert area_under_roc_curve([row for row in scored if row.held_out]) >= 0.65
+
+
+def test_failure_model_ranks_held_out_failures_higher(spark, large_dir):
+    scored = records(jobs.transfer_failure_model(spark, large_dir))
+    assert area_under_roc_curve([row for row in scored if row.held_out]) >= 0.65
