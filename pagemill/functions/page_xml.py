@@ -2,22 +2,31 @@
 
 Dump tools write nearly every page in one regular layout. A single pattern checks and reads such a
 page several times faster than an XML parser. Whatever that pattern does not vouch for, valid or
-not, is left to Spark's XML parser.
+not, goes to a strict XML parser in Python. Spark's own accepts too much and ignores case.
 """
 
 from collections.abc import Sequence
+from xml.etree.ElementTree import Element, TreeBuilder
+from xml.parsers import expat
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.functions.text import CONTROLS, SPACE_AND_CONTROLS, listed_characters, sql_string
+from pagemill.functions.text import (
+    CONTROLS,
+    SPACE_AND_CONTROLS,
+    evaluated_once,
+    listed_characters,
+    sql_string,
+)
 
-# Where each field lies below the page element; '_title' is an attribute.
+# Where each field lies below the page element; '@' marks an attribute.
 FIELD_PATHS = {
     "page_id": "id",
     "title": "title",
     "ns": "ns",
-    "redirect_to": "redirect/_title",
+    "redirect_to": "redirect@title",
     "revision_id": "revision/id",
     "revised_at": "revision/timestamp",
     "is_minor": "revision/minor",
@@ -77,31 +86,6 @@ _REGULAR_PAGE = _element(
     ),
 )
 
-# Every element is declared as an array, so that the first of repeated elements can be taken.
-PAGE_SCHEMA = """
-    page array<struct<
-        id: array<string>,
-        title: array<string>,
-        ns: array<string>,
-        redirect: array<struct<_title: string>>,
-        revision: array<struct<
-            id: array<string>,
-            timestamp: array<string>,
-            minor: array<string>,
-            text: array<string>,
-            contributor: array<struct<
-                id: array<string>, username: array<string>, ip: array<string>>>>>>>,
-    _corrupt_record string"""
-
-# Patterns for the checks of well-formedness that Spark's parser leaves out.
-_CDATA = r"<!\[CDATA\[.*?\]\]>"
-_REMARK = r"(?><!--.*?-->|<\?.*?\?>)"
-_PROLOG = rf"(?s)\A((?:[^<]++|{_REMARK}|<![^>]*+>)*+)<page[\s>]"
-_DOCUMENT_END = rf"(?s)</page\s*>(?:\s|{_REMARK})*+\z"
-_MARKUP = rf"""(?s){_CDATA}|{_REMARK}|<(?:[^"'<>]++|"[^"<]*+"|'[^'<]*+')*+>"""
-_CAPITAL_IN_TAG = rf"(?s){_CDATA}|</?[a-z]*+([A-Z])"
-_ENVELOPE = "pagemill-envelope"
-
 
 def _captured(page: str, fields: Sequence[str]) -> str:
     """The ``fields`` of a regular page, joined by a separator. Any other line stays as it is."""
@@ -118,52 +102,48 @@ def _decoded(captured: str) -> str:
     return f"transform({values}, value -> trim(if(contains(value, '&'), {decoded}, value)))"
 
 
-def _strict_document(page: str) -> str:
-    """Prepare a line for ``from_xml``, which is more lenient than XML in two ways.
-
-    It neither checks the root's name nor reads past the root's end, so the page is put into an
-    envelope. And it matches names in any case, so the first capital of a tag is doubled, which
-    turns 'Title' into an unknown element.
-    """
-    root_at = f"length(regexp_extract({page}, {sql_string(_PROLOG)})) + 1"
-    enveloped = f"overlay({page}, '<{_ENVELOPE}>', {root_at}, 0) || '</{_ENVELOPE}>'"
-    return f"regexp_replace({enveloped}, {sql_string(_CAPITAL_IN_TAG)}, '$0$1')"
-
-
-def _first_value(field: str) -> str:
-    value, steps = "xml.page", FIELD_PATHS[field].split("/")
-    for step in steps:
-        value = f"get({value}, 0).{step}"
+def _first_value(page: Element, field: str) -> str | None:
+    """Of repeated elements the first counts, and of its content the text before any child."""
+    element, (path, _, attribute) = page, FIELD_PATHS[field].partition("@")
+    for tag in path.split("/"):
+        if (element := element.find(tag)) is None:
+            return None
     if field == "is_minor":
-        return f"if({value} IS NULL, NULL, '{steps[-1]}')"
-    return value if steps[-1].startswith("_") else f"get({value}, 0)"
+        return element.tag
+    return ((element.get(attribute) if attribute else element.text) or "").strip(SPACE_AND_CONTROLS)
 
 
-def _parsed(page: str, fields: Sequence[str]) -> str:
-    """The first value of each of ``fields``; null unless the line is one well-formed page."""
-    options = "map('ignoreSurroundingSpaces', 'false')"
-    values = ", ".join(map(_first_value, fields))
-    # The parser overlooks a stray end of a CDATA section in the elements that it skips.
-    has_stray_end = f"""contains({page}, ']]>')
-        AND contains(regexp_replace({page}, {sql_string(_MARKUP)}, ' '), ']]>')"""
-    return f"""transform(
-        array(from_xml({_strict_document(page)}, '{PAGE_SCHEMA}', {options})),
-        xml -> if(
-            xml._corrupt_record IS NULL AND size(xml.page) = 1 AND NOT ({has_stray_end})
-                AND {page} RLIKE {sql_string(_PROLOG)} AND {page} RLIKE {sql_string(_DOCUMENT_END)},
-            transform(array({values}), value -> btrim(value, {sql_string(SPACE_AND_CONTROLS)})),
-            NULL))[0]"""
+def _parse(line: bytes, fields: Sequence[str]) -> list[str | None] | None:
+    """The values of ``fields``; None unless the line is one well-formed page."""
+    builder, parser = TreeBuilder(), expat.ParserCreate("utf-8")
+    parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
+    parser.CharacterDataHandler, parser.buffer_text = builder.data, True
+    try:
+        parser.Parse(line, True)
+    except expat.ExpatError:
+        return None
+    page = builder.close()
+    return [_first_value(page, field) for field in fields] if page.tag == "page" else None
 
 
-def field_values(page: str, fields: Sequence[str]) -> Column:
-    """The decoded and stripped values of ``fields`` in the column ``page``, as an array.
+def with_field_values(lines: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    """Add the decoded and stripped values of ``fields`` in ``page``, as the array ``name``.
 
     An absent value is null or empty. The array is null if the line is not a well-formed page.
+    Only the text of irregular lines is sent to Python.
     """
-    is_not_xml = " OR ".join(f"contains({page}, '{found}')" for found in _NOT_XML_CHARACTERS)
-    return F.expr(
-        f"""transform(array({_captured(page, fields)}), captured ->
-            CASE WHEN {is_not_xml} THEN NULL
-                 WHEN captured = {page} THEN {_parsed(page, fields)}
-                 ELSE {_decoded("captured")} END)[0]"""
+
+    @F.arrow_udf("array<string>")
+    def parsed(pages: pa.Array) -> pa.Array:
+        values = [_parse(line, fields) if line else None for line in pages.to_pylist()]
+        return pa.array(values, pa.list_(pa.string()))
+
+    is_not_xml = " OR ".join(f"contains(page, '{found}')" for found in _NOT_XML_CHARACTERS)
+    is_irregular = F.expr(f"_captured = page OR {is_not_xml}")
+    values = F.when(is_irregular, parsed(F.when(is_irregular, F.col("page").cast("binary"))))
+    return (
+        lines.withColumn("_captured", evaluated_once(F.expr(_captured("page", fields))))
+        .withColumn(name, values.otherwise(F.expr(_decoded("_captured"))))
+        .withColumn(name, evaluated_once(F.col(name)))
+        .drop("_captured")
     )

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pagemill.functions.page_xml import FIELD_PATHS, field_values
-from pagemill.functions.text import evaluated_once, sql_string
+from pagemill.functions.page_xml import FIELD_PATHS, with_field_values
+from pagemill.functions.text import sql_string
 from pagemill.sources.tasks import spread_if_small
 
 PAGE_FIELDS = tuple(FIELD_PATHS)
@@ -45,8 +45,7 @@ def parse_pages(lines: DataFrame, fields: Sequence[str] = PAGE_FIELDS) -> DataFr
     valid = f"{typed['page_id']} IS NOT NULL AND {typed['title']} IS NOT NULL"
     results = (f"if(valid, {typed[field]}, NULL) AS {field}" for field in fields)
     return (
-        spread_if_small(lines, _TASK_BYTES)
-        .withColumn("_values", evaluated_once(field_values("page", needed)))
+        with_field_values(spread_if_small(lines, _TASK_BYTES), needed, "_values")
         .selectExpr("*", f"{valid} AS valid")
         .selectExpr(*lines.columns, "valid", *results)
     )

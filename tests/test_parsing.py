@@ -67,3 +67,17 @@ def test_a_page_with_an_element_more_or_less(spark):
     more = [FULL_PAGE[:at] + added + FULL_PAGE[at:] for at in between_tags for added in ELEMENTS]
     elements = re.findall(r"(?=(<(\w+)[^<]*?(?: />|>.*?</\2>)))", FULL_PAGE)
     assert_parsed_like_xml(spark, more + [FULL_PAGE.replace(found, "") for found, _ in elements])
+
+
+def test_names_are_case_sensitive_and_unknown_elements_are_ignored(spark):
+    contents = [
+        "<title>T</title><revision><text>a <B>c</B>d</text></revision>",
+        "<title><x/></title>",
+        '<title>T</title><redirect Title="X"/>',
+        "<title>T</title><redirect><_title>X</_title></redirect>",
+    ]
+    lines = [f"<page><id>{no}</id>{content}</page>" for no, content in enumerate(contents)]
+    assert_parsed_like_xml(spark, lines)
+    parsed = parse_pages(frame(spark, [(line,) for line in lines], "page string"))
+    expected = [(0, None, "a"), (None, None, None), (2, None, None), (3, None, None)]
+    assert_rows(parsed.select("page_id", "redirect_to", "text"), expected)
