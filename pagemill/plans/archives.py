@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagemill.operators import discovery, forecasts, page_stats
 from pagemill.operators.page_table import FIELDS_SCHEMA, split_by_validity
 from pagemill.scratch import frees_scratch, scratch_folder
-from pagemill.sources.archives import check_archives, scan_lines, scan_pages
+from pagemill.sources.archives import check_archives, count_pages, scan_lines, scan_pages
 from pagemill.sources.files import list_files, move_files
 from pagemill.sources.stored_table import StoredTable, save_table
 from pagemill.sources.tables import read_table
@@ -64,6 +64,7 @@ def _staged(spark: SparkSession, data_dir: str, output: str | None) -> tuple[Dat
     return stage_archives(read_table(spark, data_dir, "archive_files"), f"{output}/staging"), output
 
 
+@frees_scratch
 def flatten_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn compressed archives into one row per page, each page on a single line.
 
@@ -75,6 +76,7 @@ def flatten_archives(spark: SparkSession, data_dir: str, output: str | None = No
     return scan.records.select("archive", "page_no", "page")
 
 
+@frees_scratch
 def read_archive_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read compressed archives as a table of numbered lines.
 
@@ -86,6 +88,7 @@ def read_archive_lines(spark: SparkSession, data_dir: str, output: str | None =
     return scan.records.select("archive", "line_no", "line")
 
 
+@frees_scratch
 def validate_archives(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check archives before loading, and quarantine error pages, short and corrupt files."""
     files, output = _staged(spark, data_dir, output)
@@ -93,6 +96,7 @@ def validate_archives(spark: SparkSession, data_dir: str, output: str | None = N
     return screen_archives(files, manifest, output)
 
 
+@frees_scratch
 def archives_to_page_table(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -124,6 +128,6 @@ def archive_page_count_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Learn pages per compressed byte from the sound archives, and forecast those on offer."""
-    scan = scan_pages(_staged(spark, data_dir, output)[0])
+    counts = count_pages(_staged(spark, data_dir, output)[0])
     manifest = discovery.manifest(read_table(spark, data_dir, "index_pages"))
-    return forecasts.predict_page_counts(scan.sound, manifest)
+    return forecasts.predict_page_counts(counts, manifest)

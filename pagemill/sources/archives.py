@@ -1,15 +1,22 @@
 """Compressed dump archives as tables of numbered lines or pages.
 
-Archives are read in byte ranges, so even one huge archive uses the whole cluster. Each byte is
-decompressed once. Per-range summaries then give every record its number within the archive and
-decide whether the archive is sound: one or more whole bzip2 streams with right checksums.
+Archives are read in byte ranges, so even one huge archive uses the whole cluster. Per-range
+summaries then give every record its number within the archive and decide whether the archive is
+sound: one or more whole bzip2 streams with right checksums. The text is stored bucketed by range,
+so only those summaries are ever shuffled.
+
+A record belongs to the range in which it begins, whose task reads on to finish it, but not far.
+If that is not enough, the later ranges' summaries tell whether the record ends at all. Only then
+is the range read again, to that end. So a page that is never closed costs nothing, and one of any
+length still comes out whole.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyarrow import NativeFile
@@ -18,16 +25,21 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.markers import PAGE_END, PAGE_START, flatten_page, page_bodies
 from pagemill.functions.text import split_lines
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_measure, materialize_bucketed
 from pagemill.sources.bzip2 import HEADER, HEADER_BITS, SIGNATURE, RangeCheck, segments
 from pagemill.sources.filesystem import open_file
-from pagemill.sources.tasks import byte_ranges, flat_map_rows
+from pagemill.sources.tasks import ByteRanges, byte_ranges, flat_map_rows
 
+# At first a task gives up after so many decompressed bytes beyond its range, per byte of the range.
+READ_AHEAD_FACTOR = 8
+
+_RANGE = ["archive", "start"]
 _RANGE_SCHEMA = """
     archive string, start bigint, text string,
     summary struct<
         n_bytes: bigint, has_signature: boolean, verified_bits: bigint, n_blocks: bigint,
-        fold: bigint, expected_fold: bigint, checked_at: timestamp>"""
+        fold: bigint, expected_fold: bigint, has_boundary: boolean, gave_up: boolean,
+        checked_at: timestamp>"""
 
 # Longer than any boundary or opening, so that one which spans two blocks is still found.
 _OVERLAP_BYTES = 16
@@ -45,6 +57,14 @@ _LINES = _Delimiters(rb"\n|\r(?=[^\n])")
 _PAGES = _Delimiters(rb"[\r\n]" + PAGE_END.encode() + rb"[\r\n]", PAGE_START.encode())
 
 
+@dataclass
+class _RangeSummary(RangeCheck):
+    """Also whether a record from before can end in the range, and whether its last was given up."""
+
+    has_boundary: bool = False
+    gave_up: bool = False
+
+
 class ArchiveScan(NamedTuple):
     """The ``records`` of the sound archives, and one row per file in ``archives``.
 
@@ -67,10 +87,10 @@ class ArchiveScan(NamedTuple):
 
 
 def _range_data(
-    file: NativeFile, piece: dict, check: RangeCheck, boundary: re.Pattern
+    file: NativeFile, piece: dict, check: _RangeSummary, boundary: re.Pattern
 ) -> Iterator[tuple[bytes, bool]]:
     """Yield the range's own data, then what follows it up to the next range's first boundary."""
-    overlap = b""
+    overlap, patience = b"", piece["max_bytes_ahead"] or math.inf
     for segment in segments(file, piece["start"], piece["stop"]):
         data = segment.data or b""
         if segment.start_bit < 8 * piece["stop"]:
@@ -79,13 +99,17 @@ def _range_data(
         elif match := boundary.search(overlap + data):
             yield data[: match.end() - len(overlap)], False
             return
+        elif (patience := patience - len(data)) < 0:
+            check.gave_up = True
+            yield data, False
+            return
         else:
             overlap = (overlap + data)[-_OVERLAP_BYTES:]
             yield data, False
 
 
 def _whole_records(
-    file: NativeFile, piece: dict, check: RangeCheck, delimiters: _Delimiters
+    file: NativeFile, piece: dict, check: _RangeSummary, delimiters: _Delimiters
 ) -> Iterator[bytearray]:
     """Yield runs of whole records. Text before a range's first boundary is the previous range's."""
     boundary = re.compile(delimiters.boundary)
@@ -97,7 +121,7 @@ def _whole_records(
         bytes_ahead += 0 if is_own else len(data)
         if not started and (match := boundary.search(pending)):
             del pending[: match.end()]
-            started = True
+            started = check.has_boundary = True
         if not started and bytes_ahead > _OVERLAP_BYTES:
             return
         if started and (match := last_boundary.match(pending, searched)):
@@ -105,8 +129,10 @@ def _whole_records(
             del pending[: match.end()]
         if not started or delimiters.opening not in pending:
             del pending[:-_OVERLAP_BYTES]
-    if started and pending and boundary.search(pending[-_OVERLAP_BYTES:] + b"\n"):
-        yield pending
+    if pending and not check.gave_up and boundary.search(pending[-_OVERLAP_BYTES:] + b"\n"):
+        check.has_boundary = True
+        if started:
+            yield pending
 
 
 def _decoded(data: bytearray) -> str:
@@ -118,7 +144,7 @@ def _decoded(data: bytearray) -> str:
 
 def _read_range(delimiters: _Delimiters | None, piece: dict) -> Iterator[dict]:
     """Yield one range's text, unless only checking, and then its summary."""
-    key, check = {"archive": piece["name"], "start": piece["start"]}, RangeCheck()
+    key, check = {"archive": piece["name"], "start": piece["start"]}, _RangeSummary()
     with open_file(piece["path"]) as file:
         head = file.read_at(4, 0)
         if HEADER.match(head) and delimiters:
@@ -137,11 +163,10 @@ def _read_range(delimiters: _Delimiters | None, piece: dict) -> Iterator[dict]:
     yield key | {"summary": summary}
 
 
-def _read_ranges(
-    files: DataFrame, delimiters: _Delimiters | None, range_bytes: int | None
-) -> DataFrame:
-    ranges = byte_ranges(files, range_bytes)
-    return flat_map_rows(ranges, partial(_read_range, delimiters), _RANGE_SCHEMA, batch_rows=16)
+def _read_ranges(ranges: ByteRanges, delimiters: _Delimiters | None, to_the_end: bool) -> DataFrame:
+    limit = "NULL" if to_the_end else f"{READ_AHEAD_FACTOR} * (stop - start) + {_OVERLAP_BYTES}"
+    pieces = ranges.dealt().selectExpr("*", f"bigint({limit}) AS max_bytes_ahead")
+    return flat_map_rows(pieces, partial(_read_range, delimiters), _RANGE_SCHEMA, batch_rows=16)
 
 
 def _rotated_right(checksum: str, places: str) -> str:
@@ -181,35 +206,68 @@ def _per_archive(judged: DataFrame) -> DataFrame:
     )
 
 
-def _scan(
-    texts: DataFrame, split: Callable[[str], Column], finish: Callable[[str], Column]
-) -> ArchiveScan:
-    """Split texts into records where they are read, and number the records without sorting them.
+def _stored_records(
+    texts: DataFrame, split: Callable[[str], Column], finish: Callable[[str], Column], n_tasks: int
+) -> DataFrame:
+    """Split texts into records where they are read, and store them with their range's summary.
 
     A task reads each range in one go, so the row ids of a range are consecutive and its summary
     has the last. Storing the rows pins these ids.
     """
-    rows = materialize(
+    rows = (
         texts.select("archive", "start", "summary", F.explode_outer(split("text")).alias("record"))
         .where("record IS NOT NULL OR summary IS NOT NULL")
-        .withColumns({"record": finish("record"), "row_id": F.monotonically_increasing_id()}),
-        "decompressed",
+        .withColumns({"record": finish("record"), "row_id": F.monotonically_increasing_id()})
     )
-    ranges = rows.groupBy("archive", "start").agg(
+    return materialize_bucketed(rows, "decompressed", n_tasks, _RANGE)
+
+
+def _summaries(rows: DataFrame, reading: int) -> DataFrame:
+    return rows.groupBy(*_RANGE).agg(
+        F.lit(reading).alias("reading"),
         F.expr("count(*) - 1 AS n_records"),
         F.expr("min(row_id) AS first_row_id"),
         *(F.max(f"summary.{name}").alias(name) for name in rows.schema["summary"].dataType.names),
     )
-    judged = materialize(_judge_ranges(ranges), "ranges")
-    offsets = judged.where("fault IS NULL").selectExpr(
-        "archive", "start", "records_before - first_row_id AS shift", "archive_records"
+
+
+def _numbered(rows: DataFrame, reading: int, judged: DataFrame) -> DataFrame:
+    offsets = judged.where(f"fault IS NULL AND reading = {reading}").selectExpr(
+        *_RANGE, "records_before - first_row_id AS shift", "archive_records"
     )
-    records = (
+    return (
         rows.where("record IS NOT NULL")
-        .join(offsets, ["archive", "start"])
+        .join(offsets.hint("shuffle_hash"), _RANGE)
         .selectExpr("archive", "row_id + shift AS record_no", "archive_records", "record")
     )
-    return ArchiveScan(records, _per_archive(judged))
+
+
+def _scan(
+    ranges: ByteRanges,
+    delimiters: _Delimiters,
+    split: Callable[[str], Column],
+    finish: Callable[[str], Column],
+) -> ArchiveScan:
+    """Read the records of all ranges, and number them without sorting them."""
+
+    def read(some: ByteRanges, to_the_end: bool) -> DataFrame:
+        return _stored_records(_read_ranges(some, delimiters, to_the_end), split, finish, some.n_tasks)
+
+    readings = [read(ranges, to_the_end=False)]
+    summaries = _summaries(readings[0], 0)
+    last_end = "max(if(has_boundary, start, 0)) OVER (PARTITION BY archive)"
+    is_short = f"gave_up AND fault IS NULL AND start < {last_end} AS is_short"
+    judged, found = materialize_and_measure(
+        _judge_ranges(summaries).selectExpr("*", is_short), "ranges", short=F.count_if("is_short")
+    )
+    if found["short"]:
+        short = judged.where("is_short").selectExpr("archive AS name", "start")
+        again = ranges._replace(rows=ranges.rows.join(short, ["name", "start"], "left_semi"))
+        readings.append(read(again, to_the_end=True))
+        complete = judged.where("NOT is_short").select(*summaries.columns)
+        judged = materialize(_judge_ranges(complete.union(_summaries(readings[1], 1))), "ranges")
+    records = (_numbered(rows, reading, judged) for reading, rows in enumerate(readings))
+    return ArchiveScan(reduce(DataFrame.union, records), _per_archive(judged))
 
 
 def scan_lines(files: DataFrame, range_bytes: int | None = None) -> ArchiveScan:
@@ -217,7 +275,7 @@ def scan_lines(files: DataFrame, range_bytes: int | None = None) -> ArchiveScan:
 
     Lines end at LF, CRLF or CR. Invalid UTF-8 becomes U+FFFD.
     """
-    scan = _scan(_read_ranges(files, _LINES, range_bytes), split_lines, F.col)
+    scan = _scan(byte_ranges(files, range_bytes), _LINES, split_lines, F.col)
     return scan._replace(records=scan.records.toDF("archive", "line_no", "n_lines", "line"))
 
 
@@ -226,12 +284,21 @@ def scan_pages(files: DataFrame, range_bytes: int | None = None) -> ArchiveScan:
 
     Each closed page becomes a single line; text outside pages is dropped.
     """
-    scan = _scan(_read_ranges(files, _PAGES, range_bytes), page_bodies, flatten_page)
+    scan = _scan(byte_ranges(files, range_bytes), _PAGES, page_bodies, flatten_page)
     return scan._replace(records=scan.records.toDF("archive", "page_no", "n_pages", "page"))
 
 
+def count_pages(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+    """The sound archives with their ``n_bytes`` and their pages as ``n_records``. No text is kept."""
+
+    def mark(page: str) -> Column:
+        return F.when(F.col(page).isNotNull(), True)
+
+    return _scan(byte_ranges(files, range_bytes), _PAGES, page_bodies, mark).sound
+
+
 def check_archives(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """Verify archives without keeping their text: ``archive``, ``n_bytes`` and ``fault``."""
-    summaries = _read_ranges(files, None, range_bytes)
+    summaries = _read_ranges(byte_ranges(files, range_bytes), None, to_the_end=False)
     ranges = summaries.selectExpr("archive", "start", "summary.*", "0L AS n_records")
     return _per_archive(_judge_ranges(ranges)).select("archive", "n_bytes", "fault")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pagemill.session import estimated_bytes
 MIN_TASK_BYTES = 2 << 20
 MAX_TASK_BYTES = 128 << 20
 TASKS_PER_CORE = 4
+RANGES_PER_TASK = 4
 MAX_TASKS = 100_000
 # By default Spark does not cut a file into splits smaller than this.
 SMALLEST_SCAN_BYTES = 4 << 20
@@ -51,22 +53,28 @@ def spread_if_small(rows: DataFrame, task_bytes: int) -> DataFrame:
     return rows.repartition(n_tasks) if n_tasks >= 2 * n_scan_tasks else rows
 
 
-def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
+class ByteRanges(NamedTuple):
+    """Rows of ``name``, ``path``, ``start`` and ``stop``, and how many tasks should read them."""
+
+    rows: DataFrame
+    n_tasks: int
+
+    def dealt(self) -> DataFrame:
+        """The rows, hash-partitioned by ``name`` and ``start``."""
+        return self.rows.repartition(self.n_tasks, "name", "start")
+
+
+def byte_ranges(files: DataFrame, range_bytes: int | None = None) -> ByteRanges:
     """Cut files into ranges ``[start, stop)``, so that tasks are even however large one file is.
 
-    A file's ranges go to consecutive tasks, numbered by ``task``. An empty file has one range.
+    An empty file has one range.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     total = files.agg(F.sum("n_bytes")).first()[0] or 0
     task_bytes = min(MAX_TASK_BYTES, max(MIN_TASK_BYTES, total // (TASKS_PER_CORE * cores)))
-    n_tasks = min(MAX_TASKS, max(cores, math.ceil(total / task_bytes)))
-    range_bytes = range_bytes or task_bytes // 2
+    range_bytes = range_bytes or task_bytes // RANGES_PER_TASK
     starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0), {range_bytes}L)) AS start"
     ranges = files.selectExpr("name", "path", "n_bytes", starts).selectExpr(
-        "name",
-        "path",
-        "start",
-        f"least(start + {range_bytes}, n_bytes) AS stop",
-        f"int(pmod(hash(name) + start div {range_bytes}, {n_tasks})) AS task",
+        "name", "path", "start", f"least(start + {range_bytes}, n_bytes) AS stop"
     )
-    return ranges.repartitionById(n_tasks, "task")
+    return ByteRanges(ranges, min(MAX_TASKS, max(cores, math.ceil(total / task_bytes))))

@@ -10,11 +10,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize_and_measure
+from pagemill.scratch import materialize
 from pagemill.sources.filesystem import BUFFER_BYTES, open_file
 from pagemill.sources.tasks import byte_ranges, flat_map_rows
 
-_COUNTED_SCHEMA = "name string, path string, start bigint, stop bigint, task int, n_lines bigint"
+_COUNTED_SCHEMA = "name string, path string, start bigint, stop bigint, n_lines bigint"
 
 
 def _line_runs(piece: dict) -> Iterator[bytes]:
@@ -42,7 +42,7 @@ def _sum_lines(piece: dict) -> Iterator[dict]:
 
 def line_checksums(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
     """Per file ``name``, the number of lines and the sum of their CRC-32 values."""
-    ranges = byte_ranges(files, range_bytes)
+    ranges = byte_ranges(files, range_bytes).dealt()
     sums = flat_map_rows(ranges, _sum_lines, "name string, n_lines bigint, crc_sum bigint")
     return sums.groupBy("name").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("crc_sum").alias("crc_sum")
@@ -65,12 +65,10 @@ def read_lines(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
 
     A first pass counts the lines of each range, so the text itself is never shuffled.
     """
-    counted = flat_map_rows(byte_ranges(files, range_bytes), _count_lines, _COUNTED_SCHEMA)
+    ranges = byte_ranges(files, range_bytes)
+    counted = flat_map_rows(ranges.dealt(), _count_lines, _COUNTED_SCHEMA)
     first_no = "sum(n_lines) OVER (PARTITION BY name ORDER BY start) - n_lines AS first_no"
-    ranges, found = materialize_and_measure(
-        counted.selectExpr("*", first_no), "ranges", tasks=F.expr("coalesce(max(task), 0) + 1")
-    )
-    ranges = ranges.repartitionById(found["tasks"], "task")
+    ranges = ranges._replace(rows=materialize(counted.selectExpr("*", first_no), "ranges")).dealt()
     runs = flat_map_rows(ranges, _numbered_runs, "name string, first_no bigint, text string", 16)
     lines = runs.select("*", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     return lines.selectExpr("name", "first_no + place AS line_no", "line")

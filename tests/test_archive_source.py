@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagemill.sources import bzip2
+from pagemill.sources import archives, bzip2
 from pagemill.sources.archives import check_archives, scan_lines, scan_pages
 from pagemill.sources.files import list_files
 from tests.plain import dumps
@@ -107,6 +107,21 @@ def test_a_magic_number_inside_a_block_does_not_end_it(spark, tmp_path):
     assert_rows(scan.records, [("a", 0, 1, (values * 3).decode())])
 
 
+def test_a_page_that_never_ends_is_not_read_to_the_end_of_the_file(spark, tmp_path, monkeypatch):
+    unclosed = b"  <page>\n" + random.Random(4).randbytes(20_000).hex("\n", 20).encode()
+    files = staged(spark, tmp_path, {"a": in_streams(b"  <page>\n  </page>\n" + unclosed, 500)})
+    readings, read_ranges = [], archives._read_ranges
+
+    def recording(ranges, delimiters, to_the_end):
+        readings.append(read_ranges(ranges, delimiters, to_the_end))
+        return readings[-1]
+
+    monkeypatch.setattr(archives, "_read_ranges", recording)
+    assert_rows(scan_pages(files, range_bytes=400).records, [("a", 0, 1, "<page> </page>")])
+    (only_reading,) = readings
+    assert_rows(only_reading.where("summary.gave_up").select("start"), [(0,)])
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.binary(max_size=200), min_size=1, max_size=5), st.integers(1, 120))
 def test_segments_of_all_ranges_tile_the_file(streams, range_bytes):

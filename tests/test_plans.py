@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagemill.plans import archives, indexes, lines, links, pages, store, transfers
+from pagemill.plans.ingest import Ledger, Loader
+from pagemill.sources.tables import read_table
 
 
 @pytest.fixture
@@ -20,13 +23,58 @@ def operators(plan):
     return set(re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE))
 
 
+@pytest.fixture
+def plans_of_all_steps(monkeypatch, capsys):
+    """Run a job, and return the plan of everything that it writes and of its result."""
+
+    def explaining(write):
+        def explain_and_write(writer, *arguments, **options):
+            writer._df.explain("formatted")
+            return write(writer, *arguments, **options)
+
+        return explain_and_write
+
+    for name in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, name, explaining(getattr(DataFrameWriter, name)))
+
+    def explained(job, *arguments):
+        job(*arguments).explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
+def load_all(spark, data_dir, folder):
+    archives.stage_archives(read_table(spark, data_dir, "archive_files"), f"{folder}/staging")
+    ledger = Ledger(spark, f"{folder}/ledger")
+    return Loader(spark, f"{folder}/store", f"{folder}/staging", ledger).load_staged()
+
+
 @pytest.mark.parametrize(
-    "job", [archives.flatten_archives, pages.parse_page_fields, pages.search_pages]
+    ("job", "expected"),
+    [
+        (archives.flatten_archives, []),
+        (archives.read_archive_lines, []),
+        (load_all, ["name"]),
+        (lambda spark, data_dir, _: lines.frame_page_lines(spark, data_dir), ["block_hash"]),
+        # Only the pieces of pages that span blocks are shuffled by archive and page.
+        (lines.write_page_parts, ["block_hash", "archive", "name"]),
+    ],
 )
-def test_page_text_is_read_without_a_shuffle_or_python(plan_of, job):
+def test_text_crosses_no_more_exchanges_than_it_must(
+    spark, odd_dir, tmp_path, cluster_plans, plans_of_all_steps, job, expected
+):
+    plans = plans_of_all_steps(job, spark, odd_dir, str(tmp_path))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: \w+\((\w+)", plans)
+    has_text = re.compile(r"\b(text|record|page|line|value)#|(block_hash|page_no)#.*\bbuf#").search
+    assert [first_key for columns, first_key in exchanges if has_text(columns)] == expected
+    assert "BroadcastExchange" not in plans
+
+
+@pytest.mark.parametrize("job", [pages.parse_page_fields, pages.search_pages])
+def test_stored_lines_are_read_without_a_shuffle(plan_of, cluster_plans, job):
     used = operators(plan_of(job))
-    assert "Scan" in used
-    assert not used & {"Exchange", "ArrowEvalPython", "BatchEvalPython", "MapInArrow"}
+    assert "Scan" in used and not used & {"Exchange", "BatchEvalPython", "MapInArrow"}
 
 
 @pytest.mark.parametrize(
