@@ -22,10 +22,14 @@ def _watcher(spark: SparkSession, folder: str, settings: dict[str, int]) -> Data
     return with_settings(spark, listing | settings).readStream.option("maxFileAge", _ANY_FILE_AGE)
 
 
+def stream_rows(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream the rows of the Parquet files that land anywhere below ``folder``."""
+    return _watcher(spark, folder, {}).schema(schema).parquet(folder, recursiveFileLookup=True)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the rows of table ``name`` from Parquet files that land anywhere below ``folder``."""
-    reader = _watcher(spark, folder, {}).schema(SCHEMAS[name])
-    return reader.parquet(folder, recursiveFileLookup=True)
+    """Stream the rows of the input table ``name`` from ``folder``."""
+    return stream_rows(spark, folder, SCHEMAS[name])
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:

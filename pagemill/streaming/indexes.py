@@ -7,10 +7,12 @@ from pagemill.functions.units import elapsed_ms
 from pagemill.operators import discovery
 from pagemill.operators.skew import lookup
 from pagemill.operators.transfers import is_accepted
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_measure
 from pagemill.sources.stored_table import KeyedTable, StoredTable
 from pagemill.streaming.job import StreamJob
 
+HELD_BUCKETS = 1024
+
 
 class ArchiveRegister(StreamJob):
     """When and where each archive was first and last seen in a stream of ``index_pages`` rows."""
@@ -55,7 +57,8 @@ class DownloadLag(StreamJob):
     Takes a stream of ``index_pages`` and one of ``transfers``. Joining them directly would pair
     every sighting of an archive with every download. Instead each archive keeps two minima.
     Downloads that began before its first sighting are held back, because a late response may yet
-    make them count. Minima are not changed by repeated rows.
+    make them count. They are stored in the order of their archive's bucket, so that a batch skips
+    the buckets that it sights nothing in. Minima are not changed by repeated rows.
     """
 
     inputs = ("index_pages", "transfers")
@@ -63,7 +66,7 @@ class DownloadLag(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         lags = "archive string, first_seen_at timestamp, downloaded_at timestamp, lag_ms bigint"
-        held = "archive string, started_at timestamp, finished_at timestamp"
+        held = "bucket int, archive string, started_at timestamp, finished_at timestamp"
         self._lags = KeyedTable.at(spark, f"{folder}/lags", lags, ["archive"])
         self._held = StoredTable(spark, f"{folder}/held_downloads", held)
 
@@ -75,7 +78,9 @@ class DownloadLag(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         lags, held = self._lags.for_batch(batch_id), self._held.for_batch(batch_id)
-        arrived = materialize(batch, "events")
+        bucket = F.expr(f"pmod(hash(archive), {HELD_BUCKETS})")
+        sighted = F.collect_set(F.when(F.col("seen_at").isNotNull(), bucket))
+        arrived, touched = materialize_and_measure(batch, "events", buckets=sighted)
         known = lags.read(keys=arrived).selectExpr(
             "archive",
             "first_seen_at AS seen_at",
@@ -84,8 +89,10 @@ class DownloadLag(StreamJob):
         )
         events = arrived.unionByName(known)
         first_seen = events.groupBy("archive").agg(F.min("seen_at").alias("first_seen_at")).dropna()
+        first_seen = materialize(first_seen, "first-seen")
 
-        with_held = events.unionByName(held.read(), allowMissingColumns=True)
+        nearby = held.read().where(F.col("bucket").isin(*touched["buckets"])).drop("bucket")
+        with_held = events.unionByName(nearby, allowMissingColumns=True)
         lags.upsert(
             lookup(with_held, first_seen, ["archive"])
             .groupBy("archive", "first_seen_at")
@@ -93,7 +100,17 @@ class DownloadLag(StreamJob):
             .withColumn("lag_ms", elapsed_ms("first_seen_at", "downloaded_at"))
         )
         downloads = lookup(arrived.where("seen_at IS NULL"), first_seen, ["archive"], "left")
-        held.append(downloads.where("first_seen_at IS NULL OR started_at < first_seen_at"))
+        held.append(
+            self._too_early(downloads.withColumn("bucket", bucket)),
+            condense=lambda rows: self._too_early(lookup(rows, lags.read(), ["archive"], "left")),
+        )
+
+    @staticmethod
+    def _too_early(downloads: DataFrame) -> DataFrame:
+        """The distinct downloads that do not count yet. One that does will always count."""
+        early = downloads.where("first_seen_at IS NULL OR started_at < first_seen_at")
+        distinct = early.select("bucket", "archive", "started_at", "finished_at").distinct()
+        return distinct.orderBy(*distinct.columns)
 
     def result(self) -> DataFrame:
         return self._lags.read()

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagemill.scratch import frees_scratch
+from pagemill.session import LARGE_STATE_SETTINGS
+
+# A job that keeps running looks for overlooked input once in so many triggers.
+TRIGGERS_PER_SWEEP = 10
 
 
 class StreamJob(ABC):
@@ -38,15 +42,29 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the job's result as of its last batch."""
 
+    def sweep(self) -> None:
+        """Bring input that Spark's sources overlook to the stream's notice. Most jobs have none."""
+
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """Set the query up; the caller chooses a trigger and starts it."""
+        """Set the query up, with its state in RocksDB unless the streams' session says otherwise."""
+        stream = self.transform(*streams)
+        for name, value in LARGE_STATE_SETTINGS.items():
+            stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
         return (
-            self.transform(*streams)
-            .writeStream.outputMode(self.output_mode)
+            stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(frees_scratch(self.store))
         )
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Resume from saved progress, process all input that has arrived, and stop."""
+        self.sweep()
         self.writer(*streams).trigger(availableNow=True).start().awaitTermination()
+
+    def watch(self, *streams: DataFrame, every_seconds: int) -> None:
+        """Resume from saved progress, and keep processing until the query is stopped."""
+        query = self.writer(*streams).trigger(processingTime=f"{every_seconds} seconds").start()
+        while query.isActive:
+            self.sweep()
+            query.awaitTermination(TRIGGERS_PER_SWEEP * every_seconds)
+        query.awaitTermination()

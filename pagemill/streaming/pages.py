@@ -11,14 +11,16 @@ from pagemill.operators.page_table import (
     split_by_validity,
 )
 from pagemill.operators.parsing import PAGE_FIELDS
-from pagemill.scratch import materialize
+from pagemill.scratch import frees_scratch, materialize, materialize_and_count
 from pagemill.sources.archives import scan_pages
 from pagemill.sources.files import list_files
-from pagemill.sources.filesystem import qualified
+from pagemill.sources.filesystem import make_folder, qualified
 from pagemill.sources.stored_table import KeyedTable, StoredTable
-from pagemill.sources.streams import stream_files
+from pagemill.sources.streams import stream_files, stream_rows
 from pagemill.streaming.job import StreamJob
 
+_NOTICE_SCHEMA = "name string, path string, n_bytes bigint"
+
 
 class ArchiveIngest(StreamJob):
     """Append the pages of each archive that lands in ``staging`` to the table ``pages``, once.
@@ -30,19 +32,29 @@ class ArchiveIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, staging: str):
         super().__init__(spark, folder)
         self.staging = qualified(spark, staging)
+        self._notices = qualified(spark, f"{folder}/overlooked")
         pages = "archive string, page_no bigint, page string"
         archives = "archive string, n_bytes bigint, fault string"
         self.pages = StoredTable(spark, f"{folder}/pages", pages)
         self.archives = StoredTable(spark, f"{folder}/archives", archives)
 
     def transform(self) -> DataFrame:
-        return stream_files(self.spark, self.staging)
+        notices = stream_rows(self.spark, self._notices, _NOTICE_SCHEMA)
+        return stream_files(self.spark, self.staging).union(notices)
+
+    @frees_scratch
+    def sweep(self) -> None:
+        """Leave a notice of each new empty or hidden file, for which a file stream has no row."""
+        make_folder(self._notices)
+        noticed = self.spark.read.schema(_NOTICE_SCHEMA).parquet(self._notices)
+        overlooked = list_files(self.spark, self.staging).where("n_bytes = 0 OR name RLIKE '^[._]'")
+        new = overlooked.join(noticed, "name", "left_anti").select(*noticed.columns)
+        new, n_new = materialize_and_count(new, "overlooked")
+        if n_new:
+            new.write.mode("append").parquet(self._notices)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        archives = self.archives.for_batch(batch_id)
-        # The stream has no row for an empty or hidden file, so each batch looks for them.
-        overlooked = list_files(self.spark, self.staging).where("n_bytes = 0 OR name RLIKE '^[._]'")
-        files = batch.unionByName(overlooked.select(*batch.columns)).dropDuplicates(["name"])
+        archives, files = self.archives.for_batch(batch_id), batch.dropDuplicates(["name"])
         new = files.join(archives.read().selectExpr("archive AS name"), "name", "left_anti")
         scan = scan_pages(materialize(new, "landed"))
         self.pages.for_batch(batch_id).append(scan.records)

@@ -1,5 +1,6 @@
 """Streaming jobs fed with shuffled rows, restarted for every batch, and failing once on the way."""
 
+import bz2
 import os
 import random
 
@@ -111,3 +112,12 @@ def test_each_landed_archive_is_loaded_once(spark, odd_dir, tmp_path):
             os.utime(staging / name, (modified_at.timestamp(),) * 2)
         catch_up(job, [], fail_first=batch == 1)
     assert_rows(job.result(), streams.loaded_archives(odd_dir))
+
+
+def test_a_hidden_file_that_lands_alone_is_loaded_once(spark, tmp_path):
+    (tmp_path / "staging").mkdir()
+    (tmp_path / "staging/_c0.bz2").write_bytes(bz2.compress(odd_tables.dump([1, 2])))
+    for _ in range(2):
+        job = ArchiveIngest(spark, f"{tmp_path}/job", f"{tmp_path}/staging")
+        job.catch_up()
+        assert_rows(job.result().drop("crc_sum"), [("_c0.bz2", "loaded", 2)])
