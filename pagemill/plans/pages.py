@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.names import file_stem
-from pagemill.operators import framing, page_stats, page_table, sketches, topics, words
+from pagemill.operators import framing, page_stats, page_table, sketches, templates, topics, words
 from pagemill.operators.page_table import PageTable
 from pagemill.operators.parsing import parse_pages
 from pagemill.scratch import frees_scratch, scratch_folder
@@ -78,6 +78,11 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.count_terms(words.article_terms(read_table(spark, data_dir, "stored_pages")))
 
 
+def template_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the infoboxes and other templates of the loaded pages into a table of named values."""
+    return templates.template_fields(read_table(spark, data_dir, "stored_pages"))
+
+
 def approx_distinct_counts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
