@@ -9,14 +9,18 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagemill.operators.discovery import ARCHIVE_LINK
+from pagemill.operators.discovery import ARCHIVE_LINK, manifest
 from pagemill.operators.publishing import MAX_PAGES, Layout
+from pagemill.operators.slots import N_SLOTS
+from pagemill.operators.store_checks import not_staged
 from pagemill.plans import archives, indexes, lines, links, pages, snapshot, store, transfers
 from pagemill.plans.ingest import Ledger, Loader, plan_load, refresh_indexes
 from pagemill.plans.store import STAGING, STORE
+from pagemill.plans.vacuum import MIN_LIVE_PERCENT, vacuum
 from pagemill.scratch import frees_scratch, materialize
-from pagemill.session import LARGE_STATE_SETTINGS, build_session, with_settings
-from pagemill.sources.downloads import RETRY_WAIT_SECONDS, RetryPolicy
+from pagemill.session import build_session
+from pagemill.sources.downloads import RETRY_WAIT_SECONDS, RetryPolicy, resume_archives
+from pagemill.sources.files import list_files, sync_folder
 from pagemill.sources.stored_table import StoredTable
 from pagemill.sources.streams import stream_table
 from pagemill.sources.tables import SCHEMAS
@@ -61,6 +65,7 @@ def _loader(spark: SparkSession, options: argparse.Namespace) -> Loader:
         retry=RetryPolicy(wait_seconds=options.retry_wait, jitter_seconds=options.retry_jitter),
         connections=options.connections,
         attempt_log=f"{options.work_dir}/transfers",
+        superseded=options.superseded,
         run_id=options.run_id,
     )
 
@@ -72,14 +77,19 @@ def _exit_code(report: DataFrame) -> int:
     return 0 if report.where("status != 'published'").isEmpty() else 1
 
 
-def _load_new(spark: SparkSession, options: argparse.Namespace) -> int:
+def _responses(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     sites = [(urlsplit(url).netloc, url) for url in options.index]
     sites = spark.createDataFrame(sites, "mirror string, base_url string")
     responses = refresh_indexes(sites, f"{options.work_dir}/index_pages")
-    responses = responses.where(responses.base_url.isin(options.index))
+    return responses.where(responses.base_url.isin(options.index))
+
+
+def _load_new(spark: SparkSession, options: argparse.Namespace) -> int:
+    responses = _responses(spark, options)
     loader = _loader(spark, options)
     if options.dry_run:
-        plan = plan_load(loader.missing(responses, link_pattern=options.link_pattern))
+        missing = loader.missing(responses, link_pattern=options.link_pattern)
+        plan = plan_load(missing, options.connections)
         plan.orderBy("work_no").show(SHOWN_ROWS, truncate=False)
         return 0
     return _exit_code(loader.load_new(responses, link_pattern=options.link_pattern))
@@ -101,6 +111,41 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if altered.isEmpty() else 1
 
 
+def _download(spark: SparkSession, options: argparse.Namespace) -> int:
+    loader = _loader(spark, options)
+    missing = loader.missing(_responses(spark, options), link_pattern=options.link_pattern)
+    due = not_staged(missing, list_files(spark, loader.staging))
+    report = resume_archives(
+        due.selectExpr("archive", "url", "listed_at AS modified_at", "size_bytes"),
+        loader.staging,
+        loader.retry,
+        connections=options.connections,
+        superseded=options.superseded,
+    )
+    shown = report.select("archive", "ok", "error_text", "received_bytes", "staged_bytes")
+    shown.orderBy("ok", "archive").show(SHOWN_ROWS, truncate=False)
+    return 0 if report.where("NOT ok").isEmpty() else 1
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
+    offers = manifest(_responses(spark, options), options.link_pattern)
+    report = _loader(spark, options).repair(offers.withColumnRenamed("listed_at", "modified_at"))
+    harmed = report.where("finding != 'intact'")
+    harmed.orderBy("repaired", "archive").show(SHOWN_ROWS, truncate=False)
+    return 0 if harmed.where("NOT repaired").isEmpty() else 1
+
+
+def _vacuum(spark: SparkSession, options: argparse.Namespace) -> int:
+    report = vacuum(spark, options.store, options.min_live_percent, options.superseded)
+    report.groupBy("action").agg({"name": "count", "freed_bytes": "sum"}).show()
+    return 0
+
+
+def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
+    sync_folder(spark, options.store, options.to).groupBy("action").count().show()
+    return 0
+
+
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> int:
     staging = f"{options.work_dir}/staging"
     tables = {
@@ -121,12 +166,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     expected = job_type.inputs or ["archives"]
     if len(options.input) != len(expected):
         raise SystemExit(f"{options.job} takes one input folder for each of: {', '.join(expected)}")
-    spark = with_settings(spark, LARGE_STATE_SETTINGS)
     streams = [stream_table(spark, *source) for source in zip(options.input, job_type.inputs)]
     job = job_type(spark, options.output, *([] if streams else options.input))
     if options.every:
-        trigger = f"{options.every} seconds"
-        job.writer(*streams).trigger(processingTime=trigger).start().awaitTermination()
+        job.watch(*streams, every_seconds=options.every)
     else:
         job.catch_up(*streams)
         job.result().show(SHOWN_ROWS, truncate=80)
@@ -158,7 +201,8 @@ def _add_load_options(command: argparse.ArgumentParser, numbered: bool = False)
     )
     command.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
     command.add_argument("--retry-jitter", type=float, default=0, metavar="SECONDS")
-    command.add_argument("--connections", type=int, help="most downloads at once")
+    command.add_argument("--connections", type=int, default=N_SLOTS, help="most downloads at once")
+    command.add_argument("--superseded", metavar="FOLDER", help="keeps outdated files")
     command.add_argument("--run-id", type=int, default=int(time.time()), help="for ledger and log")
 
 
@@ -172,9 +216,12 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     new = add("load-new", _load_new, "load what the indexes newly offer")
-    _add_load_options(new)
-    new.add_argument("--index", nargs="+", required=True, metavar="URL", help="ending in a slash")
-    new.add_argument("--link-pattern", default=ARCHIVE_LINK, help="captures a link's name and size")
+    download = add("download", _download, "stage what is missing, continuing broken downloads")
+    repair = add("repair", _repair, "load again what is lost, altered or stale")
+    for command in (new, download, repair):
+        _add_load_options(command)
+        command.add_argument("--index", nargs="+", required=True, help="URLs that end in a slash")
+        command.add_argument("--link-pattern", default=ARCHIVE_LINK, help="captures name and size")
     new.add_argument("--dry-run", action="store_true", help="show the plan, download no archive")
 
     listed = add("load-list", _load_list, "load the named archives")
@@ -185,6 +232,15 @@ def _parser() -> argparse.ArgumentParser:
     _add_load_options(add("load-staged", _load_staged, "load what is already staged"))
     _add_load_options(add("verify", _verify, "list archives whose files differ from the ledger"))
 
+    cleaning = add("vacuum", _vacuum, "take lines out of the store that newer ones have replaced")
+    cleaning.add_argument("--store", required=True, metavar="FOLDER")
+    cleaning.add_argument("--min-live-percent", type=float, default=MIN_LIVE_PERCENT)
+    cleaning.add_argument("--superseded", metavar="FOLDER", help="keeps retired files")
+
+    sync = add("sync", _sync, "bring a copy of the store on any file system up to date")
+    sync.add_argument("--store", required=True, metavar="FOLDER")
+    sync.add_argument("--to", required=True, metavar="URI")
+
     tables = add("snapshot", _snapshot, "write the store and the loader's logs as tables")
     _add_folders(tables)
     tables.add_argument("--tables", required=True, metavar="FOLDER", help="a new folder")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagemill.functions.names import ANY_PART_SUFFIX, archive_stem, part_name
 from pagemill.operators.running import running, sum_before
 from pagemill.operators.skew import lookup
-from pagemill.scratch import materialize
+from pagemill.scratch import materialize, materialize_and_count
 from pagemill.sources.files import list_files, move_files
 from pagemill.sources.filesystem import exists, qualified, superseded_folder
 from pagemill.sources.stored_table import StoredTable
@@ -58,6 +58,18 @@ class Layout:
             }
         )
 
+    def clashes(self, archives: DataFrame) -> DataFrame:
+        """The rows of ``archive`` and ``n_pages`` that would share a prefix or a file with another.
+
+        Returns each such ``archive`` and one such ``file_name``.
+        """
+        first_pages = f"explode(sequence(0L, greatest(n_pages - 1, 0), {self.max_pages}L)) page_no"
+        files = self.place(archives.selectExpr("archive", "n_pages", first_pages))
+        names = F.explode(F.array("file_name", self.prefix())).alias("file_name")
+        claims = files.select("archive", names).distinct()
+        rivals = claims.withColumn("n", F.count("*").over(Window.partitionBy("file_name")))
+        return rivals.where("n > 1").groupBy("archive").agg(F.min("file_name").alias("file_name"))
+
     def match_files(self, files: DataFrame, archives: DataFrame) -> DataFrame:
         """Keep the files whose ``name`` is that of a file of one of ``archives``, and add which."""
         prefixes = F.array_distinct(F.array("name", F.regexp_replace("name", ANY_PART_SUFFIX, "")))
@@ -81,12 +93,14 @@ def page_index(page_sizes: DataFrame, layout: Layout = Layout()) -> DataFrame:
     )
 
 
-def publish(pages: DataFrame, store: str, layout: Layout = Layout()) -> DataFrame:
+def publish(
+    pages: DataFrame, store: str, layout: Layout = Layout(), report_errors: bool = False
+) -> DataFrame:
     """Write pages into ``store``, replacing files of the same name. Returns one row per file."""
     records = layout.place(pages).selectExpr(
         "file_name AS name", "archive AS origin", "page_no", "page AS record"
     )
-    written = write_lines(records, store, order=["page_no"]).withColumnsRenamed(
+    written = write_lines(records, store, ["page_no"], report_errors).withColumnsRenamed(
         {"origin": "archive", "name": "file_name", "n_records": "n_pages"}
     )
     suffix = F.substr("file_name", F.length(layout.prefix()) + 1)
@@ -94,24 +108,34 @@ def publish(pages: DataFrame, store: str, layout: Layout = Layout()) -> DataFram
     return written.withColumn("part_no", F.coalesce(part_no, F.lit(0)))
 
 
+def retire(files: DataFrame, store: str, superseded: str | None = None) -> None:
+    """Move ``files`` out of ``store``, to where they stay until an operator disposes of them."""
+    files, n_files = materialize_and_count(files.select("name", "path").distinct(), "surplus")
+    if n_files:
+        move_files(files, superseded_folder(files.sparkSession, store, superseded))
+
+
 def republish(
-    pages: DataFrame, archives: DataFrame, store: str, layout: Layout = Layout()
+    pages: DataFrame,
+    archives: DataFrame,
+    store: str,
+    layout: Layout = Layout(),
+    superseded: str | None = None,
 ) -> DataFrame:
     """Publish pages as the only content that ``archives`` have in ``store``.
 
     Earlier files of these archives that were not replaced are surplus, even if an archive now has
-    no pages. Once the new files are in place, they are moved to a subfolder of ``_superseded``,
-    where they stay until an operator disposes of them. Other archives' files are not touched.
+    no pages. Once the new files are in place, they are retired. Other archives' files are not
+    touched. A file that cannot be written has an ``error_text``, and its archive keeps its surplus.
     """
     spark = pages.sparkSession
     store = qualified(spark, store)
-    if not exists(store):
-        return publish(pages, store, layout)
-
-    written = publish(pages, store, layout)
-    older = list_files(spark, store).join(written.selectExpr("file_name AS name"), "name", "anti")
-    surplus = layout.match_files(older, archives).select("name", "path").distinct()
-    move_files(surplus, superseded_folder(store))
+    is_new = not exists(store)
+    written = publish(pages, store, layout, report_errors=True)
+    if not is_new:
+        whole = archives.join(written.where("error_text IS NOT NULL"), "archive", "anti")
+        older = list_files(spark, store).join(written.selectExpr("file_name name"), "name", "anti")
+        retire(layout.match_files(older, whole), store, superseded)
     return written
 
 

@@ -5,7 +5,8 @@ ledger only after all of its files are published, so a load can be stopped anywh
 """
 
 import time
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from pagemill.functions.units import elapsed_ms, whole_mib
 from pagemill.operators import discovery, slots
 from pagemill.operators.publishing import Layout, republish
 from pagemill.operators.running import numbered
-from pagemill.operators.skew import greatest_per_key
+from pagemill.operators.skew import greatest_per_key, lookup
 from pagemill.operators.store_checks import not_stored
-from pagemill.scratch import frees_scratch, materialize
-from pagemill.sources.archives import scan_pages
+from pagemill.scratch import frees_scratch, materialize, materialize_and_count
+from pagemill.sources.archives import ArchiveScan, scan_pages
 from pagemill.sources.downloads import (
     RetryPolicy,
     Transport,
@@ -25,14 +26,15 @@ from pagemill.sources.downloads import (
     download_archives,
     download_indexes,
 )
-from pagemill.sources.files import list_files
-from pagemill.sources.stored_table import StoredTable
+from pagemill.sources.files import list_files, with_md5
+from pagemill.sources.stored_table import StoredTable, save_table
 from pagemill.sources.tables import SCHEMAS
 from pagemill.sources.text_files import line_checksums
 
 _LEDGER_SCHEMA = """
     archive string, run_id bigint, n_pages bigint, n_parts bigint, crc_sum bigint,
-    finished_at timestamp"""
+    finished_at timestamp, modified_at timestamp, parts array<struct<name: string, md5: string>>,
+    max_pages bigint, always_numbered boolean"""
 
 
 @frees_scratch
@@ -48,10 +50,16 @@ def refresh_indexes(sites: DataFrame, folder: str, transport: Transport = Transp
     return table.read()
 
 
+def _planned(manifest: DataFrame, n_slots: int) -> DataFrame:
+    work = manifest.selectExpr(
+        "archive", "url", "listed_at AS modified_at", "listing_id", "pos", "size_bytes"
+    )
+    return slots.contiguous_slots(work, ["listing_id", "pos"], n_slots)
+
+
 def plan_load(missing: DataFrame, n_slots: int = slots.N_SLOTS) -> DataFrame:
     """Say how large the manifest rows ``missing`` are, and which work slot gets each."""
-    work = missing.select("archive", "listing_id", "pos", "size_bytes")
-    return slots.contiguous_slots(work, ["listing_id", "pos"], n_slots).select(
+    return _planned(missing, n_slots).select(
         "archive",
         "work_no",
         "slot",
@@ -60,6 +68,29 @@ def plan_load(missing: DataFrame, n_slots: int = slots.N_SLOTS) -> DataFrame:
     )
 
 
+@frees_scratch
+def download_as_planned(
+    missing: DataFrame,
+    folder: str,
+    n_slots: int = slots.N_SLOTS,
+    retry: RetryPolicy = RetryPolicy(),
+    transport: Transport = Transport(),
+) -> DataFrame:
+    """Download the manifest rows ``missing`` into ``<folder>/staging``, strictly by their plan.
+
+    The plan is first stored in ``<folder>/plan``. Each slot then makes all attempts for one archive
+    before the next. Returns the table ``<folder>/attempts``: who really made which, and when.
+    """
+    plan = save_table(_planned(missing, n_slots), f"{folder}/plan")
+    in_order = replace(retry, one_by_one=True)
+    downloads = download_archives(plan, f"{folder}/staging", in_order, transport, n_slots)
+    attempts = downloads.selectExpr("archive", "slot", "url", "inline(log)").selectExpr(
+        *("archive", "attempt", "slot", "turn", "url", "accepted", "staged_bytes AS n_bytes"),
+        *("started_at", "finished_at"),
+    )
+    return save_table(attempts, f"{folder}/attempts")
+
+
 class Ledger:
     """The durable record of finished archives, including those with no file or with several."""
 
@@ -70,6 +101,10 @@ class Ledger:
         """One row for each time that an archive was published."""
         return self._table.read()
 
+    def latest(self) -> DataFrame:
+        """Each archive's newest row."""
+        return greatest_per_key(self.read(), ["archive"], ["finished_at"])
+
     def unfinished(self, work: DataFrame, name: str = "archive") -> DataFrame:
         """Keep the rows of ``work`` whose column ``name`` is not a recorded archive."""
         return work.join(self.read().select(F.col("archive").alias(name)), name, "left_anti")
@@ -83,12 +118,14 @@ class Ledger:
 class Loader:
     """Loads archives through the folder ``staging`` into the folder ``store``.
 
-    Each entry point returns one row per archive that it worked on. ``status`` is 'failed' if no
-    download was accepted, 'damaged' if the bytes are not sound bzip2, and otherwise 'published'.
-    ``files``, ``n_parts``, ``n_pages`` and ``crc_sum`` tell what was written, and ``elapsed_ms`` is
-    the time from the start of the work on the archive to its outcome.
+    Each load returns one row per archive that it worked on. ``status`` is 'failed' if no download
+    was accepted or its files could not be given their names, 'damaged' if the bytes are not sound
+    bzip2, and otherwise 'published'; ``reason`` says more. ``files``, ``n_parts``, ``n_pages`` and
+    ``crc_sum`` tell what was written, and ``elapsed_ms`` is the time from the start of the work on
+    the archive to its outcome.
 
-    If ``attempt_log`` names a folder, every download attempt is added to the table there.
+    Downloads run in ``connections`` slots, as ``plan_load`` shows them. If ``attempt_log`` names a
+    folder, every attempt is added to the table there. Outdated files move below ``superseded``.
     """
 
     spark: SparkSession
@@ -98,8 +135,9 @@ class Loader:
     layout: Layout = Layout()
     retry: RetryPolicy = RetryPolicy()
     transport: Transport = Transport()
-    connections: int | None = None
+    connections: int = slots.N_SLOTS
     attempt_log: str | None = None
+    superseded: str | None = None
     run_id: int = field(default_factory=lambda: int(time.time()))
 
     def missing(
@@ -125,7 +163,8 @@ class Loader:
         link_pattern: str = discovery.ARCHIVE_LINK,
     ) -> DataFrame:
         """Download and publish the archives that are ``missing``."""
-        return self._download_and_publish(self.missing(index_pages, store_files, link_pattern))
+        missing = self.missing(index_pages, store_files, link_pattern)
+        return self._download_and_publish(_planned(missing, self.connections))
 
     @frees_scratch
     def load_list(self, work_list: DataFrame, base_url: str) -> DataFrame:
@@ -134,31 +173,84 @@ class Loader:
         The report also has the ``slot`` of the list that each archive falls into.
         """
         names = work_list.dropna(subset="archive").groupBy("archive").agg(F.min("pos").alias("pos"))
-        work = slots.contiguous_slots(names, ["pos"]).select("archive", "slot")
-        requests = names.withColumn("url", F.concat(F.lit(base_url), "archive"))
-        return work.join(self._download_and_publish(requests), "archive")
+        url = F.concat(F.lit(base_url), "archive")
+        work = slots.contiguous_slots(names.withColumn("url", url), ["pos"], self.connections)
+        return self._download_and_publish(work)
 
     @frees_scratch
     def load_staged(self) -> DataFrame:
         """Load the files in the staging folder that the ledger lacks, downloading nothing."""
-        staged = self.ledger.unfinished(list_files(self.spark, self.staging), "name")
-        arrivals = staged.selectExpr(
+        return self.load_files(self.ledger.unfinished(list_files(self.spark, self.staging), "name"))
+
+    @frees_scratch
+    def load_files(self, files: DataFrame) -> DataFrame:
+        """Load the archives in rows of ``name``, ``path``, ``n_bytes`` and ``modified_at``."""
+        arrivals = files.selectExpr(
             "name AS archive",
+            "int(NULL) AS slot",
             "true AS ok",
             "path",
             "n_bytes",
+            "modified_at",
             "string(NULL) AS error_text",
             "current_timestamp() AS started_at",
             "current_timestamp() AS finished_at",
         )
         return self._publish(materialize(arrivals, "arrivals"))
 
+    def examine(self, offers: DataFrame) -> DataFrame:
+        """Hold every recorded archive against the store, and against rows of what is on offer.
+
+        Offers have ``archive``, ``url`` and ``modified_at``. The ``finding`` is 'absent' if one of
+        its files is gone, else 'altered' if the bytes of one have changed, else 'stale' if the
+        offer is newer than what was loaded, and else 'intact'.
+        """
+        recorded = self.ledger.latest().withColumnRenamed("modified_at", "loaded_version")
+        parts = recorded.selectExpr("archive", "inline(parts) AS (name, recorded_md5)")
+        files = with_md5(parts.join(list_files(self.spark, self.store), "name", "left"))
+        harm = files.groupBy("archive").agg(
+            F.expr("bool_or(path IS NULL) AS is_absent"),
+            F.expr("bool_or(md5 != recorded_md5) AS is_altered"),
+        )
+        finding = """CASE WHEN is_absent THEN 'absent'
+                          WHEN is_altered THEN 'altered'
+                          WHEN modified_at > loaded_version THEN 'stale'
+                          ELSE 'intact' END AS finding"""
+        return (
+            recorded.join(harm, "archive", "left")
+            .join(offers.select("archive", "url", "modified_at"), "archive", "left")
+            .selectExpr("archive", finding, "url", "modified_at", "max_pages", "always_numbered")
+        )
+
+    @frees_scratch
+    def repair(self, offers: DataFrame) -> DataFrame:
+        """Load again what ``examine`` does not find intact, in the layout that it was loaded in.
+
+        Returns each recorded archive's ``finding``, whether it was ``repaired``, and the ``reason``
+        if that failed. A failed download changes neither the store nor the ledger.
+        """
+        findings = materialize(self.examine(offers), "findings")
+        due = findings.where("finding != 'intact' AND url IS NOT NULL").fillna(asdict(self.layout))
+        reports = [
+            findings.where("finding != 'intact' AND url IS NULL").selectExpr(
+                "archive", "'failed' AS status", "'no longer on offer' AS reason"
+            )
+        ]
+        for layout in due.select("max_pages", "always_numbered").distinct().collect():
+            alike = due.where("max_pages = {} AND always_numbered = {}".format(*layout))
+            work = slots.contiguous_slots(alike, ["archive"], self.connections)
+            report = replace(self, layout=Layout(*layout))._download_and_publish(work)
+            reports.append(report.select("archive", "status", "reason"))
+        return findings.join(reduce(DataFrame.union, reports), "archive", "left").selectExpr(
+            "archive", "finding", "status <=> 'published' AS repaired", "reason"
+        )
+
     def verify(self) -> DataFrame:
         """Read the store back: each recorded archive's lines, files and checksum as they are now.
 
         ``intact`` tells whether they are what the ledger's latest entry, of ``run_id``, says.
         """
-        recorded = greatest_per_key(self.ledger.read(), ["archive"], ["finished_at"])
+        recorded = self.ledger.latest()
         files = line_checksums(list_files(self.spark, self.store))
         totals = "struct(sum(n_lines) AS n_pages, count(*) AS n_parts, sum(crc_sum) AS crc_sum)"
         nothing = "struct(0L AS n_pages, 0L AS n_parts, 0L AS crc_sum)"
@@ -171,45 +263,60 @@ class Loader:
         )
 
     def _download_and_publish(self, work: DataFrame) -> DataFrame:
-        requests = work.select("archive", "url")
         downloads = download_archives(
-            requests, self.staging, self.retry, self.transport, self.connections
+            work, self.staging, self.retry, self.transport, self.connections, self.superseded
         )
         if self.attempt_log:
             log = StoredTable(self.spark, self.attempt_log, SCHEMAS["transfers"])
             log.append(as_transfers(downloads, self.run_id))
         return self._publish(downloads)
 
+    def _write(self, scan: ArchiveScan) -> DataFrame:
+        """Publish the sound archives, but hold back those whose files would be another's too."""
+        pages, sound = scan.records, scan.sound.selectExpr("archive", "n_records AS n_pages")
+        known = sound.union(self.ledger.read().select("archive", "n_pages"))
+        clashes, n_clashes = materialize_and_count(self.layout.clashes(known), "clashes")
+        if n_clashes:
+            pages, sound = (lookup(rows, clashes, ["archive"], "anti") for rows in (pages, sound))
+        written = republish(pages, sound, self.store, self.layout, self.superseded)
+        reason = "'another archive is also published as ' || file_name AS error_text"
+        return written.unionByName(clashes.selectExpr("archive", reason), allowMissingColumns=True)
+
     def _publish(self, arrivals: DataFrame) -> DataFrame:
         scan = scan_pages(arrivals.where("ok").withColumnRenamed("archive", "name"))
-        written = republish(scan.records, scan.sound, self.store, self.layout)
-        per_archive = written.groupBy("archive").agg(
-            F.expr("sort_array(collect_list(file_name)) AS files"),
-            F.expr("count(*) AS n_parts"),
-            F.expr("sum(n_pages) AS n_pages"),
-            F.expr("sum(crc_sum) AS crc_sum"),
-            F.expr("max(written_at) AS written_at"),
+        part = "if(md5 IS NULL, NULL, struct(file_name AS name, md5))"
+        totals = (
+            f"sort_array(collect_list({part})) AS parts",
+            "count(md5) AS n_parts",
+            "sum(n_pages) AS n_pages",
+            "sum(crc_sum) AS crc_sum",
+            "max(written_at) AS written_at",
+            "min(error_text) AS write_error",
         )
         outcome_at = F.greatest("finished_at", "checked_at", "written_at", "started_at")
         report = (
             arrivals.join(scan.archives, "archive", "left")
-            .join(per_archive, "archive", "left")
+            .join(self._write(scan).groupBy("archive").agg(*map(F.expr, totals)), "archive", "left")
             .withColumn("finished_at", outcome_at)
             .withColumn("elapsed_ms", elapsed_ms("started_at", "finished_at"))
             .selectExpr(
                 "archive",
-                """CASE WHEN NOT ok THEN 'failed'
+                "slot",
+                """CASE WHEN NOT ok OR write_error IS NOT NULL THEN 'failed'
                         WHEN fault IS NOT NULL THEN 'damaged'
                         ELSE 'published' END AS status""",
-                "coalesce(error_text, fault) AS reason",
-                "coalesce(files, array()) AS files",
+                "coalesce(error_text, fault, write_error) AS reason",
+                "coalesce(parts.name, array()) AS files",
                 "coalesce(n_pages, 0) AS n_pages",
                 "coalesce(n_parts, 0) AS n_parts",
                 "coalesce(crc_sum, 0) AS crc_sum",
                 "finished_at",
                 "elapsed_ms",
+                "coalesce(modified_at, started_at) AS modified_at",
+                "parts",
             )
         )
         report = materialize(report, "load-report")
-        self.ledger.record(report.where("status = 'published'"), self.run_id)
-        return report
+        layout = {name: F.lit(value) for name, value in asdict(self.layout).items()}
+        self.ledger.record(report.where("status = 'published'").withColumns(layout), self.run_id)
+        return report.drop("modified_at", "parts")

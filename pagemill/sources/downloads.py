@@ -1,36 +1,45 @@
 """Parallel downloads: archives into a staging folder, and index pages into rows."""
 
+import io
 import platform
 import random
 import shutil
 import time
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from http import HTTPStatus
 from http.client import HTTPException
+from itertools import count
 from typing import BinaryIO, NamedTuple
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pagemill.operators.slots import N_SLOTS
 from pagemill.scratch import materialize
+from pagemill.sources.files import list_files, move_files
 from pagemill.sources.filesystem import (
     BUFFER_BYTES,
     Outbox,
     child,
-    is_file_name,
+    file_size,
+    locate,
     move_into,
     outbox,
+    qualified,
     superseded_folder,
 )
-from pagemill.sources.tasks import flat_map_rows, spread
+from pagemill.sources.tasks import flat_map_rows
 
 # Dump servers send archives with exactly this type; a busy server answers with an HTML page.
 # A download is tried this many times, this many seconds apart.
@@ -39,12 +48,15 @@ MAX_ATTEMPTS = 3
 RETRY_WAIT_SECONDS = 300
 
 SOCKET_TIMEOUT_SECONDS = 120
+# The subfolder of the staging folder in which broken downloads wait to be continued.
+UNFINISHED = "_unfinished"
 
 DOWNLOAD_SCHEMA = """
-    archive string, url string, worker string, slot int, path string,
+    archive string, url string, modified_at timestamp, worker string, slot int, path string,
     log array<struct<
-        attempt: int, started_at: timestamp, finished_at: timestamp, content_type: string,
-        n_bytes: bigint, error_text: string>>"""
+        attempt: int, turn: bigint, accepted: boolean, started_at: timestamp,
+        finished_at: timestamp, content_type: string, n_bytes: bigint, staged_bytes: bigint,
+        error_text: string>>"""
 RESPONSE_SCHEMA = """
     mirror string, base_url string, fetched_at timestamp, content_type string, body binary,
     error_text string"""
@@ -53,31 +65,46 @@ _TRANSFER_ERRORS = (OSError, HTTPException, ValueError)
 
 
 class Response(NamedTuple):
-    """A server's answer. ``n_bytes`` is the length that it announced, if any."""
+    """A server's answer. Its body is the file from ``offset`` on, ``n_bytes`` long if it says so."""
 
     content_type: str | None
     body: BinaryIO
     n_bytes: int | None = None
+    offset: int = 0
 
 
 Opener = Callable[[dict, int], AbstractContextManager[Response]]
 
 
 @contextmanager
-def open_url(request: dict, attempt: int) -> Iterator[Response]:
-    """Request ``request['url']``.
+def open_url(request: dict, attempt: int, urlopen=urllib.request.urlopen) -> Iterator[Response]:
+    """Request ``request['url']``, from ``request['offset']`` on if there is one.
 
     A 'file:' URL stands for a mirror on shared storage: a folder's index is its 'index.html', and
-    every file counts as an octet stream, since there is no header to say otherwise.
+    every file counts as an octet stream, since there is no header to say otherwise. For a proxy or
+    a login, pass the ``open`` of an opener with such handlers as ``urlopen``.
     """
-    url = request["url"]
+    url, offset = request["url"], request.get("offset", 0)
     is_file = url.startswith("file:")
     if is_file and url.endswith("/"):
         url += "index.html"
-    with urllib.request.urlopen(url, timeout=SOCKET_TIMEOUT_SECONDS) as reply:
+    question = urllib.request.Request(url, headers={"Range": f"bytes={offset}-"} if offset else {})
+    try:
+        reply = urlopen(question, timeout=SOCKET_TIMEOUT_SECONDS)
+    except HTTPError as refusal:
+        if not offset or refusal.headers.get("Content-Range") != f"bytes */{offset}":
+            raise
+        # The file ends exactly where the request begins, so nothing is missing.
+        yield Response(ARCHIVE_CONTENT_TYPE, io.BytesIO(), 0, offset)
+        return
+    with reply:
         content_type = ARCHIVE_CONTENT_TYPE if is_file else reply.headers.get("Content-Type")
         length = reply.headers.get("Content-Length", "")
-        yield Response(content_type, reply, int(length) if length.isdigit() else None)
+        if reply.status != HTTPStatus.PARTIAL_CONTENT:
+            offset = 0
+        elif not reply.headers.get("Content-Range", "").startswith(f"bytes {offset}-"):
+            raise ConnectionError(f"the answer does not begin at byte {offset}")
+        yield Response(content_type, reply, int(length) if length.isdigit() else None, offset)
 
 
 @dataclass(frozen=True)
@@ -91,19 +118,29 @@ class Transport:
     open: Opener = open_url
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
-    def dispatch(self, requests: DataFrame, connections: int | None) -> DataFrame:
-        """Prepare requests and deal them out to ``connections`` tasks, or to all cores."""
+    def dispatch(self, requests: DataFrame, connections: int) -> DataFrame:
+        """Prepare requests and deal them out to ``connections`` tasks.
+
+        Planned requests go to the task of their ``slot``, in the order of their ``work_no``.
+        """
         prepared = self.prepare(requests) if self.prepare else requests
-        return prepared.repartition(connections) if connections else spread(prepared)
+        if {"slot", "work_no"} <= set(requests.columns):
+            return prepared.repartitionById(connections, "slot").sortWithinPartitions("work_no")
+        return prepared.repartition(connections)
 
 
 @dataclass(frozen=True)
 class RetryPolicy:
-    """How often to try a download, and how long to wait in between."""
+    """How often to try a download, and how long to wait in between.
+
+    A task tries all its requests before it retries any, so that failures share their waits. With
+    ``one_by_one`` it makes all attempts for one archive before it turns to the next.
+    """
 
     max_attempts: int = MAX_ATTEMPTS
     wait_seconds: float = RETRY_WAIT_SECONDS
     jitter_seconds: float = 0
+    one_by_one: bool = False
 
     def __post_init__(self):
         if self.max_attempts < 1:
@@ -114,90 +151,166 @@ class RetryPolicy:
         time.sleep(self.wait_seconds + random.uniform(0, self.jitter_seconds))
 
 
-def _attempt(opener: Opener, staging: Outbox, request: dict, attempt: int) -> tuple[bool, dict]:
-    """Try one download, and return whether it was accepted and its entry for the log.
-
-    Its bytes get the archive's name only if it is accepted.
-    """
-    accepted, entry = False, {"attempt": attempt, "started_at": datetime.now(UTC)}
-    try:
-        with opener(request, attempt) as response:
-            entry["content_type"] = response.content_type
-            if response.content_type == ARCHIVE_CONTENT_TYPE:
-                with staging.create(request["archive"]) as file:
-                    shutil.copyfileobj(response.body, file, BUFFER_BYTES)
-                    entry["n_bytes"] = file.tell()
-                    if response.n_bytes not in (None, file.tell()):
-                        raise ConnectionError(f"got {file.tell()} of {response.n_bytes} bytes")
-                accepted = True
-    except _TRANSFER_ERRORS as error:
-        entry["error_text"] = f"{type(error).__name__}: {error}"
-    return accepted, entry | {"finished_at": datetime.now(UTC)}
-
-
-def _download_all(
-    opener: Opener, retry: RetryPolicy, staging: Outbox, outdated: str, requests: list[dict]
-) -> Iterator[dict]:
-    """Try all requests before retrying any, so that a task's failures share their waits."""
-    task = {"worker": platform.node(), "slot": TaskContext.get().partitionId()}
+def _check_length(response: Response, n_bytes: int) -> None:
+    if response.n_bytes not in (None, n_bytes):
+        raise ConnectionError(f"got {n_bytes} of {response.n_bytes} bytes")
+
+
+def _set_aside(path: str, outdated: str) -> None:
+    """Each file gets a folder of its own, so that a repeated task overwrites nothing there."""
+    move_into(path, f"{outdated}/{uuid.uuid4().hex}")
+
+
+def _fetch_whole(opener: Opener, staging: Outbox, outdated: str, request: dict, entry: dict) -> None:
+    """Make one attempt from byte 0, and note in ``entry`` how it went."""
+    _set_aside(child(staging.folder, request["archive"]), outdated)
+    with opener(request, entry["attempt"]) as response:
+        entry["content_type"] = response.content_type
+        if response.content_type == ARCHIVE_CONTENT_TYPE:
+            with staging.create(request["archive"]) as file:
+                shutil.copyfileobj(response.body, file, BUFFER_BYTES)
+                entry["n_bytes"] = file.tell()
+                _check_length(response, file.tell())
+            entry.update(accepted=True, staged_bytes=entry["n_bytes"])
+
+
+def _fetch_rest(opener: Opener, staging: str, outdated: str, request: dict, entry: dict) -> None:
+    """Make one attempt at the bytes that the unfinished file lacks."""
+    unfinished = f"{staging}/{UNFINISHED}/{request['unfinished']}"
+    entry["staged_bytes"] = offset = file_size(unfinished)
+    with opener(request | {"offset": offset}, entry["attempt"]) as response:
+        entry["content_type"] = response.content_type
+        if response.content_type != ARCHIVE_CONTENT_TYPE:
+            return
+        if response.offset != offset:
+            _set_aside(unfinished, outdated)
+        filesystem, path = locate(unfinished)
+        try:
+            with filesystem.open_append_stream(path, compression=None) as file:
+                shutil.copyfileobj(response.body, file, BUFFER_BYTES)
+        finally:
+            entry["staged_bytes"] = file_size(unfinished)
+            entry["n_bytes"] = entry["staged_bytes"] - response.offset
+        _check_length(response, entry["n_bytes"])
+    move_into(unfinished, staging, request["archive"])
+    entry["accepted"] = True
+
+
+def _with_retries(
+    fetch: Callable[[dict, dict], None], retry: RetryPolicy, turns: Iterator[int], requests: list
+) -> Iterator[tuple[dict, list[dict]]]:
+    """Yield each request with the log of its attempts. All are tried before any is retried."""
     waiting = [(request, []) for request in requests]
     for attempt in range(1, retry.max_attempts + 1):
         if waiting and attempt > 1:
             retry.wait()
         due, waiting = waiting, []
         for request, log in due:
-            archive = request["archive"]
-            accepted, entry = _attempt(opener, staging, request, attempt)
-            log.append(entry)
-            report = task | {"archive": archive, "url": request.get("url"), "log": log}
-            if accepted:
-                yield report | {"path": child(staging.folder, archive)}
-            elif attempt < retry.max_attempts:
-                waiting.append((request, log))
+            entry = {"attempt": attempt, "turn": next(turns), "accepted": False}
+            entry["started_at"] = datetime.now(UTC)
+            try:
+                fetch(request, entry)
+            except _TRANSFER_ERRORS as error:
+                entry["error_text"] = f"{type(error).__name__}: {error}"
+            log.append(entry | {"finished_at": datetime.now(UTC)})
+            if entry["accepted"] or attempt == retry.max_attempts:
+                yield request, log
             else:
-                if is_file_name(archive):
-                    move_into(child(staging.folder, archive), outdated)
-                yield report
+                waiting.append((request, log))
 
 
-def download_archives(
-    requests: DataFrame,
-    staging: str,
-    retry: RetryPolicy = RetryPolicy(),
-    transport: Transport = Transport(),
-    connections: int | None = None,
+def _download(
+    dispatched: DataFrame, fetch: Callable[[dict, dict], None], retry: RetryPolicy, staging: str
 ) -> DataFrame:
-    """Download each distinct ``archive`` from its ``url`` into ``staging``, and report on each.
-
-    Every attempt starts from an empty draft, and a failed attempt's draft is discarded. A copy
-    from an earlier run does not stay: it is replaced or, if all attempts fail, set aside in a
-    subfolder. An archive that fails does not stop the others.
-    """
+    """Let every task work off its requests, one at a time, and return a stored report."""
     schema = StructType.fromDDL(DOWNLOAD_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
-    with outbox(requests.sparkSession, staging) as target:
-        outdated = superseded_folder(target.folder)
-        download_all = partial(_download_all, transport.open, retry, target, outdated)
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                reports = list(download_all(batch.to_pylist()))
-                yield pa.RecordBatch.from_pylist(reports, arrow_schema)
+    def report(request: dict, log: list[dict]) -> dict:
+        task = {"worker": platform.node(), "slot": TaskContext.get().partitionId()}
+        path = child(staging, request["archive"]) if log[-1]["accepted"] else None
+        return request | task | {"path": path, "log": log}
 
-        reports = transport.dispatch(requests, connections).mapInArrow(run, schema)
-        reports = materialize(reports, "downloads")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        download = partial(_with_retries, fetch, retry, count())
+        for requests in map(pa.RecordBatch.to_pylist, batches):
+            groups = [[request] for request in requests] if retry.one_by_one else [requests]
+            reports = [report(*done) for group in groups for done in download(group)]
+            yield pa.RecordBatch.from_pylist(reports, arrow_schema)
+
+    reports = materialize(dispatched.mapInArrow(run, schema), "downloads")
     wrong_type = "'content type is ' || coalesce(last.content_type, 'missing')"
     return reports.selectExpr("*", "element_at(log, -1) AS last").selectExpr(
         *reports.columns,
         "size(log) AS attempts",
         "path IS NOT NULL AS ok",
-        "if(path IS NULL, NULL, last.n_bytes) AS n_bytes",
+        "if(path IS NULL, NULL, last.staged_bytes) AS n_bytes",
         f"if(path IS NULL, coalesce(last.error_text, {wrong_type}), NULL) AS error_text",
         "log[0].started_at AS started_at",
         "last.finished_at",
     )
 
 
+def download_archives(
+    requests: DataFrame,
+    staging: str,
+    retry: RetryPolicy = RetryPolicy(),
+    transport: Transport = Transport(),
+    connections: int = N_SLOTS,
+    superseded: str | None = None,
+) -> DataFrame:
+    """Download each distinct ``archive`` from its ``url`` into ``staging``, and report on each.
+
+    No more than ``connections`` downloads run at once, however many cores there are. A copy from
+    an earlier run is moved below ``superseded`` before the first attempt. Every attempt starts from
+    an empty draft, which gets the archive's name only if it is accepted. An archive that fails, for
+    whatever reason, does not stop the others.
+    """
+    spark = requests.sparkSession
+    outdated = superseded_folder(spark, staging, superseded)
+    with outbox(spark, staging) as target:
+        fetch = partial(_fetch_whole, transport.open, target, outdated)
+        return _download(transport.dispatch(requests, connections), fetch, retry, target.folder)
+
+
+def unfinished_name() -> Column:
+    """What the unfinished file of an ``archive`` is called: a digest, and its ``modified_at``."""
+    return F.expr("concat_ws('_', md5(archive), unix_micros(modified_at))")
+
+
+def resume_archives(
+    requests: DataFrame,
+    staging: str,
+    retry: RetryPolicy = RetryPolicy(),
+    transport: Transport = Transport(),
+    connections: int = N_SLOTS,
+    superseded: str | None = None,
+) -> DataFrame:
+    """Like ``download_archives``, but keep what a broken attempt got and ask only for the rest.
+
+    Requests also have the server's ``modified_at`` and ``size_bytes``. Unfinished bytes outlast the
+    run. They are set aside if they are of another or an unknown version, if they are too many, or
+    if the server starts again at byte 0. The report adds ``received_bytes``, and the ``staged_path``
+    and ``staged_bytes`` of the file, finished or not. The file system must be able to append, and
+    speculative execution must be off, so that no two tasks append to one file.
+    """
+    spark = requests.sparkSession
+    staging, outdated = qualified(spark, staging), superseded_folder(spark, staging, superseded)
+    requests = materialize(requests.withColumn("unfinished", unfinished_name()), "requests")
+    held = list_files(spark, f"{staging}/{UNFINISHED}").drop("modified_at")
+    held = held.join(requests, F.substring_index("name", "_", 1) == F.md5("archive"))
+    move_files(held.where("name != unfinished OR modified_at IS NULL OR n_bytes > size_bytes"), outdated)
+    fetch = partial(_fetch_rest, transport.open, staging, outdated)
+    report = _download(transport.dispatch(requests, connections), fetch, retry, staging)
+    unfinished = F.concat(F.lit(f"{staging}/{UNFINISHED}/"), "unfinished")
+    return report.join(requests.select("archive", "unfinished"), "archive").select(
+        *report.columns,
+        F.expr("aggregate(log.n_bytes, 0L, (sum, n) -> sum + coalesce(n, 0)) AS received_bytes"),
+        F.coalesce("path", unfinished).alias("staged_path"),
+        F.expr("element_at(log, -1).staged_bytes AS staged_bytes"),
+    )
+
+
 def as_transfers(downloads: DataFrame, run_id: int) -> DataFrame:
     """Turn the report of ``download_archives`` into rows of the table ``transfers``."""
     attempts = downloads.selectExpr("archive", "url", "worker", "slot", "inline(log)")
@@ -222,7 +335,7 @@ def _fetch_index(opener: Opener, request: dict) -> Iterator[dict]:
 
 
 def download_indexes(
-    sites: DataFrame, transport: Transport = Transport(), connections: int | None = None
+    sites: DataFrame, transport: Transport = Transport(), connections: int = N_SLOTS
 ) -> DataFrame:
     """Request the index of every ``base_url`` once, given rows that also name its ``mirror``.
 

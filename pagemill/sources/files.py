@@ -1,4 +1,4 @@
-"""Distributed jobs over whole files: list, copy, move and digest them.
+"""Distributed jobs over whole files: list, copy, synchronise, move and digest them.
 
 Files are described by rows of ``name``, ``path`` and ``n_bytes``. A function that changes files
 runs at once and returns a stored report, so that no later action repeats the change.
@@ -94,6 +94,36 @@ def copy_files(files: DataFrame, folder: str) -> DataFrame:
         return materialize(flat_map_rows(spread(sources), partial(_copy, target), schema), "copies")
 
 
+def _has_same_bytes(left: str, right: str) -> bool:
+    with open_file(left) as one, open_file(right) as other:
+        return one.size() == other.size() and all(
+            one.read_at(BUFFER_BYTES, offset) == other.read_at(BUFFER_BYTES, offset)
+            for offset in range(0, one.size(), BUFFER_BYTES)
+        )
+
+
+def _compare(file: dict) -> Iterator[dict]:
+    if file["copy"] is None:
+        yield file | {"action": "created"}
+    else:
+        is_same = _has_same_bytes(file["path"], file["copy"])
+        yield file | {"action": "unchanged" if is_same else "replaced"}
+
+
+def sync_folder(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Send the files of ``source`` that ``target``, on any file system, lacks or holds wrongly.
+
+    Bytes decide, not times. Other files of the target stay. Returns each source file's ``name``
+    and its ``action``: 'created', 'replaced' or 'unchanged'.
+    """
+    copies = list_files(spark, target).selectExpr("name", "path AS copy")
+    pairs = spread(list_files(spark, source).select("name", "path").join(copies, "name", "left"))
+    compared = flat_map_rows(pairs, _compare, "name string, path string, action string")
+    compared = materialize(compared, "compared")
+    copy_files(compared.where("action != 'unchanged'"), target)
+    return compared.drop("path")
+
+
 def _move(folder: str, file: dict) -> Iterator[dict]:
     move_into(file["path"], folder)
     yield {"name": file["name"], "path": child(folder, file["name"])}
@@ -110,9 +140,10 @@ def _md5(path: str | None, offset: int, n_bytes: int) -> str | None:
     if path is None:
         return None
     digest = hashlib.md5(usedforsecurity=False)
-    with open_file(path) as file:
-        for done in range(0, n_bytes, BUFFER_BYTES):
-            digest.update(file.read_at(min(BUFFER_BYTES, n_bytes - done), offset + done))
+    if n_bytes:
+        with open_file(path) as file:
+            for done in range(0, n_bytes, BUFFER_BYTES):
+                digest.update(file.read_at(min(BUFFER_BYTES, n_bytes - done), offset + done))
     return digest.hexdigest()
 
 

@@ -22,10 +22,18 @@ _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Resolve ``path`` as Spark would, so that it names the same place in every task."""
+    """Resolve ``path`` as the session would, so that it names the same place in every task.
+
+    Tasks do not have the session's mount tables, so a 'viewfs:' path gives the place it leads to.
+    """
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem.makeQualified(hadoop_path).toString()
+    filesystem = hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    hadoop_path, missing = filesystem.makeQualified(hadoop_path), ""
+    if hadoop_path.toUri().getScheme() == "viewfs":
+        while not filesystem.exists(hadoop_path):
+            hadoop_path, missing = hadoop_path.getParent(), f"/{hadoop_path.getName()}{missing}"
+        return filesystem.resolvePath(hadoop_path).toString().rstrip("/") + missing
+    return hadoop_path.toString()
 
 
 def locate(uri: str) -> tuple[FileSystem, str]:
@@ -70,17 +78,28 @@ def open_file(uri: str) -> NativeFile:
     return filesystem.open_input_file(path)
 
 
-def move_into(source: str, folder: str) -> None:
+def file_size(uri: str) -> int:
+    """The length of the file at ``uri``; 0 if there is none."""
+    filesystem, path = locate(uri)
+    return filesystem.get_file_info(path).size or 0
+
+
+def move_into(source: str, folder: str, name: str | None = None) -> None:
     """Move a file into ``folder``. A file that is gone is skipped, so a task may be repeated."""
+    name = source.rpartition("/")[2] if name is None else name
     if exists(source):
         make_folder(folder)
         filesystem, path = locate(source)
-        filesystem.move(path, locate(child(folder, source.rpartition("/")[2]))[1])
+        filesystem.move(path, locate(child(folder, name))[1])
+
 
+def superseded_folder(spark: SparkSession, folder: str, superseded: str | None) -> str:
+    """Name a new folder below ``superseded`` to keep outdated files of ``folder`` in.
 
-def superseded_folder(folder: str) -> str:
-    """Name a new subfolder that keeps the outdated files of ``folder``, which are never deleted."""
-    return f"{folder}/_superseded/{uuid.uuid4().hex}"
+    They are never deleted. By default they go to a sibling, so they do not count as its content.
+    """
+    root = superseded or f"{qualified(spark, folder)}-superseded"
+    return qualified(spark, f"{root}/{uuid.uuid4().hex}")
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,12 @@ SCHEMAS = {
     "archive_files": "archive string, modified_at timestamp, content binary",
     # How a server answered the n-th request for an archive.
     "server_replies": "archive string, attempt int, content_type string, raises boolean",
+    # How a server answered the n-th request for the rest of an archive.
+    "range_replies": """
+        archive string, attempt bigint, content_type string, honours_range boolean,
+        break_at bigint""",
+    # One unfinished download.
+    "partial_files": "archive string, modified_at timestamp, content binary",
     # Archive names given by hand.
     "work_list": "pos bigint, archive string",
     # One line of a decompressed archive. Rows may be repeated or missing.

@@ -3,13 +3,15 @@
 Each function runs at once and returns a stored report, so that no later action writes again.
 """
 
-import zlib
+import hashlib
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -22,59 +24,87 @@ from pagemill.sources.filesystem import Outbox, child, outbox
 
 WRITTEN_SCHEMA = """
     name string, path string, origin string, n_records bigint, n_bytes bigint, crc_sum bigint,
-    written_at timestamp"""
+    md5 string, written_at timestamp, error_text string"""
 
 
-def _record_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list, list[bytes]]]:
-    """Yield the name, the distinct origins and the records of each run of equal names."""
+class _MixedOrigins(Exception):
+    """Records of different origins are bound for one file."""
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Yield each run of equal names, with that name."""
     for batch in batches:
         runs, start = pc.run_end_encode(batch["name"]), 0
         for name, stop in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
-            run = batch[start:stop]
-            yield name, run["origin"].unique().to_pylist(), run["record"].to_pylist()
+            yield name, batch[start:stop]
             start = stop
 
 
+def _joined(records: pa.Array) -> pa.Buffer:
+    """The bytes of all records, which Arrow already holds in a row."""
+    records = records.cast(pa.large_binary())
+    _, offsets, data = records.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[records.offset, records.offset + len(records)]]
+    return data[start:stop] if stop > start else pa.py_buffer(b"")
+
+
+def _write_file(target: Outbox, name: str, runs: Iterator[pa.RecordBatch], origin: str) -> dict:
+    report, digest = Counter(), hashlib.md5(usedforsecurity=False)
+    with target.create(name) as stream:
+        for run in runs:
+            if origins := set(run["origin"].unique().to_pylist()) - {origin}:
+                raise _MixedOrigins(f"{sorted([origin, *origins])} would all be written to {name!r}")
+            digest.update(data := _joined(run["record"]))
+            crc_sum = pc.sum(run["crc"], min_count=0).as_py()
+            report.update(n_records=len(run), n_bytes=stream.write(data), crc_sum=crc_sum)
+    return {**report, "path": child(target.folder, name), "md5": digest.hexdigest()}
+
+
 def _write_sorted(
-    target: Outbox, terminator: bytes, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    target: Outbox, report_errors: bool, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     written = []
-    for name, runs in groupby(_record_runs(batches), key=itemgetter(0)):
-        report = {"name": name, "n_records": 0, "n_bytes": 0, "crc_sum": 0}
-        origins = set()
-        with target.create(name) as stream:
-            for _, run_origins, records in runs:
-                origins.update(run_origins)
-                if len(origins) > 1:
-                    raise ValueError(f"{sorted(origins)} would all be written to {name!r}")
-                report["n_bytes"] += stream.write(terminator.join([*records, b""]))
-                report["n_records"] += len(records)
-                report["crc_sum"] += sum(map(zlib.crc32, records))
-        report.update(
-            path=child(target.folder, name), origin=origins.pop(), written_at=datetime.now(UTC)
-        )
-        written.append(report)
+    for name, named_runs in groupby(_runs(batches), key=itemgetter(0)):
+        runs = map(itemgetter(1), named_runs)
+        first = next(runs)
+        origin = first["origin"][0].as_py()
+        try:
+            report = _write_file(target, name, chain([first], runs), origin)
+        except (OSError, ValueError) as error:
+            if not report_errors:
+                raise
+            report = {"error_text": f"{type(error).__name__}: {error}"}
+        written.append(report | {"name": name, "origin": origin, "written_at": datetime.now(UTC)})
     yield pa.RecordBatch.from_pylist(written, schema)
 
 
-def _write(records: DataFrame, folder: str, terminator: bytes) -> DataFrame:
-    schema = StructType.fromDDL(WRITTEN_SCHEMA)
-    origin = "origin" if "origin" in records.columns else "name AS origin"
-    records = records.selectExpr("name", origin, "CAST(record AS binary) AS record")
+def _write(
+    records: DataFrame, folder: str, terminator: bytes, report_errors: bool = False
+) -> DataFrame:
+    schema, record = StructType.fromDDL(WRITTEN_SCHEMA), F.col("record").cast("binary")
+    records = records.select(
+        "name",
+        F.col("origin" if "origin" in records.columns else "name").alias("origin"),
+        F.concat(record, F.lit(terminator)).alias("record"),
+        F.crc32(record).alias("crc"),
+    )
     with outbox(records.sparkSession, folder) as target:
-        write = partial(_write_sorted, target, terminator, to_arrow_schema(schema))
+        write = partial(_write_sorted, target, report_errors, to_arrow_schema(schema))
         return materialize(records.mapInArrow(write, schema), "written")
 
 
-def write_lines(records: DataFrame, folder: str, order: Sequence[str]) -> DataFrame:
+def write_lines(
+    records: DataFrame, folder: str, order: Sequence[str], report_errors: bool = False
+) -> DataFrame:
     """Write each ``record`` and a line feed to the file ``name``, in ``order``.
 
     Files appear whole or not at all, and replace files of the same name. Spark sorts the records
     and tasks stream them out, so no file is held in memory. An optional column ``origin`` says
     what a file is made from; two origins for one name are an error. Returns one row per file.
+    With ``report_errors``, a file that cannot be written gets an ``error_text`` and stops nothing.
     """
     by_file = records.repartition("name").sortWithinPartitions(F.xxhash64("name"), "name", *order)
-    return _write(by_file, folder, b"\n")
+    return _write(by_file, folder, b"\n", report_errors)
 
 
 def write_blobs(blobs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import bz2
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 
 START, END = "  <page>", "  </page>"
 GOOD_TYPE = "application/octet-stream"
@@ -272,10 +273,33 @@ def _store_files():
     ]
 
 
+def _range_replies():
+    choose = random.Random(12)
+    answers = [[GOOD_TYPE] * 5 + [None], [True, True, False], [None, -1, 0, 20, 60, 2**40]]
+    attempts = [(row[0], attempt) for row in _archive_files() for attempt in range(1, 5)]
+    return [(*attempt, *map(choose.choice, answers)) for attempt in attempts if choose.random() < 0.9]
+
+
+def _partial_files():
+    variants = cycle(
+        [
+            lambda time, content: (time, content[:40]),
+            lambda time, content: (None, content[:40]),
+            lambda time, content: (at(1), b"older"),
+            lambda time, content: (time, content),
+            lambda time, content: (time, content + b"more"),
+            lambda time, content: (time, b"\0" * 9),
+        ]
+    )
+    return [(name, *next(variants)(time, content)) for name, time, content in _archive_files()[1:]]
+
+
 TABLES = {
     "index_pages": _index_pages(),
     "archive_files": _archive_files(),
     "server_replies": _server_replies(),
+    "range_replies": _range_replies(),
+    "partial_files": [*_partial_files(), ("not on the server", None, b"x")],
     "work_list": list(
         zip(
             [30, -1, 2, 3, 10**15, 5, 6, 7, 8, 9, 11],

@@ -8,12 +8,14 @@ from pyspark.errors import PythonException
 
 from pagemill.operators.framing import flatten_lines
 from pagemill.operators.publishing import Layout, publish, republish
+from pagemill.plans.vacuum import vacuum
+from pagemill.session import with_settings
 from pagemill.sources.downloads import Response, Transport, download_archives
-from pagemill.sources.files import copy_files, list_files, walk, with_md5
-from pagemill.sources.filesystem import outbox
+from pagemill.sources.files import copy_files, list_files, sync_folder, walk, with_md5
+from pagemill.sources.filesystem import Outbox, exists, make_folder, move_into, open_file, outbox
 from pagemill.sources.text_files import line_checksums, read_lines
 from pagemill.sources.writers import write_blobs
-from tests.odd_tables import GOOD_TYPE
+from tests.odd_tables import GOOD_TYPE, page
 from tests.plain.dumps import crc_sum, numbered
 from tests.support import assert_rows, folder_contents, frame, md5
 
@@ -126,16 +128,66 @@ def test_two_archives_are_never_mixed_in_one_file(spark, tmp_path):
 
 
 def test_republishing_sets_surplus_files_aside_and_leaves_others(spark, tmp_path):
+    store = tmp_path / "store"
+    store.mkdir()
     surplus = ["a-part-00000", "a-part-0000000001", "now empty"]
     others = ["a-part-0001", "ab", "other-part-00000"]
     for name in ["a", *surplus, *others]:
-        (tmp_path / name).write_bytes(b"old\n")
+        (store / name).write_bytes(b"old\n")
     rows = [("a.bz2", 0, "  <page>"), ("a.bz2", 1, "  </page>"), ("now empty.bz2", 0, "header")]
     lines = frame(spark, rows, "dump_lines")
 
     for _ in range(2):
-        republish(flatten_lines(lines), lines.select("archive").distinct(), str(tmp_path))
+        republish(flatten_lines(lines), lines.select("archive").distinct(), str(store))
         expected = dict.fromkeys(others, b"old\n") | {"a": b"<page> </page>\n"}
-        assert folder_contents(tmp_path) == expected
-    (set_aside,) = (tmp_path / "_superseded").iterdir()
+        assert folder_contents(store) == expected
+    assert_rows(walk(spark, str(store)).select("name"), [(name,) for name in expected])
+    (set_aside,) = (tmp_path / "store-superseded").iterdir()
     assert folder_contents(set_aside) == dict.fromkeys(surplus, b"old\n")
+
+
+def test_syncing_follows_the_sessions_mounts_and_sends_only_differences(spark, tmp_path):
+    source, remote = tmp_path / "source", tmp_path / "remote"
+    for folder in (source, remote):
+        folder.mkdir()
+    for name in ("same", "cut", "spoilt", "lost"):
+        (source / name).write_bytes(b"line\n")
+    mounted = with_settings(spark, {"fs.viewfs.mounttable.wiki.link./mirror": remote.as_uri()})
+
+    def sync():
+        return dict(sync_folder(mounted, str(source), "viewfs://wiki/mirror/new/store").collect())
+
+    assert set(sync().values()) == {"created"}
+    store = remote / "new/store"
+    (store / "cut").write_bytes(b"li")
+    (store / "spoilt").write_bytes(b"#ine\n")
+    (store / "lost").rename(store / "other")
+    untouched = (store / "same").stat().st_ino
+    assert sync() == {"same": "unchanged", "cut": "replaced", "spoilt": "replaced", "lost": "created"}
+    assert folder_contents(store) == folder_contents(source) | {"other": b"line\n"}
+    assert (store / "same").stat().st_ino == untouched
+
+
+def test_files_are_written_and_moved_on_a_file_system_that_is_not_local(monkeypatch):
+    monkeypatch.setattr("pagemill.sources.filesystem._connections", {})
+    make_folder("mock:///store/drafts")
+    with Outbox("mock:///store", "mock:///store/drafts").create("50% é") as stream:
+        stream.write(b"bytes")
+    move_into("mock:///store/50% é", "mock:///old")
+    assert not exists("mock:///store/50% é")
+    assert open_file("mock:///old/50% é").read() == b"bytes"
+
+
+def test_vacuuming_keeps_every_newest_revision_and_then_changes_nothing(spark, tmp_path):
+    store, old, new, other = tmp_path / "store", page(1, "A"), page(1, "A", revision=2), page(2, "B")
+    store.mkdir()
+    files = {"dead": f"{old}\n\n", "mixed": f"{old}\n{new}\ncut\n", "live": f"{other}\n", "none": ""}
+    for name, content in files.items():
+        (store / name).write_text(content)
+
+    report = vacuum(spark, str(store), superseded=f"{tmp_path}/old")
+    retired = [("dead", "retired", len(old) + 2), ("none", "retired", 0)]
+    assert_rows(report, [*retired, ("mixed", "rewritten", len(old) + 5), ("live", "kept", 0)])
+    assert folder_contents(store) == {"mixed": f"{new}\n".encode(), "live": f"{other}\n".encode()}
+    assert sorted(path.name for path in tmp_path.glob("old/*/*")) == ["dead", "none"]
+    assert_rows(vacuum(spark, str(store)), [("mixed", "kept", 0), ("live", "kept", 0)])

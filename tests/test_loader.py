@@ -5,15 +5,24 @@ import io
 import os
 from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
+from urllib.response import addinfourl
 
 import pytest
 
 from pagemill import cli
 from pagemill.operators.publishing import Layout
 from pagemill.plans.ingest import Ledger, Loader, refresh_indexes
-from pagemill.sources.downloads import Response, RetryPolicy, Transport, download_archives
+from pagemill.sources.downloads import (
+    Response,
+    RetryPolicy,
+    Transport,
+    download_archives,
+    open_url,
+    resume_archives,
+)
 from pagemill.streaming.transfers import HourlyFigures
-from tests.odd_tables import GOOD_TYPE, TABLES, archive, dump, link
+from tests.odd_tables import GOOD_TYPE, TABLES, archive, at, dump, link
 from tests.plain import dumps, streams
 from tests.support import assert_rows, folder_contents, frame, records, write_table
 
@@ -106,6 +115,57 @@ def test_a_stopped_load_is_finished_by_the_next(spark, tmp_path, loader):
     assert_rows(loader.verify().drop("crc_sum"), expected)
 
 
+def test_no_archive_stops_the_others_and_each_runs_in_its_slot(spark, tmp_path, mirror, loader):
+    clashing, blocked, too_long = ["a", "a.bz2"], "folder.bz2", "x" * 300
+    for name in [*clashing, blocked]:
+        (tmp_path / "mirror" / name).write_bytes(CONTENTS[SMALL])
+    (tmp_path / "store/folder").mkdir(parents=True)
+    work = frame(spark, enumerate([*clashing, blocked, too_long, SMALL]), "work_list")
+
+    report = {row.archive: row for row in records(loader.load_list(work, mirror))}
+    reasons = {"a": "also published", "a.bz2": "also published", blocked: "irectory", too_long: "long"}
+    for name, reason in reasons.items():
+        assert report[name].status == "failed" and reason in report[name].reason
+    assert [report[name].slot for name in [*reasons, SMALL]] == [0, 1, 2, 3, 3]
+    assert folder_contents(loader.store) == {SMALL[:-4]: published(1)}
+    assert_rows(loader.ledger.read().select("archive"), [(SMALL,)])
+
+
+def test_repair_reloads_only_what_is_harmed_in_its_own_layout(spark, tmp_path, mirror, loader):
+    replace(loader, staging=f"{tmp_path}/mirror").load_staged()
+    (tmp_path / "store" / f"{LARGE[:-4]}-part-00001").unlink()
+    (tmp_path / "store" / SMALL[:-4]).write_bytes(b"#" + published(1)[1:])
+    before, later = identities(loader.store), at(10**10)
+    offers = [(SMALL, f"{mirror}gone", None), (LARGE, mirror + LARGE, later)]
+    offers += [(EMPTY, mirror + EMPTY, later), (STORED, mirror + STORED, at(0))]
+    offers = frame(spark, offers, "archive string, url string, modified_at timestamp")
+
+    report = replace(loader, layout=Layout(always_numbered=True)).repair(offers)
+    harmed = [(SMALL, "altered", False), (LARGE, "absent", True), (EMPTY, "stale", True)]
+    assert_rows(report.drop("reason"), [*harmed, (STORED, "intact", False)])
+    after = identities(loader.store)
+    assert {name for name in after if after[name] == before[name]} == {SMALL[:-4], STORED[:-4]}
+    left = loader.examine(offers).where("finding != 'intact'").select("archive", "finding")
+    assert_rows(left, [(SMALL, "altered")])
+
+
+def test_a_broken_download_is_continued_by_a_later_run(spark, tmp_path):
+    def three_bytes_at_a_time(request, timeout):
+        offset = int(request.headers.get("Range", "bytes=0-")[6:-1])
+        headers = {"Content-Type": GOOD_TYPE, "Content-Length": str(10 - offset)}
+        headers["Content-Range"] = f"bytes {offset}-9/10"
+        body = io.BytesIO(b"0123456789"[offset : offset + 3])
+        return addinfourl(body, headers, request.full_url, 206 if offset else 200)
+
+    schema = "archive string, url string, modified_at timestamp, size_bytes bigint"
+    requests = frame(spark, [("a", "http://example.org/a", at(0), 10)], schema)
+    server = Transport(partial(open_url, urlopen=three_bytes_at_a_time))
+    for outcome, staged in [((3, False, 9), {}), ((1, True, 1), {"a": b"0123456789"})]:
+        report = resume_archives(requests, f"{tmp_path}/staging", RetryPolicy(3, 0), server)
+        assert_rows(report.select("attempts", "ok", "received_bytes"), [outcome])
+        assert folder_contents(tmp_path / "staging") == staged
+
+
 def test_downloads_are_retried_and_never_left_partial(spark, tmp_path):
     class BreakingBody(io.BytesIO):
         def read(self, size=-1):
@@ -115,6 +175,7 @@ def test_downloads_are_retried_and_never_left_partial(spark, tmp_path):
 
     @contextmanager
     def answer(request, attempt):
+        assert not (tmp_path / request["archive"]).exists()
         yield {
             "good": Response(GOOD_TYPE, io.BytesIO(b"bytes"), 5),
             "html": Response("text/html", io.BytesIO(b"Busy")),
@@ -186,6 +247,16 @@ def test_a_load_can_be_verified_and_analysed(spark, tmp_path, mirror):
 
     (tmp_path / "store" / SMALL[:-4]).write_bytes(b"altered\n")
     assert cli.main(["verify", *folders]) == 1
+    assert cli.main(["repair", *folders, "--index", mirror]) == 0
+    assert cli.main(["sync", *folders[:2], "--to", f"{tmp_path}/copy"]) == 0
+    assert cli.main(["vacuum", "--store", f"{tmp_path}/copy"]) == 0
+    assert folder_contents(tmp_path / "copy") == EXPECTED_STORE | {STORED[:-4]: published(6)}
+
+
+def test_command_line_stages_what_is_missing(spark, tmp_path, mirror):
+    folders = ["--store", f"{tmp_path}/store", "--work-dir", f"{tmp_path}/work"]
+    assert cli.main(["download", *folders, "--retry-wait", "0", "--index", mirror]) == 1
+    assert folder_contents(tmp_path / "work/staging") == CONTENTS
 
 
 def test_command_line_catches_up_with_a_stream(spark, tmp_path, odd_dir):
