@@ -8,6 +8,7 @@ seed and the place in the text, so neither batching nor a repeated task changes
 """
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -146,10 +147,13 @@ class PieceVocabulary:
             sources[places] = np.where(depths[ends] < length, -1, node_at[ends - length])
 
         weights, totals = (smoothing * self.log_probabilities)[pieces], np.zeros(len(data) + 1)
-        for start, stop in zip(depth_starts.tolist(), depth_starts[1:].tolist()):
-            step = slice(bounds[start], bounds[stop])
+        # No edge leads into the middle of a character that is a piece.
+        reachable = np.flatnonzero(n_edges)
+        for first, stop in pairwise(np.unique(np.searchsorted(reachable, depth_starts)).tolist()):
+            nodes = reachable[first:stop]
+            step = slice(bounds[nodes[0]], bounds[nodes[-1] + 1])
             weights[step] += totals[sources[step]]
-            totals[start:stop] = np.logaddexp.reduceat(weights[step], bounds[start:stop] - step.start)
+            totals[nodes] = np.logaddexp.reduceat(weights[step], bounds[nodes] - step.start)
         shares = np.exp(weights - totals[:-1].repeat(n_edges))
         return _Lattice(firsts, free - 1, pieces, lengths, shares)
 
@@ -201,7 +205,7 @@ class PieceVocabulary:
             piece_ending_at[in_text] = lattice.pieces[edges]
             steps = lattice.lengths[edges]
             going = np.flatnonzero(left > steps)
-            in_text, in_word, left = ((values - steps)[going] for values in (in_text, in_word, left))
+            in_text, in_word, left = ((place - steps)[going] for place in (in_text, in_word, left))
             streams = streams[going]
 
     def decode(self, encoded: pa.ListArray) -> list[str | None]:
@@ -252,4 +256,5 @@ class PieceCodec:
         bytes that are not UTF-8 for U+FFFD.
         """
         decode = partial(_decode, self._vocabulary)
-        return with_computed(encoded, [F.col("ids")], decode, "text string", [], LATTICE_BATCH_BYTES)
+        inputs, schema = [F.col("ids")], "text string"
+        return with_computed(encoded, inputs, decode, schema, max_bytes=LATTICE_BATCH_BYTES)

@@ -4,7 +4,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -36,6 +36,7 @@ def segmentations(text):
 
 @settings(deadline=None)
 @given(st.lists(st.none() | st.text() | st.text(" ▁a\n<s>é🧵"), max_size=5), st.integers(0, 99))
+@example(["\x80", "é"], 0)
 def test_any_text_is_decoded_exactly(texts, seed):
     vocabulary, library = models()
     encoded = vocabulary.sample(pa.array(texts, pa.string()), np.arange(len(texts)) + seed, 0.1)
