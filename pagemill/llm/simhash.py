@@ -72,6 +72,14 @@ def narrower_masks(mask: int, max_distance: int) -> set[int]:
     return {mask | sum(shared) for shared in combinations(blocks, SHARED_BLOCKS)}
 
 
+def _cut_again(crowded: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
+    """Give fingerprints narrower masks. Different buckets may be cut to the same one."""
+    # The distance alone bounds the number of masks: for 2 there are ten times more with each cut.
+    cuts = [(mask, cut) for mask in masks for cut in narrower_masks(mask, max_distance)]
+    cuts = crowded.sparkSession.createDataFrame(pa.table([*zip(*cuts)], ["mask", "cut"]))
+    return crowded.join(F.broadcast(cuts), "mask").selectExpr("fingerprint", "cut mask").distinct()
+
+
 @frees_scratch
 def close_pairs(
     fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, max_bucket: int = MAX_BUCKET
@@ -82,17 +90,10 @@ def close_pairs(
     n bits open holds 2**n values at most. No pair is lost, and none is compared in a large bucket.
     """
     max_bucket, bucket = max(max_bucket, 2**max_distance), ["mask", "shared"]
-    crowded, masks, found = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
-    while masks:
-        # The number of masks depends on the distance alone: ten times more with each cut for 2.
-        cuts = [(mask, cut) for mask in masks for cut in narrower_masks(mask, max_distance)]
-        cuts = fingerprints.sparkSession.createDataFrame(pa.table([*zip(*cuts)], ["mask", "cut"]))
-        members = crowded.join(F.broadcast(cuts), "mask").selectExpr(
-            "fingerprint", "cut AS mask", "fingerprint & cut AS shared"
-        )
-        if found:
-            # Different buckets may be cut to the same one.
-            members = members.distinct()
+    first_cuts = F.lit(sorted(narrower_masks(0, max_distance))).cast("array<bigint>")
+    members, found = fingerprints.select("fingerprint", F.explode(first_cuts).alias("mask")), []
+    while True:
+        members = members.selectExpr("fingerprint", "mask", "fingerprint & mask AS shared")
         sizes = materialize(members.groupBy(*bucket).count().where("count > 1"), "buckets")
         members = materialize(lookup(members, sizes, bucket), "members")
         small = members.where(F.col("count") <= max_bucket)
@@ -100,8 +101,9 @@ def close_pairs(
         pairs = left.join(right, bucket).where("src < dst")
         found.append(pairs.where(f"bit_count(src ^ dst) <= {max_distance}").select("src", "dst"))
         crowded = members.where(F.col("count") > max_bucket)
-        masks = crowded.agg(F.collect_set("mask")).first()[0]
-    return reduce(DataFrame.union, found).distinct()
+        if not (masks := crowded.agg(F.collect_set("mask")).first()[0]):
+            return reduce(DataFrame.union, found).distinct()
+        members = _cut_again(crowded, masks, max_distance)
 
 
 def _components(marked: DataFrame, max_distance: int) -> DataFrame:
