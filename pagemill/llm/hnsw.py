@@ -114,7 +114,8 @@ class Graph:
             kept = np.argsort(-pooled, axis=1)[:, :width]
             scores[active] = np.take_along_axis(pooled, kept, 1)
             nodes[active] = np.take_along_axis(np.hstack([nodes[active], new]), kept, 1)
-            is_open[active] = np.take_along_axis(np.hstack([is_open[active], new != _NONE]), kept, 1)
+            unfollowed = np.hstack([is_open[active], new != _NONE])
+            is_open[active] = np.take_along_axis(unfollowed, kept, 1)
         return nodes, scores
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
@@ -160,16 +161,15 @@ class Graph:
         """Link consecutive nodes of one level to those before them, and to each other."""
         points, entries = self.points[batch], np.zeros(len(batch), np.int32)
         is_earlier = np.tri(len(batch), k=-1, dtype=bool)
-        peers, peer_scores = _best_first(
-            np.where(is_earlier, batch, _NONE), np.where(is_earlier, points @ points.T, -np.inf), beam
-        )
+        products = np.where(is_earlier, points @ points.T, -np.inf)
+        peers, peer_scores = _best_first(np.where(is_earlier, batch, _NONE), products, beam)
         for layer, links in reversed(list(enumerate(self.layers))):
             is_member = layer <= self.levels[batch[0]]
             nodes, scores = self._search_layer(links, points, entries, beam if is_member else 1)
             entries = nodes[:, 0]
             if is_member:
-                near = _best_first(np.hstack([nodes, peers]), np.hstack([scores, peer_scores]), beam)
-                chosen = self._diverse(*near, self.links)
+                pooled = np.hstack([nodes, peers]), np.hstack([scores, peer_scores])
+                chosen = self._diverse(*_best_first(*pooled, beam), self.links)
                 links[batch, : chosen.shape[1]] = chosen
                 self._link_back(links, batch)
 

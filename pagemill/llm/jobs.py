@@ -43,11 +43,12 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put documents into 24 shards of nearly equal bytes, keeping equal texts together.
 
-    A document's size is that of its text in UTF-8, plus 8 bytes for its id.
+    A document's size is that of its text in UTF-8, plus 8 bytes for its id. Null counts as empty.
     """
-    described = _texts(spark, data_dir).selectExpr(
+    texts = _texts(spark, data_dir).fillna({"text": ""})
+    described = texts.selectExpr(
         "doc_id",
-        "coalesce(octet_length(text), 0) + 8L AS size",
+        "octet_length(text) + 8L AS size",
         "crc32(text) AS text_crc32",
         "unhex(md5(text)) AS `group`",
     )
@@ -56,7 +57,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+@frees_scratch
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every piece of every document in a sequence of at most 1,024 tokens."""
     vocabulary = vocabulary_file(BYTE_PAIR_VOCABULARY, tokenizer_dir)
     pieces = token_pieces(_texts(spark, data_dir), vocabulary)
@@ -121,7 +125,9 @@ def highest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_search.exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
-def sampled_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Draw a segmentation of every document, and tell whether decoding it gives the text back."""
     codec = PieceCodec(spark, vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
     encoded = codec.encode(_texts(spark, data_dir).withColumn("text_sha256", F.sha2("text", 256)))

@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.running import by_hash, running, sum_before
 from pagemill.operators.skew import ROWS_PER_SALT, lookup
-from pagemill.scratch import (
-    LoopState,
-    frees_scratch,
-    materialize,
-    materialize_and_measure,
-)
+from pagemill.scratch import LoopState, frees_scratch, materialize, materialize_and_measure
 
 N_SHARDS = 24
 # Where too few documents are unlinked to level the shards, they may differ from the mean by this.
@@ -78,7 +73,8 @@ def _stretch(position: Column, ends: Sequence[float], first: int = 0) -> Column:
     if len(ends) == 1:
         return F.lit(first)
     half = len(ends) // 2
-    lower, upper = _stretch(position, ends[:half], first), _stretch(position, ends[half:], first + half)
+    lower = _stretch(position, ends[:half], first)
+    upper = _stretch(position, ends[half:], first + half)
     return F.when(position < ends[half - 1], lower).otherwise(upper)
 
 
@@ -88,7 +84,8 @@ def _level(nodes: DataFrame, n_nodes: int, total: int, loads: Sequence[int]) ->
     ends = list(accumulate(max(level - load, 0) for load in loads))
     drawn = nodes.withColumn("draw", F.xxhash64("id"))
     lined_up = running(drawn, [], ["draw"], by_hash("draw", n_nodes), before=sum_before("size"))
-    return lined_up.select(*nodes.columns, _stretch(F.expr("before + size / 2"), ends).alias("shard"))
+    shard = _stretch(F.expr("before + size / 2"), ends)
+    return lined_up.select(*nodes.columns, shard.alias("shard"))
 
 
 def _requests(placed: DataFrame, listeners: DataFrame, iteration: int) -> DataFrame:
@@ -98,7 +95,8 @@ def _requests(placed: DataFrame, listeners: DataFrame, iteration: int) -> DataFr
     Every other iteration ranks by degree, which draws a star to its hub at once, and the others
     draw lots, so that hubs can move too.
     """
-    rank = f"struct({0 if iteration % 2 else 'degree'} AS degree, xxhash64(id, {iteration}) AS draw)"
+    weight = 0 if iteration % 2 else "degree"
+    rank = f"struct({weight} AS weight, xxhash64(id, {iteration}) AS draw)"
     ranked = placed.selectExpr("*", f"{rank} AS rank")
     salts = f"explode(sequence(0L, degree div {ROWS_PER_SALT})) AS salt"
     news = ranked.selectExpr("id AS speaker", salts, "shard", "rank")
@@ -175,9 +173,9 @@ def assign_shards(
     """Give each of ``nodes`` (unique ``id``, ``size``) a ``shard``, cutting few ``links``.
 
     Links (``src``, ``dst``) have no direction, and a repeated one counts each time. Those to the
-    node itself or to an unknown one have no effect. If unlinked nodes make up ``slack`` of the total
-    size or more, every shard is within the largest node's size of the mean. Otherwise it may be
-    off by ``slack`` of the mean as well.
+    node itself or to an unknown one have no effect. If unlinked nodes make up ``slack`` of the
+    total size or more, every shard is within the largest node's size of the mean. Otherwise it may
+    be off by ``slack`` of the mean as well.
     """
     links = materialize(links.select("src", "dst").where("src != dst"), "links")
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (id, speaker)")
@@ -224,11 +222,13 @@ def shard_documents(documents: DataFrame, n_shards: int = N_SHARDS) -> DataFrame
     that is repeated or has no id. Other columns are kept; pass only narrow ones, not the text.
     """
     rows = documents.drop("shard", "slot").selectExpr(
-        "xxhash64(doc_id, `group`) AS draw", "monotonically_increasing_id() AS twin", "struct(*) AS row"
+        "xxhash64(doc_id, `group`) AS draw",
+        "monotonically_increasing_id() AS twin",
+        "struct(*) AS row",
     )
     rows, found = materialize_and_measure(rows, "documents", n_rows=F.count("*"))
     buckets = by_hash("draw", found["n_rows"])
-    rows = materialize(running(rows, [], ["draw", "twin"], buckets, id=sum_before("1")), "documents")
+    rows = materialize(running(rows, [], ["draw", "twin"], buckets, id=sum_before("1")), "numbered")
     links = links_within_groups(rows.select("id", "row.group"))
     shards = assign_shards(rows.select("id", "row.size"), links, n_shards)
     placed = materialize(rows.join(shards, "id"), "placed")

@@ -13,15 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pagemill.llm.batches import (
-    SPACE,
-    bounded,
-    flat_bytes,
-    offsets_of,
-    owners,
-    ranges,
-    strings,
-)
+from pagemill.llm.batches import SPACE, bounded, flat_bytes, offsets_of, owners, ranges, strings
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2

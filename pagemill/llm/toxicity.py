@@ -30,7 +30,7 @@ from pagemill.llm.batches import (
     word_bounds,
 )
 from pagemill.llm.lexicon import ABUSIVE_TERMS, TermAutomaton, fold
-from pagemill.scratch import frees_scratch, materialize, materialize_and_measure
+from pagemill.scratch import frees_scratch, materialize_and_measure
 
 THRESHOLD = 0.5
 # The model is fitted on at most so many labelled documents, chosen by a hash of their ids.
@@ -81,10 +81,9 @@ class _Tokens:
         data, self._offsets = flat_bytes(pc.ascii_lower(texts))
         in_word = _WORD_BYTES[data]
         # Latin-1 and general punctuation end a word; an exclamation mark inside one does not.
-        for sign in np.flatnonzero(data == 0xC2) + np.arange(2)[:, None]:
-            in_word[sign] = False
-        for sign in np.flatnonzero((data[:-1] == 0xE2) & (data[1:] == 0x80)) + np.arange(3)[:, None]:
-            in_word[sign] = False
+        latin, general = data == 0xC2, (data[:-1] == 0xE2) & (data[1:] == 0x80)
+        for starts_sign, n_bytes in ((latin, 2), (general, 3)):
+            in_word[np.flatnonzero(starts_sign)[:, None] + np.arange(n_bytes)] = False
         in_word[1:-1] |= (data[1:-1] == ord("!")) & in_word[:-2] & in_word[2:]
         self._data = data
         self._starts, self._ends = word_bounds(in_word, self._offsets)
@@ -159,7 +158,8 @@ class ToxicityModel:
         for (row, kind), weights in matches.items():
             *others, strongest = sorted(map(max, weights.values()))
             per_hundred = 100 * sum(map(sum, weights.values())) / max(tokens.counts[row], 100)
-            features[row, 3 * kind : 3 * kind + 3] = strongest, *np.log1p([sum(others), per_hundred])
+            rest = np.log1p([sum(others), per_hundred])
+            features[row, 3 * kind : 3 * kind + 3] = strongest, *rest
             terms[row].update(weights)
         return features, list(map(sorted, terms))
 

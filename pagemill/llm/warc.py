@@ -38,10 +38,12 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 FILES = "path string, n_captures bigint, n_bytes bigint"
 
-_FRAMES = "path string, record_no bigint, head string, http_head string, payload binary, error string"
+_FRAMES = """
+    path string, record_no bigint, head string, http_head string, payload binary, error string"""
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)[ \t]*\r?\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\ncontent-type:[ \t]*application/http", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_ROLES = ("request", "response", "metadata")
 _LINE_ENDS = (b"\r\n", b"\n")
 _IS_CAPTURE = "record_type IN ('response', 'revisit', 'resource')"
 
@@ -55,7 +57,7 @@ def _record_id(capture: str, role: str) -> Column:
 
 def _lines(fields: dict[str, Column | str]) -> Column:
     """A line ``name: value`` for each field that is not null."""
-    lines = (F.concat(F.lit(f"{name}: "), F.lit(value), F.lit("\r\n")) for name, value in fields.items())
+    lines = (F.concat(*map(F.lit, (f"{name}: ", value, "\r\n"))) for name, value in fields.items())
     return F.concat_ws("", *lines)
 
 
@@ -86,7 +88,7 @@ def _transactions(captures: DataFrame) -> DataFrame:
             "answer": F.concat(http_head.cast("binary"), stored),
             "notes": _lines({"page-id": F.col("page_id")}),
         }
-        | {f"{role}_id": _record_id("capture", role) for role in ("request", "response", "metadata")}
+        | {f"{role}_id": _record_id("capture", role) for role in _ROLES}
     )
     tie = {"WARC-Concurrent-To": F.col("response_id")}
     answer = {
@@ -146,11 +148,13 @@ def write_pages(
         F.expr(r"regexp_replace(coalesce(url, 'about:blank'), '[\\x00-\\x20]', '%20') AS url"),
         F.expr("binary(coalesce(html, '')) AS payload"),
         F.regexp_replace(in_utc.cast("string"), " (.*)", "T$1Z").alias("date"),
-    ).selectExpr("*", "sha2(payload, 256) AS digest", "concat_ws(' ', page_id, url, digest) capture")
+    ).withColumn("digest", F.sha2("payload", 256))
+    captures = captures.withColumn("capture", F.concat_ws(" ", "page_id", "url", "digest"))
+    first = F.expr("min(struct(page_id IS NULL, page_id, capture)) AS first")
     shared = (
         captures.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("digest")
-        .agg(F.expr("min(struct(page_id IS NULL, page_id, capture)) AS first"), F.expr("count(*) n"))
+        .agg(first, F.expr("count(*) AS n"))
         .where("n > 1")
         .selectExpr("digest", "first.capture AS original")
     )

@@ -17,7 +17,8 @@ def words(text):
 def prose(seed, n_words):
     generator = random.Random(seed)
     syllables = "ba be ko mi ru za né tö ve xi".split()
-    spelled = ("".join(generator.choices(syllables, k=generator.randint(1, 5))) for _ in range(n_words))
+    lengths = (generator.randint(1, 5) for _ in range(n_words))
+    spelled = ("".join(generator.choices(syllables, k=length)) for length in lengths)
     return " ".join(spelled)
 
 

@@ -42,7 +42,7 @@ CASES = [
         ["CC-BY-NC-SA-4.0", "LicenseRef-All-Rights-Reserved"],
         "non_commercial",
     ),
-    ("Licensed under MIT. Licensed under GPLv3. Licensed under MIT.", ["GPL-3.0", "MIT"], "copyleft"),
+    ("Licensed under MIT. Licensed under GPLv3. " * 2, ["GPL-3.0", "MIT"], "copyleft"),
 ]
 STATEMENTS = {
     "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
@@ -60,12 +60,14 @@ def test_notices_are_recognised_only_whole_and_in_order(spark):
 
 
 def test_matches_tell_their_sentences(spark):
-    (match,) = scan_licences(corpus.documents(spark, [(1, GRANT + "Hm. " + CHOICE)])).first().matches
+    rows = corpus.documents(spark, [(1, GRANT + "Hm. " + CHOICE)])
+    (match,) = scan_licences(rows).first().matches
     assert tuple(match) == ("GPL-2.0", "copyleft", 1, 3)
 
 
 def test_odd_rows_declare_nothing(spark):
-    found = scan_licences(corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_DOCUMENTS)))
+    rows = corpus.with_clashing_columns(corpus.documents(spark, corpus.ODD_DOCUMENTS))
+    found = scan_licences(rows)
     assert corpus.keeps_clashing_columns(found)
     expected = [(*row, [], None, []) for row in corpus.ODD_DOCUMENTS]
     assert_rows(found.drop(*corpus.CLASHING), expected)

@@ -54,7 +54,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, empty_dir):
         105: corpus.prose(51, 20),
     }
     rows = corpus.documents(spark, [*corpus.ODD_DOCUMENTS, *planted.items()])
-    extra = "length(text) AS n_chars", "'mine' AS n_words", "'mine' AS score", "'mine' AS fingerprint"
+    extra = "length(text) n_chars", "'mine' n_words", "'mine' score", "'mine' fingerprint"
     docs = given = corpus.with_clashing_columns(rows.selectExpr("*", *extra))
     *filters, (_, pack) = corpus_pipeline.STAGES
     for (_, stage), gone in zip(filters, [100, 104, 105], strict=True):

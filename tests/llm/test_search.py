@@ -38,7 +38,7 @@ def plain_top(rows, every, k):
     rows, found = [(vec_id, np.array(vector)) for vec_id, vector in rows], []
     for query_id, query in rows:
         if query_id % every == 0:
-            others = [(n, vector) for n, vector in rows if n != query_id and len(vector) == len(query)]
+            others = [row for row in rows if row[0] != query_id and len(row[1]) == len(query)]
             best = sorted((-(query @ vector).item(), n) for n, vector in others)[:k]
             found += [(query_id, rank, n, -cost) for rank, (cost, n) in enumerate(best, 1)]
     return found

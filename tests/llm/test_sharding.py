@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from pagemill.llm import jobs, sharding
 from tests.llm import corpus
-from tests.support import assert_rows, frame, grouped, pick, records, table_rows
+from tests.support import assert_rows, frame, grouped, records, table_rows
 
 ROWS = "doc_id bigint, size bigint, group string"
 

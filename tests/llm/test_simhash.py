@@ -55,10 +55,12 @@ def test_odd_rows_and_a_chain_of_near_copies(spark, cluster_plans):
 def test_crowded_buckets_lose_no_pair(spark, distance):
     generator = random.Random(1)
     centre, bits = generator.getrandbits(64), [63, *range(0, 60, 5), 1, 2]
-    flips = (sum(1 << bit for bit in generator.sample(bits, generator.randint(0, 4))) for _ in range(150))
+    flipped = (generator.sample(bits, generator.randint(0, 4)) for _ in range(150))
+    flips = (sum(1 << bit for bit in some) for some in flipped)
     values = sorted({signed(centre ^ flip) for flip in flips})
     rows = frame(spark, [(value,) for value in values], "fingerprint bigint")
-    close = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    pairs = combinations(values, 2)
+    close = [(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance]
     assert_rows(simhash.close_pairs(rows, distance, max_bucket=16), close)
 
 

@@ -32,7 +32,8 @@ def plain_removal(rows, width=13):
 
 
 def assert_removal(spark, rows, width, **options):
-    result = substrings.remove_repeats(corpus.documents(spark, rows).repartition(5), width, **options)
+    scattered = corpus.documents(spark, rows).repartition(5)
+    result = substrings.remove_repeats(scattered, width, **options)
     found = [
         (row.doc_id, row.n_words, row.n_removed, " ".join(corpus.words(row.text)))
         for row in records(result)

@@ -48,7 +48,7 @@ def distance(left, right):
 @given(st.sets(st.text("abc", min_size=1, max_size=10)), st.lists(st.text("abc", max_size=11)))
 def test_automaton_agrees_with_edit_distance(terms, words):
     automaton = TermAutomaton(terms)
-    edited = [term[:n] + "a" + term[n + cut :] for term in terms for n in (0, 2) for cut in range(4)]
+    edited = [f"{term[:n]}a{term[n + cut :]}" for term in terms for n in (0, 2) for cut in range(4)]
     for word in words + edited:
         near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[:1]]
         allowed = [match for match in near if match[0] <= allowed_edits(match[1])]
@@ -77,7 +77,8 @@ def test_terms_are_learned_but_not_from_copies(spark, cluster_plans):
     clean = [(n, corpus.prose(n, 60) + " the trush") for n in range(100, 300)]
     toxic = [(n, f"{corpus.prose(n, 30)} glorpish {corpus.prose(-n, 9)}") for n in range(300, 315)]
     copies = [(n, "an idiot with an umbrella here") for n in range(315, 340)]
-    labels = [(n, int(n >= 300)) for n in range(100, 340)] + [(None, 1), (1, 1), (2, None), (300, 0)]
+    labels = [(n, int(n >= 300)) for n in range(100, 340)]
+    labels += [(None, 1), (1, 1), (2, None), (300, 0)]
     rows = corpus.documents(spark, clean + toxic + copies + corpus.ODD_DOCUMENTS)
     model = toxicity.fit_toxicity_model(rows, frame(spark, labels, LABELS))
     assert model.learned == {"glorpish"} and model.harmless == {"trush"}
@@ -88,7 +89,8 @@ def test_terms_are_learned_but_not_from_copies(spark, cluster_plans):
 @pytest.mark.parametrize("labels", [[], [(7, 0)], [(7, 1)], [(1, 1), (2, 0)]])
 def test_labels_that_teach_nothing_give_the_default_model(spark, labels):
     rows = corpus.documents(spark, corpus.ODD_DOCUMENTS)
-    assert toxicity.fit_toxicity_model(rows, frame(spark, labels, LABELS)) == toxicity.ToxicityModel()
+    model = toxicity.fit_toxicity_model(rows, frame(spark, labels, LABELS))
+    assert model == toxicity.ToxicityModel()
 
 
 def test_odd_rows_and_columns_stay(spark):

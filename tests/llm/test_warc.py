@@ -27,7 +27,8 @@ def plain_report(pages):
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     for page_id, payload in payloads:
         first = min(n for n, other in payloads if other == payload and n is not None)
-        kind = ("revisit", first) if len(payload) >= 100 and first != page_id else ("response", None)
+        is_revisit = len(payload) >= 100 and first != page_id
+        kind = ("revisit", first) if is_revisit else ("response", None)
         yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
 
 
