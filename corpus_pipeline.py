@@ -38,7 +38,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         "text": F.col("text"),
         "n_chars": F.expr("if(n_removed > 0, length(text), row.n_chars)"),
     }
-    return left.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
+    columns = (changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns)
+    return left.select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
