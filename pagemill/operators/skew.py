@@ -29,7 +29,7 @@ def _sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """
     if not multiplies_rows(rows):
         return rows, estimated_bytes(rows)
-    widths = (F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0)) for name in rows.columns)
+    widths = (F.zeroifnull(F.octet_length(rows[name].cast("string"))) for name in rows.columns)
     n_bytes = F.sum(sum(width + _FIELD_BYTES for width in widths))
     stored, found = materialize_and_measure(rows, "join-side", bytes=n_bytes)
     return stored, found["bytes"] or 0

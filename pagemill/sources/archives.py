@@ -251,7 +251,8 @@ def _scan(
     """Read the records of all ranges, and number them without sorting them."""
 
     def read(some: ByteRanges, to_the_end: bool) -> DataFrame:
-        return _stored_records(_read_ranges(some, delimiters, to_the_end), split, finish, some.n_tasks)
+        texts = _read_ranges(some, delimiters, to_the_end)
+        return _stored_records(texts, split, finish, some.n_tasks)
 
     readings = [read(ranges, to_the_end=False)]
     summaries = _summaries(readings[0], 0)
@@ -289,7 +290,7 @@ def scan_pages(files: DataFrame, range_bytes: int | None = None) -> ArchiveScan:
 
 
 def count_pages(files: DataFrame, range_bytes: int | None = None) -> DataFrame:
-    """The sound archives with their ``n_bytes`` and their pages as ``n_records``. No text is kept."""
+    """Each sound archive's ``n_bytes`` and number of pages, ``n_records``. No text is stored."""
 
     def mark(page: str) -> Column:
         return F.when(F.col(page).isNotNull(), True)

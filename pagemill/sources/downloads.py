@@ -65,7 +65,7 @@ _TRANSFER_ERRORS = (OSError, HTTPException, ValueError)
 
 
 class Response(NamedTuple):
-    """A server's answer. Its body is the file from ``offset`` on, ``n_bytes`` long if it says so."""
+    """A server's answer: the file from ``offset`` on, and the ``n_bytes`` announced, if any."""
 
     content_type: str | None
     body: BinaryIO
@@ -161,7 +161,9 @@ def _set_aside(path: str, outdated: str) -> None:
     move_into(path, f"{outdated}/{uuid.uuid4().hex}")
 
 
-def _fetch_whole(opener: Opener, staging: Outbox, outdated: str, request: dict, entry: dict) -> None:
+def _fetch_whole(
+    opener: Opener, staging: Outbox, outdated: str, request: dict, entry: dict
+) -> None:
     """Make one attempt from byte 0, and note in ``entry`` how it went."""
     _set_aside(child(staging.folder, request["archive"]), outdated)
     with opener(request, entry["attempt"]) as response:
@@ -290,16 +292,17 @@ def resume_archives(
 
     Requests also have the server's ``modified_at`` and ``size_bytes``. Unfinished bytes outlast the
     run. They are set aside if they are of another or an unknown version, if they are too many, or
-    if the server starts again at byte 0. The report adds ``received_bytes``, and the ``staged_path``
-    and ``staged_bytes`` of the file, finished or not. The file system must be able to append, and
-    speculative execution must be off, so that no two tasks append to one file.
+    if the server starts again at byte 0. The report adds ``received_bytes``, and the file's
+    ``staged_path`` and ``staged_bytes``, finished or not. The file system must be able to append,
+    and speculative execution must be off, so that no two tasks append to one file.
     """
     spark = requests.sparkSession
     staging, outdated = qualified(spark, staging), superseded_folder(spark, staging, superseded)
     requests = materialize(requests.withColumn("unfinished", unfinished_name()), "requests")
     held = list_files(spark, f"{staging}/{UNFINISHED}").drop("modified_at")
     held = held.join(requests, F.substring_index("name", "_", 1) == F.md5("archive"))
-    move_files(held.where("name != unfinished OR modified_at IS NULL OR n_bytes > size_bytes"), outdated)
+    is_useless = "name != unfinished OR modified_at IS NULL OR n_bytes > size_bytes"
+    move_files(held.where(is_useless), outdated)
     fetch = partial(_fetch_rest, transport.open, staging, outdated)
     report = _download(transport.dispatch(requests, connections), fetch, retry, staging)
     unfinished = F.concat(F.lit(f"{staging}/{UNFINISHED}/"), "unfinished")

@@ -53,7 +53,7 @@ def _write_file(target: Outbox, name: str, runs: Iterator[pa.RecordBatch], origi
     with target.create(name) as stream:
         for run in runs:
             if origins := set(run["origin"].unique().to_pylist()) - {origin}:
-                raise _MixedOrigins(f"{sorted([origin, *origins])} would all be written to {name!r}")
+                raise _MixedOrigins(f"{[origin, *origins]} would all be written to {name!r}")
             digest.update(data := _joined(run["record"]))
             crc_sum = pc.sum(run["crc"], min_count=0).as_py()
             report.update(n_records=len(run), n_bytes=stream.write(data), crc_sum=crc_sum)

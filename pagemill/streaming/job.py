@@ -46,7 +46,7 @@ class StreamJob(ABC):
         """Bring input that Spark's sources overlook to the stream's notice. Most jobs have none."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        """Set the query up, with its state in RocksDB unless the streams' session says otherwise."""
+        """Set the query up, with its state in RocksDB unless its session says otherwise."""
         stream = self.transform(*streams)
         for name, value in LARGE_STATE_SETTINGS.items():
             stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))

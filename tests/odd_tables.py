@@ -277,7 +277,7 @@ def _range_replies():
     choose = random.Random(12)
     answers = [[GOOD_TYPE] * 5 + [None], [True, True, False], [None, -1, 0, 20, 60, 2**40]]
     attempts = [(row[0], attempt) for row in _archive_files() for attempt in range(1, 5)]
-    return [(*attempt, *map(choose.choice, answers)) for attempt in attempts if choose.random() < 0.9]
+    return [(*made, *map(choose.choice, answers)) for made in attempts if choose.random() < 0.9]
 
 
 def _partial_files():

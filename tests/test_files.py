@@ -163,7 +163,7 @@ def test_syncing_follows_the_sessions_mounts_and_sends_only_differences(spark, t
     (store / "spoilt").write_bytes(b"#ine\n")
     (store / "lost").rename(store / "other")
     untouched = (store / "same").stat().st_ino
-    assert sync() == {"same": "unchanged", "cut": "replaced", "spoilt": "replaced", "lost": "created"}
+    assert sync() == dict(same="unchanged", cut="replaced", spoilt="replaced", lost="created")
     assert folder_contents(store) == folder_contents(source) | {"other": b"line\n"}
     assert (store / "same").stat().st_ino == untouched
 
@@ -179,9 +179,10 @@ def test_files_are_written_and_moved_on_a_file_system_that_is_not_local(monkeypa
 
 
 def test_vacuuming_keeps_every_newest_revision_and_then_changes_nothing(spark, tmp_path):
-    store, old, new, other = tmp_path / "store", page(1, "A"), page(1, "A", revision=2), page(2, "B")
+    old, new, other = page(1, "A"), page(1, "A", revision=2), page(2, "B")
+    store = tmp_path / "store"
     store.mkdir()
-    files = {"dead": f"{old}\n\n", "mixed": f"{old}\n{new}\ncut\n", "live": f"{other}\n", "none": ""}
+    files = dict(dead=f"{old}\n\n", mixed=f"{old}\n{new}\ncut\n", live=f"{other}\n", none="")
     for name, content in files.items():
         (store / name).write_text(content)
 

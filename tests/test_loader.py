@@ -123,7 +123,7 @@ def test_no_archive_stops_the_others_and_each_runs_in_its_slot(spark, tmp_path,
     work = frame(spark, enumerate([*clashing, blocked, too_long, SMALL]), "work_list")
 
     report = {row.archive: row for row in records(loader.load_list(work, mirror))}
-    reasons = {"a": "also published", "a.bz2": "also published", blocked: "irectory", too_long: "long"}
+    reasons = dict.fromkeys(clashing, "also published") | {blocked: "directory", too_long: "long"}
     for name, reason in reasons.items():
         assert report[name].status == "failed" and reason in report[name].reason
     assert [report[name].slot for name in [*reasons, SMALL]] == [0, 1, 2, 3, 3]

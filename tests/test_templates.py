@@ -19,7 +19,10 @@ def fields(page_id, text):
     [
         ("no {{ call | here ]] }", []),
         ("{{ a=b }}{{}}", [(0, 0, "a=b", None, None), (1, 0, "", None, None)]),
-        ("{{t|\tk = v=w ||=}}", [(0, 1, "t", "k", "v=w"), (0, 2, "t", None, ""), (0, 3, "t", "", "")]),
+        (
+            "{{t|\tk = v=w ||=}}",
+            [(0, 1, "t", "k", "v=w"), (0, 2, "t", None, ""), (0, 3, "t", "", "")],
+        ),
         ("{{t|{{u|a=b}}=[[c|d]]}}", [(0, 1, "t", "{{u|a=b}}", "[[c|d]]")]),
         ("{{ open {{t|x}} [[a|{{u}}]]", [(0, 1, "t", None, "x"), (1, 0, "u", None, None)]),
         ("{{t|[[a|b}}]]", [(0, 1, "t", None, "[[a"), (0, 2, "t", None, "b")]),
