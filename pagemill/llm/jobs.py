@@ -130,12 +130,8 @@ def sampled_pieces(
 ) -> DataFrame:
     """Draw a segmentation of every document, and tell whether decoding it gives the text back."""
     codec = PieceCodec(spark, vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
-    encoded = codec.encode(_texts(spark, data_dir).withColumn("text_sha256", F.sha2("text", 256)))
-    return codec.decode(encoded).selectExpr(
-        "doc_id",
-        "ids",
-        "coalesce(array_size(ids), 0) AS n_pieces",
-        "sha2(text, 256) <=> text_sha256 AS is_lossless",
+    return codec.encode(_texts(spark, data_dir), verify=True).selectExpr(
+        "doc_id", "ids", "coalesce(array_size(ids), 0) AS n_pieces", "is_lossless"
     )
 
 

@@ -222,8 +222,14 @@ class PieceVocabulary:
         ]
 
 
-def _sample(vocabulary: Broadcast, smoothing: float, texts: pa.Array, seeds: pa.Array) -> list:
-    return [vocabulary.value.sample(texts, seeds.to_numpy(), smoothing)]
+def _sample(
+    vocabulary: Broadcast, smoothing: float, verify: bool, texts: pa.Array, seeds: pa.Array
+) -> list:
+    ids = vocabulary.value.sample(texts, seeds.to_numpy(), smoothing)
+    if not verify:
+        return [ids]
+    decoded = pa.array(vocabulary.value.decode(ids), texts.type)
+    return [ids, pc.equal(decoded, texts).fill_null(True)]
 
 
 def _decode(vocabulary: Broadcast, encoded: pa.ListArray) -> list:
@@ -237,16 +243,22 @@ class PieceCodec:
         self._vocabulary = spark.sparkContext.broadcast(PieceVocabulary(path))
 
     def encode(
-        self, documents: DataFrame, key: str = "doc_id", seed: int = 0, smoothing: float = SMOOTHING
+        self,
+        documents: DataFrame,
+        key: str = "doc_id",
+        seed: int = 0,
+        smoothing: float = SMOOTHING,
+        verify: bool = False,
     ) -> DataFrame:
         """Replace ``text`` by ``ids``, a segmentation drawn by the row's ``key`` and ``seed``.
 
         Use another seed for each epoch. Null gives null and an empty text no ids. Rows equal in
-        key and text get equal ids, also if the key is null. Other columns are kept.
+        key and text get equal ids, also if the key is null. Other columns are kept. With ``verify``
+        the ids are decoded again at once, and ``is_lossless`` tells whether that gave the text.
         """
         inputs = [F.col("text"), F.xxhash64(key, F.lit(seed))]
-        sample = partial(_sample, self._vocabulary, smoothing)
-        schema = "ids array<int>"
+        sample = partial(_sample, self._vocabulary, smoothing, verify)
+        schema = "ids array<int>, is_lossless boolean" if verify else "ids array<int>"
         return with_computed(documents, inputs, sample, schema, ["text"], LATTICE_BATCH_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
