@@ -15,7 +15,7 @@ from pagemill.operators.running import running, sum_before
 from pagemill.operators.skew import lookup
 from pagemill.scratch import materialize, materialize_and_count
 from pagemill.sources.files import list_files, move_files
-from pagemill.sources.filesystem import exists, qualified, superseded_folder
+from pagemill.sources.filesystem import qualified, superseded_folder
 from pagemill.sources.stored_table import StoredTable
 from pagemill.sources.writers import write_lines
 
@@ -128,13 +128,11 @@ def republish(
     no pages. Once the new files are in place, they are retired. Other archives' files are not
     touched. A file that cannot be written has an ``error_text``, and its archive keeps its surplus.
     """
-    spark = pages.sparkSession
-    store = qualified(spark, store)
-    is_new = not exists(store)
+    earlier = list_files(pages.sparkSession, store)
     written = publish(pages, store, layout, report_errors=True)
-    if not is_new:
+    if not earlier.isEmpty():
         whole = archives.join(written.where("error_text IS NOT NULL"), "archive", "anti")
-        older = list_files(spark, store).join(written.selectExpr("file_name name"), "name", "anti")
+        older = earlier.join(written.selectExpr("file_name AS name"), "name", "anti")
         retire(layout.match_files(older, whole), store, superseded)
     return written
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagemill.scratch import materialize, materialize_and_count
+from pagemill.scratch import materialize_and_count
 
 BUCKET_ROWS = 1 << 15
 MIN_HASH_BITS = 8
@@ -67,14 +67,14 @@ def _over(fold: Fold, value: str, keys: Sequence[str], order: Sequence[str]) ->
     return f"{fold.over_rows.format(value=value)} OVER ({window})"
 
 
-def _range_buckets(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Let Spark's range partitioning choose even buckets, and store them so that they hold.
+def _range_buckets(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Let Spark's range partitioning choose even buckets; store and count the rows with them.
 
     Within a sorted partition, row ids rise by one, and they rise from partition to partition.
     """
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     bucket = by_number("monotonically_increasing_id()")
-    return materialize(in_order.selectExpr("*", f"{bucket} AS _bucket"), "buckets")
+    return materialize_and_count(in_order.selectExpr("*", f"{bucket} AS _bucket"), "buckets")
 
 
 def _fold_buckets(
@@ -112,11 +112,11 @@ def running(
     Otherwise buckets are fitted to the rows, which costs a shuffle.
     """
     if bucket is None:
-        return _fold_buckets(_range_buckets(rows, [*keys, *order]), keys, order, folds)
+        return _fold_buckets(_range_buckets(rows, [*keys, *order])[0], keys, order, folds)
     return _fold_buckets(rows.selectExpr("*", f"{bucket} AS _bucket"), keys, order, folds)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 along ``order``. Returns them and their count."""
-    rows, n_rows = materialize_and_count(rows, "numbered")
-    return running(rows, [], order, **{name: sum_before("1")}), n_rows
+    bucketed, n_rows = _range_buckets(rows, order)
+    return _fold_buckets(bucketed, [], order, {name: sum_before("1")}), n_rows

@@ -144,7 +144,7 @@ def test_repair_reloads_only_what_is_harmed_in_its_own_layout(spark, tmp_path, m
     harmed = [(SMALL, "altered", False), (LARGE, "absent", True), (EMPTY, "stale", True)]
     assert_rows(report.drop("reason"), [*harmed, (STORED, "intact", False)])
     after = identities(loader.store)
-    assert {name for name in after if after[name] == before[name]} == {SMALL[:-4], STORED[:-4]}
+    assert {name for name in before if after[name] == before[name]} == {SMALL[:-4], STORED[:-4]}
     left = loader.examine(offers).where("finding != 'intact'").select("archive", "finding")
     assert_rows(left, [(SMALL, "altered")])
 
