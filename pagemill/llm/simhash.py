@@ -161,4 +161,8 @@ def drop_near_duplicates(
     leaders = materialize(leaders.selectExpr("leader AS member").distinct(), "leaders")
     whole_row = F.struct(*map(column, documents.columns))
     rows = documents.select(F.expr(_MEMBER).alias("member"), whole_row.alias("row"))
-    return rows.dropDuplicates(["member"]).join(leaders, "member", "left_semi").select("row.*")
+    # With plain columns as keys, both steps share one shuffle of the texts.
+    fields = "member.unnamed", "coalesce(member.doc_id, 0) AS doc_id", "member.version"
+    leaders = leaders.selectExpr(*fields)
+    distinct = rows.selectExpr(*fields, "row").dropDuplicates(leaders.columns)
+    return distinct.join(leaders, leaders.columns, "left_semi").select("row.*")
