@@ -12,7 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Work arrays take some tens of bytes per byte of text, so this bounds a task's memory.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPACE = 0x20
 # 2**64 divided by the golden ratio: an odd multiplier that spreads consecutive numbers.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +32,27 @@ def bounded(
             yield batch.slice(start, stop - start)
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``mapInArrow``, but sparing with the memory outside an executor's heap.
+
+    Spark's batches of long texts would take tens of MB each, several times over, so the session
+    gets a lower limit unless it has one. And a worker hands back what its task has freed.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, str(BATCH_BYTES)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def with_computed(
     rows: DataFrame,
     inputs: Sequence[Column],
@@ -55,7 +77,7 @@ def with_computed(
     arguments = [value.alias(f"_input_{place}") for place, value in enumerate(inputs)]
     sent = rows.select(*arguments, *map(column, kept.names))
     sent = sent.toDF(*(f"_{place}" for place in range(len(sent.columns))))
-    return sent.mapInArrow(run, StructType(kept.fields + added.fields))
+    return map_batches(sent, run, StructType(kept.fields + added.fields))
 
 
 def column(name: str) -> Column:

@@ -19,7 +19,7 @@ _STRETCHED = re.compile(r"([^*])\1{2,}")
 # Stands for any one letter, as in "id*ot".
 MASK = "*"
 # The automaton's table is dropped and built anew when it has so many states.
-MAX_STATES = 100_000
+MAX_STATES = 30_000
 
 _ROOT = 0
 _DEAD, _START = 0, 1

@@ -32,6 +32,7 @@ from pagemill.llm.batches import (
     column,
     flat_bytes,
     is_visible,
+    map_batches,
     offsets_of,
     run_starts,
     scramble,
@@ -44,8 +45,8 @@ from pagemill.session import shuffle_partitions
 
 WINDOW_WORDS = 13
 MINIMISER_WORDS = 4
-BUCKET_BYTES = 16 << 20
-BUCKETS_PER_TASK = 4
+BUCKET_BYTES = 6 << 20
+BUCKETS_PER_TASK = 8
 # Bucket sizes are planned from every so-manieth super-k-mer. They never affect the result.
 PLANNING_STRIDE = 256
 # Any minimiser outside the most frequent ones holds less than one in this many bytes.
@@ -156,7 +157,7 @@ def _weigh_minimisers(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _plan_buckets(texts: DataFrame, width: int, bucket_bytes: int) -> tuple[int, np.ndarray]:
     """The number of buckets, and the sorted minimisers that would fill much of one alone."""
-    weights = texts.mapInArrow(partial(_weigh_minimisers, width), "minimiser long, n_bytes long")
+    weights = map_batches(texts, partial(_weigh_minimisers, width), "minimiser long, n_bytes long")
     weights, found = materialize_and_measure(weights, "minimisers", total=F.sum("n_bytes"))
     total = found["total"] or 0
     n_buckets = max(shuffle_partitions(texts.sparkSession), total // bucket_bytes + 1)
@@ -260,15 +261,12 @@ def repeated_spans(
     spark = documents.sparkSession
     n_tasks = max(shuffle_partitions(spark), n_buckets // BUCKETS_PER_TASK)
     send = partial(_send, window_words, n_buckets, spark.sparkContext.broadcast(hot))
-    spans = (
-        texts.mapInArrow(send, _PARCELS)
-        .repartitionById(n_tasks, F.expr(f"int(bucket % {n_tasks})"))
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_judge, window_words, bucket_bytes), _SPANS)
-        .groupBy("doc_id", "version")
-        .agg(F.expr("sort_array(collect_set(struct(start, stop))) AS spans"))
-    )
-    return materialize(spans, "spans")
+    parcels = map_batches(texts, send, _PARCELS)
+    parcels = parcels.repartitionById(n_tasks, F.expr(f"int(bucket % {n_tasks})"))
+    judge = partial(_judge, window_words, bucket_bytes)
+    spans = map_batches(parcels.sortWithinPartitions("bucket"), judge, _SPANS)
+    listed = F.expr("sort_array(collect_set(struct(start, stop))) AS spans")
+    return materialize(spans.groupBy("doc_id", "version").agg(listed), "spans")
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> list:

@@ -13,7 +13,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from pagemill.llm.batches import SPACE, bounded, flat_bytes, offsets_of, owners, ranges, strings
+from pagemill.llm.batches import (
+    SPACE,
+    bounded,
+    flat_bytes,
+    map_batches,
+    offsets_of,
+    owners,
+    ranges,
+    strings,
+)
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -147,4 +156,4 @@ def token_pieces(
     """
     encoder = documents.sparkSession.sparkContext.broadcast(BytePairEncoder(vocabulary))
     texts = documents.selectExpr("make_valid_utf8(text) AS text", "bigint(doc_id) AS doc_id")
-    return texts.mapInArrow(partial(_pieces, encoder, max_tokens, end_id), PIECES)
+    return map_batches(texts, partial(_pieces, encoder, max_tokens, end_id), PIECES)
