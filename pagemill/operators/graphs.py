@@ -126,9 +126,8 @@ def _spanning_stars(edges: pa.Table) -> pa.RecordBatch:
 
 
 def _thin_out(edges: DataFrame, seed: int, local_edges: int) -> DataFrame:
-    """Drop the edges that others in the same task make redundant."""
-    distinct = edges.where("src != dst").distinct()
-    ranked = distinct.selectExpr(
+    """Drop the edges that others in the same task make redundant, repeated ones included."""
+    ranked = edges.where("src != dst").selectExpr(
         "src", "dst", f"xxhash64(src, {seed}) AS src_rank", f"xxhash64(dst, {seed}) AS dst_rank"
     )
     return _in_chunks(ranked, _spanning_stars, "src bigint, dst bigint", local_edges)

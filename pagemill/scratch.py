@@ -14,10 +14,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.session import applied
+from pagemill.session import applied, input_bytes, merges_partitions, shuffle_partitions
 from pagemill.sources.filesystem import exists, locate, qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MIN_FILE_BYTES = 4 << 20
+
 # Once a table is written, nothing reads the shuffle files that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 # Otherwise a task sorts its rows by bucket, even if it has only one.
@@ -50,10 +52,22 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small table from becoming a tiny file per shuffle partition.
+
+    Adaptive execution sees to that unless it is told not to merge partitions.
+    """
+    spark = rows.sparkSession
+    if merges_partitions(spark):
+        return rows
+    n_files = max(spark.sparkContext.defaultParallelism, input_bytes(rows) // MIN_FILE_BYTES)
+    return rows.repartition(n_files) if 2 * n_files < shuffle_partitions(spark) else rows
+
+
 def _write_and_reopen(
     rows: DataFrame, folder: str, metrics: dict[str, Column]
 ) -> tuple[DataFrame, dict[str, Any]]:
-    observation = Observation()
+    rows, observation = _in_few_files(rows), Observation()
     if metrics:
         rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
     with applied(rows.sparkSession, _FREE_SHUFFLES):

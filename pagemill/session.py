@@ -64,6 +64,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def merges_partitions(spark: SparkSession) -> bool:
+    """Tell whether adaptive execution merges the small partitions of the session's shuffles."""
+    settings = "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"
+    return all(spark.conf.get(name).lower() == "true" for name in settings)
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -74,6 +80,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that ``rows`` are computed from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
 def multiplies_rows(rows: DataFrame) -> bool:
     """Tell whether the plan of ``rows`` has a step that can make many rows from one."""
     plan = rows._jdf.queryExecution().optimizedPlan().toString()

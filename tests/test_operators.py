@@ -12,6 +12,8 @@ from pagemill.operators.history import OfferHistory
 from pagemill.operators.page_table import PageTable
 from pagemill.operators.running import last_before, max_before, running, sum_before, sum_of_all
 from pagemill.operators.skew import lookup
+from pagemill.scratch import materialize
+from pagemill.session import with_settings
 from pagemill.sources.stored_table import StoredTable
 from tests import odd_tables
 from tests.plain import dumps
@@ -67,6 +69,13 @@ def test_salting_never_changes_a_join(spark, cluster_plans, how):
     assert max(row.count for row in records(per_task)) < joined.count() / 2
 
 
+def test_a_small_table_is_stored_in_few_files_whatever_the_partitions(spark, cluster_plans):
+    wide = with_settings(spark, {"spark.sql.shuffle.partitions": 40})
+    stored = materialize(wide.range(1_000).groupBy(F.expr("id % 500 AS key")).count(), "counts")
+    assert len(stored.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert_rows(stored, [(key, 2) for key in range(500)])
+
+
 def ranges_named(spark, n_ranges, first, last):
     name = f"format_string('a%d.xml-p%dp%d.bz2', id, {first}, {last}) AS archive"
     return spark.range(n_ranges).selectExpr(name, "1L AS size_bytes", "'' AS url")
