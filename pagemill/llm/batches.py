@@ -1,12 +1,14 @@
 """Texts as flat NumPy arrays, so that tasks work on a whole batch at once instead of on words."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -80,6 +82,21 @@ def with_computed(
     return map_batches(sent, run, StructType(kept.fields + added.fields))
 
 
+class _Pickled:
+    """Turns back into the value that it was made from when it is unpickled."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model of bounded size to the tasks, together with the code of its class."""
+    return spark.sparkContext.broadcast(_Pickled(model))
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

@@ -23,6 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from pagemill.llm.batches import (
     GOLDEN,
     SPACE,
+    broadcast_model,
     flat_bytes,
     offsets_of,
     owners,
@@ -240,7 +241,7 @@ class PieceCodec:
     """Encodes and decodes columns with the SentencePiece model at ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._vocabulary = spark.sparkContext.broadcast(PieceVocabulary(path))
+        self._vocabulary = broadcast_model(spark, PieceVocabulary(path))
 
     def encode(
         self,

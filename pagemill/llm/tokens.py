@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from pagemill.llm.batches import (
     SPACE,
     bounded,
+    broadcast_model,
     flat_bytes,
     map_batches,
     offsets_of,
@@ -154,6 +155,6 @@ def token_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id. Null and
     repeated ids are passed on as they are, and other columns are ignored. Nothing is shuffled.
     """
-    encoder = documents.sparkSession.sparkContext.broadcast(BytePairEncoder(vocabulary))
+    encoder = broadcast_model(documents.sparkSession, BytePairEncoder(vocabulary))
     texts = documents.selectExpr("make_valid_utf8(text) AS text", "bigint(doc_id) AS doc_id")
     return map_batches(texts, partial(_pieces, encoder, max_tokens, end_id), PIECES)

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import (
     Words,
     bounded,
+    broadcast_model,
     flat_bytes,
+    map_batches,
     owners,
     strings,
     with_computed,
@@ -203,7 +205,7 @@ def _with_learned_words(model: ToxicityModel, examples: DataFrame, share: float)
     ``share`` is the chance that a document which uses an ordinary word is toxic.
     """
     counts, vocabulary = materialize_and_measure(
-        examples.mapInArrow(_count_words, "word string, n_clean bigint, setting string")
+        map_batches(examples, _count_words, "word string, n_clean bigint, setting string")
         .where("word != ''")
         .groupBy("word")
         .agg(F.expr("sum(n_clean) AS n_clean"), F.expr("count(DISTINCT setting) AS n_toxic")),
@@ -218,7 +220,7 @@ def _with_learned_words(model: ToxicityModel, examples: DataFrame, share: float)
     abusive = counts.withColumn("evidence", evidence).where("evidence > 1 AND n_toxic > 2")
     model = replace(model, learned=_most(abusive, "evidence", MAX_LEARNED_TERMS) - model.listed)
 
-    matching = partial(_are_matches, examples.sparkSession.sparkContext.broadcast(model))
+    matching = partial(_are_matches, broadcast_model(examples.sparkSession, model))
     ordinary = counts.where("n_clean > 1 AND n_clean > 2 * n_toxic")
     ordinary = ordinary.where(~F.col("word").isin(*model.listed))
     ordinary = with_computed(ordinary, [F.col("word")], matching, "is_match boolean")
@@ -231,7 +233,7 @@ def _feature_rows(model: Broadcast, texts: pa.Array) -> list:
 
 def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Logistic regression by Newton's method, with a normal prior around the model's weights."""
-    describe = partial(_feature_rows, examples.sparkSession.sparkContext.broadcast(model))
+    describe = partial(_feature_rows, broadcast_model(examples.sparkSession, model))
     described = with_computed(examples, [F.col("text")], describe, "x array<double>", ["text"])
     table = described.groupBy("x", "toxic").count().toArrow()
     x = pc.list_flatten(table["x"]).to_numpy().reshape(len(table), -1)
@@ -300,7 +302,7 @@ def score_toxicity(
     Only the whole ``text`` is looked at, and nothing is shuffled. Every row is scored, repeated or
     not. A null or empty text gets the low score of any text without a match.
     """
-    score = partial(_scores, documents.sparkSession.sparkContext.broadcast(model))
+    score = partial(_scores, broadcast_model(documents.sparkSession, model))
     schema, drop = "score double, terms array<string>", [] if keep_text else ["text"]
     return with_computed(documents, [F.make_valid_utf8("text")], score, schema, drop)
 
