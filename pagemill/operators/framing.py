@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pagemill.functions.markers import END_TAG, PAGE_END, PAGE_START, START_TAG
 from pagemill.functions.text import strip_controls
 from pagemill.operators.running import Fold, by_number, last_before, running, sum_before, sum_of_all
-from pagemill.scratch import materialize, materialize_bucketed
-from pagemill.session import shuffle_partitions
+from pagemill.scratch import MIN_FILE_BYTES, materialize, materialize_bucketed
+from pagemill.session import estimated_bytes, shuffle_partitions
 
 BLOCK_LINES = 1 << 12
 # The values of a gathered line's marker.
@@ -107,6 +107,14 @@ def _block_states(summaries: DataFrame) -> DataFrame:
     return counted.selectExpr("archive", "block", "begins_open", first_no, "n_pages")
 
 
+def _n_buckets(lines: DataFrame) -> int:
+    """Enough buckets for the lines, such that each partition of blocks falls into just one."""
+    spark = lines.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(lines) // MIN_FILE_BYTES)
+    partitions = shuffle_partitions(spark)
+    return next((n for n in range(wanted, partitions) if partitions % n == 0), partitions)
+
+
 def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) -> DataFrame:
     """One row per piece, with the ``value`` of its contents ``{}``, and its archive's ``n_pages``.
 
@@ -120,9 +128,7 @@ def _pieces(lines: DataFrame, content: Column, value: str, block_lines: int) ->
     summary = ["archive", "block", "has_head", "last_marker", "n_ends"]
     pieces = _cut(gather_blocks(lines, content, block_lines))
     pieces = pieces.selectExpr(_BLOCK_HASH, *summary, described)
-    # The buckets are the partitions that the blocks were gathered in, so only their states move.
-    n_buckets = shuffle_partitions(lines.sparkSession)
-    pieces = materialize_bucketed(pieces, "pieces", n_buckets, _BLOCK_KEY)
+    pieces = materialize_bucketed(pieces, "pieces", _n_buckets(lines), _BLOCK_KEY)
     states = _block_states(pieces.where("is_lead").select(*summary)).selectExpr(_BLOCK_HASH, "*")
     return pieces.join(states.hint("shuffle_hash"), _BLOCK_KEY).selectExpr(
         "archive",
