@@ -24,7 +24,7 @@ SLACK = 0.02
 MAX_ITERATIONS = 20
 # Propagation stops when an iteration uncuts less than this share of all links.
 MIN_GAIN = 0.002
-# The driver sees at most so many lots, or one per pair of shards if that is more.
+# At most so many lots are collected, or one per pair of shards if that is more.
 MAX_LOTS = 1 << 16
 
 
