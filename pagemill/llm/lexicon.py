@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterable
+from itertools import pairwise
 from typing import NamedTuple
 
 # Common English insults and profanity.
@@ -13,8 +14,12 @@ ABUSIVE_TERMS = """
     whore worthless
 """.split()
 
+# What may stand between the letters of a word that is spelled out, as in "i.d.i.o.t".
+SPACERS = ".-_"
+# The soft hyphen and the characters without width.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs that stand in for letters, then Cyrillic letters that look like Latin ones.
-_LOOKALIKES = str.maketrans("013457@$!" "аеіорсху", "oieastasi" "aeiopcxy")
+_LOOKALIKES = str.maketrans("013457@$!" "аеіорсху", "oieastasi" "aeiopcxy", SPACERS + _INVISIBLE)
 _STRETCHED = re.compile(r"([^*])\1{2,}")
 # Stands for any one letter, as in "id*ot".
 MASK = "*"
@@ -26,7 +31,7 @@ _DEAD, _START = 0, 1
 
 
 def fold(word: str) -> str:
-    """Undo case, compatibility forms, look-alikes and stretched letters. A number is no word."""
+    """Undo case, compatibility forms, look-alikes, spacers and stretching. A number is no word."""
     word = word.lower()
     if not (word.isascii() and word.isalpha()):
         if not any(map(str.isalpha, word)):
@@ -54,20 +59,26 @@ class TermAutomaton:
     States are built when first needed and then kept, so a word costs one table lookup per letter
     whatever the size of the lexicon, and most words are refused after three or four. The first
     letter has to be right, as it nearly always is in a misspelling.
+
+    Swapping two neighbouring letters is one edit (Schulz and Mihov, 2002). Half way through a
+    swap, a state holds the node that the swap leads to with a minus sign.
     """
 
     def __init__(self, terms: Iterable[str]):
         self._children: list[dict[str, int]] = [{}]
         # The most edits that any term through a node allows.
         self._budgets = [0]
+        # The letter before the one that leads to a node, which completes a swap of the two.
+        self._previous = [""]
         self._terms: dict[int, str] = {}
         for term in terms:
             node = _ROOT
-            for letter in term:
+            for previous, letter in pairwise(["", *term]):
                 if letter not in self._children[node]:
                     self._children[node][letter] = len(self._children)
                     self._children.append({})
                     self._budgets.append(0)
+                    self._previous.append(previous)
                 node = self._children[node][letter]
                 self._budgets[node] = max(self._budgets[node], allowed_edits(term))
             self._terms[node] = term
@@ -102,10 +113,17 @@ class TermAutomaton:
                     reach(skipped, edits + 1)
 
         for node, edits in self._states[state]:
+            if node < 0:
+                if letter == self._previous[-node]:
+                    reach(-node, edits)
+                continue
             reach(node, edits + 1)
             for expected, child in self._children[node].items():
                 if node != _ROOT or letter == expected:
                     reach(child, edits + (letter not in (expected, MASK)))
+                swapped = self._children[child].get(letter)
+                if node != _ROOT and swapped and edits < self._budgets[swapped]:
+                    reached[-swapped] = edits + 1
         self._moves[state][letter] = following = self._number(reached)
         return following
 

@@ -31,7 +31,7 @@ from pagemill.llm.batches import (
     with_computed,
     word_bounds,
 )
-from pagemill.llm.lexicon import ABUSIVE_TERMS, TermAutomaton, fold
+from pagemill.llm.lexicon import ABUSIVE_TERMS, SPACERS, TermAutomaton, fold
 from pagemill.scratch import frees_scratch, materialize_and_measure
 
 THRESHOLD = 0.5
@@ -74,6 +74,30 @@ _OPEN_QUOTATION = re.compile(r"""(?:[“„«‘]|(?<![^\s(\[:])["'](?!\s))[^"
 _END_OF_QUOTATION = re.compile(r"""[^"„«\n]*?(?:[”“»]|(?<!\s)["'’](?!\w))""")
 _QUOTED_LINE = re.compile(r"(?:\A|\n)> [^\n]*\Z")
 _WORD_BYTES = np.array([n > 127 or chr(n).isalnum() or chr(n) in "@$*" for n in range(256)])
+_SPACER_BYTES = list(SPACERS.encode())
+# An exclamation mark or a space without width may stand inside a word as well as between two.
+_POSSIBLE_BREAK = re.compile("[!\u200b]")
+
+
+def _token_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 texts start and end."""
+    in_word = _WORD_BYTES[data]
+    # Latin-1 and general punctuation end a word, unless it cannot be seen.
+    latin = np.flatnonzero(data == 0xC2)
+    latin = latin[data[latin + 1] != 0xAD]
+    general = np.flatnonzero(data == 0xE2)
+    general = general[(data[general + 1] == 0x80) & ~np.isin(data[general + 2], (0x8B, 0x8C, 0x8D))]
+    for signs, n_bytes in ((latin, 2), (general, 3)):
+        in_word[signs[:, None] + np.arange(n_bytes)] = False
+    in_word[1:-1] |= (data[1:-1] == ord("!")) & in_word[:-2] & in_word[2:]
+    starts, ends = word_bounds(in_word, offsets)
+
+    # Single letters of one text with a spacer between them are one word.
+    joined = np.flatnonzero(ends[1:] - starts[:-1] == 3)
+    joined = joined[np.isin(data[starts[joined] + 1], _SPACER_BYTES)]
+    text_ends = offsets[np.searchsorted(offsets, starts[joined], "right")]
+    joined = joined[starts[joined + 1] < text_ends]
+    return np.delete(starts, joined + 1), np.delete(ends, joined)
 
 
 class _Tokens:
@@ -81,14 +105,8 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array):
         data, self._offsets = flat_bytes(pc.ascii_lower(texts))
-        in_word = _WORD_BYTES[data]
-        # Latin-1 and general punctuation end a word; an exclamation mark inside one does not.
-        latin, general = data == 0xC2, (data[:-1] == 0xE2) & (data[1:] == 0x80)
-        for starts_sign, n_bytes in ((latin, 2), (general, 3)):
-            in_word[np.flatnonzero(starts_sign)[:, None] + np.arange(n_bytes)] = False
-        in_word[1:-1] |= (data[1:-1] == ord("!")) & in_word[:-2] & in_word[2:]
         self._data = data
-        self._starts, self._ends = word_bounds(in_word, self._offsets)
+        self._starts, self._ends = _token_bounds(data, self._offsets)
         words = Words.between(data, self._offsets, self._starts, self._ends)
         encoded = strings(words.data, words.offsets).view(pa.large_string()).dictionary_encode()
         self.spellings: list[str] = pc.ascii_trim(encoded.dictionary, " !").to_numpy(False).tolist()
@@ -133,8 +151,9 @@ class ToxicityModel:
         """The kind of match and the term, if the word spells one."""
         word = fold(spelling)
         match = self._automaton.match(word)
-        if not match and "!" in spelling:
-            return min(filter(None, map(self.recognize, spelling.split("!"))), default=None)
+        if not match and not spelling.isalpha() and _POSSIBLE_BREAK.search(spelling):
+            parts = _POSSIBLE_BREAK.split(spelling)
+            return min(filter(None, map(self.recognize, parts)), default=None)
         if not match or word in self.harmless:
             return None
         if match.term not in self.listed:

@@ -2,6 +2,7 @@
 
 import zlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,6 +21,12 @@ ABUSE = [
     "shut up, id*ot",
     "what an id!ot",
     "get lost, you idiet",
+    "what an idoit",
+    "that was stuipd",
+    "such a m.o.r.o.n.",
+    "S-C-U-M",
+    "an i\u200bd\u200di\u00adot",
+    "what\u200ban\u200bidiot",
     'key = "abc" idiot and key = "def"',
     corpus.prose(1, 20_000) + " scum",
 ]
@@ -32,16 +39,22 @@ HARMLESS = [
     "The word idiot comes from Greek.",
     "> what a loser\nPlease keep it civil.",
     "Call 105 337 or 7124 **** *",
+    "See e.g. part 1.2.a of the U.S. x-y chart.",
+    "The e\u00adclown\u00adery of it",
 ]
 
 
 def distance(left, right):
-    row = list(range(len(right) + 1))
+    """The fewest insertions, deletions, replacements and swaps of neighbours."""
+    table = [list(range(len(right) + 1))]
     for i, a in enumerate(left, 1):
-        above, row = row, [i]
+        above, row = table[-1], [i]
         for j, b in enumerate(right, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
+            if i > 1 and j > 1 and (a, b) == (right[j - 2], left[i - 2]):
+                row[j] = min(row[j], table[-2][j - 2] + 1)
+        table.append(row)
+    return table[-1][-1]
 
 
 @settings(deadline=None)
@@ -49,7 +62,8 @@ def distance(left, right):
 def test_automaton_agrees_with_edit_distance(terms, words):
     automaton = TermAutomaton(terms)
     edited = [f"{term[:n]}a{term[n + cut :]}" for term in terms for n in (0, 2) for cut in range(4)]
-    for word in words + edited:
+    swapped = [t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for t in [*terms, *edited] for n in (0, 3)]
+    for word in words + edited + swapped:
         near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[:1]]
         allowed = [match for match in near if match[0] <= allowed_edits(match[1])]
         assert automaton.match(word) == min(allowed, default=None)
@@ -61,6 +75,12 @@ def test_abuse_is_told_from_quotation_and_similar_words(spark):
     assert_rows(kept, rows[len(ABUSE) :])
 
 
+def test_letters_of_different_texts_spell_no_word():
+    texts = pa.array(["s.c.", "u.m", "s.c", ".u.m", "s.c.u.m"])
+    _, terms = toxicity.ToxicityModel().features(texts)
+    assert terms == [[], [], [], [], ["scum"]]
+
+
 def test_job_is_accurate_on_held_out_labels(spark, large_dir):
     scores = records(jobs.toxicity_scores(spark, large_dir))
     labels = dict(pick(table_rows(large_dir, "labels"), "doc_id toxic"))
