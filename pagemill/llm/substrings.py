@@ -9,12 +9,15 @@ bucket the windows themselves are sorted, so no hash collision can remove a word
 Two things keep buckets small. Of equal super-k-mers in a batch only the earliest document's is
 sent, because the others are already known to be repeats. And windows with a very frequent
 minimiser are dealt out by their own hash instead.
+
+What a batch sends to one bucket is a parcel. The larger the corpus, the more buckets there are and
+the smaller the parcels, so small ones are made and opened by array operations, never one by one.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,9 +27,11 @@ import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagemill.llm.batches import (
     GOLDEN,
+    SPACE,
     Words,
     bounded,
     column,
@@ -51,11 +56,15 @@ BUCKETS_PER_TASK = 8
 PLANNING_STRIDE = 256
 # Any minimiser outside the most frequent ones holds less than one in this many bytes.
 MAX_HOT_MINIMISERS = 1 << 20
+# A parcel with fewer super-k-mers is not worth a call to the compressor.
+MIN_PACKED = 16
 
 # Where a super-k-mer comes from. The version, a hash of the text, tells apart rows with one id.
 _ORIGIN = np.dtype([("doc_id", "<i8"), ("version", "<i4"), ("start", "<i4"), ("stop", "<i4")])
 _SPANS = "doc_id bigint, version int, start int, stop int"
-_PARCELS = "bucket bigint, origins binary, lengths binary, phrases binary"
+_PARCELS = pa.schema(
+    {"bucket": pa.int64(), "is_packed": pa.bool_(), "origins": pa.binary(), "phrases": pa.binary()}
+)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -103,6 +112,13 @@ class _Runs:
     phrases: pa.LargeBinaryArray
     origins: np.ndarray
 
+    @classmethod
+    def of_words(cls, data: np.ndarray, origins: np.ndarray) -> "_Runs":
+        """Cut a row of words, each followed by a space, as long as their ``origins`` say."""
+        word_starts = np.append(0, np.flatnonzero(data == SPACE) + 1)
+        firsts = offsets_of(origins["stop"] - origins["start"])
+        return cls(strings(data, word_starts[firsts]), origins)
+
     @classmethod
     def joined(cls, parts: list["_Runs"]) -> "_Runs":
         phrases = pa.concat_arrays([part.phrases for part in parts])
@@ -181,13 +197,48 @@ def _unpack(decompressor: zstandard.ZstdDecompressor, packed: bytes, dtype: np.d
     return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
 
 
+def _parcels(
+    compressor: zstandard.ZstdCompressor, buckets: np.ndarray, runs: _Runs
+) -> Iterator[pa.RecordBatch]:
+    """Wrap runs that are sorted by bucket: first the small parcels, then the compressed ones."""
+    data, offsets = flat_bytes(runs.phrases)
+    bounds = np.append(np.flatnonzero(run_starts(buckets)), len(buckets))
+    is_packed = np.diff(bounds) >= MIN_PACKED
+    origins = strings(runs.origins.view(np.uint8), bounds * _ORIGIN.itemsize)
+    plain = [buckets[bounds[:-1]], is_packed, origins, strings(data, offsets[bounds])]
+    yield pa.record_batch(plain, _PARCELS.names).filter(~is_packed).cast(_PARCELS)
+    packed = [
+        {
+            "bucket": buckets[start],
+            "is_packed": True,
+            "origins": _pack(compressor, runs.origins[start:stop]),
+            "phrases": _pack(compressor, data[offsets[start] : offsets[stop]]),
+        }
+        for start, stop in zip(bounds[:-1][is_packed], bounds[1:][is_packed])
+    ]
+    yield pa.RecordBatch.from_pylist(packed, _PARCELS)
+
+
+def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Yield the bucket, origins and words of sorted parcels; small ones many at a time."""
+    unpack = partial(_unpack, zstandard.ZstdDecompressor())
+    for batch in batches:
+        buckets = batch["bucket"].to_numpy()
+        for start, stop in pairwise([*np.flatnonzero(run_starts(buckets)), len(batch)]):
+            parcels = batch[start:stop]
+            if len(plain := parcels.filter(pc.invert(parcels["is_packed"]))):
+                origins, words = (flat_bytes(plain[name])[0] for name in ("origins", "phrases"))
+                yield buckets[start], origins.view(_ORIGIN), words
+            for parcel in parcels.filter(parcels["is_packed"]).to_pylist():
+                words = parcel["phrases"] and unpack(parcel["phrases"], np.uint8)
+                yield buckets[start], unpack(parcel["origins"], _ORIGIN), words
+
+
 def _send(
     width: int, n_buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Make a parcel per batch and bucket. One without phrases holds repeats already known."""
-    pack = partial(_pack, zstandard.ZstdCompressor(level=1))
-    names = ["origins", "lengths", "phrases"]
-    schema = pa.schema({"bucket": pa.int64()} | dict.fromkeys(names, pa.binary()))
+    compressor = zstandard.ZstdCompressor(level=1)
     for batch in bounded(batches):
         words = Words.split(batch["text"])
         text, first, n_words, keys = _super_k_mers(words, width, hot.value)
@@ -202,39 +253,28 @@ def _send(
         buckets = (scramble(keys) % np.uint64(n_buckets)).astype(np.int64)
         sent = np.flatnonzero(~is_copy)
         sent = sent[np.argsort(buckets[sent], kind="stable")]
-        data, offsets = flat_bytes(phrases.take(sent))
-        starts = np.flatnonzero(run_starts(buckets[sent]))
-        parcels = [
-            {
-                "bucket": buckets[sent[start]],
-                "origins": pack(origins[sent[start:stop]]),
-                "lengths": pack(np.diff(offsets[start : stop + 1])),
-                "phrases": pack(data[offsets[start] : offsets[stop]]),
-            }
-            for start, stop in zip(starts, [*starts[1:], len(sent)])
-        ]
+        yield from _parcels(compressor, buckets[sent], _Runs(phrases.take(sent), origins[sent]))
         if is_copy.any():
-            any_bucket = int(origins["version"].sum()) % n_buckets
-            parcels.append({"bucket": any_bucket, "origins": pack(origins[is_copy])})
-        yield pa.RecordBatch.from_pylist(parcels, schema)
+            known = {
+                "bucket": int(origins["version"].sum()) % n_buckets,
+                "is_packed": True,
+                "origins": _pack(compressor, origins[is_copy]),
+            }
+            yield pa.RecordBatch.from_pylist([known], _PARCELS)
 
 
 def _judge(
     width: int, bucket_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Find the repeated windows of one bucket after the other."""
-    unpack = partial(_unpack, zstandard.ZstdDecompressor())
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    for _, bucket in groupby(parcels, itemgetter("bucket")):
+    for _, bucket in groupby(_opened(batches), itemgetter(0)):
         held, room = [], 2 * bucket_bytes
-        for parcel in bucket:
-            origins = unpack(parcel["origins"], _ORIGIN)
-            if parcel["phrases"] is None:
+        for _, origins, words in bucket:
+            if words is None:
                 yield _spans(origins)
                 continue
-            data, lengths = unpack(parcel["phrases"], np.uint8), unpack(parcel["lengths"], np.int64)
-            held.append(_Runs(strings(data, offsets_of(lengths)), origins))
-            room -= len(data)
+            held.append(_Runs.of_words(words, origins))
+            room -= len(words)
             if room < 0:
                 # A passage that is all over the corpus arrives once from every batch.
                 runs, copies = _Runs.joined(held).without_copies()
@@ -261,7 +301,7 @@ def repeated_spans(
     spark = documents.sparkSession
     n_tasks = max(shuffle_partitions(spark), n_buckets // BUCKETS_PER_TASK)
     send = partial(_send, window_words, n_buckets, spark.sparkContext.broadcast(hot))
-    parcels = map_batches(texts, send, _PARCELS)
+    parcels = map_batches(texts, send, from_arrow_schema(_PARCELS))
     parcels = parcels.repartitionById(n_tasks, F.expr(f"int(bucket % {n_tasks})"))
     judge = partial(_judge, window_words, bucket_bytes)
     spans = map_batches(parcels.sortWithinPartitions("bucket"), judge, _SPANS)

@@ -58,6 +58,13 @@ def test_few_words_make_hot_minimisers_and_full_buckets(spark, width):
     assert_removal(spark, rows, width, bucket_bytes=2_000)
 
 
+def test_windows_meet_in_plain_and_compressed_parcels(spark):
+    # The long text fills compressed parcels. Its excerpts, in batches of their own, do not.
+    long = corpus.prose(1, 20_000).split()
+    excerpts = [(n, " ".join(long[n * 500 : n * 500 + 10 + n])) for n in range(30) if n != 15]
+    assert_removal(spark, [(15, " ".join(long)), *excerpts], 13, bucket_bytes=10_000)
+
+
 def test_words_with_equal_hashes_are_told_apart(spark):
     rows = [(n, f"startsalike{n % 2}andendsalike " * 13) for n in range(4)]
     assert_removal(spark, rows, 13)
