@@ -100,9 +100,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     pages, folder = read_corpus(spark, data_dir, "pages"), output or scratch_folder(spark, "warc")
     records = warc.read_records(warc.write_pages(pages, folder, F.current_timestamp()))
     notes = F.when(F.col("record_type") == "metadata", F.col("payload").cast("string"))
-    described = records.select(
-        *("path", "record_no", "record_id", "concurrent_to", "refers_to"),
-        F.expr("if(error IS NULL, record_type, raise_error(path || ': ' || error)) record_type"),
+    described = warc.undamaged(records).select(
+        *("path", "record_no", "record_id", "concurrent_to", "refers_to", "record_type"),
         F.get(warc.field_values(notes, "page-id"), 0).cast("bigint").alias("page_id"),
         F.expr("bigint(octet_length(payload)) AS payload_bytes"),
         F.expr("sha2(payload, 256) AS payload_digest"),

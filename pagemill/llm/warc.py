@@ -268,6 +268,12 @@ def read_records(files: DataFrame) -> DataFrame:
     )
 
 
+def undamaged(records: DataFrame) -> DataFrame:
+    """Fail the job, naming the file, where ``read_records`` found damage."""
+    checked = F.expr("if(error IS NULL, record_type, raise_error(path || ': ' || error))")
+    return records.withColumn("record_type", checked).drop("error")
+
+
 @frees_scratch
 def assemble_captures(records: DataFrame) -> DataFrame:
     """Nest the rows of ``read_records``: ``capture_id``, ``response``, ``requests``, ``metadata``.
