@@ -7,6 +7,7 @@ table outlives any executor; it also gives the optimizer true sizes and column p
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -121,7 +122,7 @@ def materialize_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
     """When ``job`` returns, remove what it materialized, except the tables that its result reads.
 
-    Those are handed on to the enclosing job, if there is one.
+    Those are handed on to the enclosing job, if there is one. A job that fails keeps none.
     """
 
     @wraps(job)
@@ -129,6 +130,12 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
         token = _written.set(written := [])
         try:
             result = job(*arguments, **options)
+        except Exception:
+            for folder in written:
+                # Tasks may still be writing, and the job's own error matters more.
+                with suppress(OSError):
+                    _free(folder)
+            raise
         finally:
             _written.reset(token)
         files = result.inputFiles() if isinstance(result, DataFrame) else []

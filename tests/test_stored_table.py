@@ -13,6 +13,7 @@ from pagemill.scratch import (
     scratch_folder,
 )
 from pagemill.sources import stored_table
+from pagemill.sources.filesystem import exists
 from pagemill.sources.stored_table import KeyedTable, StoredTable
 from tests.support import assert_rows, frame
 
@@ -96,3 +97,17 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "any")
+
+
+def test_a_job_that_fails_frees_only_its_own_intermediate_results(spark):
+    given, files = materialize(spark.range(3), "given"), []
+
+    @frees_scratch
+    def job():
+        files.extend(materialize(given, "own").inputFiles())
+        raise ConnectionError
+
+    with pytest.raises(ConnectionError):
+        job()
+    assert files and not any(map(exists, files))
+    assert_rows(given, [(0,), (1,), (2,)])
