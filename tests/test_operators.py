@@ -82,7 +82,7 @@ def ranges_named(spark, n_ranges, first, last):
 
 
 def test_a_side_that_explodes_is_measured_before_it_is_broadcast(spark, capsys):
-    manifest = ranges_named(spark, 100_000, "id * 999983", "id * 999983 + 999982")
+    manifest = ranges_named(spark, 300_000, "id * 999983", "id * 999983 + 999982")
     id_ranges.overlaps(manifest).explain()
     assert "Broadcast" not in capsys.readouterr().out
 
