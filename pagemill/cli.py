@@ -136,7 +136,8 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _vacuum(spark: SparkSession, options: argparse.Namespace) -> int:
-    report = vacuum(spark, options.store, options.min_live_percent, options.superseded)
+    ledger = Ledger(spark, f"{options.work_dir}/ledger") if options.work_dir else None
+    report = vacuum(spark, options.store, options.min_live_percent, options.superseded, ledger)
     report.groupBy("action").agg({"name": "count", "freed_bytes": "sum"}).show()
     return 0
 
@@ -234,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
 
     cleaning = add("vacuum", _vacuum, "take lines out of the store that newer ones have replaced")
     cleaning.add_argument("--store", required=True, metavar="FOLDER")
+    cleaning.add_argument("--work-dir", help="the loader's, so that its ledger is kept right")
     cleaning.add_argument("--min-live-percent", type=float, default=MIN_LIVE_PERCENT)
     cleaning.add_argument("--superseded", metavar="FOLDER", help="keeps retired files")
 

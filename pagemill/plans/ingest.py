@@ -113,6 +113,36 @@ class Ledger:
         """Record archives whose files are all in the store."""
         self._table.append(published.withColumn("run_id", F.lit(run_id)))
 
+    def amend(self, changes: DataFrame) -> None:
+        """Record that lines were taken out of files on purpose.
+
+        A change has the file's ``name``, its ``old_md5``, its ``md5`` now (null if it is gone), and
+        what it lost: ``lost_pages`` and ``lost_crc_sum``. It counts only if the file had been as
+        recorded until then, so that earlier harm is still found.
+        """
+        recorded = self.latest()
+        part = """CASE WHEN lost_pages IS NULL THEN struct(name, old_md5 AS md5)
+                       WHEN md5 IS NOT NULL THEN struct(name, md5) END"""
+        losses = (
+            recorded.selectExpr("archive", "inline(parts) AS (name, old_md5)")
+            .join(changes, ["name", "old_md5"], "left")
+            .groupBy("archive")
+            .agg(
+                F.expr(f"sort_array(collect_list({part})) AS parts"),
+                F.expr("sum(lost_pages) AS lost_pages"),
+                F.expr("sum(lost_crc_sum) AS lost_crc_sum"),
+            )
+            .where("lost_pages IS NOT NULL")
+        )
+        now = {
+            "n_pages": F.expr("n_pages - lost_pages"),
+            "n_parts": F.size("parts"),
+            "crc_sum": F.expr("crc_sum - lost_crc_sum"),
+            # The earlier time came from another machine's clock.
+            "finished_at": F.expr("greatest(now(), finished_at + INTERVAL 1 MICROSECOND)"),
+        }
+        self._table.append(recorded.drop("parts").join(losses, "archive").withColumns(now))
+
 
 @dataclass(frozen=True)
 class Loader:

@@ -5,27 +5,50 @@ from pyspark.sql import functions as F
 
 from pagemill.operators.page_table import newest, valid_pages
 from pagemill.operators.publishing import retire
+from pagemill.plans.ingest import Ledger
 from pagemill.scratch import frees_scratch, materialize
-from pagemill.sources.files import list_files
-from pagemill.sources.text_files import read_lines
+from pagemill.sources.files import list_files, with_md5
+from pagemill.sources.text_files import line_checksums, read_lines
 from pagemill.sources.writers import write_lines
 
 MIN_LIVE_PERCENT = 90
 
 
+def _digests(files: DataFrame) -> DataFrame:
+    """Each file's ``name``, ``md5``, ``n_lines`` and ``crc_sum`` as they are now."""
+    digests = with_md5(files).select("name", "md5").join(line_checksums(files), "name")
+    return materialize(digests, "digests")
+
+
+def _changes(before: DataFrame, files: DataFrame) -> DataFrame:
+    """What the files with the digests ``before`` have lost, as ``Ledger.amend`` takes it."""
+    after = _digests(files.join(before, "name", "left_semi"))
+    before = before.toDF("name", "old_md5", "old_n_lines", "old_crc_sum")
+    return before.join(after, "name", "left").selectExpr(
+        "name",
+        "old_md5",
+        "md5",
+        "old_n_lines - coalesce(n_lines, 0) AS lost_pages",
+        "old_crc_sum - coalesce(crc_sum, 0) AS lost_crc_sum",
+    )
+
+
 @frees_scratch
 def vacuum(
     spark: SparkSession,
     store: str,
     min_live_percent: float = MIN_LIVE_PERCENT,
     superseded: str | None = None,
+    ledger: Ledger | None = None,
 ) -> DataFrame:
     """Retire the files without a live line, and rewrite those with too few live bytes.
 
     A line is live if the page table would take it. Returns each file's ``name``, its ``action``
     ('retired', 'rewritten' or 'kept') and ``freed_bytes``. A file is replaced in one step and never
     loses a live line, so the job may be stopped anywhere. Retired files move below ``superseded``.
-    A ledger does not learn of this: to a loader's ``repair`` the changed files look harmed.
+
+    The store's ``ledger`` learns of the changes last. Without it, or if the job stops before that,
+    a loader's ``repair`` takes the changed files for harmed ones and loads them again.
     """
     files = list_files(spark, store)
     lines = read_lines(files).toDF("file_name", "line_no", "page")
@@ -37,10 +60,13 @@ def vacuum(
                       WHEN 100 * live_bytes < {min_live_percent} * n_bytes THEN 'rewritten'
                       ELSE 'kept' END AS action"""
     files = materialize(files.join(live_bytes, "name", "left").selectExpr("*", action), "actions")
+    before = _digests(files.where("action != 'kept'")) if ledger else None
 
     # The lines are stored first, because a repeated task must not read a file already rewritten.
     kept = read_lines(files.where("action = 'rewritten'")).join(live, ["name", "line_no"], "semi")
     write_lines(materialize(kept.withColumnRenamed("line", "record"), "kept"), store, ["line_no"])
     retire(files.where("action = 'retired'"), store, superseded)
+    if ledger:
+        ledger.amend(_changes(before, list_files(spark, store)))
     freed = "if(action = 'kept', 0, n_bytes - coalesce(live_bytes, 0)) AS freed_bytes"
     return files.selectExpr("name", "action", freed)

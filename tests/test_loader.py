@@ -13,6 +13,7 @@ import pytest
 from pagemill import cli
 from pagemill.operators.publishing import Layout
 from pagemill.plans.ingest import Ledger, Loader, refresh_indexes
+from pagemill.plans.vacuum import vacuum
 from pagemill.sources.downloads import (
     Response,
     RetryPolicy,
@@ -149,6 +150,22 @@ def test_repair_reloads_only_what_is_harmed_in_its_own_layout(spark, tmp_path, m
     assert_rows(left, [(SMALL, "altered")])
 
 
+def test_vacuumed_files_stay_intact_and_harmed_ones_harmed(spark, tmp_path, loader):
+    (tmp_path / "staging").mkdir()
+    for name, page_ids in {"thinned.bz2": [1, 1, 1, 1, 2, 3], "harmed.bz2": [4, 5]}.items():
+        (tmp_path / "staging" / name).write_bytes(bz2.compress(dump(page_ids)))
+    loader.load_staged()
+    (tmp_path / "store/harmed").write_bytes(b"#" + published(4, 5)[1:])
+
+    report = vacuum(spark, loader.store, ledger=loader.ledger)
+    assert_rows(report.groupBy("action").count(), [("kept", 1), ("retired", 1), ("rewritten", 2)])
+    verdicts = loader.verify().select("archive", "n_pages", "n_parts", "intact")
+    assert_rows(verdicts, [("thinned.bz2", 3, 2, True), ("harmed.bz2", 1, 1, False)])
+    offers = frame(spark, [], "archive string, url string, modified_at timestamp")
+    findings = loader.examine(offers).select("archive", "finding")
+    assert_rows(findings, [("thinned.bz2", "intact"), ("harmed.bz2", "altered")])
+
+
 def test_a_broken_download_is_continued_by_a_later_run(spark, tmp_path):
     def three_bytes_at_a_time(request, timeout):
         offset = int(request.headers.get("Range", "bytes=0-")[6:-1])
