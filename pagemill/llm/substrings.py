@@ -39,6 +39,7 @@ from pagemill.llm.batches import (
     is_visible,
     map_batches,
     offsets_of,
+    ranges,
     run_starts,
     scramble,
     strings,
@@ -69,14 +70,20 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _word_hashes(words: Words) -> np.ndarray:
-    """Hash each word's length and its first and last eight bytes."""
+    """Hash all bytes of each word, eight at a time. Words such as URLs may differ only inside."""
     padded = np.append(words.data, np.zeros(8, np.uint8))
     eight_bytes = np.ndarray(len(words.data), "<u8", padded, strides=1)
     starts, lengths = words.offsets[:-1], np.diff(words.offsets)
     hashes = eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
     long = np.flatnonzero(lengths > 8)
     tails = eight_bytes[starts[long] + lengths[long] - 8]
-    hashes[long] ^= scramble(tails + lengths[long].astype(np.uint64))
+    hashes[long] ^= scramble(tails + lengths[long].astype(np.uint64) * GOLDEN)
+    longer = long[lengths[long] > 16]
+    n_inner = (lengths[longer] - 9) // 8
+    places = ranges(np.ones_like(n_inner), n_inner)
+    inner = eight_bytes[starts[longer].repeat(n_inner) + 8 * places]
+    inner = scramble(inner + places.astype(np.uint64) * GOLDEN)
+    hashes[longer] += np.add.reduceat(inner, offsets_of(n_inner)[:-1])
     return scramble(hashes)
 
 

@@ -65,11 +65,26 @@ def test_windows_meet_in_plain_and_compressed_parcels(spark):
     assert_removal(spark, [(15, " ".join(long)), *excerpts], 13, bucket_bytes=10_000)
 
 
-def test_words_with_equal_hashes_are_told_apart(spark):
+def test_words_with_equal_hashes_are_told_apart(spark, monkeypatch):
+    def colliding(words):
+        return np.zeros(len(words.offsets) - 1, np.uint64)
+
+    monkeypatch.setattr(substrings, "_word_hashes", colliding)
     rows = [(n, f"startsalike{n % 2}andendsalike " * 13) for n in range(4)]
     assert_removal(spark, rows, 13)
 
 
+def test_every_byte_of_a_word_changes_its_hash():
+    spelled = ["a" * before + "b" + "a" * after for before in range(40) for after in range(40)]
+    assert len(set(substrings._word_hashes(Words.split(pa.array(spelled))))) == len(spelled)
+
+
+def test_a_list_of_similar_urls_is_spread_over_many_minimisers():
+    listing = " ".join(f"https://example.org/item/{n:07d}/index.html" for n in range(5_000))
+    *_, keys = substrings._super_k_mers(Words.split(pa.array([listing])), 13, np.empty(0))
+    assert len(set(keys)) > 500
+
+
 def test_layout_and_other_columns_stay(spark):
     passage = corpus.prose(1, 15)
     rows = [(1, passage), (2, f" Before.\n\n{passage}\nAfter  it."), (3, None)]
