@@ -7,8 +7,9 @@ each occurrence of the word still draws its own path. A draw depends only on the
 seed and the place in the text, so neither batching nor a repeated task changes the result.
 """
 
+from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 from pathlib import Path
 from typing import NamedTuple
 
@@ -28,6 +29,7 @@ from pagemill.llm.batches import (
     offsets_of,
     owners,
     ranges,
+    run_starts,
     scramble,
     strings,
     with_computed,
@@ -37,6 +39,8 @@ from pagemill.llm.batches import (
 SMOOTHING = 0.5
 # The lattice takes a few hundred bytes per byte of distinct words.
 LATTICE_BATCH_BYTES = 1 << 20
+# Words walk back in lockstep, except longer ones, which would keep it going for their sake alone.
+LOCKSTEP_WORD_BYTES = 64
 
 _SPACE_MARK = "▁"
 _NO_PIECE = -1
@@ -54,6 +58,41 @@ class _Lattice(NamedTuple):
     # The share of the weight of all paths to its node that comes through the edge.
     shares: np.ndarray
 
+    def draw(self, streams: np.ndarray, in_text: np.ndarray, in_word: np.ndarray) -> np.ndarray:
+        """Draw an edge that ends with each byte, given by its place in its text and its word."""
+        draws = (scramble(streams + in_text.view(np.uint64) * GOLDEN) >> 11) / 2.0**53
+        edges = self.firsts[in_word]
+        draws -= self.shares[edges]
+        passed = np.flatnonzero(draws >= 0)
+        while len(passed := passed[edges[passed] < self.lasts[in_word[passed]]]):
+            edges[passed] += 1
+            draws[passed] -= self.shares[edges[passed]]
+            passed = passed[draws[passed] >= 0]
+        return edges
+
+    def walk_in_lockstep(
+        self, streams: np.ndarray, in_text: np.ndarray, in_word: np.ndarray, left: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Walk back ``left`` bytes from each word's last. Yields the ends and edges of pieces."""
+        while len(left):
+            yield in_text, (edges := self.draw(streams, in_text, in_word))
+            steps = self.lengths[edges]
+            going = np.flatnonzero(left > steps)
+            in_text, in_word, left = ((place - steps)[going] for place in (in_text, in_word, left))
+            streams = streams[going]
+
+    def walk_alone(
+        self, streams: np.ndarray, in_text: np.ndarray, in_word: np.ndarray, left: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Find the same paths by drawing at every byte at once, and then following the draws."""
+        in_text, in_word = (ranges(last + 1 - left, left) for last in (in_text, in_word))
+        edges = self.draw(streams.repeat(left), in_text, in_word)
+        steps, place, on_path = self.lengths[edges].data, len(edges) - 1, np.zeros(len(edges), bool)
+        while place >= 0:
+            on_path[place] = True
+            place -= steps[place]
+        yield in_text[on_path], edges[on_path]
+
 
 class PieceVocabulary:
     """The pieces of a SentencePiece model with byte fallback, as a trie over their bytes.
@@ -150,11 +189,15 @@ class PieceVocabulary:
         weights, totals = (smoothing * self.log_probabilities)[pieces], np.zeros(len(data) + 1)
         # No edge leads into the middle of a character that is a piece.
         reachable = np.flatnonzero(n_edges)
-        for first, stop in pairwise(np.unique(np.searchsorted(reachable, depth_starts)).tolist()):
-            nodes = reachable[first:stop]
-            step = slice(bounds[nodes[0]], bounds[nodes[-1] + 1])
-            weights[step] += totals[sources[step]]
-            totals[nodes] = np.logaddexp.reduceat(weights[step], bounds[nodes] - step.start)
+        first_edges = np.append(bounds[reachable], bounds[-1])
+        steps = np.searchsorted(reachable, depth_starts)
+        steps = steps[run_starts(steps)]
+        within_step = first_edges[:-1] - first_edges[steps[:-1]].repeat(np.diff(steps))
+        slices = (starmap(slice, pairwise(cuts.data)) for cuts in (steps, first_edges[steps]))
+        for nodes, step in zip(*slices):
+            arriving = weights[step]
+            arriving += totals.take(sources[step])
+            totals[reachable[nodes]] = np.logaddexp.reduceat(arriving, within_step[nodes])
         shares = np.exp(weights - totals[:-1].repeat(n_edges))
         return _Lattice(firsts, free - 1, pieces, lengths, shares)
 
@@ -194,20 +237,10 @@ class PieceVocabulary:
         in_text, in_word, left = cuts[1:] - 1, last_bytes[words.indices.to_numpy()], np.diff(cuts)
         streams = seeds.astype(np.uint64) - offsets[:-1].astype(np.uint64) * GOLDEN
         streams = streams.repeat(np.diff(np.searchsorted(cuts, offsets)))
-        while len(left):
-            draws = (scramble(streams + in_text.view(np.uint64) * GOLDEN) >> 11) / 2.0**53
-            edges = lattice.firsts[in_word]
-            draws -= lattice.shares[edges]
-            passed = np.flatnonzero(draws >= 0)
-            while len(passed := passed[edges[passed] < lattice.lasts[in_word[passed]]]):
-                edges[passed] += 1
-                draws[passed] -= lattice.shares[edges[passed]]
-                passed = passed[draws[passed] >= 0]
-            piece_ending_at[in_text] = lattice.pieces[edges]
-            steps = lattice.lengths[edges]
-            going = np.flatnonzero(left > steps)
-            in_text, in_word, left = ((place - steps)[going] for place in (in_text, in_word, left))
-            streams = streams[going]
+        is_long = left > LOCKSTEP_WORD_BYTES
+        for walk, some in ((lattice.walk_in_lockstep, ~is_long), (lattice.walk_alone, is_long)):
+            for ends, edges in walk(streams[some], in_text[some], in_word[some], left[some]):
+                piece_ending_at[ends] = lattice.pieces[edges]
 
     def decode(self, encoded: pa.ListArray) -> list[str | None]:
         """Join the pieces of each list of ids."""

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from pagemill.llm import jobs
+from pagemill.llm import jobs, pieces
 from pagemill.llm.pieces import PieceCodec, PieceVocabulary
 from pagemill.llm.tokens import vocabulary_file
 from tests.llm import corpus
@@ -56,6 +56,15 @@ def test_paths_are_drawn_in_proportion_to_their_weight(smoothing):
     assert np.allclose([drawn[p] / n_draws for p in paths], weights / weights.sum(), atol=0.01)
 
 
+def test_long_runs_get_the_same_pieces_by_either_walk(monkeypatch):
+    texts = ["x" * 900, " " * 500, "ab" * 300 + " so " + "яя" * 200, "é🧵" * 50, corpus.prose(1, 99)]
+    drawn = []
+    for limit in (0, pieces.LOCKSTEP_WORD_BYTES, 10**6):
+        monkeypatch.setattr(pieces, "LOCKSTEP_WORD_BYTES", limit)
+        drawn.append(models()[0].sample(pa.array(texts * 2), np.arange(10), 0.5))
+    assert drawn[0] == drawn[1] == drawn[2] and models()[0].decode(drawn[0]) == texts * 2
+
+
 def test_draws_depend_on_key_and_seed_but_not_on_partitioning(spark, codec):
     rows = corpus.documents(spark, [(n, corpus.prose(n % 3, 200)) for n in range(30)])
     first = pick(records(codec.encode(rows.coalesce(1))), "doc_id ids")
