@@ -15,9 +15,9 @@ ABUSIVE_TERMS = """
 """.split()
 
 # What may stand between the letters of a word that is spelled out, as in "i.d.i.o.t".
-SPACERS = ".-_"
+SPACERS = " .-_"
 # The soft hyphen and the characters without width.
-_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufe0f\ufeff"
 # Digits and signs that stand in for letters, then Cyrillic letters that look like Latin ones.
 _LOOKALIKES = str.maketrans("013457@$!" "аеіорсху", "oieastasi" "aeiopcxy", SPACERS + _INVISIBLE)
 _STRETCHED = re.compile(r"([^*])\1{2,}")
@@ -34,12 +34,20 @@ def fold(word: str) -> str:
     """Undo case, compatibility forms, look-alikes, spacers and stretching. A number is no word."""
     word = word.lower()
     if not (word.isascii() and word.isalpha()):
+        word = unicodedata.normalize("NFKC", word)
         if not any(map(str.isalpha, word)):
             return ""
-        word = unicodedata.normalize("NFKC", word).lower().strip(MASK).translate(_LOOKALIKES)
+        word = word.lower().strip(MASK).translate(_LOOKALIKES)
     return _STRETCHED.sub(r"\1\1", word) if _STRETCHED.search(word) else word
 
 
+def may_stand_in_word(character: str) -> bool:
+    """Tell letters, digits, accents and invisible characters from punctuation and symbols."""
+    category, plain = unicodedata.category(character), unicodedata.normalize("NFKC", character)
+    is_styled_letter = len(plain) == 1 and plain.isalpha()
+    return category[0] in "LM" or category == "Nd" or is_styled_letter or character in _INVISIBLE
+
+
 def allowed_edits(term: str) -> int:
     """Short terms have too many harmless neighbours to be given any edit."""
     return (len(term) >= 5) + (len(term) >= 8)
@@ -58,7 +66,8 @@ class TermAutomaton:
     A state is the set of trie nodes that the letters so far can reach, each with its fewest edits.
     States are built when first needed and then kept, so a word costs one table lookup per letter
     whatever the size of the lexicon, and most words are refused after three or four. The first
-    letter has to be right, as it nearly always is in a misspelling.
+    letter may get an accent or change places with the second. Any other first letter nearly always
+    makes another word, as in "crash" and "boron".
 
     Swapping two neighbouring letters is one edit (Schulz and Mihov, 2002). Half way through a
     swap, a state holds the node that the swap leads to with a minus sign.
@@ -105,6 +114,7 @@ class TermAutomaton:
 
     def _move(self, state: int, letter: str) -> int:
         reached: dict[int, int] = {}
+        unaccented = unicodedata.normalize("NFD", letter)[0]
 
         def reach(node: int, edits: int) -> None:
             if edits < reached.get(node, self._budgets[node] + 1):
@@ -119,10 +129,10 @@ class TermAutomaton:
                 continue
             reach(node, edits + 1)
             for expected, child in self._children[node].items():
-                if node != _ROOT or letter == expected:
+                if node != _ROOT or expected in (letter, unaccented):
                     reach(child, edits + (letter not in (expected, MASK)))
                 swapped = self._children[child].get(letter)
-                if node != _ROOT and swapped and edits < self._budgets[swapped]:
+                if swapped and edits < self._budgets[swapped]:
                     reached[-swapped] = edits + 1
         self._moves[state][letter] = following = self._number(reached)
         return following

@@ -26,12 +26,14 @@ from pagemill.llm.batches import (
     broadcast_model,
     flat_bytes,
     map_batches,
+    offsets_of,
     owners,
+    ranges,
     strings,
     with_computed,
     word_bounds,
 )
-from pagemill.llm.lexicon import ABUSIVE_TERMS, SPACERS, TermAutomaton, fold
+from pagemill.llm.lexicon import ABUSIVE_TERMS, SPACERS, TermAutomaton, fold, may_stand_in_word
 from pagemill.scratch import frees_scratch, materialize_and_measure
 
 THRESHOLD = 0.5
@@ -75,20 +77,25 @@ _END_OF_QUOTATION = re.compile(r"""[^"„«\n]*?(?:[”“»]|(?<!\s)["'’](?!\
 _QUOTED_LINE = re.compile(r"(?:\A|\n)> [^\n]*\Z")
 _WORD_BYTES = np.array([n > 127 or chr(n).isalnum() or chr(n) in "@$*" for n in range(256)])
 _SPACER_BYTES = list(SPACERS.encode())
-# An exclamation mark or a space without width may stand inside a word as well as between two.
-_POSSIBLE_BREAK = re.compile("[!\u200b]")
+# An exclamation mark or a space without width may stand inside a word as well as between two. So
+# may a space among single letters, after an article or beside letters that are spaced otherwise.
+_POSSIBLE_BREAK = re.compile("[!\u200b]|(?<=^a) | (?=.[._-])|(?<=[._-].) ")
+
+
+def _foreign_signs(data: np.ndarray) -> np.ndarray:
+    """The places of all bytes of the punctuation, symbols and spaces beyond ASCII."""
+    starts = np.flatnonzero(data >= 0xC0)
+    widths = np.digitize(data[starts], [0xC0, 0xE0, 0xF0]) + 1
+    places = ranges(starts, widths)
+    found = strings(data[places], offsets_of(widths)).view(pa.large_string()).dictionary_encode()
+    in_word = np.fromiter(map(may_stand_in_word, found.dictionary.to_pylist()), bool)
+    return places[~in_word[found.indices.to_numpy()].repeat(widths)]
 
 
 def _token_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of UTF-8 texts start and end."""
     in_word = _WORD_BYTES[data]
-    # Latin-1 and general punctuation end a word, unless it cannot be seen.
-    latin = np.flatnonzero(data == 0xC2)
-    latin = latin[data[latin + 1] != 0xAD]
-    general = np.flatnonzero(data == 0xE2)
-    general = general[(data[general + 1] == 0x80) & ~np.isin(data[general + 2], (0x8B, 0x8C, 0x8D))]
-    for signs, n_bytes in ((latin, 2), (general, 3)):
-        in_word[signs[:, None] + np.arange(n_bytes)] = False
+    in_word[_foreign_signs(data)] = False
     in_word[1:-1] |= (data[1:-1] == ord("!")) & in_word[:-2] & in_word[2:]
     starts, ends = word_bounds(in_word, offsets)
 
@@ -147,13 +154,13 @@ class ToxicityModel:
     def _automaton(self) -> TermAutomaton:
         return TermAutomaton(sorted(self.listed | self.learned))
 
-    def recognize(self, spelling: str) -> tuple[int, str] | None:
-        """The kind of match and the term, if the word spells one."""
+    def recognize(self, spelling: str, may_break: bool = True) -> tuple[int, str] | None:
+        """The kind of match and the term, if the word or else a part of it spells one."""
         word = fold(spelling)
         match = self._automaton.match(word)
-        if not match and not spelling.isalpha() and _POSSIBLE_BREAK.search(spelling):
-            parts = _POSSIBLE_BREAK.split(spelling)
-            return min(filter(None, map(self.recognize, parts)), default=None)
+        if not match and may_break and not spelling.isalpha() and _POSSIBLE_BREAK.search(spelling):
+            found = (self.recognize(part, False) for part in _POSSIBLE_BREAK.split(spelling))
+            return min(filter(None, found), default=None)
         if not match or word in self.harmless:
             return None
         if match.term not in self.listed:

@@ -25,6 +25,14 @@ ABUSE = [
     "that was stuipd",
     "such a m.o.r.o.n.",
     "S-C-U-M",
+    "what an i d i o t",
+    "such a m o r o n",
+    "plan b s.c.u.m x",
+    "what an diiot",
+    "you ídiot",
+    "idiot，go",
+    "❤\ufe0fscum🙂🙂",
+    "ⓢⓒⓤⓜ",
     "an i\u200bd\u200di\u00adot",
     "what\u200ban\u200bidiot",
     'key = "abc" idiot and key = "def"',
@@ -38,6 +46,8 @@ HARMLESS = [
     "A dictionary entry for “moron” exists.",
     "The word idiot comes from Greek.",
     "> what a loser\nPlease keep it civil.",
+    "a " * 5_000,
+    "You get closer to boron with a b c.",
     "Call 105 337 or 7124 **** *",
     "See e.g. part 1.2.a of the U.S. x-y chart.",
     "The e\u00adclown\u00adery of it",
@@ -65,6 +75,8 @@ def test_automaton_agrees_with_edit_distance(terms, words):
     swapped = [t[:n] + t[n : n + 2][::-1] + t[n + 2 :] for t in [*terms, *edited] for n in (0, 3)]
     for word in words + edited + swapped:
         near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[:1]]
+        turned = [term for term in terms if len(term) > 1 and term[:2] == word[:2][::-1]]
+        near += [(1 + distance(word[2:], term[2:]), term) for term in turned]
         allowed = [match for match in near if match[0] <= allowed_edits(match[1])]
         assert automaton.match(word) == min(allowed, default=None)
 
