@@ -34,6 +34,8 @@ MIN_REVISIT_BYTES = 100
 FILE_BYTES = 256 << 20
 COMPRESSION_LEVEL = 1
 MAX_HEADER_BYTES = 1 << 20
+# A row nests about so many requests and metadata records at most. Further ones get further rows.
+MAX_NESTED = 1_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 FILES = "path string, n_captures bigint, n_bytes bigint"
@@ -274,8 +276,16 @@ def undamaged(records: DataFrame) -> DataFrame:
     return records.withColumn("record_type", checked).drop("error")
 
 
+def _in_parts(owners: DataFrame, max_nested: int) -> DataFrame:
+    """Deal each capture's record ids into as few parts as keep to about ``max_nested``."""
+    n_parts = F.expr(f"ceil(count(*) / {max_nested}) AS n_parts")
+    crowded = materialize(owners.groupBy("capture_id").agg(n_parts).where("n_parts > 1"), "crowded")
+    part = "int(pmod(xxhash64(id), coalesce(n_parts, 1))) AS part"
+    return lookup(owners, crowded, ["capture_id"], "left").selectExpr("id", "capture_id", part)
+
+
 @frees_scratch
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, max_nested: int = MAX_NESTED) -> DataFrame:
     """Nest the rows of ``read_records``: ``capture_id``, ``response``, ``requests``, ``metadata``.
 
     There is a row for each response, revisit or resource record, repeated or not. A request or
@@ -283,6 +293,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     way to a request that does; the records may lie in different files. One that belongs to no
     capture gets a row of its own without a response, and copies of one count once. Other records
     are left out. All columns of ``records`` are nested, so drop those that are not needed first.
+
+    A capture with more than ``max_nested`` such records goes on in further rows, which have no
+    response and a ``part`` above 0, so that no record is lost and no row grows without bound.
     """
     named = "coalesce(record_id, concat_ws('#', path, record_no)) AS id"
     records = records.selectExpr(named, "record_type", "concurrent_to", "struct(*) AS record")
@@ -297,16 +310,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     requests = others.where("record_type = 'request'").select("id")
     through = direct.join(requests, "id", "left_semi").withColumnRenamed("id", "request_id")
     indirect = lookup(ties.toDF("id", "request_id"), through, ["request_id"]).drop("request_id")
-    owners = direct.unionByName(indirect).distinct()
+    owners = _in_parts(materialize(direct.unionByName(indirect).distinct(), "owners"), max_nested)
 
     members = others.groupBy("id").agg(F.min("record").alias("record")).join(owners, "id", "left")
     lists = (
         f"sort_array(collect_list(record) FILTER (WHERE record.record_type = '{kind}')) AS {name}"
         for kind, name in (("request", "requests"), ("metadata", "metadata"))
     )
-    gathered = members.groupBy(F.expr("coalesce(capture_id, id) AS capture_id"))
-    return answers.join(gathered.agg(*map(F.expr, lists)), "capture_id", "full").selectExpr(
+    gathered = members.groupBy(F.expr("coalesce(capture_id, id) AS capture_id"), "part")
+    gathered = materialize(gathered.agg(*map(F.expr, lists)), "gathered")
+    answered = lookup(answers, gathered.where("part = 0"), ["capture_id"], "left")
+    further = gathered.where("part IS DISTINCT FROM 0")
+    return answered.unionByName(further, allowMissingColumns=True).selectExpr(
         "capture_id",
+        "coalesce(part, 0) AS part",
         "response",
         "coalesce(requests, array()) AS requests",
         "coalesce(metadata, array()) AS metadata",
@@ -318,7 +335,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     captures = materialize(captures.drop("original"), "captures")
     wanted = captures.selectExpr("response.refers_to AS capture_id").dropna().distinct()
     originals = (
-        captures.selectExpr("capture_id", "struct(*) AS original")
+        captures.where("response IS NOT NULL")
+        .selectExpr("capture_id", "struct(*) AS original")
         .join(wanted, "capture_id", "left_semi")
         .dropDuplicates(["capture_id"])
     )

@@ -95,6 +95,19 @@ def test_records_are_assembled_whichever_way_they_are_tied(spark, cluster_plans,
     assert_rows(captures, expected)
 
 
+def test_a_crowded_capture_goes_on_in_further_rows(spark, tmp_path):
+    notes = [record("metadata", f"m{n}", "r") for n in range(200)]
+    revisit = record("revisit", "again").replace(b"\r\n", b"\r\nWARC-Refers-To: <r>\r\n", 1)
+    files = {"a.warc": b"".join([record("response", "r"), *notes, revisit])}
+    captures = warc.assemble_captures(read(spark, tmp_path, files), max_nested=20)
+    again, *parts = warc.resolve_revisits(captures).orderBy("capture_id", "part").collect()
+    assert [(row.part, bool(row.response)) for row in parts] == [(n, n == 0) for n in range(10)]
+    assert max(len(row.metadata) for row in parts) < 40
+    nested = sorted(note.record_id for row in parts for note in row.metadata)
+    assert nested == sorted(f"<m{n}>" for n in range(200))
+    assert again.original.response.record_id == "<r>"
+
+
 def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
     sound = record("response", "r")
     files = {
