@@ -49,10 +49,7 @@ def _decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def _shard(documents: DataFrame, links: str, shards: int) -> DataFrame:
-    size = F.expr("sum(octet_length(text)) AS size")
-    nodes = documents.groupBy(F.col("doc_id").alias("id")).agg(size)
-    placed = sharding.assign_shards(nodes, _table(documents.sparkSession, links), shards)
-    return placed.withColumnRenamed("id", "doc_id")
+    return sharding.with_shards(documents, _table(documents.sparkSession, links), shards)
 
 
 def _search(vectors: DataFrame, queries: str, k: int, exact: bool) -> DataFrame:
@@ -96,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--vocabulary", required=True, metavar="FILE")
     encode.add_argument("--seed", type=int, default=0, help="another one for each epoch")
 
-    shard = add("shard", _shard, "give each doc_id one of some even shards, cutting few links")
+    shard = add("shard", _shard, "write documents into even shards, cutting few links")
+    shard.set_defaults(write=sharding.write_shards)
     shard.add_argument("--links", required=True, metavar="FOLDER", help="src and dst")
     shard.add_argument("--shards", type=int, default=sharding.N_SHARDS)
 

@@ -234,3 +234,21 @@ def shard_documents(documents: DataFrame, n_shards: int = N_SHARDS) -> DataFrame
     placed = materialize(rows.join(shards, "id"), "placed")
     slots = running(placed, ["shard"], ["id"], buckets, slot=sum_before("1"))
     return slots.select("row.*", "shard", "slot")
+
+
+@frees_scratch
+def with_shards(documents: DataFrame, links: DataFrame, n_shards: int = N_SHARDS) -> DataFrame:
+    """Add or replace ``shard`` in whole documents, by the bytes of ``text`` and by ``links``.
+
+    All rows and other columns are kept. Rows that share a ``doc_id``, null included, share a shard.
+    """
+    size = F.expr("sum(coalesce(octet_length(text), 0) + 8) AS size")
+    nodes = documents.groupBy(F.col("doc_id").alias("id")).agg(size)
+    rows = documents.drop("shard").selectExpr("doc_id", "struct(*) AS row")
+    placed = rows.join(assign_shards(nodes, links, n_shards), F.expr("doc_id <=> id"))
+    return placed.select("row.*", "shard")
+
+
+def write_shards(placed: DataFrame, folder: str) -> None:
+    """Write rows to ``<folder>/shard=<n>``. Adaptive execution gives a large shard many tasks."""
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder)

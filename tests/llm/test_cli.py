@@ -48,10 +48,14 @@ def test_search(spark, stored, options):
 
 
 def test_shards_are_even(spark, stored):
-    documents = stored(corpus.documents(spark, [(n, "text") for n in range(6)]))
+    rows = [(n, "text") for n in (0, 1, 2, 3, 4, None)]
+    documents = stored(corpus.with_clashing_columns(corpus.documents(spark, rows)))
     links = stored(frame(spark, [(0, 1)], "src bigint, dst bigint"))
     shards = spark.read.parquet(run("shard", documents, "--links", links, "--shards", "2"))
     assert_rows(shards.groupBy("shard").count(), [(0, 3), (1, 3)])
+    assert_rows(shards.select("doc_id", "text"), rows)
+    assert corpus.keeps_clashing_columns(shards)
+    assert {path.split("/")[-2] for path in shards.inputFiles()} == {"shard=0", "shard=1"}
 
 
 def test_archives_are_written_and_read(spark, stored):
