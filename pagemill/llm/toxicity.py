@@ -54,11 +54,13 @@ QUOTED_WEIGHT, REPORTED_WEIGHT, AIMED_WEIGHT = 0.3, 0.4, 1.5
 # Kinds of match: a listed term, an evident or a merely possible misspelling of one, a learned term
 # and a misspelling of one.
 LISTED, DISGUISED, DOUBTFUL, LEARNED, NEAR_LEARNED = KINDS = range(5)
-# Each kind has three features: its strongest match, its further terms, and matches per word.
+# Labels seldom hold misspellings, so those of a listed term share the weights of the term itself:
+# an evident one in full, a doubtful one by this factor.
+DOUBTFUL_WEIGHT = 0.5
+_GROUP_OF_KIND = {LISTED: 0, DISGUISED: 0, DOUBTFUL: 0, LEARNED: 1, NEAR_LEARNED: 2}
+# Each group has three features: its strongest match, its further terms, and matches per word.
 DEFAULT_WEIGHTS = (
     *(6.0, 1.0, 0.5),
-    *(5.0, 1.0, 0.5),
-    *(2.5, 1.0, 0.5),
     *(3.0, 3.0, 1.0),
     *(0.5, 1.0, 0.5),
 )
@@ -176,18 +178,25 @@ class ToxicityModel:
         tokens = _Tokens(texts)
         found = list(map(self.recognize, tokens.spellings))
         is_match = np.fromiter(map(bool, found), bool)
-        matches = defaultdict(lambda: defaultdict(list))
+        matches, uses = defaultdict(lambda: defaultdict(list)), defaultdict(float)
         for word in np.flatnonzero(is_match[tokens.numbers]):
             kind, term = found[tokens.numbers[word]]
-            matches[tokens.rows[word], kind][term].append(context_weight(*tokens.around(word)))
+            place = tokens.rows[word], _GROUP_OF_KIND[kind]
+            weight = context_weight(*tokens.around(word))
+            if kind == DOUBTFUL:
+                # It may be an ordinary word, and then it says nothing how often it is used.
+                weight *= DOUBTFUL_WEIGHT
+            else:
+                uses[place] += weight
+            matches[place][term].append(weight)
 
         features, terms = np.zeros((len(texts), len(self.weights))), [set() for _ in texts]
         features[:, -1] = 1
-        for (row, kind), weights in matches.items():
+        for (row, group), weights in matches.items():
             *others, strongest = sorted(map(max, weights.values()))
-            per_hundred = 100 * sum(map(sum, weights.values())) / max(tokens.counts[row], 100)
+            per_hundred = 100 * uses[row, group] / max(tokens.counts[row], 100)
             rest = np.log1p([sum(others), per_hundred])
-            features[row, 3 * kind : 3 * kind + 3] = strongest, *rest
+            features[row, 3 * group : 3 * group + 3] = strongest, *rest
             terms[row].update(weights)
         return features, list(map(sorted, terms))
 
@@ -257,30 +266,46 @@ def _feature_rows(model: Broadcast, texts: pa.Array) -> list:
     return [list(model.value.features(texts)[0])]
 
 
-def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Logistic regression by Newton's method, with a normal prior around the model's weights."""
-    describe = partial(_feature_rows, broadcast_model(examples.sparkSession, model))
-    described = with_computed(examples, [F.col("text")], describe, "x array<double>", ["text"])
-    table = described.groupBy("x", "toxic").count().toArrow()
+def _regress(table: pa.Table, prior: np.ndarray, precision: np.ndarray) -> np.ndarray:
+    """Logistic regression by Newton's method, with a normal prior of this precision matrix."""
     x = pc.list_flatten(table["x"]).to_numpy().reshape(len(table), -1)
     toxic, counts = table["toxic"].to_numpy(), table["count"].to_numpy()
-    weights = prior = np.array(model.weights)
+    weights = prior
 
     def loss(weights: np.ndarray) -> float:
         misfit = counts @ np.logaddexp(0, np.where(toxic, -1, 1) * (x @ weights))
-        return misfit + PRIOR_PRECISION / 2 * np.square(weights - prior).sum()
+        return misfit + (weights - prior) @ precision @ (weights - prior) / 2
 
     while True:
         scores = _logistic(x, weights)
-        slope = (counts * (scores - toxic)) @ x + PRIOR_PRECISION * (weights - prior)
+        slope = (counts * (scores - toxic)) @ x + precision @ (weights - prior)
         curvature = (x.T * counts * scores * (1 - scores)) @ x
-        step = np.linalg.solve(curvature + PRIOR_PRECISION * np.eye(len(prior)), slope)
+        step = np.linalg.solve(curvature + precision, slope)
         while loss(weights - step) > loss(weights):
             step /= 2
         weights = weights - step
         if np.abs(step).max() < 1e-6:
-            # Rounding hides the order in which the examples were summed.
-            return replace(model, weights=tuple(weights.round(3).tolist()))
+            return weights
+
+
+def _with_fitted_weights(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Fit the weights to the examples, drawing them towards those that the model has.
+
+    Many clean examples sink the bias, until it outweighs matches that the examples seldom show,
+    such as a lone insult in a long text. So the other weights are drawn towards their former
+    proportion to the bias, which keeps the verdicts on which the examples are silent.
+    """
+    describe = partial(_feature_rows, broadcast_model(examples.sparkSession, model))
+    described = with_computed(examples, [F.col("text")], describe, "x array<double>", ["text"])
+    table = described.groupBy("x", "toxic").count().toArrow()
+    prior, departures = np.array(model.weights), np.eye(len(model.weights))
+    departures[:-1, -1] = -prior[:-1] / prior[-1]
+    weights = _regress(table, prior, PRIOR_PRECISION * departures.T @ departures)
+    if weights[-1] >= 0:
+        # In proportion to such a bias, an insult would speak for a text.
+        weights = _regress(table, prior, PRIOR_PRECISION * np.eye(len(prior)))
+    # Rounding hides the order in which the examples were summed.
+    return replace(model, weights=tuple(weights.round(3).tolist()))
 
 
 @frees_scratch

@@ -87,6 +87,30 @@ def test_abuse_is_told_from_quotation_and_similar_words(spark):
     assert_rows(kept, rows[len(ABUSE) :])
 
 
+@pytest.mark.parametrize("n_clean, n_insults", [(15_000, 3), (75_000, 1), (190_000, 3)])
+def test_many_clean_labels_hide_no_misspelled_or_lone_insult(spark, n_clean, n_insults):
+    insults = ["idiot", "moron", "stupid", "pathetic", "clown", "loser"]
+    filler = corpus.prose(0, 40)
+    toxic = [" ".join([filler, *insults[n % 4 :][:n_insults]]) for n in range(1_000)]
+    clean = spark.range(n_clean).selectExpr("-1 - id AS doc_id", f"'{filler}' AS text")
+    examples = corpus.documents(spark, list(enumerate(toxic))).union(clean)
+    labels = examples.selectExpr("doc_id", "int(doc_id >= 0) AS toxic")
+    model = toxicity.fit_toxicity_model(examples, labels)
+
+    padding = "plain text here " * 1_500
+    cases = [(text, f"{padding}\n{text or ''}\n{padding}") for text in ABUSE + HARMLESS]
+    rows = list(enumerate(text for pair in cases for text in pair))
+    kept = toxicity.drop_toxic(corpus.documents(spark, rows), model)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(2 * len(ABUSE), len(rows))])
+
+
+def test_mostly_toxic_labels_do_not_excuse_insults(spark):
+    examples = corpus.documents(spark, [(n, "plain text") for n in range(200)])
+    labels = frame(spark, [(n, int(n >= 50)) for n in range(200)], LABELS)
+    model = toxicity.fit_toxicity_model(examples, labels)
+    assert_rows(toxicity.drop_toxic(corpus.documents(spark, list(enumerate(ABUSE))), model), [])
+
+
 def test_letters_of_different_texts_spell_no_word():
     texts = pa.array(["s.c.", "u.m", "s.c", ".u.m", "s.c.u.m"])
     _, terms = toxicity.ToxicityModel().features(texts)
