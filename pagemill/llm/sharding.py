@@ -22,9 +22,11 @@ N_SHARDS = 24
 # Where too few documents are unlinked to level the shards, they may differ from the mean by this.
 SLACK = 0.02
 MAX_ITERATIONS = 20
-# Propagation stops when an iteration uncuts less than this share of all links.
+# Propagation stops when an iteration uncuts less than this share of the links. Those of oversized
+# groups, which fit no shard, and all others are judged apart.
 MIN_GAIN = 0.002
-# At most so many lots are collected, or one per pair of shards if that is more.
+# At most so many lots are collected, or one per pair of shards if that is more, and as many again
+# for oversized groups.
 MAX_LOTS = 1 << 16
 
 
@@ -36,6 +38,7 @@ class Lot(NamedTuple):
     target: int
     size: int
     gain: int
+    oversized: bool = False
 
 
 def grant(lots: Sequence[Lot], loads: Sequence[int], least: float, most: float) -> list[Lot]:
@@ -43,6 +46,7 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], least: float, most: float)
 
     All are granted at first, so that exchanges and longer cycles of moves need no spare room. Then
     a shard out of bounds refuses the lots that gain least per byte, until none is out of bounds.
+    It begins with those of oversized groups, which stay split whatever is granted.
     """
     after, refused = list(loads), set()
     arriving, leaving = defaultdict(list), defaultdict(list)
@@ -51,7 +55,7 @@ def grant(lots: Sequence[Lot], loads: Sequence[int], least: float, most: float)
         after[lot.shard] -= size
         after[lot.target] += size
 
-    for lot in sorted(lots, key=lambda lot: (lot.size / lot.gain, lot.lot)):
+    for lot in sorted(lots, key=lambda lot: (lot.oversized, lot.size / lot.gain, lot.lot)):
         arriving[lot.target].append(lot)
         leaving[lot.shard].append(lot)
         move(lot, lot.size)
@@ -101,7 +105,7 @@ def _requests(placed: DataFrame, listeners: DataFrame, iteration: int) -> DataFr
     salts = f"explode(sequence(0L, degree div {ROWS_PER_SALT})) AS salt"
     news = ranked.selectExpr("id AS speaker", salts, "shard", "rank")
     heard = listeners.join(news, ["speaker", "salt"]).select("id", "shard", "rank")
-    own = ranked.selectExpr("id", "shard", "struct(size, degree, shard, rank) AS own")
+    own = ranked.selectExpr("id", "shard", "struct(size, degree, oversized, shard, rank) AS own")
     tallies = (
         heard.unionByName(own, allowMissingColumns=True)
         .groupBy("id", "shard")
@@ -118,7 +122,7 @@ def _requests(placed: DataFrame, listeners: DataFrame, iteration: int) -> DataFr
         .where("own IS NOT NULL")
         .selectExpr(
             "id",
-            *(f"own.{name}" for name in ("size", "degree", "shard")),
+            *(f"own.{name}" for name in ("size", "degree", "oversized", "shard")),
             "greatest(best.votes - votes_at_home, 0) AS gain",
             "if(gain > 0 AND best.rank > own.rank, best.shard, NULL) AS target",
         )
@@ -130,10 +134,11 @@ def _propagate(
     listeners: DataFrame,
     n_shards: int,
     bounds: tuple[float, float],
-    min_gain: float,
+    min_gains: tuple[float, float],
     max_iterations: int,
 ) -> tuple[DataFrame, list[int]]:
     """Improve the ``shard`` of linked nodes. Returns them and the load of each shard."""
+    min_gain, min_oversized_gain = min_gains
     lots_per_route = max(MAX_LOTS // n_shards**2, 1)
     loads, state = [0] * n_shards, LoopState("shards")
     placed, _ = state.save(placed)
@@ -141,21 +146,24 @@ def _propagate(
         loads[shard] = load
     was_idle = False
     for iteration in range(max_iterations):
-        route = f"(bigint(shard) * {n_shards} + target) * {lots_per_route}"
+        route = f"((bigint(shard) * {n_shards} + target) * 2 + int(oversized)) * {lots_per_route}"
         lot = f"{route} + pmod(hash(id, {iteration}), {lots_per_route}) AS lot"
         requests, found = state.save(
             _requests(placed, listeners, iteration).selectExpr("*", lot),
-            waiting=F.expr("sum(if(target IS NULL, gain, 0))"),
+            waiting=F.expr("sum(if(target IS NULL AND NOT oversized, gain, 0))"),
         )
         lots = requests.where("lot IS NOT NULL").groupBy("lot", "shard", "target")
-        granted = grant([Lot(*row) for row in lots.sum("size", "gain").collect()], loads, *bounds)
+        lots = lots.agg(F.sum("size"), F.sum("gain"), F.max("oversized"))
+        granted = grant([Lot(*row) for row in lots.collect()], loads, *bounds)
         for moved in granted:
             loads[moved.shard] -= moved.size
             loads[moved.target] += moved.size
         numbers = ", ".join(str(number) for number in [-1, *(moved.lot for moved in granted)])
         shard = f"if(lot IN ({numbers}), target, shard) AS shard"
-        placed = requests.selectExpr("id", "size", "degree", shard)
-        is_idle = sum(moved.gain for moved in granted) <= min_gain
+        placed = requests.selectExpr("id", "size", "degree", "oversized", shard)
+        gain = sum(moved.gain for moved in granted if not moved.oversized)
+        oversized_gain = sum(moved.gain for moved in granted if moved.oversized)
+        is_idle = gain <= min_gain and oversized_gain <= min_oversized_gain
         if is_idle and (was_idle or found["waiting"] <= min_gain):
             break
         was_idle = is_idle
@@ -169,6 +177,7 @@ def assign_shards(
     n_shards: int = N_SHARDS,
     slack: float = SLACK,
     max_iterations: int = MAX_ITERATIONS,
+    oversized: str = "false",
 ) -> DataFrame:
     """Give each of ``nodes`` (unique ``id``, ``size``) a ``shard``, cutting few ``links``.
 
@@ -176,15 +185,22 @@ def assign_shards(
     node itself or to an unknown one have no effect. If unlinked nodes make up ``slack`` of the
     total size or more, every shard is within the largest node's size of the mean. Otherwise it may
     be off by ``slack`` of the mean as well.
+
+    ``oversized`` is an SQL condition for the nodes of groups that are known to fit no shard. They
+    get only the room that other linked nodes leave.
     """
     links = materialize(links.select("src", "dst").where("src != dst"), "links")
     ends = links.selectExpr("stack(2, src, dst, dst, src) AS (id, speaker)")
     degrees = ends.groupBy("id").agg(F.count("*").alias("degree"))
+    nodes = nodes.selectExpr(
+        "id", "coalesce(bigint(size), 0) AS size", f"({oversized}) IS TRUE AS oversized"
+    )
     nodes, found = materialize_and_measure(
-        nodes.selectExpr("id", "coalesce(bigint(size), 0) AS size").join(degrees, "id", "left"),
+        nodes.join(degrees, "id", "left"),
         "nodes",
         n_nodes=F.count("*"),
         n_links=F.expr("coalesce(sum(degree), 0) / 2"),
+        n_oversized_links=F.expr("coalesce(sum(if(oversized, degree, 0)), 0) / 2"),
         size=F.expr("coalesce(sum(size), 0)"),
         linked_size=F.expr("coalesce(sum(if(degree > 0, size, 0)), 0)"),
     )
@@ -198,8 +214,9 @@ def assign_shards(
         mean, linked_mean = found["size"] / n_shards, found["linked_size"] / n_shards
         bounds = linked_mean * (1 - slack), linked_mean * (1 + slack)
         bounds = (0, mean) if bounds[1] <= mean else bounds
-        min_gain = MIN_GAIN * found["n_links"]
-        placed, loads = _propagate(placed, listeners, n_shards, bounds, min_gain, max_iterations)
+        n_oversized = found["n_oversized_links"]
+        min_gains = MIN_GAIN * (found["n_links"] - n_oversized), MIN_GAIN * n_oversized
+        placed, loads = _propagate(placed, listeners, n_shards, bounds, min_gains, max_iterations)
     unlinked_size = found["size"] - found["linked_size"]
     unlinked = _level(nodes.where("degree IS NULL"), found["n_nodes"], unlinked_size, loads)
     return materialize(placed.unionByName(unlinked).select("id", "shard"), "shards")
@@ -226,11 +243,18 @@ def shard_documents(documents: DataFrame, n_shards: int = N_SHARDS) -> DataFrame
         "monotonically_increasing_id() AS twin",
         "struct(*) AS row",
     )
-    rows, found = materialize_and_measure(rows, "documents", n_rows=F.count("*"))
+    rows, found = materialize_and_measure(
+        rows, "documents", n_rows=F.count("*"), size=F.expr("coalesce(sum(row.size), 0)")
+    )
     buckets = by_hash("draw", found["n_rows"])
     rows = materialize(running(rows, [], ["draw", "twin"], buckets, id=sum_before("1")), "numbered")
     links = links_within_groups(rows.select("id", "row.group"))
-    shards = assign_shards(rows.select("id", "row.size"), links, n_shards)
+    nodes = rows.select("id", "row.size", "row.group")
+    groups = nodes.where("`group` IS NOT NULL").groupBy("group").agg(F.sum("size").alias("total"))
+    # There are fewer such groups than shards.
+    oversized = F.broadcast(groups.where(F.col("total") > found["size"] / n_shards))
+    nodes = nodes.join(oversized, "group", "left")
+    shards = assign_shards(nodes, links, n_shards, oversized="total IS NOT NULL")
     placed = materialize(rows.join(shards, "id"), "placed")
     slots = running(placed, ["shard"], ["id"], buckets, slot=sum_before("1"))
     return slots.select("row.*", "shard", "slot")

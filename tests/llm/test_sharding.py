@@ -40,6 +40,15 @@ def test_odd_rows_and_a_group_too_large_for_a_shard(spark, cluster_plans, monkey
     assert max(Counter(row.shard for row in placed if row.group == "hot").values()) > 40
 
 
+def test_a_group_too_large_for_a_shard_splits_no_small_group(spark):
+    groups = ["hot"] * 3_000 + [None] * 3_000
+    groups += [f"small {n}" for n in range(750) for _ in range(2 + n % 5)]
+    rows = [(n, 10 if group == "hot" else 10 + n % 7, group) for n, group in enumerate(groups)]
+    assert_even(placed := records(sharding.shard_documents(frame(spark, rows, ROWS))), 24)
+    homes = Counter(group for group, _ in {(row.group, row.shard) for row in placed})
+    assert {group for group, n_shards in homes.items() if n_shards > 1} == {"hot", None}
+
+
 def test_propagation_uncuts_communities_when_every_node_is_linked(spark):
     generator = random.Random(3)
     links = [(n, n // 10 * 10 + generator.randrange(10)) for n in range(600) for _ in range(4)]
