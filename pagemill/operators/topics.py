@@ -1,18 +1,24 @@
 """Group articles into topics: spherical k-means over TF-IDF vectors.
 
-Vectors and centres are tables with a row per term, and every step is a join and an aggregation.
-So each term is a dimension of its own, however large the vocabulary.
+The vectors are stored once, in blocks of pages, and stay there. In each pass a block is sent the
+centres' weights for the terms that it holds, and sends back its sums for those terms. The centres
+are a table with a row per term, so each term is a dimension of its own, however large the
+vocabulary.
 """
 
+import math
 import warnings
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.operators.arrays import count_elements
 from pagemill.operators.skew import lookup
-from pagemill.scratch import LoopState, materialize, materialize_and_measure
+from pagemill.scratch import LoopState, materialize_and_measure, materialize_bucketed
 
 N_TOPICS = 8
 N_TOPIC_TERMS = 10
@@ -21,6 +27,8 @@ UNSETTLED_SHARE = 0.02
 # Fewer pages than this may well have fewer topics, or one that most of them share.
 MIN_BALANCED_PAGES = 500
 MAX_STARTS = 10
+# A task holds about this many weights at once. Smaller blocks repeat more of each other's terms.
+BLOCK_WEIGHTS = 2_000_000
 
 
 class Topics(NamedTuple):
@@ -30,85 +38,184 @@ class Topics(NamedTuple):
     summary: DataFrame
 
 
-def _vectors(articles: DataFrame) -> DataFrame:
-    """The non-zero TF-IDF ``weight`` per page and term, scaled so that each page has length 1.
+class _Vectors(NamedTuple):
+    """A row per page, bucketed by ``block``."""
 
-    ``draw`` is a hash that pages with equal vectors share.
+    rows: DataFrame
+    n_blocks: int
+
+
+class _Centres(NamedTuple):
+    """Per ``term``, each cluster's summed weight and the ``blocks`` that need it."""
+
+    rows: DataFrame
+    lengths: list[float]
+
+
+class _Clustering(NamedTuple):
+    """Each page's ``cluster``, and the clusters' centres and sizes."""
+
+    pages: DataFrame
+    centres: _Centres
+    sizes: list[int]
+
+
+def _centre_columns(n_topics: int) -> list[str]:
+    return [f"centre_{c}" for c in range(n_topics)]
+
+
+def _vectors(articles: DataFrame) -> _Vectors:
+    """Each page's ``terms`` with their non-zero TF-IDF ``weights``, and that vector's ``length``.
+
+    ``draw`` is a hash that pages with equal vectors share. The weights are scaled where they are
+    used, since unscaled ones repeat and so compress well.
     """
     articles, found = materialize_and_measure(articles, "articles", pages=F.count("*"))
-    rarities = materialize(
+    rarities, found = materialize_and_measure(
         articles.selectExpr("explode(array_distinct(terms)) AS term")
         .groupBy("term")
-        .agg(F.expr(f"ln({found['pages']} / count(*)) AS rarity"))
+        .agg(F.expr("count(*) AS n_pages"), F.expr(f"ln({found['pages']} / count(*)) AS rarity"))
         .where("rarity > 0"),
         "rarities",
+        weights=F.sum("n_pages"),
     )
-    uses = lookup(count_elements(articles, "terms", "term", "n_uses"), rarities, ["term"])
-    vectors = uses.selectExpr("page_id", "term", "(1 + ln(n_uses)) * rarity AS weight").selectExpr(
-        "page_id",
-        "bit_xor(xxhash64(term)) OVER (PARTITION BY page_id) AS draw",
-        "term",
-        "weight / sqrt(sum(weight * weight) OVER (PARTITION BY page_id)) AS weight",
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, math.ceil((found["weights"] or 0) / BLOCK_WEIGHTS))
+    uses = count_elements(articles, "terms", "term", "n_uses")
+    vectors = (
+        lookup(uses, rarities.drop("n_pages"), ["term"])
+        .selectExpr("page_id", "term", "(1 + ln(n_uses)) * rarity AS weight")
+        .repartition(n_blocks, "page_id")
+        .groupBy("page_id")
+        .agg(
+            F.expr("bit_xor(xxhash64(term)) AS draw"),
+            F.expr("collect_list(struct(term, weight)) AS entries"),
+            F.expr("sqrt(sum(weight * weight)) AS length"),
+        )
+        .selectExpr(
+            f"pmod(hash(page_id), {n_blocks}) AS block",
+            "page_id",
+            "draw",
+            "entries.term AS terms",
+            "entries.weight AS weights",
+            "length",
+        )
     )
-    return materialize(vectors, "vectors")
+    return _Vectors(materialize_bucketed(vectors, "vectors", n_blocks, ["block"]), n_blocks)
+
+
+def _assign_block(
+    block: pa.Scalar, pages: pa.Table, centres: pa.Table, lengths: list[float]
+) -> pa.Table:
+    """A row per page with its nearest ``cluster``, then a row per term with each cluster's sum."""
+    names = _centre_columns(len(lengths))
+    terms = pc.list_flatten(pages["terms"]).combine_chunks().dictionary_encode()
+    vocabulary, term_of = terms.dictionary, terms.indices.to_numpy()
+    page_of = np.repeat(np.arange(len(pages)), pc.list_value_length(pages["terms"]).to_numpy())
+    weights = pc.list_flatten(pages["weights"]).to_numpy() / pages["length"].to_numpy()[page_of]
+
+    centres = centres.take(pc.index_in(vocabulary, centres["term"].combine_chunks()))
+    products = [
+        np.bincount(page_of, weights * centres[name].fill_null(0).to_numpy()[term_of])
+        for name in names
+    ]
+    # Rounding hides the order of summation, and ties go by the draw, so equal vectors choose alike.
+    similarity = np.round(np.column_stack(products) / lengths, 10)
+    luck = pc.list_flatten(pages["luck"]).to_numpy().reshape(similarity.shape)
+    clusters = np.lexsort((luck, similarity))[:, -1]
 
+    sums = np.zeros((len(names), len(vocabulary)))
+    np.add.at(sums, (clusters[page_of], term_of), weights)
+    per_page = {"page_id": pages["page_id"], "cluster": clusters.astype(np.int32)}
+    per_term = {"block": pa.repeat(block, len(vocabulary)), "term": vocabulary}
+    tables = pa.table(per_page), pa.table(per_term | dict(zip(names, sums)))
+    return pa.concat_tables(tables, promote_options="default")
 
-def _nearest(vectors: DataFrame, members: DataFrame, n_topics: int, state: LoopState) -> DataFrame:
-    """Give each page the ``cluster`` of ``members`` whose centre is most similar to it."""
-    clusters = range(n_topics)
-    centres, lengths = state.save(
-        vectors.join(members.select("page_id", "cluster"), "page_id")
-        .groupBy("term")
-        .agg(*(F.expr(f"sum(if(cluster = {c}, weight, 0)) AS centre_{c}") for c in clusters)),
-        **{str(c): F.expr(f"sqrt(sum(centre_{c} * centre_{c}))") for c in clusters},
-    )
-    # Rounding hides the order of summation, and ties go by the draw, so equal vectors choose alike.
-    choices = ", ".join(
-        f"""struct(
-            round(sum(weight * centre_{c}) / {lengths[str(c)] or 1}D, 10) AS similarity,
-            xxhash64(draw, {c}) AS luck, {c} AS cluster)"""
-        for c in clusters
+
+def _nearest(vectors: _Vectors, centres: _Centres, state: LoopState) -> tuple[DataFrame, DataFrame]:
+    """Give each page the ``cluster`` whose centre is most similar to it.
+
+    Also returns what each ``block`` adds, per ``term``, to the centres of these new clusters.
+    """
+    lengths = centres.lengths
+    names = _centre_columns(len(lengths))
+    luck = ", ".join(f"xxhash64(draw, {c})" for c in range(len(names)))
+    pages = vectors.rows.selectExpr("*", f"array({luck}) AS luck")
+    needed = centres.rows.selectExpr("explode(blocks) AS block", "term", *names)
+    sums = ", ".join(f"{name} double" for name in names)
+    assigned, _ = state.save(
+        pages.groupBy("block")
+        .cogroup(needed.groupBy("block"))
+        .applyInArrow(
+            lambda key, pages, centres: _assign_block(key[0], pages, centres, lengths),
+            f"page_id bigint, cluster int, block int, term string, {sums}",
+        )
     )
     return (
-        lookup(vectors, centres, ["term"], "left")
-        .groupBy("page_id", "draw")
-        .agg(F.expr(f"array_max(array({choices})).cluster AS cluster"))
-        .drop("draw")
+        assigned.where("term IS NULL").select("page_id", "cluster"),
+        assigned.where("term IS NOT NULL").select("block", "term", *names),
+    )
+
+
+def _add_up(shares: DataFrame, blocks: str, n_topics: int, state: LoopState) -> _Centres:
+    """Sum ``shares`` of the centres by term. The expression ``blocks`` says who needs each term."""
+    names = _centre_columns(n_topics)
+    rows, lengths = state.save(
+        shares.groupBy("term").agg(
+            *(F.sum(name).alias(name) for name in names), F.expr(f"{blocks} AS blocks")
+        ),
+        **{name: F.expr(f"sqrt(sum({name} * {name}))") for name in names},
     )
+    return _Centres(rows, [lengths[name] or 1.0 for name in names])
 
 
-def _k_means(vectors: DataFrame, n_topics: int, seed: int) -> tuple[DataFrame, list[int]]:
-    """Start from pseudo-random pages and iterate until settled. Returns pages and cluster sizes."""
+def _first_centres(vectors: _Vectors, n_topics: int, seed: int, state: LoopState) -> _Centres:
+    """Take pseudo-random pages with different terms as centres, and send them to every block."""
     by_luck = F.xxhash64("draw", F.lit(seed))
-    distinct = vectors.groupBy("draw").agg(F.min("page_id").alias("page_id"))
+    distinct = vectors.rows.groupBy("draw").agg(F.min("page_id").alias("page_id"))
     seeds = [row.page_id for row in distinct.orderBy(by_luck).take(n_topics)]
-    members = vectors.sparkSession.range(1).select(
-        F.posexplode(F.lit(seeds).cast("array<bigint>")).alias("cluster", "page_id")
+    place = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("page_id"))
+    names = enumerate(_centre_columns(n_topics))
+    shares = (
+        vectors.rows.where(F.col("page_id").isin(seeds))
+        .select((place - 1).alias("cluster"), "length", F.inline(F.arrays_zip("terms", "weights")))
+        .selectExpr("cluster", "terms AS term", "weights / length AS weight")
+        .selectExpr("term", *(f"if(cluster = {c}, weight, 0) AS {name}" for c, name in names))
     )
-    centres, pages = LoopState("centres"), LoopState("clusters")
-    members, _ = pages.save(_nearest(vectors, members, n_topics, centres))
+    return _add_up(shares, f"sequence(0, {vectors.n_blocks - 1})", n_topics, state)
+
+
+def _k_means(vectors: _Vectors, n_topics: int, seed: int) -> _Clustering:
+    """Start from pseudo-random pages and iterate until settled."""
+    totals, passes, pages = LoopState("centres"), LoopState("assigned"), LoopState("clusters")
+    members, shares = _nearest(vectors, _first_centres(vectors, n_topics, seed, totals), passes)
+    members, _ = pages.save(members)
     sizes = {str(c): F.count_if(F.col("previous") == c) for c in range(n_topics)}
     while True:
         previous = members.selectExpr("page_id", "cluster AS previous")
+        centres = _add_up(shares, "collect_list(block)", n_topics, totals)
+        members, shares = _nearest(vectors, centres, passes)
         members, found = pages.save(
-            _nearest(vectors, members, n_topics, centres).join(previous, "page_id"),
+            members.join(previous, "page_id"),
             moved=F.expr("count_if(cluster != previous)"),
             **sizes,
         )
         if found["moved"] <= UNSETTLED_SHARE * sum(found[c] for c in sizes):
             # It is the previous assignment that has just been held against its own centres.
-            return members.selectExpr("page_id", "previous AS cluster"), [found[c] for c in sizes]
+            settled = members.selectExpr("page_id", "previous AS cluster")
+            return _Clustering(settled, centres, [found[c] for c in sizes])
 
 
-def _cluster(vectors: DataFrame, n_topics: int) -> DataFrame:
+def _cluster(vectors: _Vectors, n_topics: int) -> _Clustering:
     """Start k-means afresh while it leaves a cluster empty or puts most pages into one."""
     tried = {}
     for seed in range(MAX_STARTS):
-        pages, sizes = _k_means(vectors, n_topics, seed)
+        clustering = _k_means(vectors, n_topics, seed)
+        sizes = clustering.sizes
         faults = sizes.count(0), max(0, 2 * max(sizes) - sum(sizes)) * (n_topics > 2)
         if not any(faults) or sum(sizes) < MIN_BALANCED_PAGES:
-            return pages
-        tried[faults] = pages
+            return clustering
+        tried[faults] = clustering
     warnings.warn(
         f"Each of {MAX_STARTS} starts left a topic empty or gave one most pages; the best is used. "
         "Most pages may be copies of a few.",
@@ -119,13 +226,12 @@ def _cluster(vectors: DataFrame, n_topics: int) -> DataFrame:
 
 def find_topics(articles: DataFrame, n_topics: int = N_TOPICS) -> Topics:
     """Cluster ``words.article_terms``. A page with only terms that all pages have is left out."""
-    vectors = _vectors(articles)
-    pages = _cluster(vectors, n_topics)
+    pages, centres, _ = _cluster(_vectors(articles), n_topics)
+    weights = F.posexplode(F.array(*_centre_columns(n_topics))).alias("cluster", "weight")
     by_weight = Window.partitionBy("cluster").orderBy(F.desc("weight"), "term")
     heaviest = (
-        vectors.join(pages, "page_id")
-        .groupBy("cluster", "term")
-        .agg(F.expr("sum(weight) AS weight"))
+        centres.rows.select("term", weights)
+        .where("weight > 0")
         .withColumn("place", F.row_number().over(by_weight))
         .where(F.col("place") <= N_TOPIC_TERMS)
         .groupBy("cluster")

@@ -71,6 +71,16 @@ def test_text_crosses_no_more_exchanges_than_it_must(
     assert "BroadcastExchange" not in plans
 
 
+def test_page_vectors_are_shuffled_only_to_be_built(
+    spark, odd_dir, tmp_path, cluster_plans, plans_of_all_steps
+):
+    plans = plans_of_all_steps(pages.page_topic_clusters, spark, odd_dir, str(tmp_path))
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: \w+\((\w+)", plans)
+    has_vectors = re.compile(r"(?=.*\bpage_id#).*\b(term|weight)s?#").match
+    assert [key for columns, key in exchanges if has_vectors(columns)] == ["term", "page_id"]
+    assert "BroadcastExchange" not in plans
+
+
 @pytest.mark.parametrize("job", [pages.parse_page_fields, pages.search_pages])
 def test_stored_lines_are_read_without_a_shuffle(plan_of, cluster_plans, job):
     used = operators(plan_of(job))
